@@ -1,0 +1,173 @@
+"""Streaming jobs whose state is a DataFrame, handed from one micro-batch to the next.
+
+Spark's own stateful operators are used wherever they can express a job. They cannot when the
+result depends on the order of a session's requests, or when state must expire by arrival time
+but is keyed by request time. Per-key state functions could, but they send all rows of a session
+through one Python task. Here each micro-batch is put together with the carried rows and handled
+by the same skew-proof operators as a batch job.
+
+Time is the broker's clock: after a micro-batch, arrivals more than ``disorder_ms`` before the
+latest one are *settled*. That is a watermark, but one that a sender's wrong clock cannot move.
+"""
+
+from __future__ import annotations
+
+import logging
+from abc import abstractmethod
+from contextlib import ExitStack
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidelog.functions.columns import ColumnOrName, as_column
+from tidelog.functions.times import MINUTE_MS
+from tidelog.sinks.parquet import ParquetTable, write_marked
+from tidelog.storage import Storage
+from tidelog.streaming.job import StreamJob
+from tidelog.workspace import cached, unique_name
+
+log = logging.getLogger(__name__)
+
+DISORDER_MS = MINUTE_MS
+BEGINNING_MS = -(2**61)
+END_MS = 2**61
+
+
+@dataclass(frozen=True)
+class Clock:
+    """The latest arrival so far, and the time before which all arrivals are settled."""
+
+    latest_ms: int = BEGINNING_MS
+    settled_ms: int = BEGINNING_MS
+
+    def after(self, arrived_ms: int | None, disorder_ms: int) -> Clock:
+        """The clock once an arrival has been seen. It never runs backwards."""
+        if arrived_ms is None:
+            return self
+        return Clock(max(self.latest_ms, arrived_ms), max(self.settled_ms, arrived_ms - disorder_ms))
+
+
+@dataclass(frozen=True)
+class Step:
+    """One micro-batch: its load id, its earliest arrival, and the clock before and after it."""
+
+    load_id: str
+    earliest_ms: int | None
+    before: Clock
+    now: Clock
+    cleanup: ExitStack = field(default_factory=ExitStack)
+
+    def is_settled(self, time_ms: ColumnOrName) -> Column:
+        """Whether nothing more can arrive at or before the time."""
+        return as_column(time_ms) < self.now.settled_ms
+
+    def has_just_settled(self, time_ms: ColumnOrName) -> Column:
+        """Whether the time was settled by this step. That is true in exactly one step."""
+        return self.is_settled(time_ms) & (as_column(time_ms) >= self.before.settled_ms)
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Cache ``rows`` until the step is over."""
+        return self.cleanup.enter_context(cached(rows))
+
+
+@dataclass(frozen=True)
+class _Snapshot:
+    """A complete state folder, named ``<batch id>_<latest>_<settled>_<attempt>``."""
+
+    folder: str
+    batch_id: int
+    clock: Clock
+
+    @classmethod
+    def parse(cls, folder: str) -> _Snapshot:
+        batch_id, latest_ms, settled_ms, _ = folder.split("_")
+        return cls(folder, int(batch_id), Clock(int(latest_ms), int(settled_ms)))
+
+    @classmethod
+    def new(cls, batch_id: int, clock: Clock) -> _Snapshot:
+        attempt = unique_name("attempt")
+        return cls.parse(f"{batch_id:012d}_{clock.latest_ms}_{clock.settled_ms}_{attempt}")
+
+
+class CarryJob(StreamJob):
+    """A job with carried state, which is stored beside the checkpoint after every micro-batch.
+
+    ``disorder_ms`` is how far the shards of the source may be read out of step. A row that turns
+    up behind the settled time cannot count any more and is kept in the table ``out_of_order``.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, disorder_ms: int = DISORDER_MS) -> None:
+        super().__init__(spark, output)
+        self.disorder_ms = disorder_ms
+        self._states = Storage(spark, self.checkpoint.path("carried"))
+
+    @abstractmethod
+    def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
+        """The rows of a micro-batch that count, with their ``arrived_ms``."""
+
+    def as_state(self, rows: DataFrame) -> DataFrame:
+        """Admitted rows in the form of the carried ones."""
+        return rows
+
+    @abstractmethod
+    def advance(self, rows: DataFrame, step: Step) -> DataFrame:
+        """Write the output for the carried and new ``rows``, and return the rows to carry on."""
+
+    def state(self) -> DataFrame | None:
+        """The rows that are being carried; None before the first micro-batch."""
+        snapshot = self._newest()
+        return snapshot and self._read(snapshot)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Advance by one micro-batch. The state is stored last, so it marks the batch as done."""
+        snapshot = self._newest()
+        before = snapshot.clock if snapshot else Clock()
+        if before.settled_ms == END_MS:
+            raise RuntimeError(f"the job in {self.output} was finished and takes no more input")
+        if snapshot and snapshot.batch_id == batch_id:
+            return
+        if batch_id != (snapshot.batch_id + 1 if snapshot else 0):
+            raise RuntimeError(f"the state in {self._states.root} does not precede batch {batch_id}")
+
+        load_id = self.load_id(batch_id)
+        with cached(batch):
+            rows = self.admit(batch, load_id)
+            earliest_ms, latest_ms = rows.selectExpr("min(arrived_ms)", "max(arrived_ms)").first()
+            if earliest_ms is not None and earliest_ms < before.settled_ms:
+                rows = self._set_aside_settled(rows, before.settled_ms, load_id)
+                earliest_ms = before.settled_ms
+            rows = self.as_state(rows)
+            if snapshot:
+                rows = rows.unionByName(self._read(snapshot))
+            now = before.after(latest_ms, self.disorder_ms)
+            self._take(Step(load_id, earliest_ms, before, now), rows, batch_id, snapshot)
+
+    def finish(self) -> None:
+        """Settle all time, which writes every result that was still open."""
+        snapshot = self._newest()
+        if snapshot and snapshot.clock.settled_ms != END_MS:
+            batch_id, before = snapshot.batch_id + 1, snapshot.clock
+            step = Step(self.load_id(batch_id), None, before, Clock(before.latest_ms, END_MS))
+            self._take(step, self._read(snapshot), batch_id, snapshot)
+
+    def _take(self, step: Step, rows: DataFrame, batch_id: int, last: _Snapshot | None) -> None:
+        with step.cleanup:
+            carried = self.advance(rows, step)
+            write_marked(carried, self._states.claim(_Snapshot.new(batch_id, step.now).folder))
+        if last:
+            self._states.release(last.folder)
+
+    def _set_aside_settled(self, rows: DataFrame, settled_ms: int, load_id: str) -> DataFrame:
+        path = f"{self.output}/out_of_order"
+        log.warning("rows arrived over %d ms out of order; see %s", self.disorder_ms, path)
+        behind = F.col("arrived_ms") < settled_ms
+        ParquetTable(self.spark, path, rows.schema).append(rows.where(behind), load_id)
+        return rows.where(~behind)
+
+    def _newest(self) -> _Snapshot | None:
+        folders = self._states.names("*/_SUCCESS")
+        return _Snapshot.parse(folders[-1]) if folders else None
+
+    def _read(self, snapshot: _Snapshot) -> DataFrame:
+        return self.spark.read.parquet(self._states.path(snapshot.folder))
