@@ -134,22 +134,25 @@ class Census:
         in_session = Window.partitionBy("session_id").orderBy("tick_ms")
         ends = {}
         for name, gauge in self.gauges.items():
-            replaced = F.expr(f"lead(if({name} IS NULL, NULL, tick_ms)) IGNORE NULLS")
-            expired = next_tick(F.col(f"{name}.ts_ms") + gauge.timeout_ms, self.tick_ms)
+            seen_ms = F.col(f"{name}_ts_ms")
+            replaced = F.expr(f"lead(nvl2({name}_ts_ms, tick_ms, NULL)) IGNORE NULLS")
+            expired = next_tick(seen_ms + gauge.timeout_ms, self.tick_ms)
             ends[f"{name}_to"] = F.when(
-                F.isnotnull(name), F.least(replaced.over(in_session), expired)
+                F.isnotnull(seen_ms), F.least(replaced.over(in_session), expired)
             )
         zeros = dict.fromkeys(self._metrics, F.lit(0))
         intervals = [
-            {"to_ms": f"{name}_to", **zeros, name: F.lit(1), **{c: f"{name}.{c}" for c in self.by}}
+            {"to_ms": f"{name}_to", **zeros, name: F.lit(1), **{c: f"{name}_{c}" for c in self.by}}
             for name in self.gauges
         ]
         if self.counters:
             counted = any_of(F.col(name) > 0 for name in self.counters)
             one_tick = F.when(counted, F.col("tick_ms") + self.tick_ms)
             intervals.append({"to_ms": one_tick, **zeros, **{name: name for name in self.counters}})
+        fields = (f"{name}.{c} AS {name}_{c}" for name in self.gauges for c in ("ts_ms", *self.by))
         return (
-            marks.withColumns(ends)
+            marks.selectExpr("session_id", "tick_ms", *fields, *self.counters)
+            .withColumns(ends)
             .select(F.col("tick_ms").alias("from_ms"), fan_out(intervals))
             .where("from_ms < to_ms")
         )

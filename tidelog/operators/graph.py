@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.operators.joins import HotKeys
-from tidelog.session import task_count
+from tidelog.session import configured, task_count
 from tidelog.workspace import cached, materialize
 
+EDGES_PER_TASK = 500_000
 LEVELS_PER_PASS = 8
 STEPS_PER_PASS = 12
 
@@ -42,14 +43,25 @@ class Graph:
 
 @contextmanager
 def open_graph(nodes: DataFrame, edges: DataFrame) -> Iterator[Graph]:
-    """The graph of ``nodes (node)`` and ``edges (sender, node, weight)``, with hubs salted."""
-    hubs = HotKeys(edges, ["sender"])
+    """The graph of ``nodes (node)`` and ``edges (sender, node, weight)``, with hubs salted.
+
+    While it is open, shuffles have a fixed size that suits the graph. Adaptive execution would
+    plan a whole pass again after each step, only to give up the shared partitioning.
+    """
+    spark = edges.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, edges.count() // EDGES_PER_TASK)
+    fixed_plans = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(min(wanted, task_count(spark))),
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
     own = nodes.selectExpr("node AS sender", "node", "0D AS weight", "true AS is_own")
     every = edges.selectExpr("sender", "node", "weight", "false AS is_own").unionByName(own)
-    placed = hubs.spread(every).repartition(task_count(edges.sparkSession), *hubs.join_keys)
-    with cached(placed.sortWithinPartitions(*hubs.join_keys)) as stored:
-        stored.count()
-        yield Graph(stored, hubs)
+    with configured(spark, fixed_plans):
+        hubs = HotKeys(edges, ["sender"])
+        placed = hubs.spread(every).repartition(*hubs.join_keys)
+        with cached(placed.sortWithinPartitions(*hubs.join_keys)) as stored:
+            yield Graph(stored, hubs)
 
 
 def distances(graph: Graph, start: DataFrame) -> DataFrame:
@@ -89,12 +101,7 @@ def solve(graph: Graph, constants: DataFrame, is_settled: Column) -> DataFrame:
     state = constants.selectExpr("node", "0D AS value", "CAST(constant AS double) AS residual")
     best = np.inf
     while True:
-        steps = state.withColumnRenamed("residual", terms[0])
-        for step in range(1, len(terms)):
-            kept = (f"sum(if(is_own, {name}, 0D)) AS {name}" for name in ["value", *terms[:step]])
-            sent = f"sum(weight * {terms[step - 1]}) AS {terms[step]}"
-            steps = graph.send(steps).groupBy("node").agg(*map(F.expr, [*kept, sent]))
-        steps = materialize(steps)
+        steps = materialize(_send_residual(graph, state, terms))
         products = _inner_products(steps, terms)
         mix, left = _least_residual_mix(products)
         if left < min(best / 4, products[-1, -1]):
@@ -112,6 +119,21 @@ def solve(graph: Graph, constants: DataFrame, is_settled: Column) -> DataFrame:
             return state.select("node", "value")
 
 
+def _send_residual(graph: Graph, state: DataFrame, terms: list[str]) -> DataFrame:
+    """``(node, value, *terms)``: the residual, and what it has become after each further step."""
+    newest = terms[-1]
+    # Every step moves the terms up by one, so all steps share the same generated code.
+    shifted = [
+        F.expr(f"sum(if(is_own, {source}, 0D)) AS {name}")
+        for name, source in [("value", "value"), *itertools.pairwise(terms)]
+    ]
+    received = F.expr(f"sum(weight * {newest}) AS {newest}")
+    steps = state.selectExpr("node", "value", *(f"residual AS {name}" for name in terms))
+    for _ in terms[1:]:
+        steps = graph.send(steps).groupBy("node").agg(*shifted, received)
+    return steps
+
+
 def _inner_products(vectors: DataFrame, names: list[str]) -> np.ndarray:
     pairs = list(itertools.combinations_with_replacement(range(len(names)), 2))
     sums = vectors.selectExpr(*(f"sum({names[i]} * {names[j]})" for i, j in pairs)).first()

@@ -115,15 +115,14 @@ class OrderedGroups:
         ``drop_copies``, rows that are equal in them are copies, and one of them is kept.
         """
         group = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-        parts = [group, *(F.col(name).cast("bigint") for name in order)]
-        position = F.array(*parts)
+        position = F.array(group, *(F.col(name).cast("bigint") for name in order))
         cuts = _sample_cuts(rows, position)
         if drop_copies and len(set(cuts)) < len(cuts):
             # One row has enough copies to fill a piece: thin them out before they meet.
             rows = rows.distinct()
-        is_cut = group.isin(sorted({cut[0] for cut in cuts})) if cuts else None
-        piece = F.when(is_cut, _rank_among(cuts, position)).otherwise(0) if cuts else F.lit(0)
-        groups = cls(rows.withColumn(_PIECE, piece), tuple(keys), tuple(order), is_cut)
+        is_cut = group.isin(sorted({cut[0] for cut in cuts}))
+        pieces = _with_piece(rows, F.when(is_cut, position), cuts)
+        groups = cls(pieces, tuple(keys), tuple(order), is_cut if cuts else None)
         return groups._without_copies() if drop_copies else groups
 
     @property
@@ -197,12 +196,13 @@ def _sample_cuts(rows: DataFrame, position: Column) -> list[tuple[int, ...]]:
     return [tuple(row.position) for row in cuts]
 
 
-def _rank_among(cuts: Sequence[tuple[int, ...]], position: Column) -> Column:
-    """How many of the sorted ``cuts`` lie at or before ``position``, by binary search."""
+def _with_piece(rows: DataFrame, position: Column, cuts: Sequence[tuple[int, ...]]) -> DataFrame:
+    """Number each row by the ``cuts`` at or before its position, using binary search."""
     table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(rank: Column, stride: Column) -> Column:
-        return F.when(F.get(table, rank + stride - 1) <= position, rank + stride).otherwise(rank)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    piece = F.col(_PIECE)
+    rows = rows.withColumns({"_position": position, _PIECE: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = piece + 2**bit
+        is_past = F.col("_position") >= F.try_element_at(table, further)
+        rows = rows.withColumn(_PIECE, F.when(is_past, further).otherwise(piece))
+    return rows.drop("_position")

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.workspace import materialize
+
 BAND_BITS = 14
 
 
@@ -25,12 +27,8 @@ def exact_percentiles(
     Rows are reduced to a histogram, whose values fall into bands of ``2 ** BAND_BITS``. A value's
     rank is the count in all lower bands plus a running count within its own band.
     """
-    histogram = (
-        rows.groupBy(*by, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.shiftright(value, BAND_BITS))
-        .repartition(*by, "_band")
-    )
+    counts = materialize(rows.groupBy(*by, value).agg(F.count("*").alias("_rows")))
+    histogram = counts.withColumn("_band", F.shiftright(value, BAND_BITS))
     group = Window.partitionBy(*by)
     bands = (
         histogram.groupBy(*by, "_band")

@@ -130,10 +130,21 @@ class DatabaseTable:
         return self._write(rows)
 
     def read(self) -> DataFrame:
-        """The rows of the table."""
-        stored = self.spark.read.jdbc(
-            self.database.url, self.name, properties=dict(self.database.properties)
-        )
+        """The rows of the table, fetched in parallel by ranges of its first key column."""
+        database, column = self.database, self.key[0]
+        with self._statement() as statement:
+            bounds = statement.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {self.name}")
+            bounds.next()
+            lowest, highest = bounds.getString(1), bounds.getString(2)
+        reader = self.spark.read
+        if lowest is not None:
+            reader = reader.options(
+                partitionColumn=column,
+                lowerBound=lowest,
+                upperBound=highest,
+                numPartitions=database.max_connections,
+            )
+        stored = reader.jdbc(database.url, self.name, properties=dict(database.properties))
         return stored.to(self.schema)
 
     def _write(self, rows: DataFrame) -> None:

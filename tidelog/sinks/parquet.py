@@ -1,9 +1,9 @@
 """Parquet tables that can be written again after a crash without losing or doubling rows.
 
-Every write goes to a new ``commit=<number>-<mode>-<load id>`` folder and counts once Spark has
-put its ``_SUCCESS`` marker there. No stored file is ever rewritten or removed, so a write costs
-only as much as its own rows, and a failed one leaves the table as it was. A table has one
-writer at a time.
+Every write goes to a new folder ``commit=<number>`` and counts once Spark has put its
+``_SUCCESS`` marker there. No stored file is ever rewritten or removed, so a write costs only as
+much as its own rows, and a failed one leaves the table as it was. Empty folders under
+``_loads`` and ``_replaces`` note what a commit was for. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,21 +11,19 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidelog.storage import Storage
 
-_DIGITS = 10
-_COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<mode>add|all)-")
-_LOAD_ID = re.compile(r"[A-Za-z0-9_.-]*")
+_LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
 def write_marked(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder, and a ``_SUCCESS`` marker once it is complete."""
+    """Fill a new folder, and add a ``_SUCCESS`` marker once it is complete."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder, partitionBy=list(partition_by) or None)
+    writer.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
 
 
 class ParquetTable:
@@ -42,54 +40,63 @@ class ParquetTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
         self._storage = Storage(spark, path)
+        self._number: int | None = None
 
     def has_load(self, load_id: str) -> bool:
         """Whether a write with this id has been completed."""
         if not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"a load id holds only letters, digits and '_.-', not {load_id!r}")
-        return bool(self._storage.names(f"commit={'?' * _DIGITS}-add-{load_id}/_SUCCESS"))
+        attempts = self._numbers(f"_loads/{load_id}/*")
+        return any(self._storage.exists(f"commit={number}/_SUCCESS") for number in attempts)
 
-    def append(self, rows: DataFrame, load_id: str = "") -> None:
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows. With a ``load_id`` that the table has seen before, do nothing."""
-        if not (load_id and self.has_load(load_id)):
-            self._commit(rows, f"add-{load_id}")
+        if load_id is None:
+            self._commit(rows)
+        elif not self.has_load(load_id):
+            self._commit(rows, note=f"_loads/{load_id}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(rows, "all-")
+        self._commit(rows, note="_replaces")
 
     def compact(self) -> None:
-        """Rewrite the table as one commit. Older folders are no longer read and may be archived.
-
-        Their markers are the table's memory of load ids, so keep them while a load can recur.
-        """
+        """Rewrite the table as one commit. The data files of older ones are no longer read."""
         self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
         return self._scan(self._live_commits()).select(*self.schema.names)
 
-    def _commit(self, rows: DataFrame, label: str) -> None:
-        attempts = self._storage.names("commit=*")
-        number = int(_COMMIT.match(attempts[-1])["number"]) + 1 if attempts else 0
+    def _commit(self, rows: DataFrame, note: str | None = None) -> None:
         typed = rows.selectExpr(
             *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
         )
-        folder = self._storage.path(f"commit={number:0{_DIGITS}d}-{label}")
-        write_marked(typed, folder, self._partition_by)
-
-    def _live_commits(self) -> list[str]:
-        commits = self._storage.names("commit=*/_SUCCESS")
-        whole = [i for i, name in enumerate(commits) if _COMMIT.match(name)["mode"] == "all"]
-        return commits[whole[-1] :] if whole else commits
-
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("commit", StringType())])
+        if self._number is None:
+            self._number = max(self._numbers("commit=*"), default=0)
+        while self._storage.exists(f"commit={self._number}"):
+            self._number += 1
+        # Creating the folder first uses the number up, whatever becomes of this attempt.
+        self._storage.make_folder(f"commit={self._number}")
+        if note:
+            self._storage.make_folder(f"{note}/commit={self._number}")
+        write_marked(typed, self._storage.path(f"commit={self._number}"), self._partition_by)
+
+    def _numbers(self, pattern: str) -> set[int]:
+        return {int(name.removeprefix("commit=")) for name in self._storage.names(pattern)}
+
+    def _live_commits(self) -> list[int]:
+        complete = self._numbers("commit=*/_SUCCESS")
+        base = max(complete & self._numbers("_replaces/*"), default=0)
+        return sorted(number for number in complete if number >= base)
+
+    def _scan(self, commits: Sequence[int]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("commit", LongType())])
         if not commits:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self._storage.root)
-        return reader.parquet(*map(self._storage.path, commits))
+        return reader.parquet(*(self._storage.path(f"commit={number}") for number in commits))
 
 
 class KeyedTable(ParquetTable):
@@ -101,7 +108,7 @@ class KeyedTable(ParquetTable):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, load_id: str = "") -> None:
+    def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Insert ``rows``, which hold each key once, or replace the stored rows of their keys."""
         self.append(rows, load_id)
 
@@ -110,14 +117,10 @@ class KeyedTable(ParquetTable):
         commits = self._live_commits()
         rows = self._scan(commits)
         if len(commits) > 1:
-            rows = rows.groupBy(*self.key).agg(*self._newest_values())
+            values = [name for name in self.schema.names if name not in self.key]
+            rows = rows.groupBy(*self.key).agg(*(F.max_by(v, "commit").alias(v) for v in values))
         return rows.select(*self.schema.names)
 
-    def _newest_values(self) -> list[Column]:
-        number = F.substring("commit", 1, _DIGITS).cast("bigint")
-        values = [name for name in self.schema.names if name not in self.key]
-        return [F.max_by(name, number).alias(name) for name in values]
-
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` and return them as read from there."""

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidelog.sinks.parquet import ParquetTable
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
     """The rows of ``parse_lines`` that belong in quarantine."""
-    return parsed.where("ts_ms IS NULL")
+    return parsed.where(F.isnull("ts_ms"))
+
+
+def without_good_lines(parsed: DataFrame) -> DataFrame:
+    """The rows of ``parse_lines`` with ``line`` kept only where the quarantine needs it."""
+    return parsed.withColumn("line", F.when(F.isnull("ts_ms"), F.col("line")))
 
 
 def quarantine_table(spark: SparkSession, output: str) -> ParquetTable:

@@ -80,6 +80,8 @@ def read_messages(spark: SparkSession, location: str, streaming: bool = False) -
     if location.startswith(KAFKA_SCHEME):
         options = KafkaTopic.parse(location).read_options()
         return from_kafka(reader.format("kafka").options(**options).load())
+    # By default a stream skips files that are a week older than the newest one.
+    reader = reader.option("maxFileAge", "36500d")
     if location.startswith(TEXT_SCHEME):
         return from_text(reader.text(location.removeprefix(TEXT_SCHEME)))
     return reader.schema(SCHEMAS["weblog_lines"]).parquet(location)

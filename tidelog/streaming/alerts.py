@@ -53,8 +53,8 @@ class ErrorStreakJob(CarryJob):
         schema = "alert_seq bigint, session_id string, first_seq bigint, alert_ms bigint"
         self.table = ParquetTable(spark, f"{self.output}/alerts", schema)
 
-    def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
-        return from_records(batch.where(present("session_id"))).select(
+    def plan(self, source: DataFrame) -> DataFrame:
+        return from_records(source.where(present("session_id"))).select(
             "session_id",
             "arrived_ms",
             F.unix_micros("arrived_at").alias("arrived_us"),
@@ -119,9 +119,9 @@ class UnrecoveredErrorJob(CarryJob):
         schema = "seq bigint, session_id string, url string, arrived_ms bigint"
         self.table = ParquetTable(spark, f"{self.output}/errors", schema)
 
-    def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
+    def plan(self, source: DataFrame) -> DataFrame:
         return (
-            from_records(batch)
+            from_records(source)
             .withColumn("failed", is_error(self.settings.error_status))
             .where(present("session_id", "failed"))
             .selectExpr("seq", "session_id", "if(failed, url, NULL) AS url", "arrived_ms", "failed")

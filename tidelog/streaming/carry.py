@@ -103,8 +103,12 @@ class CarryJob(StreamJob):
         self._states = Storage(spark, self.checkpoint.path("carried"))
 
     @abstractmethod
+    def plan(self, source: DataFrame) -> DataFrame:
+        """The rows and columns of the stream that the job needs, ``arrived_ms`` among them."""
+
     def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
-        """The rows of a micro-batch that count, with their ``arrived_ms``."""
+        """The rows of a micro-batch that count. A job may write the others to a side table."""
+        return batch
 
     def as_state(self, rows: DataFrame) -> DataFrame:
         """Admitted rows in the form of the carried ones."""

@@ -9,7 +9,7 @@ from tidelog.functions.columns import present
 from tidelog.functions.lines import parse_lines
 from tidelog.functions.times import MINUTE_MS, floor_to, utc_date, utc_hour
 from tidelog.sinks.parquet import ParquetTable
-from tidelog.sinks.quarantine import malformed, quarantine_table
+from tidelog.sinks.quarantine import malformed, quarantine_table, without_good_lines
 from tidelog.sources.messages import TEXT_SCHEME, read_messages
 from tidelog.sources.tables import SCHEMAS, read_table
 from tidelog.streaming.carry import DISORDER_MS, CarryJob, Step
@@ -31,8 +31,11 @@ class IngestJob(StreamJob):
         self.quarantine = quarantine_table(spark, self.output)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return parse_lines(source).withColumns(
-            {"ts": F.timestamp_millis("ts_ms"), "date": utc_date("ts_ms"), "hour": utc_hour("ts_ms")}
+        return without_good_lines(parse_lines(source)).select(
+            "*",
+            F.timestamp_millis("ts_ms").alias("ts"),
+            utc_date("ts_ms").alias("date"),
+            utc_hour("ts_ms").alias("hour"),
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -101,8 +104,8 @@ class DropResentJob(CarryJob):
         schema = "seq bigint, arrived_ms bigint, line string"
         self.table = ParquetTable(spark, f"{self.output}/messages", schema)
 
-    def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
-        return batch.where(present("line")).selectExpr(
+    def plan(self, source: DataFrame) -> DataFrame:
+        return source.where(present("line")).selectExpr(
             "seq", "unix_millis(arrived_at) AS arrived_ms", "line"
         )
 

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidelog.session import configured
 from tidelog.storage import Storage
 from tidelog.workspace import unique_name
 
+POLL_SECONDS = 0.05
 # These apply to a query unless the session sets them itself.
 STREAM_DEFAULTS = {
     # Keyed state may outgrow the heap.
@@ -54,7 +54,9 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, every: str | None = "1 second") -> StreamingQuery:
         """Run a micro-batch ``every`` interval; with None, stop once ``source`` is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _unless_set(source.sparkSession, STREAM_DEFAULTS):
+        conf = source.sparkSession.conf
+        defaults = {name: value for name, value in STREAM_DEFAULTS.items() if not conf.get(name, None)}
+        with configured(source.sparkSession, defaults):
             return (
                 self.plan(source)
                 .writeStream.outputMode("update")
@@ -79,13 +81,9 @@ class StreamJob(ABC):
         return self.checkpoint.names("stream-*")[0]
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def await_batch(query: StreamingQuery, batch_id: int) -> None:
+    """Wait until ``query`` has reported on a micro-batch or has stopped. Its failure is raised."""
+    while not query.awaitTermination(POLL_SECONDS):
+        progress = query.lastProgress
+        if progress and progress.batchId >= batch_id:
+            return

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,43 +13,65 @@ from tidelog.storage import Storage
 from tidelog.streaming.job import StreamJob
 from tidelog.workspace import shared_folder, unique_name
 
-SLICES = 3
+SLICES_SETTING = "spark.tidelog.replay.slices"
+DEFAULT_SLICES = 3
+# Small row groups let many tasks share the reading of one slice.
+ROW_GROUP_BYTES = 4 * 2**20
 
 
-def arrival_slices(retained: DataFrame, slices: int = SLICES) -> Iterator[DataFrame]:
-    """Yield one stream again and again, each time with one more span of ``arrived_at`` in it.
+class Feed:
+    """A file stream to which the rows of a table are delivered in spans of ``arrived_at``."""
 
-    The rows are copied once, in parallel, to a folder of their own, which is removed at the end.
-    """
-    spark = retained.sparkSession
-    arrived = F.unix_millis("arrived_at")
-    first, last = retained.agg(F.min(arrived), F.max(arrived)).first()
-    if first is None:
-        return
-    shared, folder = Storage(spark, shared_folder(spark)), unique_name("replay")
-    copy = Storage(spark, shared.claim(folder))
-    try:
-        number = F.floor((arrived - first) / ((last - first) // slices + 1))
-        retained.withColumn("slice", number).write.parquet(copy.path("due"), partitionBy="slice")
-        copy.make_folder("arrived")
+    def __init__(self, retained: DataFrame, folder: str) -> None:
+        spark = retained.sparkSession
+        self._files = Storage(spark, folder)
+        self._files.make_folder("arrived")
         reader = spark.readStream.schema(retained.schema).option("recursiveFileLookup", True)
-        stream = reader.parquet(copy.path("arrived"))
-        for index in range(slices):
-            if copy.exists(f"due/slice={index}"):
-                copy.move(f"due/slice={index}", f"arrived/{index}")
-                yield stream
+        self.stream = reader.parquet(self._files.path("arrived"))
+
+        slices = int(spark.conf.get(SLICES_SETTING, str(DEFAULT_SLICES)))
+        arrived = F.unix_millis("arrived_at")
+        first, last = retained.agg(F.min(arrived), F.max(arrived)).first()
+        if first is not None:
+            number = F.floor((arrived - first) / ((last - first) // slices + 1))
+            writer = retained.withColumn("slice", number).write.partitionBy("slice")
+            writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(self._files.path("due"))
+        numbers = (int(name.removeprefix("slice=")) for name in self._files.names("due/slice=*"))
+        self._due = deque(sorted(numbers))
+
+    def deliver_next(self) -> bool:
+        """Add the next slice to the stream; false if there is none left."""
+        if not self._due:
+            return False
+        number = self._due.popleft()
+        self._files.move(f"due/slice={number}", f"arrived/{number}")
+        return True
+
+    def run_to_end(self, job: StreamJob) -> None:
+        """Give ``job`` each remaining slice as a micro-batch, resuming from its checkpoint."""
+        while self.deliver_next():
+            job.catch_up(self.stream)
+        job.finish()
+
+
+@contextmanager
+def open_replay(retained: DataFrame, job: StreamJob) -> Iterator[Feed]:
+    """A feed of ``retained`` for a new ``job``. Its copy of the rows is removed at the end."""
+    if job.checkpoint.exists("query"):
+        raise FileExistsError(f"a replay needs a new output folder, but {job.output} is in use")
+    shared, name = Storage(job.spark, shared_folder(job.spark)), unique_name("replay")
+    folder = shared.claim(name)
+    try:
+        yield Feed(retained, folder)
     finally:
-        shared.release(folder)
+        shared.release(name)
 
 
-def replay(retained: DataFrame, job: StreamJob, slices: int = SLICES) -> DataFrame:
+def replay(retained: DataFrame, job: StreamJob) -> DataFrame:
     """Run a new ``job`` over all of ``retained`` and return its result.
 
-    Each slice is one micro-batch, and the query resumes from its checkpoint for each.
+    The setting ``spark.tidelog.replay.slices`` gives the number of micro-batches.
     """
-    if job.checkpoint.exists("query"):
-        raise FileExistsError(f"a replay needs a new output folder, but {job.output} is in use")
-    for stream in arrival_slices(retained, slices):
-        job.catch_up(stream)
-    job.finish()
+    with open_replay(retained, job) as feed:
+        feed.run_to_end(job)
     return job.result()

@@ -68,8 +68,9 @@ class VisitEndJob(CarryJob):
         schema = "session_id string, start_ms bigint, expires_ms bigint, requests bigint, errors bigint"
         self.table = ParquetTable(spark, f"{self.output}/visits", schema)
 
-    def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
-        return in_sessions(from_records(batch)).where(is_fresh(self.settings.timeout_ms))
+    def plan(self, source: DataFrame) -> DataFrame:
+        in_time = in_sessions(from_records(source)).where(is_fresh(self.settings.timeout_ms))
+        return in_time.select("seq", "arrived_ms", "ts_ms", "session_id", "response_code")
 
     def as_state(self, rows: DataFrame) -> DataFrame:
         return rows.select(
@@ -110,8 +111,9 @@ class NewSessionsJob(CarryJob):
         schema = "minute_ms bigint, new_sessions bigint, returning_sessions bigint"
         self.table = KeyedTable(spark, f"{self.output}/minutes", schema, key=["minute_ms"])
 
-    def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
-        return from_records(batch).where(present("session_id"))
+    def plan(self, source: DataFrame) -> DataFrame:
+        requests = from_records(source).where(present("session_id"))
+        return requests.select("seq", "arrived_ms", "session_id")
 
     def as_state(self, rows: DataFrame) -> DataFrame:
         return rows.select("session_id", floor_to("arrived_ms", MINUTE_MS).alias("minute_ms"))

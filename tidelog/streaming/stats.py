@@ -6,9 +6,12 @@ not settled yet. Those ticks are written as soon as they are known and replaced
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.functions.columns import present
 from tidelog.functions.fields import is_fresh
 from tidelog.functions.lines import parse_lines
 from tidelog.operators.census import Census
@@ -17,14 +20,17 @@ from tidelog.plans.stats.metrics import as_stats, counting_census, on_request_ti
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.database import Database
 from tidelog.sinks.parquet import ParquetTable
-from tidelog.sinks.quarantine import malformed, quarantine_table
+from tidelog.sinks.quarantine import quarantine_table, without_good_lines
 from tidelog.sinks.stats import StatsTable
-from tidelog.sources.requests import from_messages, from_records, in_sessions
-from tidelog.sources.tables import SCHEMAS, read_table
+from tidelog.sources.requests import from_records, in_sessions
+from tidelog.sources.tables import read_table
 from tidelog.streaming.carry import BEGINNING_MS, DISORDER_MS, CarryJob, Step
-from tidelog.streaming.replay import arrival_slices, replay
+from tidelog.streaming.job import await_batch
+from tidelog.streaming.replay import open_replay, replay
 from tidelog.workspace import output_folder
 
+COUNTED_COLUMNS = ("seq", "arrived_ms", "ts_ms", "session_id", "url", "response_code")
+
 
 class RecordStatsJob(CarryJob):
     """Upserts one stats row per tick, quiet ticks included, from a stream of request records.
@@ -44,14 +50,14 @@ class RecordStatsJob(CarryJob):
         self.census = census
         self.table = StatsTable(spark, target or f"{self.output}/stats")
 
-    def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
-        return in_sessions(from_records(batch))
+    def plan(self, source: DataFrame) -> DataFrame:
+        return in_sessions(from_records(source)).select(*COUNTED_COLUMNS)
 
     def as_state(self, rows: DataFrame) -> DataFrame:
         return self.census.mark_each(rows)
 
     def advance(self, rows: DataFrame, step: Step) -> DataFrame:
-        marks, tick_ms = step.cache(self.census.merge(rows)), self.census.tick_ms
+        marks, tick_ms = self._merged(rows, step), self.census.tick_ms
         if step.earliest_ms is not None:
             from_ms = step.earliest_ms
             if step.before.latest_ms != BEGINNING_MS:
@@ -66,13 +72,29 @@ class RecordStatsJob(CarryJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _merged(self, marks: DataFrame, step: Step) -> DataFrame:
+        """Merged marks, placed by session once for both the counts and the next state."""
+        return step.cache(self.census.merge(marks).repartition("session_id"))
+
 
 class LineStatsJob(RecordStatsJob):
     """The same from the raw log topic. Malformed lines go to ``<output>/quarantine``."""
 
+    @cached_property
+    def quarantine(self) -> ParquetTable:
+        """The table of malformed lines."""
+        return quarantine_table(self.spark, self.output)
+
+    def plan(self, source: DataFrame) -> DataFrame:
+        return (
+            without_good_lines(parse_lines(source))
+            .withColumn("arrived_ms", F.unix_millis("arrived_at"))
+            .select(*COUNTED_COLUMNS, "shard", "line", "reason")
+        )
+
     def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
-        quarantine_table(self.spark, self.output).append(malformed(parse_lines(batch)), load_id)
-        return from_messages(batch)
+        self.quarantine.append(batch.where(present("reason")), load_id)
+        return batch.where(~present("reason")).select(*COUNTED_COLUMNS)
 
 
 class WallClockStatsJob(LineStatsJob):
@@ -88,17 +110,11 @@ class WallClockStatsJob(LineStatsJob):
         waited_ms = F.unix_millis(now) - F.unix_millis("arrived_at")
         arrival = F.when(waited_ms.between(0, self.disorder_ms), F.col("arrived_at")).otherwise(now)
         beats = source.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-        return (
-            source.withColumn("is_beat", F.lit(False))
-            .unionByName(beats.select(F.lit(True).alias("is_beat")), allowMissingColumns=True)
-            .withColumn("arrived_at", arrival)
+        lines = super().plan(source.withColumn("arrived_at", arrival))
+        return lines.unionByName(
+            beats.select(F.unix_millis(now).alias("arrived_ms")), allowMissingColumns=True
         )
 
-    def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
-        beats = batch.where("is_beat").select(F.unix_millis("arrived_at").alias("arrived_ms"))
-        requests = super().admit(batch.where("NOT is_beat"), load_id)
-        return requests.unionByName(beats, allowMissingColumns=True)
-
 
 class EventTimeStatsJob(RecordStatsJob):
     """Counted metrics by request time, so that a late request counts in its own tick.
@@ -117,18 +133,22 @@ class EventTimeStatsJob(RecordStatsJob):
     ) -> None:
         super().__init__(spark, output, counting_census(settings), disorder_ms=disorder_ms)
         self.lateness_ms = lateness_ms
-        self.too_late = ParquetTable(spark, f"{self.output}/too_late", SCHEMAS["weblog_records"])
+        schema = (
+            "seq bigint, arrived_ms bigint, ts_ms bigint, session_id string, url string, "
+            "response_code string"
+        )
+        self.too_late = ParquetTable(spark, f"{self.output}/too_late", schema)
 
     def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
-        requests, in_time = super().admit(batch, load_id), is_fresh(self.lateness_ms)
-        self.too_late.append(requests.where(~in_time), load_id)
-        return requests.where(in_time)
+        in_time = is_fresh(self.lateness_ms)
+        self.too_late.append(batch.where(~in_time), load_id)
+        return batch.where(in_time)
 
     def as_state(self, rows: DataFrame) -> DataFrame:
         return super().as_state(on_request_time(rows))
 
     def advance(self, rows: DataFrame, step: Step) -> DataFrame:
-        marks = step.cache(self.census.merge(rows))
+        marks = self._merged(rows, step)
         could_change = F.col("ts_ms") > step.before.settled_ms - self.lateness_ms
         self.table.upsert(as_stats(self.census.count_busy(marks)).where(could_change))
         return self.census.still_needed(marks, step.now.settled_ms - self.lateness_ms)
@@ -146,16 +166,27 @@ def stats_stream(
 
 
 def stats_stream_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream records into an existing stats table, with a stop and a restart after each slice.
+    """Stream records into an existing stats table, stopping and restarting the job on the way.
 
-    Every restart is a new job that knows only the output folder.
+    The job that takes over knows only the output folder, and ends with the table of an unbroken
+    run.
     """
     folder = output_folder(spark, output, "stats_stream_restart")
-    table = StatsTable(spark, f"{folder}/stats")
-    table.seed(read_table(spark, data_dir, "stats_store"))
-    for stream in arrival_slices(read_table(spark, data_dir, "weblog_records")):
-        RecordStatsJob(spark, folder, standard_census()).catch_up(stream)
-    return table.read()
+    first = RecordStatsJob(spark, folder, standard_census())
+    first.table.seed(read_table(spark, data_dir, "stats_store"))
+    with open_replay(read_table(spark, data_dir, "weblog_records"), first) as feed:
+        feed.deliver_next()
+        query = first.start(feed.stream, every="1 hour")
+        try:
+            await_batch(query, 0)
+            # This slice is still unread at the stop, as the next trigger is far off.
+            feed.deliver_next()
+        finally:
+            query.stop()
+        second = RecordStatsJob(spark, folder, standard_census())
+        second.catch_up(feed.stream)
+        feed.run_to_end(second)
+    return second.result()
 
 
 def stream_stats_event_time(

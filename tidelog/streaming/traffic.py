@@ -1,4 +1,4 @@
-"""Live traffic tables, from windowed aggregates on the arrival time."""
+"""Live traffic tables, by windows of the arrival time."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ from tidelog.functions.fields import duration_ms, is_error, page
 from tidelog.functions.times import MINUTE_MS
 from tidelog.operators.sections import Sections
 from tidelog.sinks.parquet import KeyedTable
+from tidelog.sources.requests import from_records
 from tidelog.sources.tables import read_table
+from tidelog.streaming.carry import DISORDER_MS, CarryJob, Step
 from tidelog.streaming.job import StreamJob
 from tidelog.streaming.replay import replay
-from tidelog.workspace import cached, output_folder
+from tidelog.workspace import output_folder
 
 # How far the shards of the source may be read out of step before a window's state is released.
 WATERMARK_MS = 10 * MINUTE_MS
@@ -53,11 +55,10 @@ class SectionTrafficJob(StreamJob):
         return self.table.read()
 
 
-class TopPagesJob(StreamJob):
+class TopPagesJob(CarryJob):
     """Upserts, for a sliding window that ends on each minute, its most requested pages.
 
-    Spark keeps the count of every page in the open windows and hands over those that changed.
-    Counts only grow, so a window's new list is found among them and the list stored before.
+    The state is one count per page and minute, which all windows over that minute share.
     """
 
     def __init__(
@@ -66,40 +67,38 @@ class TopPagesJob(StreamJob):
         output: str,
         places: int = 10,
         window_minutes: int = 5,
-        disorder_ms: int = WATERMARK_MS,
+        disorder_ms: int = DISORDER_MS,
     ) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, disorder_ms)
         self.places = places
-        self.window_minutes = window_minutes
-        self.disorder_ms = disorder_ms
+        self.window_ms = window_minutes * MINUTE_MS
         schema = "end_ms bigint, place int, page string, requests bigint"
         self.table = KeyedTable(spark, f"{self.output}/top_pages", schema, key=["end_ms", "place"])
 
     def plan(self, source: DataFrame) -> DataFrame:
-        window = F.window("arrived_at", f"{self.window_minutes} minutes", "1 minute")
-        return (
-            source.where(present("url"))
-            .select("arrived_at", page().alias("page"))
-            .withWatermark("arrived_at", f"{self.disorder_ms} milliseconds")
-            .groupBy(window, "page")
-            .count()
-            .selectExpr("unix_millis(window.end) AS end_ms", "page", "count AS requests")
-        )
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+        requests = from_records(source).where(present("url"))
+        return requests.select("seq", "arrived_ms", page().alias("page"))
+
+    def as_state(self, rows: DataFrame) -> DataFrame:
+        minute_ms = floor_to("arrived_ms", MINUTE_MS).alias("minute_ms")
+        return rows.select(minute_ms, "page", F.lit(1).alias("requests"))
+
+    def advance(self, rows: DataFrame, step: Step) -> DataFrame:
+        total = F.sum("requests").alias("requests")
+        minutes = step.cache(rows.groupBy("minute_ms", "page").agg(total))
+        last_end_ms = F.col("minute_ms") + self.window_ms
+        ends = F.sequence(F.col("minute_ms") + MINUTE_MS, last_end_ms, F.lit(MINUTE_MS))
+        # Spark applies the limit on the row number before the shuffle, so no task gets all pages.
         ranking = Window.partitionBy("end_ms").orderBy(F.desc("requests"), "page")
-        with cached(batch):
-            (first_ms,) = batch.agg(F.min("end_ms")).first()
-            if first_ms is None:
-                return
-            listed = self.table.read().where(F.col("end_ms") >= first_ms).drop("place")
-            self.table.upsert(
-                batch.unionByName(listed)
-                .groupBy("end_ms", "page")
-                .agg(F.max("requests").alias("requests"))
-                .withColumn("place", F.row_number().over(ranking))
-                .where(F.col("place") <= self.places)
-            )
+        self.table.upsert(
+            minutes.withColumn("end_ms", F.explode(ends))
+            .where(F.col("end_ms") > step.before.settled_ms)
+            .groupBy("end_ms", "page")
+            .agg(total)
+            .withColumn("place", F.row_number().over(ranking))
+            .where(F.col("place") <= self.places)
+        )
+        return minutes.where(last_end_ms > step.now.settled_ms)
 
     def result(self) -> DataFrame:
         return self.table.read()
