@@ -9,8 +9,7 @@ class Storage:
     """The few file operations that jobs need besides reading and writing DataFrames."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._apache = spark._jvm.org.apache
-        self._path = self._apache.hadoop.fs.Path
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._claimed: set[str] = set()
         self.root = root.rstrip("/")
@@ -25,14 +24,9 @@ class Storage:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names that match the one part of ``pattern`` that holds a ``*``."""
-        found = self._fs.globStatus(self._path(self.path(pattern)))
-        if not found:
-            return []
-        # Joining the paths in the JVM saves a call for each of them.
-        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(found)
-        listing = self._apache.commons.lang3.StringUtils.joinWith("\n", paths)
+        found = self._fs.globStatus(self._path(self.path(pattern))) or []
         depth = pattern[pattern.index("*") :].count("/") + 1
-        return sorted(path.split("/")[-depth] for path in listing.split("\n"))
+        return sorted(entry.getPath().toString().split("/")[-depth] for entry in found)
 
     def make_folder(self, name: str) -> None:
         """Create a folder, with its parents."""
