@@ -1,6 +1,6 @@
 """The batch jobs, by subject.
 
-Each module has functions from DataFrames to DataFrames, and entry points ``(spark, data_dir)``
-that apply them to the tables of a data folder. An entry point that writes tables also takes an
-``output`` folder; without one it writes to a fresh folder under ``spark.checkpoint.dir``.
+Each module has functions from DataFrames to DataFrames, and ``JOBS``: entry points
+``(spark, data_dir)`` that apply them to the tables of a data folder. A job that writes tables also
+takes an ``output`` folder; without one it writes to a fresh folder under ``spark.checkpoint.dir``.
 """

@@ -82,3 +82,6 @@ def approx_unique_sessions_rollup(
     folder = output_folder(spark, output, "approx_unique_sessions_rollup")
     summaries = summarise_minutes(read_records(spark, data_dir))
     return roll_up_summaries(save(summaries, f"{folder}/minute_summaries"))
+
+
+JOBS = [approx_active_sessions, approx_unique_sessions_rollup]

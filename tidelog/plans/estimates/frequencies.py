@@ -75,3 +75,6 @@ def approx_response_time_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the addresses, sessions and urls that take a large share of traffic."""
     return find_heavy_hitters(read_records(spark, data_dir))
+
+
+JOBS = [approx_response_time_quantiles, approx_heavy_hitters]

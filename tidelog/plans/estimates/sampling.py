@@ -30,3 +30,6 @@ def sample_sessions(
     chosen = choose_sessions(read_table(spark, data_dir, "weblog_records"), fraction, seed)
     sample = save(chosen, f"{output_folder(spark, output, 'sample_sessions')}/sample")
     return sample.groupBy("session_id").agg(F.count("*").alias("requests"))
+
+
+JOBS = [sample_sessions]

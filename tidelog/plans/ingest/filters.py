@@ -45,3 +45,6 @@ def current_second_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the late or clock-skewed requests that the session counts or the counters leave out."""
     return refused(read_records(spark, data_dir))
+
+
+JOBS = [filter_sub, filter_error, late_gate, current_second_gate, gate_rejects]

@@ -21,3 +21,6 @@ def quarantine_lines(spark: SparkSession, data_dir: str, output: str | None = No
     table = quarantine_table(spark, output_folder(spark, output, "quarantine_lines"))
     table.replace(malformed(parse_lines(read_table(spark, data_dir, "weblog_lines"))))
     return table.read()
+
+
+JOBS = [parse_weblog, quarantine_lines]

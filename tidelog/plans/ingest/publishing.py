@@ -46,3 +46,6 @@ def describe_weblog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format each request record as display text, for log viewers and exports."""
     requests = read_records(spark, data_dir).where(present("ts"))
     return requests.select("seq", display_text().alias("description"))
+
+
+JOBS = [publish_weblog, render_weblog, describe_weblog]

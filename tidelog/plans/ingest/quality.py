@@ -71,3 +71,6 @@ def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late lines reach each shard of the topic, to choose the allowed lateness."""
     return profile_lag(read_lines(spark, data_dir))
+
+
+JOBS = [field_quality_profile, arrival_lag_profile]

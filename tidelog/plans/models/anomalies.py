@@ -56,3 +56,6 @@ def metric_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the joint behaviour of the four per-second metrics, and score how unusual each is."""
     stats = as_stats(counting_census().take(read_lines(spark, data_dir)))
     return score_anomalies(materialize(stats))
+
+
+JOBS = [metric_anomaly_scores]

@@ -62,3 +62,6 @@ def backtest(requests: DataFrame, look_backs: Sequence[int] = LOOK_BACKS) -> Dat
 def request_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each next minute's request volume, for capacity planning and alert thresholds."""
     return backtest(read_records(spark, data_dir))
+
+
+JOBS = [request_forecast]

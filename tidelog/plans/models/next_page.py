@@ -52,3 +52,6 @@ def next_page_model(spark: SparkSession, data_dir: str, output: str | None = Non
     model = save(train_next_page_model(moves.where(~is_held_out())), path)
     predictions = predict_next_page(model, moves.where(is_held_out()))
     return predictions.select("seq", "page", "next_page", "predicted_page")
+
+
+JOBS = [next_page_model]

@@ -62,3 +62,6 @@ def sub_propensity(spark: SparkSession, data_dir: str, output: str | None = None
     return model.transform(openings.where(is_held_out())).select(
         "session_id", "converted", positive_chance().alias("score")
     )
+
+
+JOBS = [sub_propensity]

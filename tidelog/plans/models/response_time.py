@@ -64,3 +64,6 @@ def response_time_model(spark: SparkSession, data_dir: str, output: str | None =
     model = save_model(model, f"{output_folder(spark, output, 'response_time_model')}/model")
     expected = expect_response_time(model, timed.where("held_out"))
     return expected.select("seq", "actual_ms", "expected_ms")
+
+
+JOBS = [response_time_model]

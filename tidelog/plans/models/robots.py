@@ -64,3 +64,6 @@ def robot_session_classifier(
     return model.transform(sessions).select(
         "session_id", is_held_out().alias("held_out"), positive_chance().alias("robot_score")
     )
+
+
+JOBS = [robot_session_classifier]

@@ -55,3 +55,6 @@ def session_segments(spark: SparkSession, data_dir: str, output: str | None = No
     segmented = assign_segments(materialize(profile_sessions(read_records(spark, data_dir))))
     save(segment_centres(segmented), f"{output_folder(spark, output, 'session_segments')}/centres")
     return segmented
+
+
+JOBS = [session_segments]

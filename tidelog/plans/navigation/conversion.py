@@ -86,3 +86,6 @@ def section_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def sub_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit the pages that lead to /sub, by first touch, last touch and equal shares."""
     return attribute_conversions(read_records(spark, data_dir))
+
+
+JOBS = [section_funnel, sub_attribution]

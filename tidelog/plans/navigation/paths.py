@@ -111,3 +111,6 @@ def top_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each failed request, find when its session next got the same page successfully."""
     return find_recoveries(read_records(spark, data_dir))
+
+
+JOBS = [page_engagement, page_transitions, top_page_sequences, error_recovery]

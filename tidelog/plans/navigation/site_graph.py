@@ -106,3 +106,6 @@ def sub_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many moves each page lies from the main entry page, to expose buried pages."""
     return SiteGraph(read_records(spark, data_dir)).depths()
+
+
+JOBS = [page_rank, sub_reach_probability, link_depth]

@@ -52,3 +52,6 @@ def stats_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lost or half-written stats rows by comparing the table with the samples."""
     stats = by_millis(read_table(spark, data_dir, "stats_store"))
     return reconcile(read_samples(spark, data_dir), stats)
+
+
+JOBS = [sample_tick_audit, stats_reconcile]

@@ -40,3 +40,6 @@ def metric_rollup(spark: SparkSession, data_dir: str, output: str | None = None)
     rollups = roll_up(largest_readings(read_samples(spark, data_dir)))
     folder = output_folder(spark, output, "metric_rollup")
     return save(rollups, f"{folder}/rollups", partition_by=["grain"])
+
+
+JOBS = [metric_rollup]

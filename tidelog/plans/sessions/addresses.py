@@ -92,3 +92,6 @@ def session_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group sessions into likely visitors through chains of shared client addresses."""
     return group_visitors(read_records(spark, data_dir))
+
+
+JOBS = [session_address_history, visitor_groups]

@@ -103,3 +103,6 @@ def session_state_merge(spark: SparkSession, data_dir: str, output: str | None =
             "coalesce(outcome, 'kept') AS outcome",
         )
     )
+
+
+JOBS = [session_last_seen, sessions_warm_start, session_state_merge]

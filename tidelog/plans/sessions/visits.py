@@ -70,3 +70,6 @@ def session_visits(spark: SparkSession, data_dir: str, output: str | None = None
 def session_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of the sessions first seen in an hour are active in each later hour."""
     return hourly_retention(in_sessions(read_records(spark, data_dir)))
+
+
+JOBS = [session_visits, session_retention]

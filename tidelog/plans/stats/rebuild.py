@@ -64,16 +64,30 @@ def stats_by_request_time(
     return as_stats(census.count_busy(census.marks(on_request_time(requests))))
 
 
-def stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stats(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: MetricSettings = DEFAULT_SETTINGS,
+    horizon_ms: int | None = None,
+) -> DataFrame:
     """Rebuild the per-second stats table from the raw lines, with the standard metrics."""
     messages = read_table(spark, data_dir, "weblog_lines")
-    return rebuild_stats(messages, output_folder(spark, output, "stats"), standard_census())
+    folder = output_folder(spark, output, "stats")
+    return rebuild_stats(messages, folder, standard_census(settings), horizon_ms)
 
 
-def stats_by_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stats_by_name(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: MetricSettings = DEFAULT_SETTINGS,
+    horizon_ms: int | None = None,
+) -> DataFrame:
     """Rebuild the stats table with requests and errors counted per second, as its names read."""
     messages = read_table(spark, data_dir, "weblog_lines")
-    return rebuild_stats(messages, output_folder(spark, output, "stats_by_name"), counting_census())
+    folder = output_folder(spark, output, "stats_by_name")
+    return rebuild_stats(messages, folder, counting_census(settings), horizon_ms)
 
 
 def stats_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +99,6 @@ def stats_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standard metrics on product events, per minute and with a 30-minute time-out."""
     requests = from_events(read_table(spark, data_dir, "events"))
     return as_stats(standard_census(EVENT_SETTINGS).take(requests))
+
+
+JOBS = [stats, stats_by_name, stats_event_time, stats_from_events]

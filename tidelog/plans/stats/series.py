@@ -177,3 +177,17 @@ def active_sessions_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
 def timeout_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare hourly peak and mean live sessions under several time-outs, to choose one."""
     return sweep_timeouts(in_sessions(read_records(spark, data_dir)))
+
+
+JOBS = [
+    active_sessions,
+    per_second_count,
+    request_per_second,
+    sub_per_second,
+    error_sessions,
+    tag_metric,
+    union_metrics,
+    prefix_requests_per_second,
+    active_sessions_by_section,
+    timeout_sweep,
+]

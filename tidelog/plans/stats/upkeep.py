@@ -60,3 +60,6 @@ def stats_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches that the stats table has no rows for, and the traffic they hide."""
     stats = by_millis(read_table(spark, data_dir, "stats_store"))
     return find_outages(stats, read_table(spark, data_dir, "weblog_lines"))
+
+
+JOBS = [stats_gap_backfill, stats_outages]

@@ -117,3 +117,6 @@ def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the client addresses that send more than 10 requests within any 30 seconds."""
     return find_breaches(read_records(spark, data_dir))
+
+
+JOBS = [error_rate_incidents, traffic_spikes, rate_limit_breaches]

@@ -47,3 +47,6 @@ def hourly_cube(requests: DataFrame) -> DataFrame:
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate hourly requests and sessions by site area, method and outcome, with subtotals."""
     return hourly_cube(read_records(spark, data_dir))
+
+
+JOBS = [traffic_cube]

@@ -70,3 +70,6 @@ def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact hourly response-time percentiles for each site section."""
     sections = Sections(read_table(spark, data_dir, "url_sections"))
     return section_response_times(read_records(spark, data_dir), sections)
+
+
+JOBS = [in_flight_requests, response_time_percentiles]

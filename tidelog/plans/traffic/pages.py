@@ -74,7 +74,7 @@ class PageTraffic:
         bounds = {first + (last + 1 - first) * i // loads for i in range(loads + 1)}
         for start, end in pairwise(sorted(bounds)):
             load = requests.where(_arrived_from(start) & ~_arrived_from(end))
-            self.merge(load, load_id=f"{start}-{end}")
+            self.merge(load, load_id=f"arrived_{start}_{end}")
 
 
 def _arrived_from(time_ms: int) -> Column:
@@ -89,3 +89,6 @@ def page_traffic_incremental(
     traffic = PageTraffic(spark, f"{folder}/page_traffic")
     traffic.catch_up(read_records(spark, data_dir), loads)
     return traffic.table.read()
+
+
+JOBS = [page_traffic_incremental]

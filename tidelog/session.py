@@ -40,8 +40,14 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks over which to spread a shuffle.
+
+    That is the session's setting. Where a local session has none, it is one task per core.
+    """
+    name = "spark.sql.shuffle.partitions"
+    if spark.conf.get(name, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(name))
 
 
 @contextmanager

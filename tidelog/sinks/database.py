@@ -68,7 +68,9 @@ class Database:
     def embedded(cls, spark: SparkSession) -> Database:
         """A new in-memory database. Only its own process sees it, so it needs a local session."""
         if not is_local(spark):
-            raise RuntimeError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
+            raise RuntimeError(
+                f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url"
+            )
         return cls(f"jdbc:derby:memory:tidelog_{uuid.uuid4().hex};create=true")
 
     @property

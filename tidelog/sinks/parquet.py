@@ -1,9 +1,9 @@
 """Parquet tables that can be written again after a crash without losing or doubling rows.
 
-Every write goes to a new folder ``commit=<number>`` and counts once Spark has put its
-``_SUCCESS`` marker there. No stored file is ever rewritten or removed, so a write costs only as
-much as its own rows, and a failed one leaves the table as it was. Empty folders under
-``_loads`` and ``_replaces`` note what a commit was for. A table has one writer at a time.
+Every write goes to a new folder ``generation=<g>/commit=<n>`` and counts once Spark has put its
+``_SUCCESS`` marker there. A write thus costs only as much as its own rows, and a failed one
+leaves the table as it was. Replacing the whole content starts a new generation; older ones are
+never read again. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidelog.storage import Storage
 
+# A keyed table is compacted after this many writes, which bounds what its readers must merge.
+COMMITS_PER_GENERATION = 256
+
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
@@ -39,86 +42,114 @@ class ParquetTable:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
-        self._storage = Storage(spark, path)
-        self._number: int | None = None
+        self._files = Storage(spark, path)
+        self._last_commits: dict[int, int] = {}
 
     def has_load(self, load_id: str) -> bool:
         """Whether a write with this id has been completed."""
         if not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"a load id holds only letters, digits and '_.-', not {load_id!r}")
-        attempts = self._numbers(f"_loads/{load_id}/*")
-        return any(self._storage.exists(f"commit={number}/_SUCCESS") for number in attempts)
+        notes = self._files.names(f"_loads/{load_id}/*")
+        return "done" in notes or any(
+            self._files.exists(f"{note.replace(',', '/')}/_SUCCESS") for note in notes
+        )
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows. With a ``load_id`` that the table has seen before, do nothing."""
         if load_id is None:
-            self._commit(rows)
+            self._write(rows, self._next_commit())
         elif not self.has_load(load_id):
-            self._commit(rows, note=f"_loads/{load_id}")
+            # The first note says where to look if this process dies before it leaves the second.
+            commit = self._next_commit()
+            self._files.make_folder(f"_loads/{load_id}/{commit.replace('/', ',')}")
+            self._write(rows, commit)
+            self._files.make_folder(f"_loads/{load_id}/done")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._commit(rows, note="_replaces")
+        """Make ``rows`` the whole content of the table.
 
-    def compact(self) -> None:
-        """Rewrite the table as one commit. The data files of older ones are no longer read."""
-        self.replace(self.read())
+        The replaced generation stays for readers that are still at work on it. The one before
+        that is removed if this object made it.
+        """
+        replaced = self._generation()
+        folder = f"generation={max(self._files.numbers('generation=*'), default=0) + 1}"
+        self._files.claim(folder)
+        self._write(rows, f"{folder}/commit=0")
+        self._files.release(f"generation={replaced - 1}")
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        return self._scan(self._live_commits()).select(*self.schema.names)
+        return self._scan(self._commits()).select(*self.schema.names)
+
+    def _generation(self) -> int:
+        return max(self._files.numbers("generation=*/commit=0/_SUCCESS"), default=0)
+
+    def _commits(self) -> list[str]:
+        folder = f"generation={self._generation()}"
+        return [f"{folder}/{name}" for name in self._files.names(f"{folder}/commit=*/_SUCCESS")]
+
+    def _last_commit(self, generation: int) -> int:
+        """The highest commit number in use. The folder is listed once, not for every write."""
+        last = self._last_commits.get(generation)
+        if last is None:
+            last = max(self._files.numbers(f"generation={generation}/commit=*"), default=0)
+        while self._files.exists(f"generation={generation}/commit={last + 1}"):
+            last += 1
+        self._last_commits = {generation: last}
+        return last
+
+    def _next_commit(self) -> str:
+        generation = self._generation()
+        commit = f"generation={generation}/commit={self._last_commit(generation) + 1}"
+        # Creating the folder first uses the number up, whatever becomes of this attempt.
+        self._files.make_folder(commit)
+        return commit
 
-    def _commit(self, rows: DataFrame, note: str | None = None) -> None:
+    def _write(self, rows: DataFrame, commit: str) -> None:
         typed = rows.selectExpr(
             *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
         )
-        if self._number is None:
-            self._number = max(self._numbers("commit=*"), default=0)
-        while self._storage.exists(f"commit={self._number}"):
-            self._number += 1
-        # Creating the folder first uses the number up, whatever becomes of this attempt.
-        self._storage.make_folder(f"commit={self._number}")
-        if note:
-            self._storage.make_folder(f"{note}/commit={self._number}")
-        write_marked(typed, self._storage.path(f"commit={self._number}"), self._partition_by)
-
-    def _numbers(self, pattern: str) -> set[int]:
-        return {int(name.removeprefix("commit=")) for name in self._storage.names(pattern)}
+        write_marked(typed, self._files.path(commit), self._partition_by)
 
-    def _live_commits(self) -> list[int]:
-        complete = self._numbers("commit=*/_SUCCESS")
-        base = max(complete & self._numbers("_replaces/*"), default=0)
-        return sorted(number for number in complete if number >= base)
-
-    def _scan(self, commits: Sequence[int]) -> DataFrame:
+    def _scan(self, commits: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField("commit", LongType())])
         if not commits:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self._storage.root)
-        return reader.parquet(*(self._storage.path(f"commit={number}") for number in commits))
+        reader = self.spark.read.schema(schema).option("basePath", self._files.root)
+        return reader.parquet(*(self._files.path(commit) for commit in commits))
 
 
 class KeyedTable(ParquetTable):
     """A table with one row per key: the row that was written last."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        max_commits: int = COMMITS_PER_GENERATION,
     ) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self.max_commits = max_commits
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Insert ``rows``, which hold each key once, or replace the stored rows of their keys."""
         self.append(rows, load_id)
+        if self._last_commit(self._generation()) >= self.max_commits:
+            self.replace(self.read().sortWithinPartitions(*self.key))
 
     def read(self) -> DataFrame:
         """The current row of each key. Filters on key columns reach the file scan."""
-        commits = self._live_commits()
+        commits = self._commits()
         rows = self._scan(commits)
         if len(commits) > 1:
             values = [name for name in self.schema.names if name not in self.key]
-            rows = rows.groupBy(*self.key).agg(*(F.max_by(v, "commit").alias(v) for v in values))
+            rows = rows.groupBy(*self.key).agg(
+                *(F.expr(f"max_by(`{name}`, commit) AS `{name}`") for name in values)
+            )
         return rows.select(*self.schema.names)
 
 

@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 
 from tidelog.sinks.parquet import ParquetTable
 
+QUARANTINE_SCHEMA = "seq bigint, shard int, line string, reason string"
+
 
 def malformed(parsed: DataFrame) -> DataFrame:
     """The rows of ``parse_lines`` that belong in quarantine."""
     return parsed.where(F.isnull("ts_ms"))
 
 
-def without_good_lines(parsed: DataFrame) -> DataFrame:
-    """The rows of ``parse_lines`` with ``line`` kept only where the quarantine needs it."""
-    return parsed.withColumn("line", F.when(F.isnull("ts_ms"), F.col("line")))
-
-
 def quarantine_table(spark: SparkSession, output: str) -> ParquetTable:
     """The quarantine in a job's output folder."""
-    schema = "seq bigint, shard int, line string, reason string"
-    return ParquetTable(spark, f"{output}/quarantine", schema)
+    return ParquetTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)

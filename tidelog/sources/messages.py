@@ -16,7 +16,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.sources.tables import SCHEMAS
+from tidelog.sources.tables import KEEP_OLD_FILES, SCHEMAS
 
 KAFKA_SCHEME = "kafka://"
 TEXT_SCHEME = "text:"
@@ -80,8 +80,7 @@ def read_messages(spark: SparkSession, location: str, streaming: bool = False) -
     if location.startswith(KAFKA_SCHEME):
         options = KafkaTopic.parse(location).read_options()
         return from_kafka(reader.format("kafka").options(**options).load())
-    # By default a stream skips files that are a week older than the newest one.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.options(**KEEP_OLD_FILES)
     if location.startswith(TEXT_SCHEME):
         return from_text(reader.text(location.removeprefix(TEXT_SCHEME)))
     return reader.schema(SCHEMAS["weblog_lines"]).parquet(location)

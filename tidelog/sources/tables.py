@@ -24,8 +24,15 @@ SCHEMAS = {
     # Event times are stored without a zone; declaring them as instants reads them as UTC.
     "events": "event_id bigint, ts timestamp, user_id bigint, event_type string",
 }
+# By default a file stream skips files that are a week older than its newest one.
+KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet files that appear in ``folder``, as a stream with the schema of a table."""
+    return spark.readStream.options(**KEEP_OLD_FILES).schema(SCHEMAS[name]).parquet(folder)

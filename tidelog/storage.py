@@ -28,6 +28,10 @@ class Storage:
         depth = pattern[pattern.index("*") :].count("/") + 1
         return sorted(entry.getPath().toString().split("/")[-depth] for entry in found)
 
+    def numbers(self, pattern: str) -> list[int]:
+        """Like ``names`` for folders called ``<label>=<number>``: their sorted numbers."""
+        return sorted(int(name.partition("=")[2]) for name in self.names(pattern))
+
     def make_folder(self, name: str) -> None:
         """Create a folder, with its parents."""
         self._fs.mkdirs(self._path(self.path(name)))

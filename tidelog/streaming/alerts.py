@@ -137,7 +137,9 @@ class UnrecoveredErrorJob(CarryJob):
         return self.table.read()
 
 
-def stream_error_streaks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_error_streaks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Alert once when a session gets three errors in a row."""
     job = ErrorStreakJob(spark, output_folder(spark, output, "stream_error_streaks"))
     return replay(read_table(spark, data_dir, "weblog_records"), job)
@@ -149,3 +151,6 @@ def stream_unrecovered_errors(
     """Report the errors after which a session got no successful answer within 30 seconds."""
     job = UnrecoveredErrorJob(spark, output_folder(spark, output, "stream_unrecovered_errors"))
     return replay(read_table(spark, data_dir, "weblog_records"), job)
+
+
+JOBS = [stream_error_streaks, stream_unrecovered_errors]

@@ -19,12 +19,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidelog.functions.columns import ColumnOrName, as_column
 from tidelog.functions.times import MINUTE_MS
 from tidelog.sinks.parquet import ParquetTable, write_marked
 from tidelog.storage import Storage
-from tidelog.streaming.job import StreamJob
+from tidelog.streaming.job import TableJob
 from tidelog.workspace import cached, unique_name
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,8 @@ class Clock:
         """The clock once an arrival has been seen. It never runs backwards."""
         if arrived_ms is None:
             return self
-        return Clock(max(self.latest_ms, arrived_ms), max(self.settled_ms, arrived_ms - disorder_ms))
+        settled_ms = max(self.settled_ms, arrived_ms - disorder_ms)
+        return Clock(max(self.latest_ms, arrived_ms), settled_ms)
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ class _Snapshot:
         return cls.parse(f"{batch_id:012d}_{clock.latest_ms}_{clock.settled_ms}_{attempt}")
 
 
-class CarryJob(StreamJob):
+class CarryJob(TableJob):
     """A job with carried state, which is stored beside the checkpoint after every micro-batch.
 
     ``disorder_ms`` is how far the shards of the source may be read out of step. A row that turns
@@ -101,6 +103,7 @@ class CarryJob(StreamJob):
         super().__init__(spark, output)
         self.disorder_ms = disorder_ms
         self._states = Storage(spark, self.checkpoint.path("carried"))
+        self._state_schema: StructType | None = None
 
     @abstractmethod
     def plan(self, source: DataFrame) -> DataFrame:
@@ -132,7 +135,7 @@ class CarryJob(StreamJob):
         if snapshot and snapshot.batch_id == batch_id:
             return
         if batch_id != (snapshot.batch_id + 1 if snapshot else 0):
-            raise RuntimeError(f"the state in {self._states.root} does not precede batch {batch_id}")
+            raise RuntimeError(f"{self._states.root} lacks the state before batch {batch_id}")
 
         load_id = self.load_id(batch_id)
         with cached(batch):
@@ -159,13 +162,15 @@ class CarryJob(StreamJob):
         with step.cleanup:
             carried = self.advance(rows, step)
             write_marked(carried, self._states.claim(_Snapshot.new(batch_id, step.now).folder))
+        self._state_schema = carried.schema
+        log.info("%s: batch %d done, arrivals up to %d", self.output, batch_id, step.now.latest_ms)
         if last:
             self._states.release(last.folder)
 
     def _set_aside_settled(self, rows: DataFrame, settled_ms: int, load_id: str) -> DataFrame:
         path = f"{self.output}/out_of_order"
         log.warning("rows arrived over %d ms out of order; see %s", self.disorder_ms, path)
-        behind = F.col("arrived_ms") < settled_ms
+        behind = F.expr(f"(arrived_ms < {settled_ms}) IS TRUE")
         ParquetTable(self.spark, path, rows.schema).append(rows.where(behind), load_id)
         return rows.where(~behind)
 
@@ -174,4 +179,5 @@ class CarryJob(StreamJob):
         return _Snapshot.parse(folders[-1]) if folders else None
 
     def _read(self, snapshot: _Snapshot) -> DataFrame:
-        return self.spark.read.parquet(self._states.path(snapshot.folder))
+        folder = self._states.path(snapshot.folder)
+        return self.spark.read.load(folder, "parquet", self._state_schema)

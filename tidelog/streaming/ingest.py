@@ -4,62 +4,83 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tidelog.functions.columns import present
-from tidelog.functions.lines import parse_lines
+from tidelog.functions.lines import TEXT_FIELDS, parse_lines
 from tidelog.functions.times import MINUTE_MS, floor_to, utc_date, utc_hour
 from tidelog.sinks.parquet import ParquetTable
-from tidelog.sinks.quarantine import malformed, quarantine_table, without_good_lines
+from tidelog.sinks.quarantine import QUARANTINE_SCHEMA, malformed
 from tidelog.sources.messages import TEXT_SCHEME, read_messages
 from tidelog.sources.tables import SCHEMAS, read_table
+from tidelog.storage import Storage
 from tidelog.streaming.carry import DISORDER_MS, CarryJob, Step
 from tidelog.streaming.job import StreamJob
 from tidelog.streaming.replay import replay
-from tidelog.workspace import cached, output_folder
+from tidelog.workspace import output_folder
+
+REQUESTS = "weblog_records.parquet"
+QUARANTINE = "quarantine"
 
 
 class IngestJob(StreamJob):
-    """Appends each message to ``<output>/requests`` or to ``<output>/quarantine``.
+    """Appends each message to ``<output>/weblog_records.parquet`` or to ``<output>/quarantine``.
 
-    The request table has the columns of ``weblog_records`` and is laid out by UTC date and hour.
+    Both are written by Spark's file sink, whose log lets ``spark.read.parquet`` see each message
+    exactly once. Requests are laid out by UTC date and hour, and the batch jobs take ``output``
+    as their data folder.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        schema = f"{SCHEMAS['weblog_records']}, date date, hour int"
-        self.requests = ParquetTable(spark, f"{self.output}/requests", schema, ["date", "hour"])
-        self.quarantine = quarantine_table(spark, self.output)
-
-    def plan(self, source: DataFrame) -> DataFrame:
-        return without_good_lines(parse_lines(source)).select(
-            "*",
+        self._tables = Storage(spark, self.output)
+        for name in (REQUESTS, QUARANTINE):
+            self._tables.make_folder(name)
+
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        parsed = parse_lines(source)
+        requests = parsed.where(present("ts_ms")).select(
+            # Lines from files have no number, and without one they would pass for copies.
+            F.expr("coalesce(seq, xxhash64(uuid())) AS seq"),
+            "arrived_at",
             F.timestamp_millis("ts_ms").alias("ts"),
+            *TEXT_FIELDS,
             utc_date("ts_ms").alias("date"),
             utc_hour("ts_ms").alias("hour"),
         )
+        by_hour = requests.writeStream.partitionBy("date", "hour")
+        refused = malformed(parsed).select("seq", "shard", "line", "reason").writeStream
+        return {
+            "requests": by_hour.format("parquet").option("path", self._tables.path(REQUESTS)),
+            "quarantine": refused.format("parquet").option("path", self._tables.path(QUARANTINE)),
+        }
+
+    def requests(self) -> DataFrame:
+        """The request table."""
+        schema = f"{SCHEMAS['weblog_records']}, date date, hour int"
+        return self.spark.read.schema(schema).parquet(self._tables.path(REQUESTS))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.requests.append(batch.where(present("ts_ms")), self.load_id(batch_id))
-            self.quarantine.append(malformed(batch), self.load_id(batch_id))
+    def quarantine(self) -> DataFrame:
+        """The malformed lines, each with its reason."""
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self._tables.path(QUARANTINE))
 
     def result(self) -> DataFrame:
         """What became of each message: ``ok``, or the reason for its quarantine."""
-        accepted = self.requests.read().selectExpr(
+        accepted = self.requests().selectExpr(
             "seq", "'ok' AS outcome", "unix_millis(ts) AS ts_ms", "url", "session_id"
         )
-        refused = self.quarantine.read().selectExpr("seq", "reason AS outcome")
+        refused = self.quarantine().selectExpr("seq", "reason AS outcome")
         return accepted.unionByName(refused, allowMissingColumns=True)
 
     def inventory(self) -> DataFrame:
         """The lines and sessions stored for each hour, and the lines in quarantine."""
         hours = (
-            self.requests.read()
+            self.requests()
             .groupBy("date", "hour")
             .agg(F.count("*").alias("lines"), F.count_distinct("session_id").alias("sessions"))
             .selectExpr("concat(date, 'T', lpad(hour, 2, '0')) AS bucket", "lines", "sessions")
         )
-        refused = self.quarantine.read().selectExpr(
+        refused = self.quarantine().selectExpr(
             "'quarantine' AS bucket", "count(*) AS lines", "0L AS sessions"
         )
         return hours.unionByName(refused.where("lines > 0"))
@@ -118,7 +139,9 @@ class DropResentJob(CarryJob):
         return self.table.read()
 
 
-def stream_ingest_weblog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_ingest_weblog(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Parse the topic into a request table and a quarantine, exactly once across restarts."""
     job = IngestJob(spark, output_folder(spark, output, "stream_ingest_weblog"))
     return replay(read_table(spark, data_dir, "weblog_lines"), job)
@@ -130,3 +153,6 @@ def stream_drop_resent_lines(
     """Remove the lines that senders retried, remembering each line for one minute."""
     job = DropResentJob(spark, output_folder(spark, output, "stream_drop_resent_lines"))
     return replay(read_table(spark, data_dir, "weblog_lines"), job)
+
+
+JOBS = [stream_ingest_weblog, stream_drop_resent_lines]

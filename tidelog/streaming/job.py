@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidelog.session import configured
+from tidelog.session import configured, task_count
 from tidelog.storage import Storage
 from tidelog.workspace import unique_name
 
@@ -22,6 +24,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Aggregates run in update mode, where a batch without input has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Every micro-batch runs the same plans, so their generated code need be compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -36,13 +40,9 @@ class StreamJob(ABC):
         self.output = output.rstrip("/")
         self.checkpoint = Storage(spark, f"{self.output}/checkpoint")
 
-    def plan(self, source: DataFrame) -> DataFrame:
-        """The streaming transformation whose changed rows ``write`` receives."""
-        return source
-
     @abstractmethod
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Write a micro-batch. After a failure Spark repeats it, which must change nothing."""
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's streaming queries, by the names of their checkpoints."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -51,24 +51,53 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Declare the input ended, and write whatever was only waiting for more of it."""
 
-    def start(self, source: DataFrame, every: str | None = "1 second") -> StreamingQuery:
-        """Run a micro-batch ``every`` interval; with None, stop once ``source`` is read."""
+    def has_run(self) -> bool:
+        """Whether the output folder holds the progress of an earlier run."""
+        return self.checkpoint.exists("queries")
+
+    @contextmanager
+    def running(self, source: DataFrame, every: str | None) -> Iterator[list[StreamingQuery]]:
+        """Run a micro-batch ``every`` interval, for the length of a ``with`` block.
+
+        With None, the queries end by themselves once they have read what ``source`` holds now.
+        """
+        spark = source.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        conf = source.sparkSession.conf
-        defaults = {name: value for name, value in STREAM_DEFAULTS.items() if not conf.get(name, None)}
-        with configured(source.sparkSession, defaults):
-            return (
-                self.plan(source)
-                .writeStream.outputMode("update")
-                .foreachBatch(self.write)
-                .option("checkpointLocation", self.checkpoint.path("query"))
-                .trigger(**trigger)
-                .start()
-            )
+        config = {name: spark.conf.get(name, value) for name, value in STREAM_DEFAULTS.items()}
+        config["spark.sql.shuffle.partitions"] = str(task_count(spark))
+        with ExitStack() as cleanup:
+            queries = []
+            with configured(spark, config):
+                for name, writer in self.writers(source).items():
+                    folder = self.checkpoint.path(f"queries/{name}")
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=folder))
+                    cleanup.callback(queries[-1].stop)
+            yield queries
+
+    def run(self, source: DataFrame, every: str | None = "1 second") -> None:
+        """Run until the queries have ended. If one of them fails, the others are stopped."""
+        with self.running(source, every) as queries:
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(POLL_SECONDS)]
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that ``source`` holds now, then stop."""
-        self.start(source, every=None).awaitTermination()
+        self.run(source, every=None)
+
+
+class TableJob(StreamJob):
+    """A job that writes each micro-batch to its tables itself, as it takes more than an append."""
+
+    @abstractmethod
+    def plan(self, source: DataFrame) -> DataFrame:
+        """The streaming transformation whose new and changed rows ``write`` receives."""
+
+    @abstractmethod
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Write a micro-batch. After a failure Spark repeats it, which must change nothing."""
+
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"main": self.plan(source).writeStream.outputMode("update").foreachBatch(self.write)}
 
     def load_id(self, batch_id: int) -> str:
         """An id for appending a micro-batch once. A new checkpoint gives new ids."""

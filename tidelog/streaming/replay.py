@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,12 +10,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.session import task_count
 from tidelog.storage import Storage
 from tidelog.streaming.job import StreamJob
 from tidelog.workspace import shared_folder, unique_name
 
-SLICES_SETTING = "spark.tidelog.replay.slices"
-DEFAULT_SLICES = 3
+SLICES_SETTING = "spark.tidelog.replay.minSlices"
+DEFAULT_MIN_SLICES = 3
+# Larger tables are cut into more slices, so that a micro-batch stays in step with the cluster.
+ROWS_PER_TASK = 1_000_000
 # Small row groups let many tasks share the reading of one slice.
 ROW_GROUP_BYTES = 4 * 2**20
 
@@ -29,15 +33,19 @@ class Feed:
         reader = spark.readStream.schema(retained.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._files.path("arrived"))
 
-        slices = int(spark.conf.get(SLICES_SETTING, str(DEFAULT_SLICES)))
-        arrived = F.unix_millis("arrived_at")
-        first, last = retained.agg(F.min(arrived), F.max(arrived)).first()
-        if first is not None:
-            number = F.floor((arrived - first) / ((last - first) // slices + 1))
+        arrived = "unix_millis(arrived_at)"
+        rows, first, last = retained.selectExpr(
+            "count(*)", f"min({arrived})", f"max({arrived})"
+        ).first()
+        if rows:
+            slices = max(
+                int(spark.conf.get(SLICES_SETTING, str(DEFAULT_MIN_SLICES))),
+                math.ceil(rows / (ROWS_PER_TASK * task_count(spark))),
+            )
+            number = F.expr(f"({arrived} - {first}) DIV {(last - first) // slices + 1}")
             writer = retained.withColumn("slice", number).write.partitionBy("slice")
             writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(self._files.path("due"))
-        numbers = (int(name.removeprefix("slice=")) for name in self._files.names("due/slice=*"))
-        self._due = deque(sorted(numbers))
+        self._due = deque(self._files.numbers("due/slice=*"))
 
     def deliver_next(self) -> bool:
         """Add the next slice to the stream; false if there is none left."""
@@ -57,7 +65,7 @@ class Feed:
 @contextmanager
 def open_replay(retained: DataFrame, job: StreamJob) -> Iterator[Feed]:
     """A feed of ``retained`` for a new ``job``. Its copy of the rows is removed at the end."""
-    if job.checkpoint.exists("query"):
+    if job.has_run():
         raise FileExistsError(f"a replay needs a new output folder, but {job.output} is in use")
     shared, name = Storage(job.spark, shared_folder(job.spark)), unique_name("replay")
     folder = shared.claim(name)
@@ -70,7 +78,7 @@ def open_replay(retained: DataFrame, job: StreamJob) -> Iterator[Feed]:
 def replay(retained: DataFrame, job: StreamJob) -> DataFrame:
     """Run a new ``job`` over all of ``retained`` and return its result.
 
-    The setting ``spark.tidelog.replay.slices`` gives the number of micro-batches.
+    The job is stopped after every micro-batch and resumed from its checkpoint for the next.
     """
     with open_replay(retained, job) as feed:
         feed.run_to_end(job)

@@ -10,16 +10,16 @@ from tidelog.functions.fields import is_error, is_fresh
 from tidelog.functions.times import MINUTE_MS, floor_to
 from tidelog.operators.visits import merge_into_visits
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
-from tidelog.sinks.parquet import KeyedTable, ParquetTable
+from tidelog.sinks.parquet import KeyedTable, ParquetTable, write_marked
 from tidelog.sources.requests import from_messages, from_records, in_sessions
 from tidelog.sources.tables import read_table
 from tidelog.streaming.carry import BEGINNING_MS, DISORDER_MS, CarryJob, Step
-from tidelog.streaming.job import StreamJob
+from tidelog.streaming.job import TableJob
 from tidelog.streaming.replay import replay
 from tidelog.workspace import output_folder
 
 
-class LastSeenJob(StreamJob):
+class LastSeenJob(TableJob):
     """Upserts each session that changes into ``<output>/sessions``, from the raw topic."""
 
     def __init__(
@@ -65,7 +65,9 @@ class VisitEndJob(CarryJob):
     ) -> None:
         super().__init__(spark, output, disorder_ms)
         self.settings = settings
-        schema = "session_id string, start_ms bigint, expires_ms bigint, requests bigint, errors bigint"
+        schema = (
+            "session_id string, start_ms bigint, expires_ms bigint, requests bigint, errors bigint"
+        )
         self.table = ParquetTable(spark, f"{self.output}/visits", schema)
 
     def plan(self, source: DataFrame) -> DataFrame:
@@ -98,43 +100,52 @@ class VisitEndJob(CarryJob):
 class NewSessionsJob(CarryJob):
     """Upserts each minute's new and returning sessions into ``<output>/minutes``.
 
-    Sessions are known from ``saved``, or from ``<output>/first_seen``, to which each new one is
-    appended once. Only the sessions of the minutes that are still open are carried.
+    Spark's state store remembers every session's first minute, so a micro-batch costs the same
+    however many sessions are known. The ``saved`` sessions enter it once, with the first
+    micro-batch. Only the sessions of the minutes that are still open are carried.
     """
 
     def __init__(
         self, spark: SparkSession, output: str, saved: DataFrame, disorder_ms: int = DISORDER_MS
     ) -> None:
         super().__init__(spark, output, disorder_ms)
-        self.saved = saved.select("session_id", F.lit(BEGINNING_MS).alias("first_minute_ms"))
-        self.first_seen = ParquetTable(spark, f"{self.output}/first_seen", self.saved.schema)
+        self.saved = saved.select("session_id", F.lit(BEGINNING_MS).alias("minute_ms"))
         schema = "minute_ms bigint, new_sessions bigint, returning_sessions bigint"
         self.table = KeyedTable(spark, f"{self.output}/minutes", schema, key=["minute_ms"])
 
     def plan(self, source: DataFrame) -> DataFrame:
-        requests = from_records(source).where(present("session_id"))
-        return requests.select("seq", "arrived_ms", "session_id")
+        if not self.checkpoint.exists("saved/_SUCCESS"):
+            write_marked(self.saved, self.checkpoint.path("saved"))
+        reader = source.sparkSession.readStream.schema(self.saved.schema)
+        sightings = from_records(source.where(present("session_id"))).select(
+            "session_id", floor_to("arrived_ms", MINUTE_MS).alias("minute_ms"), "arrived_ms"
+        )
+        # In update mode, this gives one row for each session that the micro-batch holds.
+        first_minutes = (
+            sightings.drop("arrived_ms")
+            .union(reader.parquet(self.checkpoint.path("saved")))
+            .groupBy("session_id")
+            .agg(F.min("minute_ms").alias("first_minute_ms"))
+        )
+        return sightings.unionByName(first_minutes, allowMissingColumns=True)
 
     def as_state(self, rows: DataFrame) -> DataFrame:
-        return rows.select("session_id", floor_to("arrived_ms", MINUTE_MS).alias("minute_ms"))
+        return rows.drop("arrived_ms")
 
     def advance(self, rows: DataFrame, step: Step) -> DataFrame:
-        first_here = F.min("minute_ms").over(Window.partitionBy("session_id"))
+        first_minute = F.min(F.min("first_minute_ms")).over(Window.partitionBy("session_id"))
         seen = step.cache(
-            rows.distinct()
-            .join(self.first_seen.read().unionByName(self.saved), "session_id", "left")
-            .withColumn("first_minute_ms", F.coalesce("first_minute_ms", first_here))
+            rows.groupBy("session_id", "minute_ms")
+            .agg(first_minute.alias("first_minute_ms"))
+            .where(present("minute_ms"))
         )
-        is_new = F.col("minute_ms") == F.col("first_minute_ms")
         self.table.upsert(
             seen.groupBy("minute_ms").agg(
-                F.count_if(is_new).alias("new_sessions"),
-                F.count_if(~is_new).alias("returning_sessions"),
+                F.expr("count_if(minute_ms = first_minute_ms) AS new_sessions"),
+                F.expr("count_if(minute_ms > first_minute_ms) AS returning_sessions"),
             )
         )
-        is_closed = step.is_settled(F.col("minute_ms") + (MINUTE_MS - 1))
-        self.first_seen.append(seen.where(is_new & is_closed), step.load_id)
-        return seen.where(~is_closed).select("session_id", "minute_ms")
+        return seen.where(~step.is_settled(F.col("minute_ms") + (MINUTE_MS - 1)))
 
     def finish(self) -> None:
         """Nothing waits for the end of the input: open minutes are in the table already."""
@@ -164,3 +175,6 @@ def stream_new_sessions(spark: SparkSession, data_dir: str, output: str | None =
     saved = read_table(spark, data_dir, "saved_sessions")
     job = NewSessionsJob(spark, output_folder(spark, output, "stream_new_sessions"), saved)
     return replay(read_table(spark, data_dir, "weblog_records"), job)
+
+
+JOBS = [stream_session_last_seen, stream_session_timeouts, stream_new_sessions]

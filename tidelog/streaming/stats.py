@@ -20,7 +20,7 @@ from tidelog.plans.stats.metrics import as_stats, counting_census, on_request_ti
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.database import Database
 from tidelog.sinks.parquet import ParquetTable
-from tidelog.sinks.quarantine import quarantine_table, without_good_lines
+from tidelog.sinks.quarantine import quarantine_table
 from tidelog.sinks.stats import StatsTable
 from tidelog.sources.requests import from_records, in_sessions
 from tidelog.sources.tables import read_table
@@ -86,10 +86,9 @@ class LineStatsJob(RecordStatsJob):
         return quarantine_table(self.spark, self.output)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return (
-            without_good_lines(parse_lines(source))
-            .withColumn("arrived_ms", F.unix_millis("arrived_at"))
-            .select(*COUNTED_COLUMNS, "shard", "line", "reason")
+        parsed = parse_lines(source).withColumn("arrived_ms", F.unix_millis("arrived_at"))
+        return parsed.selectExpr(
+            *COUNTED_COLUMNS, "shard", "reason", "if(reason IS NULL, NULL, line) AS line"
         )
 
     def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
@@ -159,13 +158,17 @@ def stats_stream(
     data_dir: str,
     output: str | None = None,
     settings: MetricSettings = DEFAULT_SETTINGS,
+    target: str | Database | None = None,
 ) -> DataFrame:
     """Stream the raw lines, compute the four metrics and upsert one row per second."""
-    job = LineStatsJob(spark, output_folder(spark, output, "stats_stream"), standard_census(settings))
+    folder = output_folder(spark, output, "stats_stream")
+    job = LineStatsJob(spark, folder, standard_census(settings), target)
     return replay(read_table(spark, data_dir, "weblog_lines"), job)
 
 
-def stats_stream_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stats_stream_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream records into an existing stats table, stopping and restarting the job on the way.
 
     The job that takes over knows only the output folder, and ends with the table of an unbroken
@@ -176,13 +179,10 @@ def stats_stream_restart(spark: SparkSession, data_dir: str, output: str | None
     first.table.seed(read_table(spark, data_dir, "stats_store"))
     with open_replay(read_table(spark, data_dir, "weblog_records"), first) as feed:
         feed.deliver_next()
-        query = first.start(feed.stream, every="1 hour")
-        try:
+        with first.running(feed.stream, every="1 hour") as (query,):
             await_batch(query, 0)
             # This slice is still unread at the stop, as the next trigger is far off.
             feed.deliver_next()
-        finally:
-            query.stop()
         second = RecordStatsJob(spark, folder, standard_census())
         second.catch_up(feed.stream)
         feed.run_to_end(second)
@@ -195,3 +195,6 @@ def stream_stats_event_time(
     """Stream the per-second stats on request time, with 30 seconds of allowed lateness."""
     job = EventTimeStatsJob(spark, output_folder(spark, output, "stream_stats_event_time"))
     return replay(read_table(spark, data_dir, "weblog_records"), job)
+
+
+JOBS = [stats_stream, stats_stream_restart, stream_stats_event_time]

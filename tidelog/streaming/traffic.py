@@ -7,30 +7,32 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.columns import present
 from tidelog.functions.fields import duration_ms, is_error, page
-from tidelog.functions.times import MINUTE_MS
+from tidelog.functions.times import MINUTE_MS, floor_to
 from tidelog.operators.sections import Sections
 from tidelog.sinks.parquet import KeyedTable
 from tidelog.sources.requests import from_records
 from tidelog.sources.tables import read_table
 from tidelog.streaming.carry import DISORDER_MS, CarryJob, Step
-from tidelog.streaming.job import StreamJob
+from tidelog.streaming.job import TableJob
 from tidelog.streaming.replay import replay
 from tidelog.workspace import output_folder
 
-# How far the shards of the source may be read out of step before a window's state is released.
-WATERMARK_MS = 10 * MINUTE_MS
 
+class SectionTrafficJob(TableJob):
+    """Upserts requests, errors and mean response time per minute and section.
 
-class SectionTrafficJob(StreamJob):
-    """Upserts requests, errors and mean response time per minute and section."""
+    A minute's state is released once arrivals are ``disorder_ms`` past its end.
+    """
 
     def __init__(
-        self, spark: SparkSession, output: str, sections: Sections, disorder_ms: int = WATERMARK_MS
+        self, spark: SparkSession, output: str, sections: Sections, disorder_ms: int = DISORDER_MS
     ) -> None:
         super().__init__(spark, output)
         self.sections = sections
         self.disorder_ms = disorder_ms
-        schema = "minute_ms bigint, section_name string, requests bigint, errors bigint, mean_ms double"
+        schema = (
+            "minute_ms bigint, section_name string, requests bigint, errors bigint, mean_ms double"
+        )
         self.table = KeyedTable(
             spark, f"{self.output}/minutes", schema, key=["minute_ms", "section_name"]
         )
@@ -100,6 +102,9 @@ class TopPagesJob(CarryJob):
         )
         return minutes.where(last_end_ms > step.now.settled_ms)
 
+    def finish(self) -> None:
+        """Nothing waits for the end of the input: open windows are in the table already."""
+
     def result(self) -> DataFrame:
         return self.table.read()
 
@@ -117,3 +122,6 @@ def stream_top_pages(spark: SparkSession, data_dir: str, output: str | None = No
     """Keep a list of the ten most requested pages of the last five minutes, for every minute."""
     job = TopPagesJob(spark, output_folder(spark, output, "stream_top_pages"))
     return replay(read_table(spark, data_dir, "weblog_records"), job)
+
+
+JOBS = [stream_section_traffic, stream_top_pages]
