@@ -19,8 +19,7 @@ from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.database import Database
 from tidelog.sources.messages import read_messages
 from tidelog.sources.requests import read_records
-from tidelog.streaming.carry import DISORDER_MS
-from tidelog.streaming.job import StreamJob
+from tidelog.streaming.job import DISORDER_MS, StreamJob
 from tidelog.streaming.standing import STANDING_JOBS, Deployment
 from tidelog.streaming.stats import LineStatsJob, WallClockStatsJob
 

@@ -50,6 +50,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def commonest(value: str, count: str) -> Column:
+    """Aggregate: the smallest ``value`` among the rows with the largest ``count``."""
+    return F.min(F.struct(-F.col(count), value))[value]
+
+
 def earliest_peak(value: str, time_ms: str) -> Column:
     """Aggregate: the smallest ``time_ms`` among the rows with the largest ``value``."""
     return F.max_by(time_ms, F.struct(value, -F.col(time_ms)))

@@ -32,6 +32,11 @@ class Gauge:
     timeout_ms: int
     where: Column | None = None
 
+    def admits(self) -> Column:
+        """Whether a request renews its session."""
+        fresh = is_fresh(self.timeout_ms)
+        return fresh if self.where is None else fresh & self.where
+
 
 @dataclass(frozen=True)
 class Census:
@@ -56,11 +61,8 @@ class Census:
 
     def take(self, requests: DataFrame, span: TickSpan | None = None) -> DataFrame:
         """The metrics at each tick of ``span``, by default from first to last arrival."""
-        return self.count(self.marks(requests), span or TickSpan.of(requests, self.tick_ms))
-
-    def marks(self, requests: DataFrame) -> DataFrame:
-        """Reduce ``requests`` to one mark per session and tick."""
-        return self.merge(self.mark_each(requests))
+        marks = self.merge(self.mark_each(requests))
+        return self.count(marks, span or TickSpan.of(requests, self.tick_ms))
 
     def mark_each(self, requests: DataFrame) -> DataFrame:
         """A mark for every request, still to be merged."""
@@ -69,77 +71,83 @@ class Census:
         return requests.select(
             "session_id",
             next_tick("arrived_ms", self.tick_ms).alias("tick_ms"),
-            *(F.when(_admits(gauge), request).alias(name) for name, gauge in self.gauges.items()),
+            *(F.when(gauge.admits(), request).alias(name) for name, gauge in self.gauges.items()),
             *(flag(current & counts).alias(name) for name, counts in self.counters.items()),
         )
 
-    def merge(self, marks: DataFrame) -> DataFrame:
-        """Merge the marks of each session and tick."""
-        return marks.groupBy("session_id", "tick_ms").agg(
-            *(F.max(name).alias(name) for name in self.gauges),
-            *(F.sum(name).alias(name) for name in self.counters),
-        )
-
-    def saved_marks(
-        self, sessions: DataFrame, times_ms: Mapping[str, Column], before_ms: int
+    def mark_saved(
+        self, sessions: DataFrame, times_ms: Mapping[str, Column], first_tick_ms: int
     ) -> DataFrame:
-        """Marks for the saved sessions that are still live just before the tick ``before_ms``.
+        """A mark, still to be merged, for each saved session that is live at ``first_tick_ms``.
 
         ``times_ms`` gives, for each gauge, the time of a session's last request.
         """
         unknown = F.lit(None).cast("bigint")
-        tick = before_ms - self.tick_ms
-
-        def request(time_ms: Column) -> Column:
-            fields = [unknown.alias("arrived_ms"), unknown.alias("seq"), time_ms.alias("ts_ms")]
-            return F.when(F.isnotnull(time_ms), F.struct(*fields))
-
-        marks = sessions.select(
+        requests = {
+            name: F.when(
+                times_ms[name] + gauge.timeout_ms >= first_tick_ms,
+                F.struct(
+                    unknown.alias("arrived_ms"), unknown.alias("seq"), times_ms[name].alias("ts_ms")
+                ),
+            )
+            for name, gauge in self.gauges.items()
+        }
+        return sessions.select(
             "session_id",
-            F.lit(tick).cast("bigint").alias("tick_ms"),
-            *(request(times_ms[name]).alias(name) for name in self.gauges),
+            F.lit(first_tick_ms - self.tick_ms).cast("bigint").alias("tick_ms"),
+            *(request.alias(name) for name, request in requests.items()),
             *(F.lit(0).alias(name) for name in self.counters),
+        ).where(any_of(F.isnotnull(name) for name in self.gauges))
+
+    def merge(self, marks: DataFrame) -> DataFrame:
+        """One mark per session and tick, with ``<gauge>_to``, the tick at which it ends."""
+        # Requests come roughly in order of arrival, so leading with the tick makes the sort cheap.
+        merged = marks.groupBy("tick_ms", "session_id").agg(
+            *(F.max(name).alias(name) for name in self.gauges),
+            *(F.sum(name).alias(name) for name in self.counters),
         )
-        return marks.where(self._matters_after(tick))
+        # With these flat copies, a plan that only counts does not shuffle the structs again.
+        fields = (f"{name}.{c} AS {name}_{c}" for name in self.gauges for c in ("ts_ms", *self.by))
+        ends = {f"{name}_to": self._end(name) for name in self.gauges}
+        return merged.selectExpr("*", *fields).withColumns(ends)
 
-    def count(self, marks: DataFrame, span: TickSpan) -> DataFrame:
+    def count(self, merged: DataFrame, span: TickSpan) -> DataFrame:
         """The metrics at each tick ``ts_ms`` of ``span``."""
-        return sum_per_tick(self._intervals(marks), self._metrics, span, self.by)
+        return sum_per_tick(self._intervals(merged), self._metrics, span, self.by)
 
-    def count_busy(self, marks: DataFrame) -> DataFrame:
+    def count_busy(self, merged: DataFrame) -> DataFrame:
         """The metrics at each tick ``ts_ms`` where one of them is not zero."""
-        return sum_per_busy_tick(self._intervals(marks), self._metrics, self.tick_ms)
+        return sum_per_busy_tick(self._intervals(merged), self._metrics, self.tick_ms)
 
-    def still_needed(self, marks: DataFrame, settled_ms: int) -> DataFrame:
-        """The marks that bear on ticks after ``settled_ms``, if nothing arrives before it any more.
+    def still_needed(self, merged: DataFrame, settled_ms: int) -> DataFrame:
+        """The marks to merge with later requests, if none of those arrives before ``settled_ms``.
 
-        Older marks shrink to one per session, and sessions that have timed out are forgotten.
+        Of the earlier marks, at most one per session and gauge is left: the one still in force.
         """
-        settled_tick = settled_ms - settled_ms % self.tick_ms
-        moved_up = marks.withColumn("tick_ms", F.greatest("tick_ms", F.lit(settled_tick)))
-        return self.merge(moved_up).where(self._matters_after(settled_tick))
+        first_open_tick = next_tick(F.lit(settled_ms).cast("bigint"), self.tick_ms)
+        is_open = F.col("tick_ms") >= first_open_tick
+        needed = {name: is_open | (F.col(f"{name}_to") > first_open_tick) for name in self.gauges}
+        return merged.where(any_of([is_open, *needed.values()])).select(
+            "session_id",
+            "tick_ms",
+            *(F.when(needed[name], F.col(name)).alias(name) for name in self.gauges),
+            *self.counters,
+        )
 
     @property
     def _metrics(self) -> list[str]:
         return [*self.gauges, *self.counters]
 
-    def _matters_after(self, tick: int) -> Column:
-        live = (
-            F.col(f"{name}.ts_ms") + gauge.timeout_ms > tick for name, gauge in self.gauges.items()
+    def _end(self, gauge: str) -> Column:
+        seen_ms = F.col(f"{gauge}_ts_ms")
+        replaced = F.expr(f"lead(nvl2({gauge}_ts_ms, tick_ms, NULL)) IGNORE NULLS").over(
+            Window.partitionBy("session_id").orderBy("tick_ms")
         )
-        return any_of([F.col("tick_ms") > tick, *live])
+        expired = next_tick(seen_ms + self.gauges[gauge].timeout_ms, self.tick_ms)
+        return F.when(F.isnotnull(seen_ms), F.least(replaced, expired))
 
-    def _intervals(self, marks: DataFrame) -> DataFrame:
+    def _intervals(self, merged: DataFrame) -> DataFrame:
         """One weighted interval per mark and gauge, and one of a single tick for the counters."""
-        in_session = Window.partitionBy("session_id").orderBy("tick_ms")
-        ends = {}
-        for name, gauge in self.gauges.items():
-            seen_ms = F.col(f"{name}_ts_ms")
-            replaced = F.expr(f"lead(nvl2({name}_ts_ms, tick_ms, NULL)) IGNORE NULLS")
-            expired = next_tick(seen_ms + gauge.timeout_ms, self.tick_ms)
-            ends[f"{name}_to"] = F.when(
-                F.isnotnull(seen_ms), F.least(replaced.over(in_session), expired)
-            )
         zeros = dict.fromkeys(self._metrics, F.lit(0))
         intervals = [
             {"to_ms": f"{name}_to", **zeros, name: F.lit(1), **{c: f"{name}_{c}" for c in self.by}}
@@ -149,15 +157,6 @@ class Census:
             counted = any_of(F.col(name) > 0 for name in self.counters)
             one_tick = F.when(counted, F.col("tick_ms") + self.tick_ms)
             intervals.append({"to_ms": one_tick, **zeros, **{name: name for name in self.counters}})
-        fields = (f"{name}.{c} AS {name}_{c}" for name in self.gauges for c in ("ts_ms", *self.by))
-        return (
-            marks.selectExpr("session_id", "tick_ms", *fields, *self.counters)
-            .withColumns(ends)
-            .select(F.col("tick_ms").alias("from_ms"), fan_out(intervals))
-            .where("from_ms < to_ms")
+        return merged.select(F.col("tick_ms").alias("from_ms"), fan_out(intervals)).where(
+            "from_ms < to_ms"
         )
-
-
-def _admits(gauge: Gauge) -> Column:
-    fresh = is_fresh(gauge.timeout_ms)
-    return fresh if gauge.where is None else fresh & gauge.where

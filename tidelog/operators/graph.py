@@ -19,7 +19,7 @@ from tidelog.operators.joins import HotKeys
 from tidelog.session import configured, task_count
 from tidelog.workspace import cached, materialize
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 50_000
 LEVELS_PER_PASS = 8
 STEPS_PER_PASS = 12
 
@@ -49,14 +49,14 @@ def open_graph(nodes: DataFrame, edges: DataFrame) -> Iterator[Graph]:
     plan a whole pass again after each step, only to give up the shared partitioning.
     """
     spark = edges.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, edges.count() // EDGES_PER_TASK)
+    own = nodes.selectExpr("node AS sender", "node", "0D AS weight", "true AS is_own")
+    every = edges.selectExpr("sender", "node", "weight", "false AS is_own").unionByName(own)
+    wanted = 1 + every.count() // EDGES_PER_TASK
     fixed_plans = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(min(wanted, task_count(spark))),
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    own = nodes.selectExpr("node AS sender", "node", "0D AS weight", "true AS is_own")
-    every = edges.selectExpr("sender", "node", "weight", "false AS is_own").unionByName(own)
     with configured(spark, fixed_plans):
         hubs = HotKeys(edges, ["sender"])
         placed = hubs.spread(every).repartition(*hubs.join_keys)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.columns import any_of, fan_out
-from tidelog.functions.times import floor_to, next_tick
+from tidelog.functions.times import MINUTE_MS, floor_to, next_tick
 
 MIN_TICKS_PER_BLOCK = 1_024
 MAX_BLOCKS_PER_SPAN = 512
@@ -125,6 +125,23 @@ def sum_per_busy_tick(intervals: DataFrame, weights: Sequence[str], tick_ms: int
     return _at_ticks(_non_zero(stretches, weights), tick_ms, weights)
 
 
+def count_within(ranges: DataFrame, rows: DataFrame, time_ms: str) -> DataFrame:
+    """Each of the disjoint ``ranges [from_ms, to_ms)``, with the ``count`` of ``rows`` in it.
+
+    This is a range join by the minute. A minute holds few ranges, and however many rows it holds,
+    they are first reduced to one count per millisecond.
+    """
+    minutes = F.sequence(floor_to("from_ms", MINUTE_MS), F.col("to_ms") - 1, F.lit(MINUTE_MS))
+    moments = rows.groupBy(F.col(time_ms).alias("at_ms")).count()
+    in_minute = F.col("minute_ms") == floor_to("at_ms", MINUTE_MS)
+    return (
+        ranges.select("from_ms", "to_ms", F.explode(minutes).alias("minute_ms"))
+        .join(moments, in_minute & F.expr("from_ms <= at_ms AND at_ms < to_ms"), "left")
+        .groupBy("from_ms", "to_ms")
+        .agg(F.expr("coalesce(sum(count), 0) AS count"))
+    )
+
+
 def _non_zero(stretches: DataFrame, weights: Sequence[str]) -> DataFrame:
     return stretches.where(any_of(F.col(name) != 0 for name in weights))
 

@@ -29,10 +29,14 @@ class HotKeys:
         self.join_keys = [*keys, SALT] if hot else list(keys)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row of a hot key one of the salts, chosen by the row's content."""
+        """Give each row of a hot key one of the salts.
+
+        The row's content and input partition choose it, so copies of a row are spread too, and a
+        task that is run again sends every row where it sent it before.
+        """
         if self._is_hot is None:
             return rows
-        salt = F.pmod(F.hash(*rows.columns), self._salts)
+        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._salts)
         return rows.withColumn(SALT, F.when(self._is_hot, salt).otherwise(0))
 
     def replicate(self, partners: DataFrame) -> DataFrame:

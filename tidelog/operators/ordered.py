@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidelog.functions.columns import all_of
+from tidelog.functions.columns import all_of, flag
 from tidelog.session import task_count
 
 PIECES_PER_TASK = 4
@@ -197,12 +197,14 @@ def _sample_cuts(rows: DataFrame, position: Column) -> list[tuple[int, ...]]:
 
 
 def _with_piece(rows: DataFrame, position: Column, cuts: Sequence[tuple[int, ...]]) -> DataFrame:
-    """Number each row by the ``cuts`` at or before its position, using binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    """Number each row by the ``cuts`` at or before its position, using binary search.
+
+    Each step of the search holds only the cuts that it can meet, so the plan holds each cut once.
+    """
     piece = F.col(_PIECE)
     rows = rows.withColumns({"_position": position, _PIECE: F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = piece + 2**bit
-        is_past = F.col("_position") >= F.try_element_at(table, further)
-        rows = rows.withColumn(_PIECE, F.when(is_past, further).otherwise(piece))
+    for stride in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
+        pivots = json.dumps(cuts[stride - 1 :: 2 * stride])
+        pivot = F.get(F.from_json(F.lit(pivots), "array<array<bigint>>"), piece)
+        rows = rows.withColumn(_PIECE, 2 * piece + flag(F.col("_position") >= pivot))
     return rows.drop("_position")

@@ -1,17 +1,15 @@
-"""Health of the feeds: the values in each field, and how late messages arrive."""
+"""Health of the request feed: the values in each of its fields."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.columns import fan_out, flag
-from tidelog.functions.fields import duration_ms, lag_ms, status
+from tidelog.functions.columns import fan_out
+from tidelog.functions.fields import duration_ms, status
 from tidelog.functions.lines import TEXT_FIELDS
 from tidelog.functions.times import HOUR_MS, floor_to
-from tidelog.operators.percentiles import exact_percentiles
-from tidelog.settings import TIMEOUT_MS
-from tidelog.sources.requests import read_lines, read_records
+from tidelog.sources.requests import read_records
 
 
 def _is_invalid(field: str) -> Column:
@@ -46,31 +44,9 @@ def profile_fields(requests: DataFrame) -> DataFrame:
     )
 
 
-def profile_lag(requests: DataFrame, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
-    """Exact lag percentiles, and the early and stale lines, per shard and hour of arrival."""
-    lags = requests.select(
-        "shard", floor_to("arrived_ms", HOUR_MS).alias("hour_ms"), lag_ms().alias("lag")
-    )
-    profile = exact_percentiles(
-        lags,
-        by=["shard", "hour_ms"],
-        value="lag",
-        percents={"p50_lag_ms": 50, "p99_lag_ms": 99},
-        sums={"ahead": flag(F.col("lag") < 0), "stale": flag(F.col("lag") > timeout_ms)},
-    )
-    return profile.selectExpr(
-        "shard", "hour_ms", "n AS lines", "ahead", "stale", "p50_lag_ms", "p99_lag_ms"
-    )
-
-
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the request feed: null, empty and invalid values of each field, per hour."""
     return profile_fields(read_records(spark, data_dir))
 
 
-def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late lines reach each shard of the topic, to choose the allowed lateness."""
-    return profile_lag(read_lines(spark, data_dir))
-
-
-JOBS = [field_quality_profile, arrival_lag_profile]
+JOBS = [field_quality_profile]

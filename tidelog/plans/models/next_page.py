@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.columns import present
+from tidelog.functions.columns import commonest, present
 from tidelog.functions.fields import page
 from tidelog.operators.joins import look_up
 from tidelog.operators.ordered import following
@@ -33,7 +33,7 @@ def train_next_page_model(moves: DataFrame) -> DataFrame:
         .groupBy("page", "next_page")
         .count()
         .groupBy("page")
-        .agg(F.expr("min(struct(-count, next_page)).next_page AS predicted_page"))
+        .agg(commonest("next_page", "count").alias("predicted_page"))
     )
 
 

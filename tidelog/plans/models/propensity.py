@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.columns import present
 from tidelog.functions.fields import is_error, is_sub, path_start
-from tidelog.plans.models.training import fit_classifier, is_held_out, positive_chance, save_model
+from tidelog.plans.models.training import ModelFolder, fit_classifier, is_held_out, positive_chance
 from tidelog.sources.requests import read_records
 from tidelog.workspace import materialize, output_folder
 
@@ -21,25 +21,28 @@ def describe_openings(requests: DataFrame, length: int = 3) -> DataFrame:
 
     ``signs`` are words for the area, method and outcome of those requests and of no others.
     """
-    signs = F.array_compact(
-        F.array(
-            F.concat(F.lit("area="), path_start(1)),
-            F.concat(F.lit("method="), "method"),
-            F.when(is_error(), "failed"),
-        )
-    )
     views = requests.where(present("ts", "session_id", "url")).select(
-        "session_id", "ts", "seq", is_sub().alias("is_sub"), signs.alias("signs")
+        "session_id",
+        "ts",
+        "seq",
+        is_sub().alias("is_sub"),
+        path_start(1).alias("area"),
+        "method",
+        is_error().alias("failed"),
     )
     # Spark applies the limit on the row number before the shuffle, so a long session stays spread.
     nth = F.row_number().over(Window.partitionBy("session_id").orderBy("ts", "seq"))
+    signs = F.expr("array('area=' || area, 'method=' || method, if(failed, 'failed', NULL))")
     openings = (
         views.distinct()
         .withColumn("nth", nth)
         .where(F.col("nth") <= length)
         .groupBy("session_id")
-        .agg(F.flatten(F.collect_list("signs")).alias("signs"), F.expr("count_if(NOT is_sub) AS n"))
-        .where(F.col("n") == length)
+        .agg(
+            F.sort_array(F.array_compact(F.flatten(F.collect_list(signs)))).alias("signs"),
+            F.expr("count_if(NOT is_sub) AS outside_sub"),
+        )
+        .where(F.col("outside_sub") == length)
     )
     converts = views.where("is_sub").select("session_id", "is_sub").distinct()
     return openings.join(converts, "session_id", "left").selectExpr(
@@ -48,17 +51,21 @@ def describe_openings(requests: DataFrame, length: int = 3) -> DataFrame:
 
 
 def train_propensity_model(openings: DataFrame) -> PipelineModel:
-    """Fit on the ``openings`` of the sessions that are not held out."""
-    examples = openings.where(~is_held_out()).withColumn("label", F.col("converted").cast("int"))
+    """Fit on the sessions that are not held out. Equal openings make one weighted example."""
+    examples = (
+        openings.where(~is_held_out())
+        .groupBy("signs", F.col("converted").cast("int").alias("label"))
+        .agg(F.count("*").alias("weight"))
+    )
     encoder = HashingTF(inputCol="signs", outputCol="features", numFeatures=HASHED_FEATURES)
-    return fit_classifier(examples, encoder, "label", penalty=0.05)
+    return fit_classifier(materialize(examples), encoder, HASHED_FEATURES, penalty=0.05)
 
 
 def sub_propensity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the held-out sessions' chance of reaching /sub, from their first three requests."""
     openings = materialize(describe_openings(read_records(spark, data_dir)))
-    model = train_propensity_model(openings)
-    model = save_model(model, f"{output_folder(spark, output, 'sub_propensity')}/model")
+    models = ModelFolder(spark, f"{output_folder(spark, output, 'sub_propensity')}/model")
+    model = models.save(train_propensity_model(openings))
     return model.transform(openings.where(is_held_out())).select(
         "session_id", "converted", positive_chance().alias("score")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.columns import present
 from tidelog.functions.fields import duration_ms, path_start
-from tidelog.plans.models.training import is_held_out, save_model
+from tidelog.plans.models.training import ModelFolder, is_held_out, with_prior
 from tidelog.sources.requests import read_records
 from tidelog.workspace import materialize, output_folder
 
@@ -48,7 +48,8 @@ def train_response_time_model(timed: DataFrame) -> PipelineModel:
         inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES
     )
     regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
-    return PipelineModel([encoder, regression.fit(encoder.transform(materialize(kinds)))])
+    examples = with_prior(encoder.transform(materialize(kinds)), HASHED_FEATURES)
+    return PipelineModel([encoder, regression.fit(examples)])
 
 
 def expect_response_time(model: PipelineModel, timed: DataFrame) -> DataFrame:
@@ -60,8 +61,8 @@ def expect_response_time(model: PipelineModel, timed: DataFrame) -> DataFrame:
 def response_time_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn the usual response times, and give each held-out request its expected one."""
     timed = timed_requests(read_records(spark, data_dir))
-    model = train_response_time_model(timed.where("NOT held_out"))
-    model = save_model(model, f"{output_folder(spark, output, 'response_time_model')}/model")
+    models = ModelFolder(spark, f"{output_folder(spark, output, 'response_time_model')}/model")
+    model = models.save(train_response_time_model(timed.where("NOT held_out")))
     expected = expect_response_time(model, timed.where("held_out"))
     return expected.select("seq", "actual_ms", "expected_ms")
 

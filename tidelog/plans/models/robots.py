@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.columns import flag, present
 from tidelog.functions.fields import is_error, is_sub
+from tidelog.operators.intervals import TickSpan
+from tidelog.operators.joins import look_up
 from tidelog.operators.ordered import OrderedGroups, previous
-from tidelog.plans.models.training import fit_classifier, is_held_out, positive_chance, save_model
-from tidelog.sources.requests import read_records
+from tidelog.plans.models.training import ModelFolder, fit_classifier, is_held_out, positive_chance
+from tidelog.plans.stats.metrics import COUNTED_COLUMNS, as_stats, standard_census
+from tidelog.sources.requests import in_sessions, read_records
 from tidelog.sources.tables import read_table
 from tidelog.workspace import materialize, output_folder
 
@@ -49,21 +52,52 @@ def describe_sessions(requests: DataFrame) -> DataFrame:
 
 def train_robot_model(sessions: DataFrame, labels: DataFrame) -> PipelineModel:
     """Fit on the labelled ``sessions`` that are not held out."""
-    examples = sessions.join(labels.where(~is_held_out()), "session_id")
+    known = labels.where(~is_held_out()).selectExpr("session_id", "is_robot AS label", "1 AS weight")
     encoder = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return fit_classifier(examples, encoder, "is_robot", penalty=0.003)
+    return fit_classifier(sessions.join(known, "session_id"), encoder, len(FEATURES), penalty=0.003)
+
+
+def score_robots(requests: DataFrame, labels: DataFrame, models: ModelFolder) -> DataFrame:
+    """Train and save a model, and give each session its ``robot_score`` from 0 to 1."""
+    sessions = materialize(describe_sessions(requests))
+    model = models.save(train_robot_model(sessions, labels))
+    return model.transform(sessions).select(
+        "session_id", is_held_out().alias("held_out"), positive_chance().alias("robot_score")
+    )
+
+
+def drop_robots(
+    requests: DataFrame, scores: DataFrame, labels: DataFrame, threshold: float = 0.5
+) -> DataFrame:
+    """The requests of people. A session's label decides; without one, its score does."""
+    robots = (
+        scores.join(labels, "session_id", "left")
+        .where(F.coalesce(F.col("is_robot") == 1, F.col("robot_score") >= threshold))
+        .selectExpr("session_id", "true AS robot")
+    )
+    return look_up(requests, materialize(robots), ["session_id"]).where("robot IS NULL").drop("robot")
 
 
 def robot_session_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Learn from labelled sessions which ones are robots, and score every session."""
-    sessions = materialize(describe_sessions(read_records(spark, data_dir)))
-    model = train_robot_model(sessions, read_table(spark, data_dir, "session_labels"))
-    model = save_model(model, f"{output_folder(spark, output, 'robot_session_classifier')}/model")
-    return model.transform(sessions).select(
-        "session_id", is_held_out().alias("held_out"), positive_chance().alias("robot_score")
-    )
+    models = ModelFolder(spark, f"{output_folder(spark, output, 'robot_session_classifier')}/model")
+    labels = read_table(spark, data_dir, "session_labels")
+    return score_robots(read_records(spark, data_dir), labels, models)
+
+
+def stats_without_robots(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Compute the standard per-second metrics for people only, leaving likely robots out."""
+    models = ModelFolder(spark, f"{output_folder(spark, output, 'stats_without_robots')}/model")
+    labels = read_table(spark, data_dir, "session_labels")
+    requests = read_records(spark, data_dir)
+    counted = in_sessions(requests).select(*COUNTED_COLUMNS)
+    people = drop_robots(counted, score_robots(requests, labels, models), labels)
+    census = standard_census()
+    return as_stats(census.take(people, TickSpan.of(counted, census.tick_ms)))
 
 
-JOBS = [robot_session_classifier]
+JOBS = [robot_session_classifier, stats_without_robots]

@@ -1,15 +1,18 @@
-"""What the models share: the split into training and test sessions, and a binary classifier."""
+"""What the models share: the held-out sessions, a binary classifier and saved versions."""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.storage import Storage
+
 # Session ids end in a random hex digit, so these endings set a quarter of the sessions aside.
 HELD_OUT_ENDINGS = ("0", "1", "2", "3")
+PRIOR_WEIGHT = 1e-3
 
 
 def is_held_out() -> Column:
@@ -17,26 +20,55 @@ def is_held_out() -> Column:
     return F.substring("session_id", -1, 1).isin(*HELD_OUT_ENDINGS)
 
 
-def fit_classifier(
-    examples: DataFrame, encoder: Transformer, label: str, penalty: float
-) -> PipelineModel:
-    """A logistic regression of the 0/1 ``label`` on the ``features`` that ``encoder`` makes."""
-    regression = LogisticRegression(
-        labelCol=label, family="binomial", regParam=penalty, maxIter=50, tol=1e-4
+def with_prior(encoded: DataFrame, width: int) -> DataFrame:
+    """``(features, label, weight)``, and two faint examples without features, labelled 0 and 1.
+
+    They let a fit succeed on a new site that has no examples yet, or only those of one class.
+    """
+    prior = encoded.sparkSession.range(2, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.lit(0.0), width)), "id", F.lit(PRIOR_WEIGHT)
     )
-    return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
+    return encoded.select("features", "label", "weight").union(prior)
 
 
-def save_model(model: PipelineModel, path: str) -> PipelineModel:
-    """Save ``model`` to a new folder and return it as loaded from there.
+def fit_classifier(
+    examples: DataFrame, encoder: Transformer, width: int, penalty: float
+) -> PipelineModel:
+    """A logistic regression on the ``width`` features that ``encoder`` makes.
 
-    Scores thus come from exactly what was saved, and without the training summary, which holds
-    on to the Spark session and so cannot always be sent to executors.
+    Each of the ``examples`` has a ``label`` of 0 or 1 and a ``weight``.
     """
-    model.save(path)
-    return PipelineModel.load(path)
+    regression = LogisticRegression(
+        weightCol="weight", family="binomial", regParam=penalty, maxIter=50, tol=1e-4
+    )
+    return PipelineModel([encoder, regression.fit(with_prior(encoder.transform(examples), width))])
 
 
 def positive_chance() -> Column:
     """The chance of label 1 in a classifier's output."""
     return F.round(vector_to_array(F.col("probability"))[1], 9)
+
+
+class ModelFolder:
+    """The versions of a model. Each training adds one, and the newest complete one is in use."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._files = Storage(spark, path)
+
+    def save(self, model: PipelineModel) -> PipelineModel:
+        """Add ``model`` as the newest version and return it as loaded from there.
+
+        Scores thus come from exactly what was saved, and without the training summary, which
+        holds on to the Spark session and so cannot always be sent to executors.
+        """
+        version = f"version={max(self._files.numbers('version=*'), default=0) + 1}"
+        model.save(self._files.path(version))
+        self._files.make_folder(f"{version}/_complete")
+        return self.load()
+
+    def load(self) -> PipelineModel:
+        """The model in use."""
+        versions = self._files.numbers("version=*/_complete")
+        if not versions:
+            raise FileNotFoundError(f"no model has been saved in {self._files.root}")
+        return PipelineModel.load(self._files.path(f"version={versions[-1]}"))

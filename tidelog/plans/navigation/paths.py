@@ -32,6 +32,24 @@ def measure_engagement(requests: DataFrame, timeout_ms: int = TIMEOUT_MS) -> Dat
     )
 
 
+def profile_pauses(requests: DataFrame) -> DataFrame:
+    """The pauses between a session's page views, in bands that double from one second.
+
+    ``share_within`` is the share of all pauses that a time-out of ``up_to_ms`` would bridge.
+    """
+    views = page_views(requests, by_millis=True).scan(before_ms=previous("ts_ms"))
+    doublings = "length(ltrim('0', bin((ts_ms - before_ms - 1) DIV 1000)))"
+    bands = (
+        views.rows.where(present("before_ms"))
+        .groupBy(F.expr(f"shiftleft(1000L, {doublings}) AS up_to_ms"))
+        .agg(F.count("*").alias("pauses"))
+    )
+    # There are fewer than 64 bands.
+    return bands.withColumn(
+        "share_within", F.expr("sum(pauses) OVER (ORDER BY up_to_ms) / sum(pauses) OVER ()")
+    )
+
+
 def count_transitions(requests: DataFrame) -> DataFrame:
     """Per pair of consecutive pages: moves, sessions, failures and the share of all moves out."""
     views = page_views(requests, to_page=page(), failed=flag(is_error()))
@@ -98,6 +116,11 @@ def page_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_engagement(read_records(spark, data_dir))
 
 
+def think_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long visitors pause between pages, which is what a time-out has to bridge."""
+    return profile_pauses(read_records(spark, data_dir))
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves from page to page, with shares and failures, to reveal broken links."""
     return count_transitions(read_records(spark, data_dir))
@@ -113,4 +136,4 @@ def error_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_recoveries(read_records(spark, data_dir))
 
 
-JOBS = [page_engagement, page_transitions, top_page_sequences, error_recovery]
+JOBS = [page_engagement, think_time_profile, page_transitions, top_page_sequences, error_recovery]

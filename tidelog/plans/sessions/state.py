@@ -9,11 +9,17 @@ from tidelog.functions.fields import is_error, is_fresh
 from tidelog.operators.census import Census, Gauge
 from tidelog.operators.intervals import TickSpan
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
-from tidelog.sinks.parquet import KeyedTable
+from tidelog.sinks.parquet import KeyedTable, save
 from tidelog.sources.requests import in_sessions, read_records
 from tidelog.sources.tables import SCHEMAS, read_table
 from tidelog.workspace import materialize, output_folder
 
+STATE_IN_MILLIS = (
+    "session_id",
+    "unix_millis(last_seen) AS last_seen_ms",
+    "unix_millis(last_error) AS last_error_ms",
+)
+
 
 def last_times(requests: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per session, the times of its last timely request and error. The last to arrive wins."""
@@ -52,6 +58,29 @@ def merge_state(
     return changes.select("session_id", "outcome")
 
 
+def live_state(
+    saved: DataFrame, requests: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The ``saved`` sessions after ``requests``, without those that have timed out for good.
+
+    A run that starts from this state gives the same counts as one that starts from the whole.
+    """
+    merged = (
+        last_times(requests, settings)
+        .join(saved, "session_id", "full")
+        .selectExpr(
+            "session_id",
+            "coalesce(timestamp_millis(last_seen_ms), last_seen) AS last_seen",
+            "coalesce(timestamp_millis(last_error_ms), last_error) AS last_error",
+        )
+    )
+    span = TickSpan.of(requests, settings.tick_ms)
+    if not span.length:
+        return merged
+    newest_ms = F.unix_millis(F.greatest("last_seen", "last_error"))
+    return merged.where(newest_ms >= span.last_ms - settings.timeout_ms)
+
+
 def resume_counts(
     saved: DataFrame, requests: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -64,15 +93,15 @@ def resume_counts(
         },
     )
     span = TickSpan.of(requests, settings.tick_ms)
-    loaded = census.saved_marks(
+    loaded = census.mark_saved(
         saved,
         {
             "active_session": F.unix_millis("last_seen"),
             "error_sessions": F.unix_millis("last_error"),
         },
-        before_ms=span.first_ms,
+        span.first_ms,
     )
-    counts = census.count(census.marks(requests).unionByName(loaded), span)
+    counts = census.count(census.merge(census.mark_each(requests).unionByName(loaded)), span)
     return counts.select("ts_ms", *(F.col(name).cast("int") for name in census.gauges))
 
 
@@ -96,13 +125,16 @@ def session_state_merge(spark: SparkSession, data_dir: str, output: str | None =
     return (
         table.read()
         .join(outcomes, "session_id", "left")
-        .selectExpr(
-            "session_id",
-            "unix_millis(last_seen) AS last_seen_ms",
-            "unix_millis(last_error) AS last_error_ms",
-            "coalesce(outcome, 'kept') AS outcome",
-        )
+        .selectExpr(*STATE_IN_MILLIS, "coalesce(outcome, 'kept') AS outcome")
     )
 
 
-JOBS = [session_last_seen, sessions_warm_start, session_state_merge]
+def session_state_prune(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save only the sessions that are still live, so that the state does not grow for ever."""
+    saved = read_table(spark, data_dir, "saved_sessions")
+    live = live_state(saved, in_sessions(read_records(spark, data_dir)))
+    path = f"{output_folder(spark, output, 'session_state_prune')}/sessions"
+    return save(live, path).selectExpr(*STATE_IN_MILLIS)
+
+
+JOBS = [session_last_seen, sessions_warm_start, session_state_merge, session_state_prune]

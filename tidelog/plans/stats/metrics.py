@@ -10,6 +10,9 @@ from tidelog.operators.census import Census, Gauge
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.stats import METRICS
 
+# All that either census needs to know of a request.
+COUNTED_COLUMNS = ("seq", "arrived_ms", "ts_ms", "session_id", "url", "response_code")
+
 
 def standard_census(settings: MetricSettings = DEFAULT_SETTINGS) -> Census:
     """The established meaning of the columns, on which existing dashboards rely.

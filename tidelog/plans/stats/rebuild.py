@@ -61,7 +61,8 @@ def stats_by_request_time(
 ) -> DataFrame:
     """The counted metrics by the requests' own times. Ticks without a live session have no row."""
     census = counting_census(settings)
-    return as_stats(census.count_busy(census.marks(on_request_time(requests))))
+    marks = census.merge(census.mark_each(on_request_time(requests)))
+    return as_stats(census.count_busy(marks))
 
 
 def stats(

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.times import MINUTE_MS, floor_to
+from tidelog.operators.intervals import count_within
 from tidelog.operators.ordered import OrderedGroups, previous
 from tidelog.plans.stats.metrics import as_stats, standard_census
 from tidelog.settings import DEFAULT_SETTINGS, TICK_MS, MetricSettings
 from tidelog.sinks.stats import StatsTable, by_millis
-from tidelog.sources.requests import in_sessions, read_records
+from tidelog.sources.requests import in_sessions, read_records, with_arrival
 from tidelog.sources.tables import read_table
 from tidelog.workspace import output_folder
 
@@ -26,23 +26,14 @@ def backfill(
 def find_outages(stats: DataFrame, messages: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
     """Each run of ticks missing between two ``stats`` rows, and the messages it would cover."""
     stored = OrderedGroups.of(stats.select("ts_ms"), keys=[], order=["ts_ms"], drop_copies=True)
-    gaps = (
-        stored.scan(before_ms=previous("ts_ms"))
-        .rows.selectExpr(f"before_ms + {tick_ms} AS first_ms", f"ts_ms - {tick_ms} AS last_ms")
-        .where("first_ms <= last_ms")
+    # The row of a tick covers the arrivals of the tick's length before it.
+    uncovered = (
+        stored.scan(from_ms=previous("ts_ms"))
+        .rows.withColumn("to_ms", F.col("ts_ms") - tick_ms)
+        .where(f"to_ms - from_ms >= {tick_ms}")
     )
-    # A range join by the minute: a minute holds few gaps, and one arrival count per millisecond.
-    covered_from = F.col("first_ms") - tick_ms
-    minutes = F.sequence(floor_to(covered_from, MINUTE_MS), "last_ms", F.lit(MINUTE_MS))
-    arrivals = messages.groupBy(F.unix_millis("arrived_at").alias("arrived_ms")).count()
-    is_hidden = (F.col("minute_ms") == floor_to("arrived_ms", MINUTE_MS)) & F.col(
-        "arrived_ms"
-    ).between(covered_from, F.col("last_ms") - 1)
-    return (
-        gaps.withColumn("minute_ms", F.explode(minutes))
-        .join(arrivals, is_hidden, "left")
-        .groupBy("first_ms", "last_ms")
-        .agg(F.expr("coalesce(sum(count), 0) AS messages"))
+    return count_within(uncovered, with_arrival(messages), "arrived_ms").selectExpr(
+        f"from_ms + {tick_ms} AS first_ms", "to_ms AS last_ms", "count AS messages"
     )
 
 

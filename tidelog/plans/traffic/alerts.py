@@ -1,6 +1,6 @@
-"""Alerts on traffic: error incidents, spikes and clients that send too much.
+"""Alerts on traffic: spikes, and clients that send too much.
 
-A request that was delivered more than once counts once in all of them.
+A request that was delivered more than once counts once in both.
 """
 
 from __future__ import annotations
@@ -8,49 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.columns import flag, present
-from tidelog.functions.fields import is_error
-from tidelog.functions.times import MINUTE_MS, SECOND_MS, floor_to, next_tick
-from tidelog.operators.joins import look_up
-from tidelog.operators.ordered import OrderedGroups, running_max
+from tidelog.functions.columns import present
+from tidelog.functions.times import SECOND_MS, next_tick
 from tidelog.operators.trailing import with_trailing_sums
 from tidelog.sources.requests import read_records
-from tidelog.workspace import materialize
-
-
-def find_incidents(
-    requests: DataFrame, min_requests: int = 5, min_error_percent: int = 20
-) -> DataFrame:
-    """One row per run of consecutive minutes that have enough requests and too many errors."""
-    timed = requests.where(present("ts_ms")).withColumn("minute_ms", floor_to("ts_ms", MINUTE_MS))
-    bad = (
-        timed.select("seq", "minute_ms", flag(is_error()).alias("failed"))
-        .distinct()
-        .groupBy("minute_ms")
-        .agg(F.count("*").alias("requests"), F.sum("failed").alias("errors"), F.lit(1).alias("bad"))
-        .where(f"requests >= {min_requests} AND errors * 100 >= requests * {min_error_percent}")
-    )
-    # A bad minute opens an incident unless the minute before it was bad too.
-    marked = with_trailing_sums(bad, "minute_ms", MINUTE_MS, {"bad_of_two": "bad"}).withColumn(
-        "opens_ms", F.expr("if(bad_of_two = 1, minute_ms, NULL)")
-    )
-    minutes = (
-        OrderedGroups.of(materialize(marked), keys=[], order=["minute_ms"])
-        .scan(start_ms=running_max("opens_ms"))
-        .rows
-    )
-    incidents = minutes.groupBy("start_ms").agg(
-        (F.max("minute_ms") + MINUTE_MS).alias("end_ms"),
-        F.sum("requests").alias("requests"),
-        F.sum("errors").alias("errors"),
-    )
-    failures = timed.where(is_error()).select("minute_ms", "session_id")
-    hit = (
-        look_up(failures, minutes.select("minute_ms", "start_ms"), ["minute_ms"])
-        .groupBy("start_ms")
-        .agg(F.count_distinct("session_id").alias("sessions_hit"))
-    )
-    return incidents.join(hit, "start_ms", "left").fillna({"sessions_hit": 0})
 
 
 def find_spikes(
@@ -104,11 +65,6 @@ def find_breaches(requests: DataFrame, limit: int = 10, within_ms: int = 30_000)
     )
 
 
-def error_rate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn stretches of high error rate into incidents, with the sessions that they hit."""
-    return find_incidents(read_records(spark, data_dir))
-
-
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the seconds whose request count stands far above the preceding five minutes."""
     return find_spikes(read_records(spark, data_dir))
@@ -119,4 +75,4 @@ def rate_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_breaches(read_records(spark, data_dir))
 
 
-JOBS = [error_rate_incidents, traffic_spikes, rate_limit_breaches]
+JOBS = [traffic_spikes, rate_limit_breaches]

@@ -19,6 +19,8 @@ from tidelog.storage import Storage
 
 # A keyed table is compacted after this many writes, which bounds what its readers must merge.
 COMMITS_PER_GENERATION = 256
+# A large table waits for one write per this many bytes, which bounds each write's share of that.
+COMPACTED_BYTES_PER_COMMIT = 256 * 2**20
 
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
@@ -138,7 +140,7 @@ class KeyedTable(ParquetTable):
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Insert ``rows``, which hold each key once, or replace the stored rows of their keys."""
         self.append(rows, load_id)
-        if self._last_commit(self._generation()) >= self.max_commits:
+        if self._is_due_for_compaction():
             self.replace(self.read().sortWithinPartitions(*self.key))
 
     def read(self) -> DataFrame:
@@ -152,6 +154,14 @@ class KeyedTable(ParquetTable):
             )
         return rows.select(*self.schema.names)
 
+    def _is_due_for_compaction(self) -> bool:
+        generation = self._generation()
+        commits = self._last_commit(generation)
+        if commits < self.max_commits:
+            return False
+        compacted_bytes = self._files.size(f"generation={generation}/commit=0")
+        return commits * COMPACTED_BYTES_PER_COMMIT >= compacted_bytes
+
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` and return them as read from there."""

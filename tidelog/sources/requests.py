@@ -16,17 +16,19 @@ from tidelog.settings import SUB_PREFIX
 from tidelog.sources.tables import read_table
 
 
+def with_arrival(rows: DataFrame) -> DataFrame:
+    """Add ``arrived_ms``."""
+    return rows.withColumn("arrived_ms", F.unix_millis("arrived_at"))
+
+
 def from_records(records: DataFrame) -> DataFrame:
     """Requests from a feed that is already split into fields. ``ts`` and ``arrived_at`` stay."""
-    return records.selectExpr(
-        "*", "unix_millis(ts) AS ts_ms", "unix_millis(arrived_at) AS arrived_ms"
-    )
+    return with_arrival(records.withColumn("ts_ms", F.unix_millis("ts")))
 
 
 def from_messages(messages: DataFrame) -> DataFrame:
     """Requests from the well-formed lines of the log topic."""
-    parsed = parse_lines(messages).where(present("ts_ms")).drop("line", "reason")
-    return parsed.withColumn("arrived_ms", F.unix_millis("arrived_at"))
+    return with_arrival(parse_lines(messages).where(present("ts_ms")).drop("line", "reason"))
 
 
 def from_events(events: DataFrame) -> DataFrame:

@@ -32,6 +32,12 @@ class Storage:
         """Like ``names`` for folders called ``<label>=<number>``: their sorted numbers."""
         return sorted(int(name.partition("=")[2]) for name in self.names(pattern))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a folder; 0 if it does not exist."""
+        if not self.exists(name):
+            return 0
+        return self._fs.getContentSummary(self._path(self.path(name))).getLength()
+
     def make_folder(self, name: str) -> None:
         """Create a folder, with its parents."""
         self._fs.mkdirs(self._path(self.path(name)))

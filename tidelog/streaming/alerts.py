@@ -12,9 +12,10 @@ from tidelog.operators.joins import look_up
 from tidelog.operators.ordered import OrderedGroups, following, previous
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.parquet import ParquetTable
-from tidelog.sources.requests import from_records
+from tidelog.sources.requests import with_arrival
 from tidelog.sources.tables import read_table
-from tidelog.streaming.carry import DISORDER_MS, CarryJob, Step
+from tidelog.streaming.carry import CarryJob, Step
+from tidelog.streaming.job import DISORDER_MS
 from tidelog.streaming.replay import replay
 from tidelog.workspace import output_folder
 
@@ -45,6 +46,8 @@ def streak_heads(requests: DataFrame, length: int) -> DataFrame:
 class ErrorStreakJob(CarryJob):
     """Appends one alert to ``<output>/alerts`` when a session gets ``length`` errors in a row."""
 
+    reads = ("seq", "arrived_at", "session_id", "response_code")
+
     def __init__(
         self, spark: SparkSession, output: str, length: int = 3, disorder_ms: int = DISORDER_MS
     ) -> None:
@@ -54,7 +57,7 @@ class ErrorStreakJob(CarryJob):
         self.table = ParquetTable(spark, f"{self.output}/alerts", schema)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return from_records(source.where(present("session_id"))).select(
+        return with_arrival(source.where(present("session_id"))).select(
             "session_id",
             "arrived_ms",
             F.unix_micros("arrived_at").alias("arrived_us"),
@@ -97,16 +100,17 @@ def unrecovered(answers: DataFrame, within_ms: int) -> DataFrame:
     )
     recovered = f"last_here_ms > arrived_ms OR first_next_ms <= arrived_ms + {within_ms}"
     return (
-        look_up(slotted.where("failed"), successes, ["session_id", "slot"], small=False)
+        look_up(slotted.where("failed").distinct(), successes, ["session_id", "slot"], small=False)
         .where(f"({recovered}) IS NOT TRUE")
         .select(*answers.columns)
-        .distinct()
     )
 
 
 class UnrecoveredErrorJob(CarryJob):
     """Appends an error to ``<output>/errors`` once the time-out has passed without a success."""
 
+    reads = ("seq", "arrived_at", "session_id", "url", "response_code")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -121,7 +125,7 @@ class UnrecoveredErrorJob(CarryJob):
 
     def plan(self, source: DataFrame) -> DataFrame:
         return (
-            from_records(source)
+            with_arrival(source)
             .withColumn("failed", is_error(self.settings.error_status))
             .where(present("session_id", "failed"))
             .selectExpr("seq", "session_id", "if(failed, url, NULL) AS url", "arrived_ms", "failed")

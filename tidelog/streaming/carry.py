@@ -22,15 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidelog.functions.columns import ColumnOrName, as_column
-from tidelog.functions.times import MINUTE_MS
 from tidelog.sinks.parquet import ParquetTable, write_marked
 from tidelog.storage import Storage
-from tidelog.streaming.job import TableJob
+from tidelog.streaming.job import DISORDER_MS, TableJob
 from tidelog.workspace import cached, unique_name
 
 log = logging.getLogger(__name__)
 
-DISORDER_MS = MINUTE_MS
 BEGINNING_MS = -(2**61)
 END_MS = 2**61
 

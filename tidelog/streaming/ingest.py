@@ -12,10 +12,11 @@ from tidelog.functions.times import MINUTE_MS, floor_to, utc_date, utc_hour
 from tidelog.sinks.parquet import ParquetTable
 from tidelog.sinks.quarantine import QUARANTINE_SCHEMA, malformed
 from tidelog.sources.messages import TEXT_SCHEME, read_messages
+from tidelog.sources.requests import with_arrival
 from tidelog.sources.tables import SCHEMAS, read_table
 from tidelog.storage import Storage
-from tidelog.streaming.carry import DISORDER_MS, CarryJob, Step
-from tidelog.streaming.job import StreamJob
+from tidelog.streaming.carry import CarryJob, Step
+from tidelog.streaming.job import DISORDER_MS, StreamJob
 from tidelog.streaming.replay import replay
 from tidelog.workspace import output_folder
 
@@ -31,6 +32,8 @@ class IngestJob(StreamJob):
     as their data folder.
     """
 
+    reads = ("seq", "shard", "arrived_at", "line")
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self._tables = Storage(spark, self.output)
@@ -113,6 +116,8 @@ def first_sendings(messages: DataFrame, memory_ms: int) -> DataFrame:
 class DropResentJob(CarryJob):
     """Appends to ``<output>/messages`` all but the lines that a sender retried."""
 
+    reads = ("seq", "arrived_at", "line")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -126,9 +131,7 @@ class DropResentJob(CarryJob):
         self.table = ParquetTable(spark, f"{self.output}/messages", schema)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return source.where(present("line")).selectExpr(
-            "seq", "unix_millis(arrived_at) AS arrived_ms", "line"
-        )
+        return with_arrival(source).where(present("line")).select("seq", "arrived_ms", "line")
 
     def advance(self, rows: DataFrame, step: Step) -> DataFrame:
         kept = first_sendings(rows, self.memory_ms)

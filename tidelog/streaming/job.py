@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -14,6 +16,10 @@ from tidelog.session import configured, task_count
 from tidelog.storage import Storage
 from tidelog.workspace import unique_name
 
+log = logging.getLogger(__name__)
+
+# How far the shards of a source may be read out of step, unless a job is told otherwise.
+DISORDER_MS = 60_000
 POLL_SECONDS = 0.05
 # These apply to a query unless the session sets them itself.
 STREAM_DEFAULTS = {
@@ -26,6 +32,9 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Every micro-batch runs the same plans, so their generated code need be compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # A micro-batch is cached only for moments, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -33,12 +42,18 @@ class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one ``output`` folder.
 
     A job that is created on the folder of an earlier one resumes where that one stopped.
+
+    Attributes:
+        reads: the columns that the job needs its source to have.
     """
 
+    reads: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output.rstrip("/")
         self.checkpoint = Storage(spark, f"{self.output}/checkpoint")
+        self._writing = threading.Lock()
 
     @abstractmethod
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
@@ -68,10 +83,10 @@ class StreamJob(ABC):
         with ExitStack() as cleanup:
             queries = []
             with configured(spark, config):
-                for name, writer in self.writers(source).items():
+                for name, writer in self.writers(source.select(*self.reads)).items():
                     folder = self.checkpoint.path(f"queries/{name}")
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=folder))
-                    cleanup.callback(queries[-1].stop)
+                    cleanup.callback(self._stop, queries[-1])
             yield queries
 
     def run(self, source: DataFrame, every: str | None = "1 second") -> None:
@@ -84,6 +99,12 @@ class StreamJob(ABC):
         """Process all that ``source`` holds now, then stop."""
         self.run(source, every=None)
 
+    def _stop(self, query: StreamingQuery) -> None:
+        """Let a write that is under way end first. Spark cannot interrupt one cleanly."""
+        with self._writing:
+            log.debug("%s: stopping", self.output)
+        query.stop()
+
 
 class TableJob(StreamJob):
     """A job that writes each micro-batch to its tables itself, as it takes more than an append."""
@@ -97,7 +118,12 @@ class TableJob(StreamJob):
         """Write a micro-batch. After a failure Spark repeats it, which must change nothing."""
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"main": self.plan(source).writeStream.outputMode("update").foreachBatch(self.write)}
+        def write_whole(batch: DataFrame, batch_id: int) -> None:
+            with self._writing:
+                self.write(batch, batch_id)
+
+        changes = self.plan(source).writeStream.outputMode("update")
+        return {"main": changes.foreachBatch(write_whole)}
 
     def load_id(self, batch_id: int) -> str:
         """An id for appending a micro-batch once. A new checkpoint gives new ids."""

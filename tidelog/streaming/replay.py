@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.session import task_count
+from tidelog.session import configured, task_count
 from tidelog.storage import Storage
 from tidelog.streaming.job import StreamJob
 from tidelog.workspace import shared_folder, unique_name
@@ -19,8 +19,12 @@ SLICES_SETTING = "spark.tidelog.replay.minSlices"
 DEFAULT_MIN_SLICES = 3
 # Larger tables are cut into more slices, so that a micro-batch stays in step with the cluster.
 ROWS_PER_TASK = 1_000_000
-# Small row groups let many tasks share the reading of one slice.
-ROW_GROUP_BYTES = 4 * 2**20
+SLICING_CONFIG = {
+    # Small row groups let many tasks share the reading of one slice.
+    "parquet.block.size": str(4 * 2**20),
+    # A task that meets few slices writes them side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 class Feed:
@@ -43,8 +47,9 @@ class Feed:
                 math.ceil(rows / (ROWS_PER_TASK * task_count(spark))),
             )
             number = F.expr(f"({arrived} - {first}) DIV {(last - first) // slices + 1}")
-            writer = retained.withColumn("slice", number).write.partitionBy("slice")
-            writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(self._files.path("due"))
+            with configured(spark, SLICING_CONFIG):
+                sliced = retained.withColumn("slice", number)
+                sliced.write.partitionBy("slice").parquet(self._files.path("due"))
         self._due = deque(self._files.numbers("due/slice=*"))
 
     def deliver_next(self) -> bool:
@@ -70,7 +75,7 @@ def open_replay(retained: DataFrame, job: StreamJob) -> Iterator[Feed]:
     shared, name = Storage(job.spark, shared_folder(job.spark)), unique_name("replay")
     folder = shared.claim(name)
     try:
-        yield Feed(retained, folder)
+        yield Feed(retained.select(*job.reads), folder)
     finally:
         shared.release(name)
 

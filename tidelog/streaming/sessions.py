@@ -11,10 +11,10 @@ from tidelog.functions.times import MINUTE_MS, floor_to
 from tidelog.operators.visits import merge_into_visits
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.parquet import KeyedTable, ParquetTable, write_marked
-from tidelog.sources.requests import from_messages, from_records, in_sessions
+from tidelog.sources.requests import from_messages, from_records, in_sessions, with_arrival
 from tidelog.sources.tables import read_table
-from tidelog.streaming.carry import BEGINNING_MS, DISORDER_MS, CarryJob, Step
-from tidelog.streaming.job import TableJob
+from tidelog.streaming.carry import BEGINNING_MS, CarryJob, Step
+from tidelog.streaming.job import DISORDER_MS, TableJob
 from tidelog.streaming.replay import replay
 from tidelog.workspace import output_folder
 
@@ -22,6 +22,8 @@ from tidelog.workspace import output_folder
 class LastSeenJob(TableJob):
     """Upserts each session that changes into ``<output>/sessions``, from the raw topic."""
 
+    reads = ("seq", "arrived_at", "line")
+
     def __init__(
         self, spark: SparkSession, output: str, settings: MetricSettings = DEFAULT_SETTINGS
     ) -> None:
@@ -56,6 +58,8 @@ class VisitEndJob(CarryJob):
     Open visits are carried, so a late request can still join two of them.
     """
 
+    reads = ("seq", "arrived_at", "ts", "session_id", "response_code")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -105,6 +109,8 @@ class NewSessionsJob(CarryJob):
     micro-batch. Only the sessions of the minutes that are still open are carried.
     """
 
+    reads = ("arrived_at", "session_id")
+
     def __init__(
         self, spark: SparkSession, output: str, saved: DataFrame, disorder_ms: int = DISORDER_MS
     ) -> None:
@@ -117,7 +123,7 @@ class NewSessionsJob(CarryJob):
         if not self.checkpoint.exists("saved/_SUCCESS"):
             write_marked(self.saved, self.checkpoint.path("saved"))
         reader = source.sparkSession.readStream.schema(self.saved.schema)
-        sightings = from_records(source.where(present("session_id"))).select(
+        sightings = with_arrival(source.where(present("session_id"))).select(
             "session_id", floor_to("arrived_ms", MINUTE_MS).alias("minute_ms"), "arrived_ms"
         )
         # In update mode, this gives one row for each session that the micro-batch holds.

@@ -13,9 +13,8 @@ from tidelog.sinks.database import Database
 from tidelog.sources.messages import read_messages
 from tidelog.sources.tables import read_table, stream_folder
 from tidelog.streaming.alerts import ErrorStreakJob, UnrecoveredErrorJob
-from tidelog.streaming.carry import DISORDER_MS
 from tidelog.streaming.ingest import DropResentJob, IngestJob
-from tidelog.streaming.job import StreamJob
+from tidelog.streaming.job import DISORDER_MS, StreamJob
 from tidelog.streaming.samples import SampleMergeJob
 from tidelog.streaming.sessions import LastSeenJob, NewSessionsJob, VisitEndJob
 from tidelog.streaming.stats import EventTimeStatsJob

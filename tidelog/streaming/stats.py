@@ -16,21 +16,25 @@ from tidelog.functions.fields import is_fresh
 from tidelog.functions.lines import parse_lines
 from tidelog.operators.census import Census
 from tidelog.operators.intervals import TickSpan
-from tidelog.plans.stats.metrics import as_stats, counting_census, on_request_time, standard_census
+from tidelog.plans.stats.metrics import (
+    COUNTED_COLUMNS,
+    as_stats,
+    counting_census,
+    on_request_time,
+    standard_census,
+)
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.database import Database
 from tidelog.sinks.parquet import ParquetTable
 from tidelog.sinks.quarantine import quarantine_table
 from tidelog.sinks.stats import StatsTable
-from tidelog.sources.requests import from_records, in_sessions
+from tidelog.sources.requests import from_records, in_sessions, with_arrival
 from tidelog.sources.tables import read_table
-from tidelog.streaming.carry import BEGINNING_MS, DISORDER_MS, CarryJob, Step
-from tidelog.streaming.job import await_batch
+from tidelog.streaming.carry import BEGINNING_MS, CarryJob, Step
+from tidelog.streaming.job import DISORDER_MS, await_batch
 from tidelog.streaming.replay import open_replay, replay
 from tidelog.workspace import output_folder
 
-COUNTED_COLUMNS = ("seq", "arrived_ms", "ts_ms", "session_id", "url", "response_code")
-
 
 class RecordStatsJob(CarryJob):
     """Upserts one stats row per tick, quiet ticks included, from a stream of request records.
@@ -38,6 +42,8 @@ class RecordStatsJob(CarryJob):
     The table is ``<output>/stats`` unless ``target`` names another folder or a database.
     """
 
+    reads = ("seq", "arrived_at", "ts", "session_id", "url", "response_code")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -57,7 +63,7 @@ class RecordStatsJob(CarryJob):
         return self.census.mark_each(rows)
 
     def advance(self, rows: DataFrame, step: Step) -> DataFrame:
-        marks, tick_ms = self._merged(rows, step), self.census.tick_ms
+        marks, tick_ms = step.cache(self.census.merge(rows)), self.census.tick_ms
         if step.earliest_ms is not None:
             from_ms = step.earliest_ms
             if step.before.latest_ms != BEGINNING_MS:
@@ -72,22 +78,19 @@ class RecordStatsJob(CarryJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _merged(self, marks: DataFrame, step: Step) -> DataFrame:
-        """Merged marks, placed by session once for both the counts and the next state."""
-        return step.cache(self.census.merge(marks).repartition("session_id"))
-
 
 class LineStatsJob(RecordStatsJob):
     """The same from the raw log topic. Malformed lines go to ``<output>/quarantine``."""
 
+    reads = ("seq", "shard", "arrived_at", "line")
+
     @cached_property
     def quarantine(self) -> ParquetTable:
         """The table of malformed lines."""
         return quarantine_table(self.spark, self.output)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        parsed = parse_lines(source).withColumn("arrived_ms", F.unix_millis("arrived_at"))
-        return parsed.selectExpr(
+        return with_arrival(parse_lines(source)).selectExpr(
             *COUNTED_COLUMNS, "shard", "reason", "if(reason IS NULL, NULL, line) AS line"
         )
 
@@ -147,7 +150,7 @@ class EventTimeStatsJob(RecordStatsJob):
         return super().as_state(on_request_time(rows))
 
     def advance(self, rows: DataFrame, step: Step) -> DataFrame:
-        marks = self._merged(rows, step)
+        marks = step.cache(self.census.merge(rows))
         could_change = F.col("ts_ms") > step.before.settled_ms - self.lateness_ms
         self.table.upsert(as_stats(self.census.count_busy(marks)).where(could_change))
         return self.census.still_needed(marks, step.now.settled_ms - self.lateness_ms)

@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.columns import present
 from tidelog.functions.fields import duration_ms, is_error, page
-from tidelog.functions.times import MINUTE_MS, floor_to
 from tidelog.operators.sections import Sections
 from tidelog.sinks.parquet import KeyedTable
-from tidelog.sources.requests import from_records
 from tidelog.sources.tables import read_table
-from tidelog.streaming.carry import DISORDER_MS, CarryJob, Step
-from tidelog.streaming.job import TableJob
+from tidelog.streaming.job import DISORDER_MS, TableJob
 from tidelog.streaming.replay import replay
-from tidelog.workspace import output_folder
+from tidelog.workspace import cached, output_folder
 
 
 class SectionTrafficJob(TableJob):
@@ -24,6 +21,8 @@ class SectionTrafficJob(TableJob):
     A minute's state is released once arrivals are ``disorder_ms`` past its end.
     """
 
+    reads = ("arrived_at", "url", "response_code", "response_time")
+
     def __init__(
         self, spark: SparkSession, output: str, sections: Sections, disorder_ms: int = DISORDER_MS
     ) -> None:
@@ -57,12 +56,15 @@ class SectionTrafficJob(TableJob):
         return self.table.read()
 
 
-class TopPagesJob(CarryJob):
+class TopPagesJob(TableJob):
     """Upserts, for a sliding window that ends on each minute, its most requested pages.
 
-    The state is one count per page and minute, which all windows over that minute share.
+    Spark counts each page in each window and hands over the counts that changed. Counts only
+    grow, so a window's new list is found among those and the pages of its stored list.
     """
 
+    reads = ("arrived_at", "url")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -71,43 +73,44 @@ class TopPagesJob(CarryJob):
         window_minutes: int = 5,
         disorder_ms: int = DISORDER_MS,
     ) -> None:
-        super().__init__(spark, output, disorder_ms)
+        super().__init__(spark, output)
         self.places = places
-        self.window_ms = window_minutes * MINUTE_MS
+        self.window_minutes = window_minutes
+        self.disorder_ms = disorder_ms
         schema = "end_ms bigint, place int, page string, requests bigint"
-        self.table = KeyedTable(spark, f"{self.output}/top_pages", schema, key=["end_ms", "place"])
+        # Every micro-batch reads the table, so it is compacted often.
+        self.table = KeyedTable(
+            spark, f"{self.output}/top_pages", schema, key=["end_ms", "place"], max_commits=24
+        )
 
     def plan(self, source: DataFrame) -> DataFrame:
-        requests = from_records(source).where(present("url"))
-        return requests.select("seq", "arrived_ms", page().alias("page"))
-
-    def as_state(self, rows: DataFrame) -> DataFrame:
-        minute_ms = floor_to("arrived_ms", MINUTE_MS).alias("minute_ms")
-        return rows.select(minute_ms, "page", F.lit(1).alias("requests"))
-
-    def advance(self, rows: DataFrame, step: Step) -> DataFrame:
-        total = F.sum("requests").alias("requests")
-        minutes = step.cache(rows.groupBy("minute_ms", "page").agg(total))
-        last_end_ms = F.col("minute_ms") + self.window_ms
-        ends = F.sequence(F.col("minute_ms") + MINUTE_MS, last_end_ms, F.lit(MINUTE_MS))
-        # Spark applies the limit on the row number before the shuffle, so no task gets all pages.
-        ranking = Window.partitionBy("end_ms").orderBy(F.desc("requests"), "page")
-        self.table.upsert(
-            minutes.withColumn("end_ms", F.explode(ends))
-            .where(F.col("end_ms") > step.before.settled_ms)
-            .groupBy("end_ms", "page")
-            .agg(total)
-            .withColumn("place", F.row_number().over(ranking))
-            .where(F.col("place") <= self.places)
+        window = F.window("arrived_at", f"{self.window_minutes} minutes", "1 minute")
+        return (
+            source.where(present("url"))
+            .select("arrived_at", page().alias("page"))
+            .withWatermark("arrived_at", f"{self.disorder_ms} milliseconds")
+            .groupBy(window, "page")
+            .agg(F.count("*").alias("requests"))
+            .selectExpr("unix_millis(window.end) AS end_ms", "page", "requests")
         )
-        return minutes.where(last_end_ms > step.now.settled_ms)
 
-    def finish(self) -> None:
-        """Nothing waits for the end of the input: open windows are in the table already."""
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self._leaders(batch)) as risen:
+            (first_end_ms,) = risen.agg(F.min("end_ms")).first()
+            if first_end_ms is None:
+                return
+            listed = self.table.read().where(F.col("end_ms") >= first_end_ms)
+            counts = risen.unionByName(listed).groupBy("end_ms", "page")
+            self.table.upsert(self._leaders(counts.agg(F.max("requests").alias("requests"))))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _leaders(self, counts: DataFrame) -> DataFrame:
+        # Spark applies the limit on the row number before the shuffle, so no task gets all pages.
+        place = F.row_number().over(Window.partitionBy("end_ms").orderBy(F.desc("requests"), "page"))
+        return counts.withColumn("place", place).where(F.col("place") <= self.places)
+
 
 def stream_section_traffic(
     spark: SparkSession, data_dir: str, output: str | None = None
