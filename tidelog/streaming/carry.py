@@ -131,6 +131,8 @@ class CarryJob(TableJob):
         if before.settled_ms == END_MS:
             raise RuntimeError(f"the job in {self.output} was finished and takes no more input")
         if snapshot and snapshot.batch_id == batch_id:
+            # All was written before. Spark's own state only advances if the batch is read, though.
+            batch.write.format("noop").mode("append").save()
             return
         if batch_id != (snapshot.batch_id + 1 if snapshot else 0):
             raise RuntimeError(f"{self._states.root} lacks the state before batch {batch_id}")
