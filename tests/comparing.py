@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from tidelog.definitions import expand, sql_definition
+from tidelog.definitions import sql_definition
 from tidelog.sources.tables import SCHEMAS
 
 
@@ -21,12 +21,17 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """The result of DuckDB on the tables of a data folder. ``$name`` stands for a definition."""
+    """The result of DuckDB on the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.sql(expand(sql)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+def defined(name: str, data_dir: str) -> pa.Table:
+    """What the definition in ``<name>.sql`` gives."""
+    return run_sql(data_dir, sql_definition(name))
 
 
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
@@ -48,4 +53,4 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
 
 
 def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
-    assert_same(result, run_sql(data_dir, sql_definition(name)))
+    assert_same(result, defined(name, data_dir))

@@ -92,7 +92,8 @@ def odd_records(seed: int = 0, sessions: int = 60) -> list[dict]:
         for name, values in ODD_VALUES.items():
             if random.random() < 0.15:
                 fields[name] = random.choice(values)
-        records.append(record(seq, arrived, None if lag is None else lag + arrived - time, **fields))
+        whole_lag = None if lag is None else lag + arrived - time
+        records.append(record(seq, arrived, whole_lag, **fields))
     records.append(record(10**15, 300_000, lag=T0 + 301_500.5, session_id="s1"))
     return records + random.sample(records, 40) + records[:1] * 60
 

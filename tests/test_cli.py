@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import T0, Topic, logged, record
+from tests.builders import T0, Topic, at, line_of, logged, record
 from tests.comparing import assert_as_defined, rows_of
 from tidelog import catalog, cli
 from tidelog.sinks.stats import StatsTable
@@ -54,6 +54,18 @@ def test_rebuild_takes_the_settings_and_a_horizon(spark, topic, output):
     ]
 
 
+def test_log_files_are_counted_by_request_time_and_exported(spark, output, tmp_path):
+    logs, plain = tmp_path / "logs", tmp_path / "plain"
+    logs.mkdir()
+    for name in "ab":
+        (logs / f"{name}.log").write_text(line_of(record(0, 100, session_id=name)))
+        places = (f"--input=text:{logs}", f"--output={output}")
+        cli.main(["rebuild", *places, "--request-time", *SETTINGS])
+    cli.main(["read", f"{output}/stats", f"--save={plain}"])
+    exported = rows_of(spark.read.parquet(str(plain)))
+    assert exported == [(at(2_000), 2, 0, 2, 0), (at(4_000), 2, 0, 2, 0)]
+
+
 def test_stream_takes_the_settings_and_a_target(spark, topic, output, tmp_path):
     target = str(tmp_path / "elsewhere")
     places = (f"--source={topic}", f"--output={output}", f"--target={target}")

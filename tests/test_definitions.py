@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.comparing import assert_as_defined, assert_same, run_sql
+from tests.comparing import assert_as_defined, assert_same, defined
 from tidelog import catalog
-from tidelog.definitions import definition_files, sql_definition
+from tidelog.definitions import definition_files
 
 DEFINED = [name for name in catalog.jobs() if name in definition_files()]
 # Jobs that look at their input, for a time range or a root, before they build their plan.
@@ -27,7 +27,7 @@ SELF_SIZING = [
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_odd_traffic(spark, odd_site, name):
-    expected = run_sql(odd_site, sql_definition(name))
+    expected = defined(name, odd_site)
     assert expected.num_rows, "the odd traffic must give this job something to report"
     assert_same(catalog.jobs()[name](spark, odd_site), expected)
 

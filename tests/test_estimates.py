@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from tests.comparing import rows_of, run_sql
+from tests.comparing import defined, rows_of
 from tidelog.plans.estimates import distinct, frequencies, sampling
 from tidelog.sources.tables import read_table
 
@@ -23,21 +23,14 @@ def assert_close_counts(pairs: list[tuple[int, int]]) -> None:
 
 
 def test_live_session_estimates(spark, data_dir):
-    sql = "WITH requests AS $session_requests SELECT ts_ms, active_session FROM $request_time_counts"
-    exact = dict(rows_of(run_sql(data_dir, sql)))
+    exact = dict(rows_of(defined("exact_active_sessions", data_dir)))
     estimates = rows_of(distinct.approx_active_sessions(spark, data_dir))
     assert [tick for tick, _ in estimates] == list(exact)
     assert_close_counts([(estimate, exact[tick]) for tick, estimate in estimates])
 
 
 def test_unique_counts_per_period(spark, data_dir):
-    sql = """
-        SELECT grain, epoch_ms(date_trunc(grain, ts)), count(*), count(DISTINCT session_id),
-               count(DISTINCT ip_addr)
-        FROM (SELECT *, unnest(['minute', 'hour', 'day']) AS grain FROM weblog_records)
-        WHERE ts IS NOT NULL GROUP BY 1, 2
-    """
-    exact = rows_of(run_sql(data_dir, sql))
+    exact = rows_of(defined("exact_unique_counts", data_dir))
     estimates = rows_of(distinct.approx_unique_sessions_rollup(spark, data_dir))
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
     assert_close_counts([(a[i], b[i]) for a, b in zip(estimates, exact) for i in (3, 4)])
@@ -55,11 +48,7 @@ def test_summaries_stay_small_and_accurate_under_heavy_traffic(spark):
 
 
 def test_quantile_estimates(spark, data_dir):
-    sql = """
-        SELECT floor(ts_ms / 60000)::BIGINT * 60000, list(duration ORDER BY duration)
-        FROM $line_requests WHERE duration IS NOT NULL GROUP BY 1
-    """
-    minutes = dict(rows_of(run_sql(data_dir, sql)))
+    minutes = dict(rows_of(defined("sorted_durations", data_dir)))
     estimates = rows_of(frequencies.approx_response_time_quantiles(spark, data_dir))
     assert [row[:2] for row in estimates] == [(ms, len(values)) for ms, values in minutes.items()]
     for minute_ms, n, *quantiles in estimates:
@@ -71,9 +60,9 @@ def test_quantile_estimates(spark, data_dir):
 
 def test_heavy_hitters(spark, data_dir):
     found = rows_of(frequencies.approx_heavy_hitters(spark, data_dir))
+    counts = rows_of(defined("field_value_counts", data_dir))
     for field in ("ip_addr", "session_id", "url"):
-        sql = f"SELECT {field}, count(*) FROM weblog_records WHERE {field} IS NOT NULL GROUP BY 1"
-        exact = dict(rows_of(run_sql(data_dir, sql)))
+        exact = {item: n for name, item, n in counts if name == field}
         total = sum(exact.values())
         estimates = {item: n for name, item, n in found if name == field}
         assert {item for item, n in exact.items() if n >= 0.005 * total} <= set(estimates)
@@ -83,8 +72,8 @@ def test_heavy_hitters(spark, data_dir):
 
 
 def test_a_sample_holds_a_tenth_of_the_sessions_whole(spark, data_dir):
-    sql = "SELECT session_id, count(*) FROM weblog_records WHERE session_id IS NOT NULL GROUP BY 1"
-    sessions = rows_of(run_sql(data_dir, sql))
+    counts = rows_of(defined("field_value_counts", data_dir))
+    sessions = [(item, n) for field, item, n in counts if field == "session_id"]
     chosen = rows_of(sampling.sample_sessions(spark, data_dir))
     assert set(chosen) <= set(sessions)
     assert abs(len(chosen) - len(sessions) / 10) <= 1.2 * math.sqrt(len(sessions)) + 1

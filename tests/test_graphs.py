@@ -9,16 +9,14 @@ import numpy as np
 import pytest
 
 from tests.builders import frame, record, requests_of
-from tests.comparing import rows_of, run_sql
+from tests.comparing import defined, rows_of
 from tidelog.operators.components import connected_components
 from tidelog.plans.navigation.site_graph import SiteGraph, page_rank, sub_reach_probability
 
-STEPS = "SELECT page, lead(page) OVER (PARTITION BY session_id ORDER BY nth) FROM $page_views"
-
 
 def count_moves(data_dir: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The pages, their views, and the matrix of moves between them."""
-    steps = rows_of(run_sql(data_dir, STEPS))
+    steps = rows_of(defined("page_steps", data_dir).select(["page", "next_page"]))
     index = {page: n for n, page in enumerate({page for page, _ in steps})}
     views, moves = np.zeros(len(index)), np.zeros((len(index), len(index)))
     for page, next_page in steps:
@@ -90,7 +88,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     chain = [f"c{n}" for n in Random(0).sample(range(300), 300)]
     star = [f"s{n}" for n in range(200)]
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), ("x", "y"), ("y", "x")]
+    components = connected_components(frame(spark, "a string, b string", links))
     members = {}
-    for node, component in connected_components(frame(spark, "a string, b string", links)).collect():
+    for node, component in components.collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [sorted(chain), sorted(star), ["x", "y"]]

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.builders import frame, record, requests_of
-from tests.comparing import rows_of, run_sql
+from tests.comparing import defined, rows_of
 from tests.odd_site import odd_records, odd_tables
 from tidelog.plans.models import (
     anomalies,
@@ -20,12 +20,10 @@ from tidelog.plans.models import (
     robots,
     segments,
 )
-from tidelog.plans.models.training import HELD_OUT_ENDINGS, ModelFolder
+from tidelog.plans.models.training import ModelFolder
 from tidelog.sinks.stats import METRICS
 from tidelog.sources.tables import SCHEMAS
 
-HELD_OUT = "right(session_id, 1) IN ('0', '1', '2', '3')"
-
 
 def area_under_roc(scores: pd.Series, is_positive: pd.Series) -> float:
     positives, negatives = is_positive.sum(), (~is_positive).sum()
@@ -33,29 +31,42 @@ def area_under_roc(scores: pd.Series, is_positive: pd.Series) -> float:
 
 
 def is_held_out(session_id: str | None) -> bool:
-    return (session_id or "").endswith(HELD_OUT_ENDINGS)
+    return (session_id or "").endswith(tuple("0123"))
+
+
+def training_and_test(name: str, data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The rows of a definition, sorted by its first column and split by their session."""
+    rows = defined(name, data_dir).to_pandas()
+    rows = rows.sort_values(rows.columns[0])
+    held_out = rows.session_id.map(is_held_out)
+    return rows[~held_out], rows[held_out]
 
 
 def test_robots_are_told_from_people(spark, large_sample):
     scores = robots.robot_session_classifier(spark, large_sample).toPandas()
-    sql = f"SELECT DISTINCT session_id, {HELD_OUT} FROM weblog_records WHERE session_id IS NOT NULL"
-    assert sorted(zip(scores.session_id, scores.held_out)) == rows_of(run_sql(large_sample, sql))
+    sessions = [session for session, *_ in rows_of(defined("session_profiles", large_sample))]
+    assert sorted(scores.session_id) == sessions
+    assert scores.held_out.equals(scores.session_id.map(is_held_out))
     assert scores.robot_score.between(0, 1).all()
-    tested = scores[scores.held_out].merge(run_sql(large_sample, "FROM session_labels").to_pandas())
+    labels = pd.read_parquet(f"{large_sample}/session_labels.parquet")
+    tested = scores[scores.held_out].merge(labels)
     assert area_under_roc(tested.robot_score, tested.is_robot == 1) >= 0.8
 
 
 def test_held_out_labels_change_no_robot_score(spark, site, odd_site, output):
     tables = odd_tables()
-    tables["session_labels"] = [(s, label ^ is_held_out(s)) for s, label in tables["session_labels"]]
+    labels = tables["session_labels"]
+    tables["session_labels"] = [(id_, robot ^ is_held_out(id_)) for id_, robot in labels]
     before = rows_of(robots.robot_session_classifier(spark, odd_site, output))
     assert rows_of(robots.robot_session_classifier(spark, site(**tables), output)) == before
-    assert ModelFolder(spark, f"{output}/model").load().stages[-1].numFeatures == len(robots.FEATURES)
+    saved = ModelFolder(spark, f"{output}/model").load()
+    assert saved.stages[-1].numFeatures == len(robots.FEATURES)
 
 
 def test_a_label_overrules_the_robot_score(spark):
     requests = requests_of(spark, [record(n, 0, session_id=s) for n, s in enumerate("abcde")])
-    scores = frame(spark, "session_id string, robot_score double", zip("abcd", (0.9, 0.9, 0.1, 0.1)))
+    scored = {"a": 0.9, "b": 0.9, "c": 0.1, "d": 0.1}
+    scores = frame(spark, "session_id string, robot_score double", scored.items())
     labels = frame(spark, SCHEMAS["session_labels"], [("b", 0), ("c", 1)])
     people = robots.drop_robots(requests, scores, labels)
     assert sorted(row.session_id for row in people.collect()) == ["b", "d", "e"]
@@ -66,42 +77,33 @@ def test_stats_without_robots_are_the_stats_of_the_other_sessions(spark, site):
     ids = {request["session_id"] for request in records} - {None}
     data = site(weblog_records=records, session_labels=[(s, int(s == "hot")) for s in ids])
     people = site(weblog_records=[request for request in records if request["session_id"] != "hot"])
-    expected = rows_of(run_sql(people, "FROM $record_stats"))
+    expected = rows_of(defined("record_stats", people))
     assert rows_of(robots.stats_without_robots(spark, data)) == expected
 
 
 def test_next_pages_beat_the_commonest_page(spark, large_sample):
-    sql = f"""
-        SELECT seq, page, lead(page) OVER (PARTITION BY session_id ORDER BY nth) AS next_page,
-               {HELD_OUT} AS held_out
-        FROM $page_views QUALIFY next_page IS NOT NULL ORDER BY seq
-    """
-    moves = run_sql(large_sample, sql).to_pandas()
-    result = next_page.next_page_model(spark, large_sample).orderBy("seq").toPandas()
+    training, test = training_and_test("page_steps", large_sample)
+    result = next_page.next_page_model(spark, large_sample).toPandas().sort_values("seq")
     given = ["seq", "page", "next_page"]
-    assert np.array_equal(result[given], moves[moves.held_out][given])
-    trained_on = moves.next_page[~moves.held_out]
-    assert result.predicted_page.isin(trained_on).all()
-    naive_hits = (result.next_page == trained_on.mode()[0]).sum()
+    assert np.array_equal(result[given], test[given].dropna())
+    assert result.predicted_page.isin(training.page).all()
+    naive_hits = (result.next_page == training.next_page.mode()[0]).sum()
     assert (result.next_page == result.predicted_page).sum() >= 1.5 * naive_hits
 
 
 def test_next_pages_come_from_training_sessions_only(spark, site):
     paths = {"train": ["/a", "/b", "/c", "/b"], "test0": ["/b", "/new", "/new", "/new"]}
     views = [(session, url) for session, urls in paths.items() for url in urls]
-    data = site(weblog_records=[record(n, n, session_id=s, url=u) for n, (s, u) in enumerate(views)])
-    assert [row[-1] for row in rows_of(next_page.next_page_model(spark, data))] == ["/c", "/b", "/b"]
+    records = [record(n, n, session_id=session, url=url) for n, (session, url) in enumerate(views)]
+    predictions = next_page.next_page_model(spark, site(weblog_records=records))
+    assert [row[-1] for row in rows_of(predictions)] == ["/c", "/b", "/b"]
 
 
 def test_response_times_beat_the_median(spark, large_sample):
-    sql = f"""
-        SELECT DISTINCT seq, duration, {HELD_OUT} AS held_out FROM $record_requests
-        WHERE session_id IS NOT NULL AND url IS NOT NULL AND duration IS NOT NULL ORDER BY seq
-    """
-    timed = run_sql(large_sample, sql).to_pandas()
-    result = response_time.response_time_model(spark, large_sample).orderBy("seq").toPandas()
-    assert np.array_equal(result[["seq", "actual_ms"]], timed[timed.held_out][["seq", "duration"]])
-    naive_error = (result.actual_ms - timed.duration[~timed.held_out].median()).abs().mean()
+    training, test = training_and_test("timed_requests", large_sample)
+    result = response_time.response_time_model(spark, large_sample).toPandas().sort_values("seq")
+    assert np.array_equal(result[["seq", "actual_ms"]], test[["seq", "actual_ms"]])
+    naive_error = (result.actual_ms - training.actual_ms.median()).abs().mean()
     assert (result.actual_ms - result.expected_ms).abs().mean() <= 0.85 * naive_error
 
 
@@ -121,12 +123,9 @@ def test_held_out_response_times_change_no_expectation(spark, site, odd_site):
 @pytest.mark.parametrize(("folder", "min_area"), [("odd_site", 0), ("large_sample", 0.62)])
 def test_openings_predict_conversions(spark, request, folder, min_area):
     data_dir = request.getfixturevalue(folder)
-    sql = f"""
-        SELECT session_id, bool_or(starts_with(url, '/sub')) FROM $page_views WHERE {HELD_OUT}
-        GROUP BY 1 HAVING count(*) FILTER (nth <= 3 AND NOT starts_with(url, '/sub')) = 3
-    """
-    result = propensity.sub_propensity(spark, data_dir).toPandas()
-    assert sorted(zip(result.session_id, result.converted)) == rows_of(run_sql(data_dir, sql))
+    _, test = training_and_test("undecided_sessions", data_dir)
+    result = propensity.sub_propensity(spark, data_dir).toPandas().sort_values("session_id")
+    assert np.array_equal(result[["session_id", "converted"]], test)
     assert result.score.between(0, 1).all()
     assert area_under_roc(result.score, result.converted) >= min_area
 
@@ -143,9 +142,7 @@ def test_an_opening_shows_nothing_of_later_requests(spark):
 @pytest.mark.parametrize("folder", ["medium_sample", "large_sample"])
 def test_forecasts_beat_the_mean(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    sql = "SELECT arrived_ms // 60000, count(DISTINCT seq) FROM $record_requests GROUP BY 1"
-    busy = dict(rows_of(run_sql(data_dir, sql)))
-    minutes = np.array([(60_000 * m, busy.get(m, 0)) for m in range(min(busy), max(busy) + 1)])
+    minutes = np.array(rows_of(defined("arrivals_per_minute", data_dir)))
     training, test = np.split(minutes, [len(minutes) - len(minutes) // 4])
     result = np.array(rows_of(forecast.request_forecast(spark, data_dir)))
     assert np.array_equal(result[:, :2], test)
@@ -156,7 +153,8 @@ def test_forecasts_beat_the_mean(spark, request, folder):
 def test_a_forecast_does_not_see_its_own_minute(spark):
     steady = [record(n, 60_000 * n) for n in range(12) if n != 10]
     burst = [record(100 + n, 60_000 * 11) for n in range(50)]
-    calm, busy = (rows_of(forecast.backtest(requests_of(spark, r))) for r in (steady, steady + burst))
+    calm = rows_of(forecast.backtest(requests_of(spark, steady)))
+    busy = rows_of(forecast.backtest(requests_of(spark, steady + burst)))
     assert [actual for _, actual, _ in busy] == [1, 0, 51]
     assert [row[-1] for row in calm] == [row[-1] for row in busy]
 
@@ -164,14 +162,9 @@ def test_a_forecast_does_not_see_its_own_minute(spark):
 @pytest.mark.parametrize("folder", ["odd_site", "medium_sample"])
 def test_segments_are_tight_and_settled(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    sql = """
-        SELECT session_id, count(*), avg(((method = 'POST') IS TRUE)::INT),
-               avg((starts_with(url, '/sub') IS TRUE)::INT), avg(((status >= 400) IS TRUE)::INT)
-        FROM (SELECT DISTINCT * FROM $record_requests WHERE session_id IS NOT NULL) GROUP BY 1
-    """
     result = np.array([row[1:] for row in rows_of(segments.session_segments(spark, data_dir))])
     points, segment = result[:, :4], result[:, 4].astype(int)
-    assert np.allclose(points, [row[1:] for row in rows_of(run_sql(data_dir, sql))])
+    assert np.allclose(points, [row[1:] for row in rows_of(defined("session_profiles", data_dir))])
     assert set(segment) == set(range(5))
 
     points[:, 0] = np.log(points[:, 0])
@@ -197,7 +190,7 @@ def test_an_unusual_mix_of_usual_values_is_an_anomaly(spark):
 
 def test_every_second_gets_an_anomaly_score(spark, odd_site):
     scored = rows_of(anomalies.metric_anomaly_scores(spark, odd_site))
-    assert [row[:5] for row in scored] == rows_of(run_sql(odd_site, "FROM $stats_by_name"))
+    assert [row[:5] for row in scored] == rows_of(defined("stats_by_name", odd_site))
     assert np.isfinite([row[5] for row in scored]).all()
 
 

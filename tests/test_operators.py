@@ -86,17 +86,16 @@ def test_intervals_are_summed_across_blocks(spark):
     random = Random(1)
     starts = [random.randrange(-500, 5_000) for _ in range(60)]
     intervals = [(start, start + random.choice((1, 30, 1_024, 10**9)), 2) for start in starts]
-    summed = sum_per_tick(
-        frame(spark, "from_ms bigint, to_ms bigint, n int", intervals), ["n"], TickSpan(-7, 4_096, 1)
-    )
-    assert rows_of(summed) == [
+    rows = frame(spark, "from_ms bigint, to_ms bigint, n int", intervals)
+    assert rows_of(sum_per_tick(rows, ["n"], TickSpan(-7, 4_096, 1))) == [
         (tick, sum(n for start, end, n in intervals if start <= tick < end))
         for tick in range(-7, 4_097)
     ]
 
 
 def test_ranges_hold_their_start_but_not_their_end(spark):
-    ranges = frame(spark, "from_ms bigint, to_ms bigint", [(-5, 0), (10, 180_000), (200_000, 200_001)])
+    bounds = [(-5, 0), (10, 180_000), (200_000, 200_001)]
+    ranges = frame(spark, "from_ms bigint, to_ms bigint", bounds)
     times = frame(spark, "ms bigint", [(ms,) for ms in (None, -5, 0, 10, 10, 179_999, 180_000)])
     assert [count for *_, count in rows_of(count_within(ranges, times, "ms"))] == [1, 3, 0]
 

@@ -38,7 +38,7 @@ def test_only_the_needed_columns_are_read(plan_of, name, columns):
     assert set(re.findall(r"(\w+):", schemas)) == columns
 
 
-@pytest.mark.parametrize("name", ["tag_metric", "timeout_sweep", "traffic_cube"])
+@pytest.mark.parametrize("name", ["tag_metric", "timeout_sweep", "active_sessions_by_section"])
 def test_all_metrics_come_from_one_scan_without_a_join(plan_of, name):
     plan = plan_of(name)
     assert plan.count("ReadSchema") == 1

@@ -28,9 +28,10 @@ from tidelog.streaming.stats import (
     stats_stream,
 )
 
-LINE_STATS = StandingJob("weblog_lines", lambda d: LineStatsJob(d.spark, d.output, standard_census()))
 JOBS_BY_DEFINITION = {
-    "stats_stream": LINE_STATS,
+    "stats_stream": StandingJob(
+        "weblog_lines", lambda d: LineStatsJob(d.spark, d.output, standard_census())
+    ),
     "stream_ingest_weblog": STANDING_JOBS["ingest"],
     "stream_drop_resent_lines": STANDING_JOBS["drop-resent"],
     "stream_session_last_seen": STANDING_JOBS["last-seen"],

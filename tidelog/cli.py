@@ -13,10 +13,11 @@ from tidelog import catalog
 from tidelog.operators.census import Census
 from tidelog.plans.ingest.publishing import publish
 from tidelog.plans.stats.metrics import counting_census, standard_census
-from tidelog.plans.stats.rebuild import rebuild_stats
+from tidelog.plans.stats.rebuild import rebuild_from_archive, rebuild_stats
 from tidelog.session import build_session
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.database import Database
+from tidelog.sinks.parquet import read_stored
 from tidelog.sources.messages import read_messages
 from tidelog.sources.requests import read_records
 from tidelog.streaming.job import DISORDER_MS, StreamJob
@@ -39,17 +40,22 @@ def run_job(args: Namespace) -> None:
     if args.output and not catalog.writes_tables(job):
         raise SystemExit(f"{args.job} keeps no tables of its own; use --save for its result")
     result = job(build_session(), args.data, **({"output": args.output} if args.output else {}))
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=False)
+    _deliver(result, args)
+
+
+def read(args: Namespace) -> None:
+    """Preview a table that a job keeps, or export it as plain Parquet."""
+    _deliver(read_stored(build_session(), args.table), args)
 
 
 def rebuild(args: Namespace) -> None:
     """Rebuild the stats table from retained log lines."""
     spark = build_session()
     messages = read_messages(spark, args.input)
-    rebuild_stats(messages, args.output, _census(args), args.horizon, _target(spark, args))
+    if args.request_time:
+        rebuild_from_archive(messages, args.output, _census(args), _target(spark, args))
+    else:
+        rebuild_stats(messages, args.output, _census(args), args.horizon, _target(spark, args))
 
 
 def stream(args: Namespace) -> None:
@@ -75,6 +81,13 @@ def publish_records(args: Namespace) -> None:
     publish(read_records(build_session(), args.data), args.to, args.rejects)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=False)
+
+
 def _keep_running(job: StreamJob, source: DataFrame, args: Namespace) -> None:
     job.run(source, every=None if args.once else args.every)
 
@@ -146,11 +159,19 @@ def build_parser() -> ArgumentParser:
     run.add_argument("job", choices=catalog.jobs(), metavar="job", help="see the list command")
     run.add_argument("--data", required=True, help="folder that holds the input tables")
     run.add_argument("--output", help="folder for the tables and models that the job keeps")
-    run.add_argument("--save", help="new Parquet folder for the result; else it is previewed")
+
+    export = add("read", read)
+    export.add_argument("table", help="the table's folder, such as OUTPUT/stats")
+    for command in (run, export):
+        command.add_argument("--save", help="new Parquet folder for the rows; else a preview")
 
     batch = add("rebuild", rebuild)
     batch.add_argument("--input", required=True, help=LOCATION_HELP)
-    batch.add_argument("--horizon", type=epoch_millis, help="ISO time of the last tick to write")
+    ticks = batch.add_mutually_exclusive_group()
+    ticks.add_argument("--horizon", type=epoch_millis, help="ISO time of the last tick to write")
+    ticks.add_argument(
+        "--request-time", action="store_true", help="ignore arrival times, which log files lack"
+    )
 
     live = add("stream", stream)
     live.add_argument("--source", required=True, help=LOCATION_HELP)

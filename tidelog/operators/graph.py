@@ -1,8 +1,8 @@
 """Values that flow along the edges of a directed graph: distances and linear systems.
 
-The edges are partitioned and cached once. A step joins the node values to them in place and
-shuffles only the map-side combined result. Several steps run as one plan before the values are
-checkpointed.
+The edges are partitioned and cached once. A step joins one value per node to them in place and
+shuffles only the map-side combined result. Several steps run as one job, a *pass*, whose result
+is checkpointed.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,11 @@ from tidelog.operators.joins import HotKeys
 from tidelog.session import configured, task_count
 from tidelog.workspace import cached, materialize
 
-EDGES_PER_TASK = 50_000
+EDGES_PER_TASK = 20_000
 LEVELS_PER_PASS = 8
 STEPS_PER_PASS = 12
+# The residual at the start of a pass, and what each step turns it into.
+TERMS = [f"r{step}" for step in range(STEPS_PER_PASS + 1)]
 
 
 class Graph:
@@ -32,58 +35,51 @@ class Graph:
         self._hubs = hubs
 
     def send(self, values: DataFrame) -> DataFrame:
-        """Each node's row of ``values``, at every ``node`` that it has an edge to.
-
-        ``sender`` is where a row comes from. A node also receives its own row, with ``is_own``
-        true and ``weight`` 0, so that a step can keep values without reading ``values`` twice.
-        """
+        """Each node's row of ``values``, joined to every edge of which it is the ``sender``."""
         sent = self._hubs.replicate(values.withColumnRenamed("node", "sender"))
         return self._edges.join(sent.hint("merge"), self._hubs.join_keys)
 
 
 @contextmanager
-def open_graph(nodes: DataFrame, edges: DataFrame) -> Iterator[Graph]:
-    """The graph of ``nodes (node)`` and ``edges (sender, node, weight)``, with hubs salted.
+def open_graph(edges: DataFrame) -> Iterator[Graph]:
+    """The graph of ``edges (sender, node, ...)``, with the edges of its hubs salted.
 
     While it is open, shuffles have a fixed size that suits the graph. Adaptive execution would
-    plan a whole pass again after each step, only to give up the shared partitioning.
+    run each step as a job of its own and give up the shared partitioning.
     """
     spark = edges.sparkSession
-    own = nodes.selectExpr("node AS sender", "node", "0D AS weight", "true AS is_own")
-    every = edges.selectExpr("sender", "node", "weight", "false AS is_own").unionByName(own)
-    wanted = 1 + every.count() // EDGES_PER_TASK
+    tasks = min(2 + edges.count() // EDGES_PER_TASK, task_count(spark))
     fixed_plans = {
         "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(min(wanted, task_count(spark))),
-        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.shuffle.partitions": str(tasks),
     }
     with configured(spark, fixed_plans):
         hubs = HotKeys(edges, ["sender"])
-        placed = hubs.spread(every).repartition(*hubs.join_keys)
+        placed = hubs.spread(edges).repartition(*hubs.join_keys)
         with cached(placed.sortWithinPartitions(*hubs.join_keys)) as stored:
             yield Graph(stored, hubs)
 
 
-def distances(graph: Graph, start: DataFrame) -> DataFrame:
-    """Breadth-first search from the nodes whose ``depth`` in ``start`` is 0 rather than null.
+def distances(graph: Graph, roots: DataFrame) -> DataFrame:
+    """``(node, depth, via)`` for every node that can be reached from ``roots (node)``.
 
-    Returns ``(node, depth, via)``, where ``via`` is the smallest predecessor on a shortest path.
-    Both are null for nodes that cannot be reached. There is no limit on the depth.
+    ``via`` is the smallest predecessor on a shortest path. There is no limit on the depth.
     """
-    reached, level = start, 0
-    while True:
-        for _ in range(LEVELS_PER_PASS):
-            offers = graph.send(reached).where(f"is_own OR depth = {level}")
-            reached = offers.groupBy("node").agg(F.expr("min(depth + if(is_own, 0, 1)) AS depth"))
-            level += 1
-        reached = materialize(reached)
-        if reached.where(F.col("depth") == level).isEmpty():
+    reached = roots.selectExpr("node", "0 AS depth", "CAST(NULL AS string) AS via")
+    for depth in itertools.count(0, LEVELS_PER_PASS):
+        frontier = reached.where(F.col("depth") == depth)
+        if frontier.isEmpty():
             break
-    nearest = graph.send(reached).groupBy("node").agg(
-        F.expr("max(depth) FILTER (WHERE is_own) AS depth"),
-        F.expr("min(struct(depth, sender)) FILTER (WHERE depth IS NOT NULL) AS nearest"),
-    )
-    return materialize(nearest.selectExpr("node", "depth", "if(depth > 0, nearest.sender, NULL) via"))
+        for _ in range(LEVELS_PER_PASS):
+            entered = graph.send(frontier.select("node", "depth")).groupBy("node")
+            frontier = materialize(
+                entered.agg((F.min("depth") + 1).alias("depth"), F.min("sender").alias("via")),
+                eager=False,
+            )
+            reached = reached.union(frontier)
+        nearest = reached.groupBy("node").agg(F.min(F.struct("depth", "via")).alias("nearest"))
+        reached = materialize(nearest.select("node", "nearest.*"))
+    return reached
 
 
 def solve(graph: Graph, constants: DataFrame, is_settled: Column) -> DataFrame:
@@ -91,18 +87,17 @@ def solve(graph: Graph, constants: DataFrame, is_settled: Column) -> DataFrame:
 
     Passing the constants along the edges again and again must make them fade. The solver stops
     once ``is_settled``, a condition on ``value`` and its ``residual``, holds at every node, and
-    returns ``(node, value)``.
+    returns ``(node, value)`` for the nodes that have a constant or can be reached from one.
 
     Each pass sends the residual several steps and then adds the mix of those steps that leaves
     the least residual (reduced rank extrapolation). That needs only their inner products, and
     it settles cycles in a few passes that plain iteration would circle for millions of steps.
     """
-    terms = [f"r{step}" for step in range(STEPS_PER_PASS + 1)]
     state = constants.selectExpr("node", "0D AS value", "CAST(constant AS double) AS residual")
     best = np.inf
-    while True:
-        steps = materialize(_send_residual(graph, state, terms))
-        products = _inner_products(steps, terms)
+    while not state.where(~is_settled).isEmpty():
+        steps = materialize(_send_residual(graph, state))
+        products = _inner_products(steps)
         mix, left = _least_residual_mix(products)
         if left < min(best / 4, products[-1, -1]):
             best = left
@@ -112,32 +107,30 @@ def solve(graph: Graph, constants: DataFrame, is_settled: Column) -> DataFrame:
         remainder = -np.diff([1.0, *mix, 0.0])
         state = steps.selectExpr(
             "node",
-            f"value + {_weighted_sum(mix, terms)} AS value",
-            f"{_weighted_sum(remainder, terms)} AS residual",
+            f"value + {_weighted_sum(mix)} AS value",
+            f"{_weighted_sum(remainder)} AS residual",
         )
-        if state.where(~is_settled).isEmpty():
-            return state.select("node", "value")
-
-
-def _send_residual(graph: Graph, state: DataFrame, terms: list[str]) -> DataFrame:
-    """``(node, value, *terms)``: the residual, and what it has become after each further step."""
-    newest = terms[-1]
-    # Every step moves the terms up by one, so all steps share the same generated code.
-    shifted = [
-        F.expr(f"sum(if(is_own, {source}, 0D)) AS {name}")
-        for name, source in [("value", "value"), *itertools.pairwise(terms)]
-    ]
-    received = F.expr(f"sum(weight * {newest}) AS {newest}")
-    steps = state.selectExpr("node", "value", *(f"residual AS {name}" for name in terms))
-    for _ in terms[1:]:
-        steps = graph.send(steps).groupBy("node").agg(*shifted, received)
-    return steps
-
-
-def _inner_products(vectors: DataFrame, names: list[str]) -> np.ndarray:
-    pairs = list(itertools.combinations_with_replacement(range(len(names)), 2))
-    sums = vectors.selectExpr(*(f"sum({names[i]} * {names[j]})" for i, j in pairs)).first()
-    products = np.zeros((len(names), len(names)))
+    return state.select("node", "value")
+
+
+def _send_residual(graph: Graph, state: DataFrame) -> DataFrame:
+    """``(node, value, *TERMS)`` for one pass."""
+    residuals = [state.select("node", "residual")]
+    for _ in range(STEPS_PER_PASS):
+        inflow = graph.send(residuals[-1]).groupBy("node")
+        received = inflow.agg(F.expr("sum(weight * residual) AS residual"))
+        residuals.append(materialize(received, eager=False))
+    named = (rows.withColumn("term", F.lit(name)) for name, rows in zip(TERMS, residuals))
+    stacked = reduce(DataFrame.union, named).union(state.selectExpr("node", "value", "'value'"))
+    return stacked.groupBy("node").agg(
+        *(F.expr(f"sum(if(term = '{name}', residual, 0D)) AS {name}") for name in ("value", *TERMS))
+    )
+
+
+def _inner_products(steps: DataFrame) -> np.ndarray:
+    pairs = list(itertools.combinations_with_replacement(range(len(TERMS)), 2))
+    sums = steps.selectExpr(*(f"sum({TERMS[i]} * {TERMS[j]})" for i, j in pairs)).first()
+    products = np.zeros((len(TERMS), len(TERMS)))
     for (i, j), total in zip(pairs, sums, strict=True):
         products[i, j] = products[j, i] = total or 0.0
     if not np.isfinite(products).all():
@@ -156,5 +149,5 @@ def _least_residual_mix(products: np.ndarray) -> tuple[np.ndarray, float]:
     return mix, left if left > 0 else np.inf
 
 
-def _weighted_sum(factors: np.ndarray, names: list[str]) -> str:
-    return " + ".join(f"({factor:.17e}D) * {name}" for factor, name in zip(factors, names))
+def _weighted_sum(factors: np.ndarray) -> str:
+    return " + ".join(f"({factor:.17e}D) * {name}" for factor, name in zip(factors, TERMS))

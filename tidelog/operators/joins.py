@@ -11,19 +11,25 @@ from pyspark.sql import functions as F
 from tidelog.session import task_count
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+BYTES_PER_FIELD = 16
+PROBED_ROWS_PER_TASK = 500
 SALT = "_salt"
 
 
 class HotKeys:
     """The keys that hold more than one task's share of some rows, and a salt to spread them.
 
-    There are fewer such keys than tasks. Without any, rows are left as they are.
+    There cannot be more such keys than tasks. They are spotted in a sample, which only decides
+    where rows go, never whether they are joined. Without hot keys, rows are left as they are.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        share = math.ceil(rows.count() / task_count(rows.sparkSession))
-        key_hash = F.xxhash64(*keys)
-        hot = dict(rows.groupBy(key_hash).count().where(F.col("count") > share).collect())
+        tasks, total = task_count(rows.sparkSession), max(rows.count(), 1)
+        share = min(math.ceil(total / tasks), PROBED_ROWS_PER_TASK)
+        # The casts make the other side's keys hash alike, should they have a narrower type.
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        probe = rows.select(key_hash.alias("key")).sample(min(1.0, share * tasks / total), seed=0)
+        hot = dict(probe.groupBy("key").count().where(F.col("count") > share).collect())
         self._is_hot = key_hash.isin(sorted(hot)) if hot else None
         self._salts = 2 * math.ceil(max(hot.values()) / share) if hot else 1
         self.join_keys = [*keys, SALT] if hot else list(keys)
@@ -49,7 +55,9 @@ class HotKeys:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether ``table`` is small enough to send to every executor."""
-    (size,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
+    row_bytes = F.octet_length(as_text) + BYTES_PER_FIELD * len(table.columns)
+    (size,) = table.agg(F.sum(row_bytes)).first()
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 

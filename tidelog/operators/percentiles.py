@@ -47,7 +47,7 @@ def exact_percentiles(
     return ranked.groupBy(*by).agg(
         F.sum("_rows").alias("n"),
         *(
-            F.expr(f"min(`{value}`) FILTER (WHERE _rank * 100 >= _in_group * {percent})").alias(name)
+            F.min(F.when(F.expr(f"_rank * 100 >= _in_group * {percent}"), F.col(value))).alias(name)
             for name, percent in percents.items()
         ),
         *(F.sum(term * F.col("_rows")).alias(name) for name, term in (sums or {}).items()),

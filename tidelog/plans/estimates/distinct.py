@@ -14,6 +14,7 @@ from tidelog.workspace import output_folder
 
 # 2 ** 14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
+TIMEOUTS_PER_BLOCK = 8
 
 
 def _sketch(name: str) -> Column:
@@ -28,7 +29,8 @@ def _merged_estimate(sketch: str) -> Column:
 def estimate_active(requests: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per tick, about how many sessions made a request within the time-out before it.
 
-    Only one sketch per tick is shuffled, never the session ids.
+    Only sketches are shuffled, never the session ids. Neighbouring ticks are brought together
+    first, so that the overlapping windows are merged on the map side.
     """
     tick_ms, timeout_ms = settings.tick_ms, settings.timeout_ms
     if timeout_ms < tick_ms or timeout_ms % tick_ms:
@@ -38,7 +40,8 @@ def estimate_active(requests: DataFrame, settings: MetricSettings = DEFAULT_SETT
     )
     windows = F.sequence("tick", F.col("tick") + (timeout_ms - tick_ms), F.lit(tick_ms))
     return (
-        ticks.select(F.explode(windows).alias("ts_ms"), "sessions")
+        ticks.repartition(floor_to("tick", TIMEOUTS_PER_BLOCK * timeout_ms))
+        .select(F.explode(windows).alias("ts_ms"), "sessions")
         .groupBy("ts_ms")
         .agg(_merged_estimate("sessions").alias("active_estimate"))
     )

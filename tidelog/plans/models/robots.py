@@ -52,7 +52,7 @@ def describe_sessions(requests: DataFrame) -> DataFrame:
 
 def train_robot_model(sessions: DataFrame, labels: DataFrame) -> PipelineModel:
     """Fit on the labelled ``sessions`` that are not held out."""
-    known = labels.where(~is_held_out()).selectExpr("session_id", "is_robot AS label", "1 AS weight")
+    known = labels.where(~is_held_out()).selectExpr("*", "is_robot AS label", "1 AS weight")
     encoder = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     return fit_classifier(sessions.join(known, "session_id"), encoder, len(FEATURES), penalty=0.003)
 
@@ -70,12 +70,12 @@ def drop_robots(
     requests: DataFrame, scores: DataFrame, labels: DataFrame, threshold: float = 0.5
 ) -> DataFrame:
     """The requests of people. A session's label decides; without one, its score does."""
-    robots = (
+    robots = materialize(
         scores.join(labels, "session_id", "left")
         .where(F.coalesce(F.col("is_robot") == 1, F.col("robot_score") >= threshold))
         .selectExpr("session_id", "true AS robot")
     )
-    return look_up(requests, materialize(robots), ["session_id"]).where("robot IS NULL").drop("robot")
+    return look_up(requests, robots, ["session_id"]).where("robot IS NULL").drop("robot")
 
 
 def robot_session_classifier(

@@ -20,7 +20,7 @@ AXES = ("ln(requests)", *SHARES)
 def profile_sessions(requests: DataFrame) -> DataFrame:
     """Per session, its requests and the shares that post, go to /sub and fail."""
     conditions = (F.col("method") == "POST", is_sub(), is_error())
-    flags = (flag(condition).alias(name) for name, condition in zip(SHARES, conditions, strict=True))
+    flags = (flag(holds).alias(name) for name, holds in zip(SHARES, conditions, strict=True))
     return (
         requests.where(present("session_id"))
         .select("seq", "session_id", *flags)
@@ -37,8 +37,8 @@ def assign_segments(profiles: DataFrame, segments: int = 5, seed: int = 0) -> Da
     if not scaled:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

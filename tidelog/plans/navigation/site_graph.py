@@ -54,7 +54,7 @@ class SiteGraph:
             (damping * F.col("moves") / F.col("moves_out")).alias("weight"),
         )
         nodes = self.pages.selectExpr("page AS node", "1 AS constant")
-        with open_graph(nodes, edges) as graph:
+        with open_graph(materialize(edges)) as graph:
             values = solve(graph, nodes, is_settled=F.abs("residual") <= tolerance / 2)
         (total,) = values.agg(F.sum("value")).first()
         return values.select(F.col("node").alias("page"), (F.col("value") / total).alias("score"))
@@ -72,25 +72,23 @@ class SiteGraph:
             .where(~is_goal)
             .selectExpr("to_page AS sender", "page AS node", "moves / (views - reloads) AS weight")
         )
-        nodes = self.pages.select(F.col("page").alias("node"), is_goal.alias("constant"))
-        with open_graph(nodes, edges) as graph:
-            values = solve(graph, nodes, is_settled=F.abs("residual") <= tolerance * F.col("value"))
-        probability = F.when(is_goal, 1.0).otherwise(F.least("value", F.lit(1.0)))
-        return self.pages.join(values.withColumnRenamed("node", "page"), "page").select(
+        goals = self.pages.where(is_goal).selectExpr("page AS node", "1 AS constant")
+        with open_graph(materialize(edges)) as graph:
+            values = solve(graph, goals, is_settled=F.abs("residual") <= tolerance * F.col("value"))
+        probability = F.when(is_goal, 1.0).otherwise(F.least(F.zeroifnull("value"), F.lit(1.0)))
+        return self.pages.join(values.toDF("page", "value"), "page", "left").select(
             "page", "views", probability.alias("probability")
         )
 
     def depths(self) -> DataFrame:
         """``(page, depth, via_page)``: the fewest links from the page where most sessions begin."""
-        roots = self.pages.orderBy(F.desc("entries"), "page").take(1)
-        is_root = F.col("page").isin([row.page for row in roots])
-        nodes = self.pages.select(F.col("page").alias("node"), F.when(is_root, 0).alias("depth"))
-        edges = self.links.selectExpr("page AS sender", "to_page AS node", "1D AS weight")
-        with open_graph(nodes, edges) as graph:
-            return distances(graph, nodes).toDF("page", "depth", "via_page")
+        root = self.pages.orderBy(F.desc("entries"), "page").limit(1).selectExpr("page AS node")
+        with open_graph(self.links.selectExpr("page AS sender", "to_page AS node")) as graph:
+            reached = distances(graph, materialize(root)).toDF("page", "depth", "via_page")
+        return self.pages.select("page").join(reached, "page", "left")
 
     def _links_with_page(self) -> DataFrame:
-        return materialize(look_up(self.links, self.pages, ["page"]))
+        return look_up(self.links, self.pages, ["page"])
 
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:

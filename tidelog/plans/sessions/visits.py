@@ -17,9 +17,10 @@ from tidelog.workspace import output_folder
 
 def cut_visits(requests: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per run of a session's requests with no gap above the time-out."""
+    failed = is_error(settings.error_status).alias("failed")
     once = (
         requests.where(present("ts_ms", "session_id", "url"))
-        .select("seq", "session_id", "ts_ms", "url", is_error(settings.error_status).alias("failed"))
+        .select("seq", "session_id", "ts_ms", "url", failed)
         .distinct()
     )
     request = F.struct("ts_ms", "seq", "url")

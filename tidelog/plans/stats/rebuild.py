@@ -56,11 +56,19 @@ def rebuild_stats(
     return table.read()
 
 
-def stats_by_request_time(
-    requests: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS
+def rebuild_from_archive(
+    messages: DataFrame, output: str, census: Census, target: str | Database | None = None
 ) -> DataFrame:
-    """The counted metrics by the requests' own times. Ticks without a live session have no row."""
-    census = counting_census(settings)
+    """Like ``rebuild_stats``, by request time, for lines that have no usable arrival times."""
+    spark = messages.sparkSession
+    quarantine_table(spark, output).replace(malformed(parse_lines(messages)))
+    table = StatsTable(spark, target or f"{output}/stats")
+    table.upsert(stats_by_request_time(from_messages(messages), census))
+    return table.read()
+
+
+def stats_by_request_time(requests: DataFrame, census: Census) -> DataFrame:
+    """The metrics by the requests' own times. Ticks without a live session have no row."""
     marks = census.merge(census.mark_each(on_request_time(requests)))
     return as_stats(census.count_busy(marks))
 
@@ -93,7 +101,7 @@ def stats_by_name(
 
 def stats_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute per-second stats by request time alone, for archives without arrival times."""
-    return stats_by_request_time(read_lines(spark, data_dir))
+    return stats_by_request_time(read_lines(spark, data_dir), counting_census())
 
 
 def stats_from_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,12 @@ def find_spikes(
     requests: DataFrame, baseline_seconds: int = 300, deviations: int = 4, min_requests: int = 3
 ) -> DataFrame:
     """The seconds whose count is more than ``deviations`` above that of the seconds before."""
+    wide_count = F.col("requests").cast("decimal(13)")
     seconds = (
         requests.where(present("ts_ms"))
         .groupBy(next_tick("ts_ms", SECOND_MS).alias("ts_ms"))
         .agg(F.count_distinct("seq").alias("requests"))
-        .withColumn("square", F.expr("CAST(requests AS decimal(13)) * CAST(requests AS decimal(13))"))
+        .withColumn("square", wide_count * wide_count)
     )
     sums = with_trailing_sums(
         seconds, "ts_ms", baseline_seconds * SECOND_MS, {"total": "requests", "squares": "square"}

@@ -48,7 +48,8 @@ def count_parameters(requests: DataFrame, sections: Sections) -> DataFrame:
         .withColumn("pair", F.expr("explode(split(substr(url, instr(url, '?') + 1), '&'))"))
         .where("pair <> ''")
         .withColumn("parameter", F.substring_index("pair", "=", 1))
-        .groupBy("section_name", "parameter", F.expr("substr(pair, length(parameter) + 2) AS value"))
+        .withColumn("value", F.expr("substr(pair, length(parameter) + 2)"))
+        .groupBy("section_name", "parameter", "value")
         .agg(F.count("*").alias("n"))
         .groupBy("section_name", "parameter")
         .agg(

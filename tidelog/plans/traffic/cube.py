@@ -1,46 +1,79 @@
-"""The hourly dashboard table, with every subtotal."""
+"""The hourly dashboard table, with every subtotal.
+
+Distinct sessions do not add up, so ``DataFrame.cube`` would shuffle each session once for every
+subtotal that it is part of. Here the 36 combinations of area, verb and outcome are the bits of a
+number instead. A session is shuffled once per hour, as the set of its combinations, and counts in
+every row of the table that covers one of them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.columns import present
+from tidelog.functions.columns import fan_out, present
 from tidelog.functions.fields import is_error
 from tidelog.functions.times import HOUR_MS, floor_to
 from tidelog.sources.requests import read_records
 
-# The site areas and methods that the dashboard shows by name.
-AREAS = ("/main", "/doc", "/sub")
-VERBS = ("GET", "POST")
-DIMENSIONS = ("area", "verb", "outcome")
+# The labels that the dashboard shows. The last one of each takes all other requests.
+DIMENSIONS = {
+    "area": ("/main", "/doc", "/sub", "other"),
+    "verb": ("GET", "POST", "other"),
+    "outcome": ("error", "ok", "unknown"),
+}
+SUBTOTAL = "all"
 
 
 def hourly_cube(requests: DataFrame) -> DataFrame:
     """Requests and distinct sessions by hour, area, method and outcome; subtotals say ``all``."""
-    url, method, failed = F.col("url"), F.col("method"), is_error()
-    labelled = requests.where(present("ts_ms")).select(
-        "seq",
-        "session_id",
-        floor_to("ts_ms", HOUR_MS).alias("hour_ms"),
-        F.coalesce(*(F.when(url.startswith(a), a) for a in AREAS), F.lit("other")).alias("area"),
-        F.when(method.isin(*VERBS), method).otherwise("other").alias("verb"),
-        F.when(failed, "error").when(~failed, "ok").otherwise("unknown").alias("outcome"),
+    labelled = (
+        requests.where(present("ts_ms"))
+        .withColumns({"hour_ms": floor_to("ts_ms", HOUR_MS), "bit": _combination()})
+        .withColumn("bits", F.expr("shiftleft(1L, bit)"))
     )
-    # A session has at most 36 cells in an hour. Once they share a task, its subtotals are made
-    # there, so the eightfold rows of a cube are never shuffled per session.
-    cells = (
-        labelled.groupBy("hour_ms", "session_id", *DIMENSIONS)
-        .agg(F.count_distinct("seq").alias("n"))
-        .repartition("hour_ms", "session_id")
+    volumes = labelled.groupBy("hour_ms", "bits").agg(F.count_distinct("seq").alias("requests"))
+    audiences = (
+        labelled.where(present("session_id"))
+        .groupBy("hour_ms", "session_id")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("hour_ms", "bits")
+        .agg(F.count("*").alias("sessions"))
     )
-    for name in DIMENSIONS:
-        cells = cells.withColumn(name, F.explode(F.array(name, F.lit("all"))))
     return (
-        cells.groupBy("hour_ms", "session_id", *DIMENSIONS)
-        .agg(F.sum("n").alias("n"))
+        volumes.unionByName(audiences, allowMissingColumns=True)
+        .select("*", _table_rows())
+        .where("bits & covered_bits <> 0")
         .groupBy("hour_ms", *DIMENSIONS)
-        .agg(F.sum("n").alias("requests"), F.count("session_id").alias("sessions"))
+        .agg(F.sum("requests").alias("requests"), F.zeroifnull(F.sum("sessions")).alias("sessions"))
+    )
+
+
+def _combination() -> Column:
+    """The place of a request's labels in the product of the ``DIMENSIONS``."""
+    has_label = {
+        "area": F.col("url").startswith,
+        "verb": lambda label: F.col("method") == label,
+        "outcome": lambda label: is_error() == (label == "error"),
+    }
+    place = F.lit(0)
+    for name, (*labels, _) in DIMENSIONS.items():
+        matches = (F.when(has_label[name](label), n) for n, label in enumerate(labels))
+        place = place * len(DIMENSIONS[name]) + F.coalesce(*matches, F.lit(len(labels)))
+    return place
+
+
+def _table_rows() -> Column:
+    """A generator of an hour's possible rows: their labels and their ``covered_bits``."""
+    covered: dict[tuple[str, ...], int] = {}
+    for bit, combination in enumerate(product(*DIMENSIONS.values())):
+        for labels in product(*((label, SUBTOTAL) for label in combination)):
+            covered[labels] = covered.get(labels, 0) | 1 << bit
+    return fan_out(
+        dict(zip([*DIMENSIONS, "covered_bits"], map(F.lit, [*labels, bits]), strict=True))
+        for labels, bits in covered.items()
     )
 
 

@@ -66,7 +66,8 @@ def apdex_scores(requests: DataFrame, sections: Sections, target_ms: int = 1_500
         sections.with_section(requests)
         .withColumn("duration", duration_ms())
         .where(present("ts_ms", "duration"))
-        .select("seq", floor_to("ts_ms", HOUR_MS).alias("hour_ms"), "section_name", mood.alias("mood"))
+        .withColumns({"hour_ms": floor_to("ts_ms", HOUR_MS), "mood": mood})
+        .select("seq", "hour_ms", "section_name", "mood")
         .distinct()
         .groupBy("hour_ms", "section_name")
         .agg(

@@ -154,6 +154,10 @@ class KeyedTable(ParquetTable):
             )
         return rows.select(*self.schema.names)
 
+    def _write(self, rows: DataFrame, commit: str) -> None:
+        self._files.make_folder(f"_key/{','.join(self.key)}")
+        super()._write(rows, commit)
+
     def _is_due_for_compaction(self) -> bool:
         generation = self._generation()
         commits = self._last_commit(generation)
@@ -163,6 +167,17 @@ class KeyedTable(ParquetTable):
         return commits * COMPACTED_BYTES_PER_COMMIT >= compacted_bytes
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at ``path``, whichever job keeps it."""
+    files, everything = Storage(spark, path), spark.read.parquet(path)
+    if not files.names("generation=*"):
+        return everything
+    schema, keys = everything.drop("generation", "commit").schema, files.names("_key/*")
+    if keys:
+        return KeyedTable(spark, path, schema, keys[0].split(",")).read()
+    return ParquetTable(spark, path, schema).read()
+
+
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` and return them as read from there."""
     table = ParquetTable(rows.sparkSession, path, rows.schema, partition_by)

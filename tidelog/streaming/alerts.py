@@ -49,9 +49,15 @@ class ErrorStreakJob(CarryJob):
     reads = ("seq", "arrived_at", "session_id", "response_code")
 
     def __init__(
-        self, spark: SparkSession, output: str, length: int = 3, disorder_ms: int = DISORDER_MS
+        self,
+        spark: SparkSession,
+        output: str,
+        settings: MetricSettings = DEFAULT_SETTINGS,
+        disorder_ms: int = DISORDER_MS,
+        length: int = 3,
     ) -> None:
         super().__init__(spark, output, disorder_ms)
+        self.settings = settings
         self.length = length
         schema = "alert_seq bigint, session_id string, first_seq bigint, alert_ms bigint"
         self.table = ParquetTable(spark, f"{self.output}/alerts", schema)
@@ -62,7 +68,7 @@ class ErrorStreakJob(CarryJob):
             "arrived_ms",
             F.unix_micros("arrived_at").alias("arrived_us"),
             "seq",
-            is_error().eqNullSafe(True).alias("failed"),
+            is_error(self.settings.error_status).eqNullSafe(True).alias("failed"),
         )
 
     def advance(self, rows: DataFrame, step: Step) -> DataFrame:

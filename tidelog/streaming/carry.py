@@ -90,6 +90,14 @@ class _Snapshot:
         return cls.parse(f"{batch_id:012d}_{clock.latest_ms}_{clock.settled_ms}_{attempt}")
 
 
+def set_aside(rows: DataFrame, unfit: Column, table: ParquetTable, load_id: str) -> DataFrame:
+    """Append the ``unfit`` rows, if there are any, to a side table, and return the others."""
+    is_unfit = unfit.eqNullSafe(True)
+    if not rows.where(is_unfit).isEmpty():
+        table.append(rows.where(is_unfit), load_id)
+    return rows.where(~is_unfit)
+
+
 class CarryJob(TableJob):
     """A job with carried state, which is stored beside the checkpoint after every micro-batch.
 
@@ -170,9 +178,8 @@ class CarryJob(TableJob):
     def _set_aside_settled(self, rows: DataFrame, settled_ms: int, load_id: str) -> DataFrame:
         path = f"{self.output}/out_of_order"
         log.warning("rows arrived over %d ms out of order; see %s", self.disorder_ms, path)
-        behind = F.expr(f"(arrived_ms < {settled_ms}) IS TRUE")
-        ParquetTable(self.spark, path, rows.schema).append(rows.where(behind), load_id)
-        return rows.where(~behind)
+        table = ParquetTable(self.spark, path, rows.schema)
+        return set_aside(rows, F.col("arrived_ms") < settled_ms, table, load_id)
 
     def _newest(self) -> _Snapshot | None:
         folders = self._states.names("*/_SUCCESS")

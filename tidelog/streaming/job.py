@@ -28,6 +28,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Aggregates run in update mode, where a batch without input has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Every micro-batch runs the same plans, so their generated code need be compiled only once.

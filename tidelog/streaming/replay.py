@@ -1,4 +1,9 @@
-"""Replaying a retained table through a streaming job, in the order in which it arrived."""
+"""Replaying a retained table through a streaming job, in the order in which it arrived.
+
+A file stream hands over whole files, and those of a table can be in any order. So the columns
+that the job reads are first laid out in *slices* of arrival time, which then reach the stream one
+after the other. No row is added, changed or left out.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +23,9 @@ from tidelog.workspace import shared_folder, unique_name
 SLICES_SETTING = "spark.tidelog.replay.minSlices"
 DEFAULT_MIN_SLICES = 3
 # Larger tables are cut into more slices, so that a micro-batch stays in step with the cluster.
-ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 1_000_000
+# Spark cannot coalesce the partitions of a state store, so a small replay starts with fewer.
+MIN_ROWS_PER_TASK = 10_000
 SLICING_CONFIG = {
     # Small row groups let many tasks share the reading of one slice.
     "parquet.block.size": str(4 * 2**20),
@@ -28,7 +35,12 @@ SLICING_CONFIG = {
 
 
 class Feed:
-    """A file stream to which the rows of a table are delivered in spans of ``arrived_at``."""
+    """A file stream to which the rows of a table are delivered in spans of ``arrived_at``.
+
+    Attributes:
+        stream: the rows delivered so far.
+        tasks: the number of shuffle partitions that suits a slice.
+    """
 
     def __init__(self, retained: DataFrame, folder: str) -> None:
         spark = retained.sparkSession
@@ -41,11 +53,12 @@ class Feed:
         rows, first, last = retained.selectExpr(
             "count(*)", f"min({arrived})", f"max({arrived})"
         ).first()
+        slices = max(
+            int(spark.conf.get(SLICES_SETTING, str(DEFAULT_MIN_SLICES))),
+            math.ceil(rows / (MAX_ROWS_PER_TASK * task_count(spark))),
+        )
+        self.tasks = min(2 + rows // (slices * MIN_ROWS_PER_TASK), task_count(spark))
         if rows:
-            slices = max(
-                int(spark.conf.get(SLICES_SETTING, str(DEFAULT_MIN_SLICES))),
-                math.ceil(rows / (ROWS_PER_TASK * task_count(spark))),
-            )
             number = F.expr(f"({arrived} - {first}) DIV {(last - first) // slices + 1}")
             with configured(spark, SLICING_CONFIG):
                 sliced = retained.withColumn("slice", number)
@@ -75,7 +88,9 @@ def open_replay(retained: DataFrame, job: StreamJob) -> Iterator[Feed]:
     shared, name = Storage(job.spark, shared_folder(job.spark)), unique_name("replay")
     folder = shared.claim(name)
     try:
-        yield Feed(retained.select(*job.reads), folder)
+        feed = Feed(retained.select(*job.reads), folder)
+        with configured(job.spark, {"spark.sql.shuffle.partitions": str(feed.tasks)}):
+            yield feed
     finally:
         shared.release(name)
 

@@ -71,7 +71,7 @@ STANDING_JOBS = {
         lambda d: NewSessionsJob(d.spark, d.output, d.table("saved_sessions"), d.disorder_ms),
     ),
     "error-streaks": StandingJob(
-        "weblog_records", lambda d: ErrorStreakJob(d.spark, d.output, disorder_ms=d.disorder_ms)
+        "weblog_records", lambda d: ErrorStreakJob(d.spark, d.output, d.settings, d.disorder_ms)
     ),
     "unrecovered-errors": StandingJob(
         "weblog_records",
@@ -80,7 +80,7 @@ STANDING_JOBS = {
     "section-traffic": StandingJob(
         "weblog_records",
         lambda d: SectionTrafficJob(
-            d.spark, d.output, Sections(d.table("url_sections")), d.disorder_ms
+            d.spark, d.output, Sections(d.table("url_sections")), d.settings, d.disorder_ms
         ),
     ),
     "top-pages": StandingJob(

@@ -30,7 +30,7 @@ from tidelog.sinks.quarantine import quarantine_table
 from tidelog.sinks.stats import StatsTable
 from tidelog.sources.requests import from_records, in_sessions, with_arrival
 from tidelog.sources.tables import read_table
-from tidelog.streaming.carry import BEGINNING_MS, CarryJob, Step
+from tidelog.streaming.carry import BEGINNING_MS, CarryJob, Step, set_aside
 from tidelog.streaming.job import DISORDER_MS, await_batch
 from tidelog.streaming.replay import open_replay, replay
 from tidelog.workspace import output_folder
@@ -95,8 +95,8 @@ class LineStatsJob(RecordStatsJob):
         )
 
     def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
-        self.quarantine.append(batch.where(present("reason")), load_id)
-        return batch.where(~present("reason")).select(*COUNTED_COLUMNS)
+        well_formed = set_aside(batch, present("reason"), self.quarantine, load_id)
+        return well_formed.select(*COUNTED_COLUMNS)
 
 
 class WallClockStatsJob(LineStatsJob):
@@ -142,9 +142,7 @@ class EventTimeStatsJob(RecordStatsJob):
         self.too_late = ParquetTable(spark, f"{self.output}/too_late", schema)
 
     def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
-        in_time = is_fresh(self.lateness_ms)
-        self.too_late.append(batch.where(~in_time), load_id)
-        return batch.where(in_time)
+        return set_aside(batch, ~is_fresh(self.lateness_ms), self.too_late, load_id)
 
     def as_state(self, rows: DataFrame) -> DataFrame:
         return super().as_state(on_request_time(rows))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidelog.functions.columns import present
 from tidelog.functions.fields import duration_ms, is_error, page
 from tidelog.operators.sections import Sections
+from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.parquet import KeyedTable
 from tidelog.sources.tables import read_table
 from tidelog.streaming.job import DISORDER_MS, TableJob
@@ -24,10 +25,16 @@ class SectionTrafficJob(TableJob):
     reads = ("arrived_at", "url", "response_code", "response_time")
 
     def __init__(
-        self, spark: SparkSession, output: str, sections: Sections, disorder_ms: int = DISORDER_MS
+        self,
+        spark: SparkSession,
+        output: str,
+        sections: Sections,
+        settings: MetricSettings = DEFAULT_SETTINGS,
+        disorder_ms: int = DISORDER_MS,
     ) -> None:
         super().__init__(spark, output)
         self.sections = sections
+        self.settings = settings
         self.disorder_ms = disorder_ms
         schema = (
             "minute_ms bigint, section_name string, requests bigint, errors bigint, mean_ms double"
@@ -43,7 +50,7 @@ class SectionTrafficJob(TableJob):
             .groupBy(F.window("arrived_at", "1 minute"), "section_name")
             .agg(
                 F.count("*").alias("requests"),
-                F.count_if(is_error()).alias("errors"),
+                F.count_if(is_error(self.settings.error_status)).alias("errors"),
                 F.avg(duration_ms()).alias("mean_ms"),
             )
             .withColumn("minute_ms", F.unix_millis("window.start"))
@@ -108,8 +115,9 @@ class TopPagesJob(TableJob):
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         # Spark applies the limit on the row number before the shuffle, so no task gets all pages.
-        place = F.row_number().over(Window.partitionBy("end_ms").orderBy(F.desc("requests"), "page"))
-        return counts.withColumn("place", place).where(F.col("place") <= self.places)
+        ranking = Window.partitionBy("end_ms").orderBy(F.desc("requests"), "page")
+        ranked = counts.withColumn("place", F.row_number().over(ranking))
+        return ranked.where(F.col("place") <= self.places)
 
 
 def stream_section_traffic(

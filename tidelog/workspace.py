@@ -37,10 +37,13 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return (chosen or f"{shared_folder(spark)}/{unique_name(purpose)}").rstrip("/")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
+def materialize(rows: DataFrame, eager: bool = True) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage with a reliable checkpoint.
+
+    Unless ``eager``, only the query plan is cut now, and the work is left to the next job.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.checkpoint(eager)
 
 
 @contextmanager
