@@ -50,6 +50,9 @@ MALFORMED_LINES = (
     "a 2025-03-14T23:53:00Z GET /main 200 1   ",
     "a 2025-02-30T00:00:00Z GET /main 200 1 s",
     "a 2025-03-14T23:53Z GET /main 200 1 s",
+    "a 2025-03-14T23:53:00 GET /main 200 1 s",
+    "a 2025-03-15T05:38:01.9999+05:45 GET /main 200 1 s",
+    "a\t2025-03-14T15:53-08:00\tGET\t/main\t200\t1\ts",
     " a 2025-03-14T23:53:00Z GET /main 200 1 s",
 )
 SECTIONS = {

@@ -19,6 +19,7 @@ from tidelog.streaming.alerts import ErrorStreakJob, UnrecoveredErrorJob
 from tidelog.streaming.ingest import DropResentJob, load_log_files
 from tidelog.streaming.job import await_batch
 from tidelog.streaming.sessions import VisitEndJob
+from tidelog.streaming.slow_answers import stream_slow_answers
 from tidelog.streaming.standing import STANDING_JOBS, Deployment, StandingJob
 from tidelog.streaming.stats import (
     EventTimeStatsJob,
@@ -42,6 +43,7 @@ JOBS_BY_DEFINITION = {
     "stream_unrecovered_errors": STANDING_JOBS["unrecovered-errors"],
     "stream_section_traffic": STANDING_JOBS["section-traffic"],
     "stream_top_pages": STANDING_JOBS["top-pages"],
+    "stream_rate_limit": STANDING_JOBS["rate-limit"],
     "stats_wide": STANDING_JOBS["merge-samples"],
 }
 
@@ -152,6 +154,18 @@ def test_an_error_is_reported_once_its_time_is_up(spark, output, records):
     assert job.state().where("failed").isEmpty()
 
 
+def test_slow_answers_are_judged_against_their_own_kind(spark, site):
+    usual = [(0, "/main", 100), (60_000, "/report", 9_000)] * 20
+    answers = [*usual, (120_000, "/main", 1_000), (120_000, None, 1), (120_000, "/main", "-")]
+    requests = [
+        record(n, arrived, url=url, response_time=str(ms))
+        for n, (arrived, url, ms) in enumerate(answers)
+    ]
+    minutes = rows_of(stream_slow_answers(spark, site(weblog_records=requests)))
+    assert [row[1:3] for row in minutes] == [(20, 0), (20, 0), (1, 1)]
+    assert [row[3] for row in minutes] == pytest.approx([1, 1, 10], rel=0.02)
+
+
 def test_a_finished_job_takes_no_more_input(spark, output, lines, odd_site):
     job = DropResentJob(spark, output)
     job.catch_up(lines.send(message(1, 0, "x")))

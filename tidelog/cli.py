@@ -71,7 +71,13 @@ def watch(args: Namespace) -> None:
     spark = build_session()
     standing = STANDING_JOBS[args.job]
     deployment = Deployment(
-        spark, args.output, _settings(args), args.disorder_ms, args.data, _target(spark, args)
+        spark,
+        args.output,
+        settings=_settings(args),
+        disorder_ms=args.disorder_ms,
+        data_dir=args.data,
+        target=_target(spark, args),
+        model_dir=args.model,
     )
     _keep_running(standing.create(deployment), standing.open_source(spark, args.source), args)
 
@@ -181,6 +187,7 @@ def build_parser() -> ArgumentParser:
     other.add_argument("job", choices=STANDING_JOBS)
     other.add_argument("--source", required=True, help="the log topic, or a Parquet folder")
     other.add_argument("--data", help="folder with url_sections and saved_sessions, if needed")
+    other.add_argument("--model", help="for slow-answers, the folder of the response time model")
 
     for command in (batch, live, other):
         _add_metric_options(command)

@@ -46,6 +46,12 @@ def render_line() -> Column:
     return F.concat_ws(" ", *(iso_millis(name) if name == "ts_ms" else name for name in FIELDS))
 
 
+def with_time(line: Column, time_ms: Column) -> Column:
+    """The line with another time as its second token; null if that time is null."""
+    rest = F.substr(line, F.length(F.substring_index(line, " ", 2)) + 1)
+    return F.concat(F.substring_index(line, " ", 1), F.lit(" "), iso_millis(time_ms), rest)
+
+
 def unrenderable_reason() -> Column:
     """Why a request cannot be written as one line of seven tokens; null if it can."""
     text = F.concat(*TEXT_FIELDS)

@@ -15,6 +15,7 @@ GRAINS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}
 
 # The one time format that log lines may use: ISO 8601 in UTC, with seconds.
 INSTANT_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
+ZONED_PATTERN = INSTANT_PATTERN.replace("Z", r"(Z|[+-](0\d|1[0-4]):[0-5]\d)")
 
 
 def floor_to(time_ms: ColumnOrName, step_ms: int) -> Column:
@@ -28,6 +29,13 @@ def next_tick(time_ms: ColumnOrName, step_ms: int) -> Column:
     return floor_to(time_ms, step_ms) + step_ms
 
 
+def doubling_band(length_ms: ColumnOrName, first_ms: int) -> Column:
+    """The least of ``first_ms`` and its doublings that is not below a length of time."""
+    whole_bands = ((as_column(length_ms) - 1) / first_ms).cast("bigint")
+    doublings = F.length(F.ltrim(F.bin(whole_bands), F.lit("0")))
+    return (first_ms * 2**doublings).cast("bigint")
+
+
 def periods(time_ms: ColumnOrName) -> Column:
     """A generator of ``(grain, start_ms)`` for the minute, hour and day that hold the time."""
     return fan_out(
@@ -41,6 +49,12 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(INSTANT_PATTERN), F.unix_millis(text.try_cast("timestamp")))
 
 
+def parse_zoned(text: Column) -> Column:
+    """Like ``parse_instant``, but the time may have an offset and may leave out its seconds."""
+    whole = F.regexp_replace(text, r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00")
+    return F.when(whole.rlike(ZONED_PATTERN), F.unix_millis(whole.try_cast("timestamp")))
+
+
 def iso_seconds(time_ms: ColumnOrName) -> Column:
     """The UTC time as ``YYYY-MM-DDTHH:MM:SS``."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -3,14 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidelog.functions.lines import FIELDS, parse_lines
+from tidelog.functions.columns import present
+from tidelog.functions.lines import FIELDS, parse_lines, with_time
+from tidelog.functions.times import parse_zoned
 from tidelog.sinks.quarantine import malformed, quarantine_table
 from tidelog.sources.requests import read_lines
 from tidelog.sources.tables import read_table
 from tidelog.workspace import output_folder
 
 
+def repair(quarantined: DataFrame) -> DataFrame:
+    """The requests in quarantined lines that can be read without guessing, with their ``fault``.
+
+    Tabs and runs of spaces become one space, and a time with an offset or without seconds is
+    rewritten in UTC. Lines that were cut off or whose time has no zone stay lost.
+    """
+    tidy = F.trim(F.regexp_replace("line", r"[ \t]+", " "))
+    time_ms = parse_zoned(F.expr("split_part(line, ' ', 2)"))
+    mended = (
+        quarantined.select("seq", F.col("reason").alias("fault"), tidy.alias("line"))
+        .withColumn("time_ms", time_ms)
+        .withColumn("line", with_time(F.col("line"), F.col("time_ms")))
+    )
+    return parse_lines(mended).where(present("ts_ms")).select("seq", "fault", *FIELDS)
+
+
 def parse_weblog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each well-formed log line into its seven fields."""
     return read_lines(spark, data_dir).select("seq", *FIELDS)
@@ -23,4 +42,9 @@ def quarantine_lines(spark: SparkSession, data_dir: str, output: str | None = No
     return table.read()
 
 
-JOBS = [parse_weblog, quarantine_lines]
+def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the requests of malformed lines whose only fault is their spacing or time format."""
+    return repair(malformed(parse_lines(read_table(spark, data_dir, "weblog_lines"))))
+
+
+JOBS = [parse_weblog, quarantine_lines, repair_quarantine]

@@ -27,13 +27,18 @@ def page_moves(requests: DataFrame) -> DataFrame:
 
 
 def train_next_page_model(moves: DataFrame) -> DataFrame:
-    """The commonest next page after each page, and after any page. Ties go to the smallest."""
+    """The next page that most sessions take after each page, and after any page.
+
+    Sessions are counted rather than moves, so that one busy client cannot outvote all others.
+    """
     return (
-        moves.selectExpr("explode(array(page, NULL)) AS page", "next_page")
+        moves.groupBy("page", "next_page")
+        .agg(F.count_distinct("session_id").alias("sessions"))
+        .withColumn("page", F.expr("explode(array(page, NULL))"))
         .groupBy("page", "next_page")
-        .count()
+        .agg(F.sum("sessions").alias("sessions"))
         .groupBy("page")
-        .agg(commonest("next_page", "count").alias("predicted_page"))
+        .agg(commonest("next_page", "sessions").alias("predicted_page"))
     )
 
 

@@ -18,19 +18,17 @@ TRAITS = ("area", "folder", "method")
 HASHED_FEATURES = 2**9
 
 
+def with_traits(requests: DataFrame) -> DataFrame:
+    """The requests with a url and a valid response time, with ``actual_ms`` and the ``TRAITS``."""
+    columns = {"actual_ms": duration_ms(), "area": path_start(1), "folder": path_start(2)}
+    return requests.withColumns(columns).where(present("url", "actual_ms"))
+
+
 def timed_requests(requests: DataFrame) -> DataFrame:
-    """Each request with a valid response time, once, with ``actual_ms`` and its ``TRAITS``."""
+    """The examples to train or test on: each timed request of a session, once."""
     return (
-        requests.where(present("session_id", "url"))
-        .select(
-            "seq",
-            is_held_out().alias("held_out"),
-            duration_ms().alias("actual_ms"),
-            path_start(1).alias("area"),
-            path_start(2).alias("folder"),
-            "method",
-        )
-        .where(present("actual_ms"))
+        with_traits(requests.where(present("session_id")))
+        .select("seq", is_held_out().alias("held_out"), "actual_ms", *TRAITS)
         .distinct()
     )
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.columns import flag, present
-from tidelog.functions.fields import is_error, page
+from tidelog.functions.fields import duration_ms, is_error, page
+from tidelog.functions.times import SECOND_MS, doubling_band
 from tidelog.operators.joins import look_up
 from tidelog.operators.ordered import OrderedGroups, following, previous
 from tidelog.plans.navigation.views import page_views
@@ -38,10 +39,9 @@ def profile_pauses(requests: DataFrame) -> DataFrame:
     ``share_within`` is the share of all pauses that a time-out of ``up_to_ms`` would bridge.
     """
     views = page_views(requests, by_millis=True).scan(before_ms=previous("ts_ms"))
-    doublings = "length(ltrim('0', bin((ts_ms - before_ms - 1) DIV 1000)))"
     bands = (
         views.rows.where(present("before_ms"))
-        .groupBy(F.expr(f"shiftleft(1000L, {doublings}) AS up_to_ms"))
+        .groupBy(doubling_band(F.expr("ts_ms - before_ms"), SECOND_MS).alias("up_to_ms"))
         .agg(F.count("*").alias("pauses"))
     )
     # There are fewer than 64 bands.
@@ -50,6 +50,22 @@ def profile_pauses(requests: DataFrame) -> DataFrame:
     )
 
 
+def measure_abandonment(requests: DataFrame, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """How often a visitor leaves after an answer, by its outcome and doubling bands of its time.
+
+    The time-out runs from the end of the answer, so that waiting for it is not taken for leaving.
+    """
+    views = page_views(requests, by_millis=True, failed=is_error(), duration=duration_ms())
+    stays = F.col("next_ms") <= F.col("ts_ms") + F.col("duration") + timeout_ms
+    return (
+        views.scan(next_ms=following("ts_ms"))
+        .rows.where(present("failed", "duration"))
+        .groupBy("failed", doubling_band("duration", first_ms=250).alias("up_to_ms"))
+        .agg(F.count("*").alias("views"), (F.count("*") - F.count_if(stays)).alias("exits"))
+        .withColumn("exit_share", F.expr("exits / views"))
+    )
+
+
 def count_transitions(requests: DataFrame) -> DataFrame:
     """Per pair of consecutive pages: moves, sessions, failures and the share of all moves out."""
     views = page_views(requests, to_page=page(), failed=flag(is_error()))
@@ -121,6 +137,11 @@ def think_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_pauses(read_records(spark, data_dir))
 
 
+def abandonment_by_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether slow or failed answers drive visitors away."""
+    return measure_abandonment(read_records(spark, data_dir))
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves from page to page, with shares and failures, to reveal broken links."""
     return count_transitions(read_records(spark, data_dir))
@@ -136,4 +157,11 @@ def error_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_recoveries(read_records(spark, data_dir))
 
 
-JOBS = [page_engagement, think_time_profile, page_transitions, top_page_sequences, error_recovery]
+JOBS = [
+    page_engagement,
+    think_time_profile,
+    abandonment_by_speed,
+    page_transitions,
+    top_page_sequences,
+    error_recovery,
+]

@@ -12,7 +12,7 @@ from tidelog.functions.fields import is_error, page
 from tidelog.functions.times import HOUR_MS, floor_to
 from tidelog.sinks.parquet import KeyedTable
 from tidelog.sources.requests import read_records
-from tidelog.workspace import cached, output_folder
+from tidelog.workspace import materialize, output_folder
 
 KEY = ["hour_ms", "page"]
 SCHEMA = "hour_ms bigint, page string, requests bigint, errors bigint, last_arrived_ms bigint"
@@ -50,18 +50,19 @@ class PageTraffic:
         """Add a load to the hours that it touches, however old. A known load is skipped."""
         if self.table.has_load(load_id):
             return
-        with cached(count_pages(load)) as added:
-            stored = self.table.read()
-            hours = added.select("hour_ms").distinct().take(MAX_LISTED_HOURS + 1)
-            if len(hours) <= MAX_LISTED_HOURS:
-                stored = stored.where(F.col("hour_ms").isin([hour for (hour,) in hours]))
-            totals = added.alias("new").join(stored.alias("old"), KEY, "left").selectExpr(
-                *KEY,
-                "new.requests + coalesce(old.requests, 0) AS requests",
-                "new.errors + coalesce(old.errors, 0) AS errors",
-                "greatest(new.last_arrived_ms, old.last_arrived_ms) AS last_arrived_ms",
-            )
-            self.table.upsert(totals.sortWithinPartitions("hour_ms"), load_id)
+        added, stored = materialize(count_pages(load)), self.table.read()
+        # Naming the load's hours lets the scan skip the rest of the table.
+        hours = added.select("hour_ms").distinct().take(MAX_LISTED_HOURS + 1)
+        if len(hours) <= MAX_LISTED_HOURS:
+            stored = stored.where(F.col("hour_ms").isin([hour for (hour,) in hours]))
+        both = added.alias("new").join(stored.alias("old"), KEY, "left")
+        totals = both.selectExpr(
+            *KEY,
+            "new.requests + coalesce(old.requests, 0) AS requests",
+            "new.errors + coalesce(old.errors, 0) AS errors",
+            "greatest(new.last_arrived_ms, old.last_arrived_ms) AS last_arrived_ms",
+        )
+        self.table.upsert(totals.sortWithinPartitions("hour_ms"), load_id)
 
     def catch_up(self, requests: DataFrame, loads: int) -> None:
         """Merge the requests that arrived after the table's latest, in ``loads`` equal spans."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidelog.session import configured, task_count
+from tidelog.sinks.parquet import KeyedTable
 from tidelog.storage import Storage
 from tidelog.workspace import unique_name
 
@@ -138,6 +139,35 @@ class TableJob(StreamJob):
         return self.checkpoint.names("stream-*")[0]
 
 
+class UpsertJob(TableJob):
+    """A streaming aggregate, kept in Spark's state store, whose changed rows are upserted.
+
+    Attributes:
+        table_name: the folder of the job's table within its output folder.
+        schema: the table's columns.
+        key: the columns that tell its rows apart.
+    """
+
+    table_name: str
+    schema: str
+    key: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, output: str, disorder_ms: int = DISORDER_MS) -> None:
+        super().__init__(spark, output)
+        self.disorder_ms = disorder_ms
+        self.table = KeyedTable(spark, f"{self.output}/{self.table_name}", self.schema, self.key)
+
+    def with_watermark(self, rows: DataFrame) -> DataFrame:
+        """Let Spark release a window's state once arrivals are ``disorder_ms`` past its end."""
+        return rows.withWatermark("arrived_at", f"{self.disorder_ms} milliseconds")
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
 def await_batch(query: StreamingQuery, batch_id: int) -> None:
     """Wait until ``query`` has reported on a micro-batch or has stopped. Its failure is raised."""
     while not query.awaitTermination(POLL_SECONDS):

@@ -14,23 +14,24 @@ from tidelog.sinks.parquet import KeyedTable, ParquetTable, write_marked
 from tidelog.sources.requests import from_messages, from_records, in_sessions, with_arrival
 from tidelog.sources.tables import read_table
 from tidelog.streaming.carry import BEGINNING_MS, CarryJob, Step
-from tidelog.streaming.job import DISORDER_MS, TableJob
+from tidelog.streaming.job import DISORDER_MS, UpsertJob
 from tidelog.streaming.replay import replay
 from tidelog.workspace import output_folder
 
 
-class LastSeenJob(TableJob):
+class LastSeenJob(UpsertJob):
     """Upserts each session that changes into ``<output>/sessions``, from the raw topic."""
 
     reads = ("seq", "arrived_at", "line")
+    table_name = "sessions"
+    schema = "session_id string, last_seen_ms bigint, last_url string, requests bigint"
+    key = ("session_id",)
 
     def __init__(
         self, spark: SparkSession, output: str, settings: MetricSettings = DEFAULT_SETTINGS
     ) -> None:
         super().__init__(spark, output)
         self.settings = settings
-        schema = "session_id string, last_seen_ms bigint, last_url string, requests bigint"
-        self.table = KeyedTable(spark, f"{self.output}/sessions", schema, key=["session_id"])
 
     def plan(self, source: DataFrame) -> DataFrame:
         last = F.max(F.struct("arrived_ms", "seq", "ts_ms", "url"))
@@ -45,12 +46,6 @@ class LastSeenJob(TableJob):
             )
         )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 class VisitEndJob(CarryJob):
     """Appends a visit to ``<output>/visits`` once no request can extend it any more.

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.operators.sections import Sections
+from tidelog.plans.models.training import ModelFolder
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.database import Database
 from tidelog.sources.messages import read_messages
@@ -17,8 +19,9 @@ from tidelog.streaming.ingest import DropResentJob, IngestJob
 from tidelog.streaming.job import DISORDER_MS, StreamJob
 from tidelog.streaming.samples import SampleMergeJob
 from tidelog.streaming.sessions import LastSeenJob, NewSessionsJob, VisitEndJob
+from tidelog.streaming.slow_answers import SlowAnswersJob
 from tidelog.streaming.stats import EventTimeStatsJob
-from tidelog.streaming.traffic import SectionTrafficJob, TopPagesJob
+from tidelog.streaming.traffic import RateLimitJob, SectionTrafficJob, TopPagesJob
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,7 @@ class Deployment:
     disorder_ms: int = DISORDER_MS
     data_dir: str | None = None
     target: str | Database | None = None
+    model_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """A table that the job reads besides its stream."""
@@ -38,6 +42,12 @@ class Deployment:
             raise ValueError(f"this job needs a data folder that holds {name}")
         return read_table(self.spark, self.data_dir, name)
 
+    def model(self) -> PipelineModel:
+        """The saved model that the job applies."""
+        if self.model_dir is None:
+            raise ValueError("this job needs the folder of a saved model")
+        return ModelFolder(self.spark, self.model_dir).load()
+
 
 @dataclass(frozen=True)
 class StandingJob:
@@ -86,6 +96,12 @@ STANDING_JOBS = {
     "top-pages": StandingJob(
         "weblog_records", lambda d: TopPagesJob(d.spark, d.output, disorder_ms=d.disorder_ms)
     ),
+    "rate-limit": StandingJob(
+        "weblog_records", lambda d: RateLimitJob(d.spark, d.output, disorder_ms=d.disorder_ms)
+    ),
+    "slow-answers": StandingJob(
+        "weblog_records", lambda d: SlowAnswersJob(d.spark, d.output, d.model(), d.disorder_ms)
+    ),
     "merge-samples": StandingJob(
         "metric_samples",
         lambda d: SampleMergeJob(d.spark, d.output, d.target or f"{d.output}/stats"),

@@ -1,4 +1,4 @@
-"""Live traffic tables, by windows of the arrival time."""
+"""Live traffic tables, by windows of the arrival time. A repeated delivery counts again."""
 
 from __future__ import annotations
 
@@ -9,20 +9,19 @@ from tidelog.functions.columns import present
 from tidelog.functions.fields import duration_ms, is_error, page
 from tidelog.operators.sections import Sections
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
-from tidelog.sinks.parquet import KeyedTable
 from tidelog.sources.tables import read_table
-from tidelog.streaming.job import DISORDER_MS, TableJob
+from tidelog.streaming.job import DISORDER_MS, UpsertJob
 from tidelog.streaming.replay import replay
 from tidelog.workspace import cached, output_folder
 
 
-class SectionTrafficJob(TableJob):
-    """Upserts requests, errors and mean response time per minute and section.
-
-    A minute's state is released once arrivals are ``disorder_ms`` past its end.
-    """
+class SectionTrafficJob(UpsertJob):
+    """Upserts requests, errors and mean response time per minute and section."""
 
     reads = ("arrived_at", "url", "response_code", "response_time")
+    table_name = "minutes"
+    schema = "minute_ms bigint, section_name string, requests bigint, errors bigint, mean_ms double"
+    key = ("minute_ms", "section_name")
 
     def __init__(
         self,
@@ -32,21 +31,13 @@ class SectionTrafficJob(TableJob):
         settings: MetricSettings = DEFAULT_SETTINGS,
         disorder_ms: int = DISORDER_MS,
     ) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, disorder_ms)
         self.sections = sections
         self.settings = settings
-        self.disorder_ms = disorder_ms
-        schema = (
-            "minute_ms bigint, section_name string, requests bigint, errors bigint, mean_ms double"
-        )
-        self.table = KeyedTable(
-            spark, f"{self.output}/minutes", schema, key=["minute_ms", "section_name"]
-        )
 
     def plan(self, source: DataFrame) -> DataFrame:
         return (
-            self.sections.with_section(source)
-            .withWatermark("arrived_at", f"{self.disorder_ms} milliseconds")
+            self.with_watermark(self.sections.with_section(source))
             .groupBy(F.window("arrived_at", "1 minute"), "section_name")
             .agg(
                 F.count("*").alias("requests"),
@@ -56,14 +47,42 @@ class SectionTrafficJob(TableJob):
             .withColumn("minute_ms", F.unix_millis("window.start"))
         )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+class RateLimitJob(UpsertJob):
+    """Upserts each address as soon as it has sent more than ``limit`` requests in a window.
+
+    Windows overlap by half, so a burst of up to half their length always lies within one.
+    """
 
+    reads = ("arrived_at", "ip_addr")
+    table_name = "offenders"
+    schema = "end_ms bigint, ip_addr string, requests bigint"
+    key = ("end_ms", "ip_addr")
 
-class TopPagesJob(TableJob):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        limit: int = 10,
+        window_ms: int = 30_000,
+        disorder_ms: int = DISORDER_MS,
+    ) -> None:
+        super().__init__(spark, output, disorder_ms)
+        self.limit = limit
+        self.window_ms = window_ms
+
+    def plan(self, source: DataFrame) -> DataFrame:
+        length, slide = f"{self.window_ms} milliseconds", f"{self.window_ms // 2} milliseconds"
+        return (
+            self.with_watermark(source.where(present("ip_addr")))
+            .groupBy(F.window("arrived_at", length, slide), "ip_addr")
+            .agg(F.count("*").alias("requests"))
+            .where(F.col("requests") > self.limit)
+            .withColumn("end_ms", F.unix_millis("window.end"))
+        )
+
+
+class TopPagesJob(UpsertJob):
     """Upserts, for a sliding window that ends on each minute, its most requested pages.
 
     Spark counts each page in each window and hands over the counts that changed. Counts only
@@ -71,6 +90,9 @@ class TopPagesJob(TableJob):
     """
 
     reads = ("arrived_at", "url")
+    table_name = "top_pages"
+    schema = "end_ms bigint, place int, page string, requests bigint"
+    key = ("end_ms", "place")
 
     def __init__(
         self,
@@ -80,23 +102,17 @@ class TopPagesJob(TableJob):
         window_minutes: int = 5,
         disorder_ms: int = DISORDER_MS,
     ) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, disorder_ms)
         self.places = places
         self.window_minutes = window_minutes
-        self.disorder_ms = disorder_ms
-        schema = "end_ms bigint, place int, page string, requests bigint"
         # Every micro-batch reads the table, so it is compacted often.
-        self.table = KeyedTable(
-            spark, f"{self.output}/top_pages", schema, key=["end_ms", "place"], max_commits=24
-        )
+        self.table.max_commits = 24
 
     def plan(self, source: DataFrame) -> DataFrame:
-        window = F.window("arrived_at", f"{self.window_minutes} minutes", "1 minute")
+        views = source.where(present("url")).select("arrived_at", page().alias("page"))
         return (
-            source.where(present("url"))
-            .select("arrived_at", page().alias("page"))
-            .withWatermark("arrived_at", f"{self.disorder_ms} milliseconds")
-            .groupBy(window, "page")
+            self.with_watermark(views)
+            .groupBy(F.window("arrived_at", f"{self.window_minutes} minutes", "1 minute"), "page")
             .agg(F.count("*").alias("requests"))
             .selectExpr("unix_millis(window.end) AS end_ms", "page", "requests")
         )
@@ -110,9 +126,6 @@ class TopPagesJob(TableJob):
             counts = risen.unionByName(listed).groupBy("end_ms", "page")
             self.table.upsert(self._leaders(counts.agg(F.max("requests").alias("requests"))))
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
     def _leaders(self, counts: DataFrame) -> DataFrame:
         # Spark applies the limit on the row number before the shuffle, so no task gets all pages.
         ranking = Window.partitionBy("end_ms").orderBy(F.desc("requests"), "page")
@@ -129,10 +142,16 @@ def stream_section_traffic(
     return replay(read_table(spark, data_dir, "weblog_records"), job)
 
 
+def stream_rate_limit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep a live list of the addresses with over 10 requests in 30 seconds, to throttle them."""
+    job = RateLimitJob(spark, output_folder(spark, output, "stream_rate_limit"))
+    return replay(read_table(spark, data_dir, "weblog_records"), job)
+
+
 def stream_top_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a list of the ten most requested pages of the last five minutes, for every minute."""
     job = TopPagesJob(spark, output_folder(spark, output, "stream_top_pages"))
     return replay(read_table(spark, data_dir, "weblog_records"), job)
 
 
-JOBS = [stream_section_traffic, stream_top_pages]
+JOBS = [stream_section_traffic, stream_rate_limit, stream_top_pages]
