@@ -66,6 +66,13 @@ def test_reach_probability_of_a_loop_that_is_hardly_ever_left(spark):
     assert chances == {"/x": half, "/y": half, "/sub": 1.0, "/dead": 0.0, "/end": 0.0}
 
 
+def test_reach_probability_of_a_monitor_that_wanders_over_its_own_pages(spark):
+    checks = Random(0).choices([f"/check{n}" for n in range(30)], k=50_000)
+    graph = walks(spark, a=[*checks, "/out", "/sub"], b=["/out"], c=["/x", "/y", "/x", "/sub"])
+    result = rows_of(graph.reach_probability())
+    assert [row[-1] for row in result] == pytest.approx([0.5] * 31 + [1] * 3, rel=1e-4)
+
+
 def test_tiny_probabilities_keep_their_precision(spark):
     chain = [f"/p{n}" for n in range(30)]
     leavers = {f"leaves{n}at{page}": [page] for page in chain for n in range(9)}
@@ -74,18 +81,33 @@ def test_tiny_probabilities_keep_their_precision(spark):
     assert {row.page: row.probability for row in result} == pytest.approx(expected, rel=1e-4, abs=0)
 
 
-def test_depth_has_no_limit(spark):
-    chain = [f"/p{n:02}" for n in range(20)]
-    graph = walks(spark, a=chain, b=chain[:1], c=["/island", chain[5]])
+@pytest.mark.parametrize(("length", "walks_back"), [(3_000, False), (20, True)])
+def test_depth_has_no_limit(spark, length, walks_back):
+    chain = [f"/p{n:04}" for n in range(length)]
+    walk = chain + chain[::-1] * walks_back
+    graph = walks(spark, a=walk, b=chain[:1], c=["/loop", "/loop2", "/loop", chain[5]])
     assert rows_of(graph.depths()) == [
-        ("/island", None, None),
+        ("/loop", None, None),
+        ("/loop2", None, None),
         (chain[0], 0, None),
         *((page, depth, via) for depth, (via, page) in enumerate(pairwise(chain), 1)),
     ]
 
 
+def test_a_long_chain_does_not_hide_a_shorter_way(spark):
+    long, short = [f"/a{n}" for n in range(40)], [f"/b{n}" for n in range(12)]
+    graph = walks(spark, a=["/", *long, "/end", "/last"], b=["/", *short, "/end"], c=short[::-1])
+    assert rows_of(graph.depths())[-2:] == [("/end", 13, "/b11"), ("/last", 14, "/end")]
+
+
+def test_reach_probability_follows_a_long_crawl(spark):
+    chain = [f"/p{n:04}" for n in range(3_000)]
+    result = rows_of(walks(spark, a=[*chain, "/sub"], b=[chain[999]]).reach_probability())
+    assert [row[-1] for row in result] == pytest.approx([0.5] * 1_000 + [1] * 2_001)
+
+
 def test_components_follow_long_chains_and_hubs(spark):
-    chain = [f"c{n}" for n in Random(0).sample(range(300), 300)]
+    chain = [f"c{n}" for n in Random(0).sample(range(20_000), 20_000)]
     star = [f"s{n}" for n in range(200)]
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), ("x", "y"), ("y", "x")]
     components = connected_components(frame(spark, "a string, b string", links))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.columns import fan_out
 from tidelog.operators.joins import fits_broadcast, look_up
-from tidelog.workspace import materialize
+from tidelog.workspace import loop_tables, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,23 +20,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes.
     """
-    links = materialize(_simple(links))
-    passes: list[tuple[DataFrame, bool]] = []
-    small = False
-    while not passes or not links.isEmpty():
-        leaders = materialize(_choose_leaders(links, seed=len(passes)))
-        # Each pass has fewer nodes than the one before, so a table that fits keeps fitting.
-        small = small or fits_broadcast(leaders)
-        passes.append((leaders, small))
-        links = materialize(_simple(_rename(_rename(links, "a", *passes[-1]), "b", *passes[-1])))
+    with loop_tables(links.sparkSession) as store:
+        links = store(_simple(links))
+        passes: list[tuple[DataFrame, bool]] = []
+        small = False
+        while not passes or not links.isEmpty():
+            leaders = materialize(_choose_leaders(links, seed=len(passes)))
+            # Each pass has fewer nodes than the one before, so a table that fits keeps fitting.
+            small = small or fits_broadcast(leaders)
+            passes.append((leaders, small))
+            links = store(_simple(_rename(_rename(links, "a", *passes[-1]), "b", *passes[-1])))
 
     components, small = passes.pop()
     while passes:
         leaders, leaders_are_small = passes.pop()
-        components = _rename(leaders, "component", components, small)
+        components = materialize(_rename(leaders, "component", components, small))
         small = leaders_are_small
-        if not small:
-            components = materialize(components)
     return components
 
 

@@ -8,7 +8,8 @@ is checkpointed.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+import operator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
@@ -16,15 +17,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.operators.joins import HotKeys
+from tidelog.functions.columns import present
+from tidelog.operators.joins import HotKeys, look_up
 from tidelog.session import configured, task_count
-from tidelog.workspace import cached, materialize
+from tidelog.workspace import cached, loop_tables, materialize
 
 EDGES_PER_TASK = 20_000
 LEVELS_PER_PASS = 8
 STEPS_PER_PASS = 12
-# The residual at the start of a pass, and what each step turns it into.
-TERMS = [f"r{step}" for step in range(STEPS_PER_PASS + 1)]
+REMEMBERED_PASSES = 12
 
 
 class Graph:
@@ -47,7 +48,7 @@ def open_graph(edges: DataFrame) -> Iterator[Graph]:
     While it is open, shuffles have a fixed size that suits the graph. Adaptive execution would
     run each step as a job of its own and give up the shared partitioning.
     """
-    spark = edges.sparkSession
+    spark, edges = edges.sparkSession, materialize(edges)
     tasks = min(2 + edges.count() // EDGES_PER_TASK, task_count(spark))
     fixed_plans = {
         "spark.sql.adaptive.enabled": "false",
@@ -60,26 +61,70 @@ def open_graph(edges: DataFrame) -> Iterator[Graph]:
             yield Graph(stored, hubs)
 
 
-def distances(graph: Graph, roots: DataFrame) -> DataFrame:
-    """``(node, depth, via)`` for every node that can be reached from ``roots (node)``.
+def skip_chains(edges: DataFrame, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Let each node with a single edge into it receive from the start of its chain instead.
+
+    A crawler that pages through an archive leaves a chain of thousands of such nodes, each of
+    which would take a step. The reach of an edge doubles with every join here. ``combine`` gives
+    the ``weight`` of two edges in a row. A node on a chain must add nothing of its own.
+    """
+    chains = materialize(
+        edges.groupBy("node")
+        .agg(F.expr("min(sender) AS start"), F.expr("min(weight) AS reach"), F.expr("count(*) n"))
+        .where("n = 1")
+        .drop("n")
+    )
+    rewired = {"sender": F.coalesce("start", "sender"), "weight": F.coalesce("reach", "weight")}
+    with_starts = look_up(edges, _trace_to_start(chains, combine), ["node"])
+    return with_starts.withColumns(rewired).select(*edges.columns)
+
+
+def _trace_to_start(chains: DataFrame, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Move the ``start`` of each ``(node, start, reach)`` back until it is no such node itself."""
+    with loop_tables(chains.sparkSession) as store:
+        moving = chains.count()
+        while moving:
+            jumps = store(look_up(chains, chains.toDF("start", "further", "extra"), ["start"]))
+            chains = jumps.select(
+                "node",
+                F.coalesce("further", "start").alias("start"),
+                F.coalesce(combine(F.col("reach"), F.col("extra")), "reach").alias("reach"),
+            )
+            moved = jumps.where(present("further")).count()
+            # If no node has come to rest, the others hang on closed loops, which nothing reaches.
+            moving = moved if moved < moving else 0
+        return materialize(chains)
+
+
+def distances(edges: DataFrame, root: str | None) -> DataFrame:
+    """``(node, depth, via)`` for the nodes that ``edges (sender, node)`` lead to from ``root``.
 
     ``via`` is the smallest predecessor on a shortest path. There is no limit on the depth.
     """
-    reached = roots.selectExpr("node", "0 AS depth", "CAST(NULL AS string) AS via")
-    for depth in itertools.count(0, LEVELS_PER_PASS):
-        frontier = reached.where(F.col("depth") == depth)
-        if frontier.isEmpty():
-            break
-        for _ in range(LEVELS_PER_PASS):
-            entered = graph.send(frontier.select("node", "depth")).groupBy("node")
-            frontier = materialize(
-                entered.agg((F.min("depth") + 1).alias("depth"), F.min("sender").alias("via")),
-                eager=False,
+    onward = edges.where(F.col("node") != root).selectExpr("*", "sender AS via", "1L AS weight")
+    reached = edges.sparkSession.sql(
+        "SELECT string(:root) AS node, 0L AS depth, string(NULL) AS via, 0 AS step", {"root": root}
+    )
+    offer = F.struct(F.expr("depth + weight AS depth"), "via")
+    with open_graph(skip_chains(onward, operator.add)) as graph:
+        for steps_done in itertools.count(0, LEVELS_PER_PASS):
+            # Only nodes that got their depth in the very last step have yet to pass it on.
+            frontier = reached.where(F.col("step") == steps_done)
+            if frontier.isEmpty():
+                break
+            for step in range(steps_done + 1, steps_done + LEVELS_PER_PASS + 1):
+                offers = graph.send(frontier.select("node", "depth")).groupBy("node")
+                best = offers.agg(F.min(offer).alias("best")).select("node", "best.*")
+                frontier = materialize(best, eager=False)
+                reached = reached.union(frontier.withColumn("step", F.lit(step)))
+            reached = materialize(
+                reached.groupBy("node").agg(
+                    F.expr("min(depth) AS depth"),
+                    F.expr("min(struct(depth, via)).via AS via"),
+                    F.expr("min(struct(depth, step)).step AS step"),
+                )
             )
-            reached = reached.union(frontier)
-        nearest = reached.groupBy("node").agg(F.min(F.struct("depth", "via")).alias("nearest"))
-        reached = materialize(nearest.select("node", "nearest.*"))
-    return reached
+    return reached.drop("step")
 
 
 def solve(graph: Graph, constants: DataFrame, is_settled: Column) -> DataFrame:
@@ -89,65 +134,66 @@ def solve(graph: Graph, constants: DataFrame, is_settled: Column) -> DataFrame:
     once ``is_settled``, a condition on ``value`` and its ``residual``, holds at every node, and
     returns ``(node, value)`` for the nodes that have a constant or can be reached from one.
 
-    Each pass sends the residual several steps and then adds the mix of those steps that leaves
-    the least residual (reduced rank extrapolation). That needs only their inner products, and
-    it settles cycles in a few passes that plain iteration would circle for millions of steps.
+    Plain steps would circle a loop that is hardly ever left for millions of passes. So each pass
+    records its ``gain`` in value and its ``drop`` in residual, and is followed by the mix of the
+    latest passes that leaves the least residual (Anderson acceleration).
     """
     state = constants.selectExpr("node", "0D AS value", "CAST(constant AS double) AS residual")
-    best = np.inf
+    passes = range(0)
     while not state.where(~is_settled).isEmpty():
-        steps = materialize(_send_residual(graph, state))
-        products = _inner_products(steps)
-        mix, left = _least_residual_mix(products)
-        if left < min(best / 4, products[-1, -1]):
-            best = left
-        else:
-            # Extrapolation has stalled. Plain steps always make progress.
-            mix = np.ones(STEPS_PER_PASS)
-        remainder = -np.diff([1.0, *mix, 0.0])
-        state = steps.selectExpr(
-            "node",
-            f"value + {_weighted_sum(mix)} AS value",
-            f"{_weighted_sum(remainder)} AS residual",
-        )
+        passes = range(passes.stop + 1)[-REMEMBERED_PASSES:]
+        state = _extrapolate(materialize(_plain_pass(graph, state, passes)), passes)
     return state.select("node", "value")
 
 
-def _send_residual(graph: Graph, state: DataFrame) -> DataFrame:
-    """``(node, value, *TERMS)`` for one pass."""
+def _plain_pass(graph: Graph, state: DataFrame, passes: range) -> DataFrame:
+    """The state after the last of ``passes``. Each step keeps the residual and passes it on."""
     residuals = [state.select("node", "residual")]
     for _ in range(STEPS_PER_PASS):
         inflow = graph.send(residuals[-1]).groupBy("node")
         received = inflow.agg(F.expr("sum(weight * residual) AS residual"))
         residuals.append(materialize(received, eager=False))
-    named = (rows.withColumn("term", F.lit(name)) for name, rows in zip(TERMS, residuals))
-    stacked = reduce(DataFrame.union, named).union(state.selectExpr("node", "value", "'value'"))
-    return stacked.groupBy("node").agg(
-        *(F.expr(f"sum(if(term = '{name}', residual, 0D)) AS {name}") for name in ("value", *TERMS))
+    gains = reduce(DataFrame.union, residuals[:-1]).toDF("node", "gain")
+    parts = (
+        state.withColumnRenamed("residual", "before")
+        .unionByName(gains, allowMissingColumns=True)
+        .unionByName(residuals[-1], allowMissingColumns=True)
+    )
+    totals = (F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in parts.drop("node").columns)
+    return (
+        parts.groupBy("node")
+        .agg(*totals)
+        .selectExpr(
+            "node",
+            "value + gain AS value",
+            "residual",
+            *(f"{name}_{n}" for n in passes[:-1] for name in ("gain", "drop")),
+            f"gain AS gain_{passes[-1]}",
+            f"before - residual AS drop_{passes[-1]}",
+        )
     )
 
 
-def _inner_products(steps: DataFrame) -> np.ndarray:
-    pairs = list(itertools.combinations_with_replacement(range(len(TERMS)), 2))
-    sums = steps.selectExpr(*(f"sum({TERMS[i]} * {TERMS[j]})" for i, j in pairs)).first()
-    products = np.zeros((len(TERMS), len(TERMS)))
-    for (i, j), total in zip(pairs, sums, strict=True):
-        products[i, j] = products[j, i] = total or 0.0
-    if not np.isfinite(products).all():
-        raise ArithmeticError("the values grow without bound; the edge weights must let them fade")
-    return products
-
-
-def _least_residual_mix(products: np.ndarray) -> tuple[np.ndarray, float]:
-    """How much of each step to add to the values, and the squared residual that this leaves."""
-    # Adding step j to the values takes r[j] - r[j + 1] off the residual.
-    gain = -np.diff(np.eye(len(products)), axis=0)
-    normal, target = gain @ products @ gain.T, gain @ products[:, 0]
-    scale = np.sqrt(np.where(np.diag(normal) > 0, np.diag(normal), 1.0))
-    mix = np.linalg.lstsq(normal / np.outer(scale, scale), target / scale, rcond=1e-14)[0] / scale
-    left = max(products[0, 0] - mix @ target, products[0, 0] * 1e-12)
-    return mix, left if left > 0 else np.inf
+def _extrapolate(state: DataFrame, passes: range) -> DataFrame:
+    """Add the best mix of the ``passes``, and count it as part of the last one."""
+    mix = _least_squares(state, [f"drop_{n}" for n in passes], "residual")
+    gain, drop = (
+        F.expr(" + ".join(f"({factor:.17e}D) * {name}_{n}" for factor, n in zip(mix, passes)))
+        for name in ("gain", "drop")
+    )
+    last = passes[-1]
+    changes = {"value": gain, "residual": -drop, f"gain_{last}": gain, f"drop_{last}": drop}
+    return state.withColumns({name: F.col(name) + change for name, change in changes.items()})
 
 
-def _weighted_sum(factors: np.ndarray) -> str:
-    return " + ".join(f"({factor:.17e}D) * {name}" for factor, name in zip(factors, TERMS))
+def _least_squares(rows: DataFrame, columns: list[str], target: str) -> np.ndarray:
+    """The factors with which the sum of ``columns`` comes closest to ``target``."""
+    sums = rows.selectExpr(*(f"sum({a} * {b})" for a in (*columns, target) for b in columns))
+    products = np.reshape(sums.first(), (-1, len(columns)))
+    if not np.isfinite(products).all():
+        raise ArithmeticError("the values grow without bound; the edge weights must let them fade")
+    # Later columns are many orders of magnitude smaller, so all are scaled to the same length.
+    lengths = np.sqrt(np.diag(products))
+    lengths[lengths == 0] = 1
+    scaled = products[:-1] / np.outer(lengths, lengths)
+    return np.linalg.lstsq(scaled, products[-1] / lengths, rcond=1e-12)[0] / lengths

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.functions.columns import commonest
 from tidelog.functions.fields import page
-from tidelog.operators.graph import distances, open_graph, solve
+from tidelog.operators.graph import distances, open_graph, skip_chains, solve
 from tidelog.operators.joins import look_up
 from tidelog.operators.ordered import following, previous
 from tidelog.plans.navigation.views import page_views
@@ -14,6 +17,9 @@ from tidelog.settings import SUB_PREFIX
 from tidelog.sources.requests import read_records
 from tidelog.workspace import materialize
 
+# On a short log, a walk that goes back and forth can be much longer than the log itself.
+MIN_WALK_LENGTH = 100_000
+
 
 class SiteGraph:
     """Pages and the links between them, computed once for any number of analyses.
@@ -54,17 +60,20 @@ class SiteGraph:
             (damping * F.col("moves") / F.col("moves_out")).alias("weight"),
         )
         nodes = self.pages.selectExpr("page AS node", "1 AS constant")
-        with open_graph(materialize(edges)) as graph:
+        with open_graph(edges) as graph:
             values = solve(graph, nodes, is_settled=F.abs("residual") <= tolerance / 2)
         (total,) = values.agg(F.sum("value")).first()
         return values.select(F.col("node").alias("page"), (F.col("value") / total).alias("score"))
 
-    def reach_probability(self, prefix: str = SUB_PREFIX, tolerance: float = 1e-9) -> DataFrame:
+    def reach_probability(self, prefix: str = SUB_PREFIX, tolerance: float = 1e-4) -> DataFrame:
         """``(page, views, probability)`` that a random walk gets to ``prefix`` before it leaves.
 
-        ``tolerance`` bounds each page's residual relative to its probability. The relative error
-        is at most that times the mean number of moves of the walks that get there.
+        A probability's relative error is at most the relative residual times the mean length of
+        the walks that get there. The residual is held so low that walks as long as the whole log
+        stay within the relative ``tolerance``.
         """
+        (longest_walk,) = self.pages.selectExpr(f"greatest(sum(views), {MIN_WALK_LENGTH})").first()
+        is_settled = F.abs("residual") * longest_walk <= tolerance * F.col("value")
         is_goal = F.col("page").startswith(prefix)
         # A page takes its chance from the pages it leads to. Reloads only delay the walk.
         edges = (
@@ -73,8 +82,8 @@ class SiteGraph:
             .selectExpr("to_page AS sender", "page AS node", "moves / (views - reloads) AS weight")
         )
         goals = self.pages.where(is_goal).selectExpr("page AS node", "1 AS constant")
-        with open_graph(materialize(edges)) as graph:
-            values = solve(graph, goals, is_settled=F.abs("residual") <= tolerance * F.col("value"))
+        with open_graph(skip_chains(materialize(edges), operator.mul)) as graph:
+            values = solve(graph, goals, is_settled)
         probability = F.when(is_goal, 1.0).otherwise(F.least(F.zeroifnull("value"), F.lit(1.0)))
         return self.pages.join(values.toDF("page", "value"), "page", "left").select(
             "page", "views", probability.alias("probability")
@@ -82,9 +91,11 @@ class SiteGraph:
 
     def depths(self) -> DataFrame:
         """``(page, depth, via_page)``: the fewest links from the page where most sessions begin."""
-        root = self.pages.orderBy(F.desc("entries"), "page").limit(1).selectExpr("page AS node")
-        with open_graph(self.links.selectExpr("page AS sender", "to_page AS node")) as graph:
-            reached = distances(graph, materialize(root)).toDF("page", "depth", "via_page")
+        (root,) = self.pages.agg(commonest("page", "entries")).first()
+        edges = self.links.selectExpr("page AS sender", "to_page AS node")
+        reached = distances(edges, root).selectExpr(
+            "node AS page", "int(depth) AS depth", "via AS via_page"
+        )
         return self.pages.select("page").join(reached, "page", "left")
 
     def _links_with_page(self) -> DataFrame:

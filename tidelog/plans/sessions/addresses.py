@@ -67,7 +67,7 @@ def group_visitors(requests: DataFrame, gateway_sessions: int = GATEWAY_SESSIONS
     """Per session, the smallest id and the size of the group that shared addresses chain it to."""
     known = requests.where(present("ip_addr") & ~F.col("session_id").isin(*ANONYMOUS_IDS))
     uses = materialize(known.select("session_id", "ip_addr").distinct())
-    linked = materialize(connected_components(link_sessions(uses, gateway_sessions)))
+    linked = connected_components(link_sessions(uses, gateway_sessions))
     groups = linked.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

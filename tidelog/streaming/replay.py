@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidelog.session import configured, task_count
 from tidelog.storage import Storage
 from tidelog.streaming.job import StreamJob
-from tidelog.workspace import shared_folder, unique_name
+from tidelog.workspace import scratch_folder
 
 SLICES_SETTING = "spark.tidelog.replay.minSlices"
 DEFAULT_MIN_SLICES = 3
@@ -85,14 +85,10 @@ def open_replay(retained: DataFrame, job: StreamJob) -> Iterator[Feed]:
     """A feed of ``retained`` for a new ``job``. Its copy of the rows is removed at the end."""
     if job.has_run():
         raise FileExistsError(f"a replay needs a new output folder, but {job.output} is in use")
-    shared, name = Storage(job.spark, shared_folder(job.spark)), unique_name("replay")
-    folder = shared.claim(name)
-    try:
+    with scratch_folder(job.spark, "replay") as folder:
         feed = Feed(retained.select(*job.reads), folder)
         with configured(job.spark, {"spark.sql.shuffle.partitions": str(feed.tasks)}):
             yield feed
-    finally:
-        shared.release(name)
 
 
 def replay(retained: DataFrame, job: StreamJob) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.session import is_local
+from tidelog.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +38,17 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return (chosen or f"{shared_folder(spark)}/{unique_name(purpose)}").rstrip("/")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new shared folder, which is removed at the end of the ``with`` block."""
+    shared, name = Storage(spark, shared_folder(spark)), unique_name(purpose)
+    folder = shared.claim(name)
+    try:
+        yield folder
+    finally:
+        shared.release(name)
+
+
 def materialize(rows: DataFrame, eager: bool = True) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint.
 
@@ -46,6 +58,24 @@ def materialize(rows: DataFrame, eager: bool = True) -> DataFrame:
     return rows.checkpoint(eager)
 
 
+@contextmanager
+def loop_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes rows to a table and reads them back, valid within the ``with`` block.
+
+    A loop that joins its result to itself needs this in place of ``materialize``. A checkpoint
+    inherits its plan's size estimate, which each such pass squares, until the planner spends
+    hours multiplying it. The size of a table is that of its files.
+    """
+    with scratch_folder(spark, "loop") as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{unique_name('pass')}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block."""
