@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.builders import T0, Topic, at, line_of, logged, record
@@ -35,6 +38,11 @@ def test_list_gives_every_job_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_the_guide_describes_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^- \*\*(\w+)\*\*", guide, re.MULTILINE)) == sorted(catalog.jobs())
+
+
 def test_run_saves_the_result(spark, odd_site, output):
     cli.main(["run", "filter_error", f"--data={odd_site}", f"--save={output}"])
     assert_as_defined(spark.read.parquet(output), "filter_error", odd_site)
@@ -68,7 +76,7 @@ def test_log_files_are_counted_by_request_time_and_exported(spark, output, tmp_p
 
 def test_stream_takes_the_settings_and_a_target(spark, topic, output, tmp_path):
     target = str(tmp_path / "elsewhere")
-    places = (f"--source={topic}", f"--output={output}", f"--target={target}")
+    places = (f"--source={topic}/1.parquet", f"--output={output}", f"--target={target}")
     cli.main(["stream", *places, "--once", *SETTINGS])
     assert rows_of(StatsTable(spark, target).read()) == [
         (T0 + 2_000, 2, 1, 2, 1),
@@ -76,6 +84,9 @@ def test_stream_takes_the_settings_and_a_target(spark, topic, output, tmp_path):
         (T0 + 6_000, 0, 0, 0, 0),
         (T0 + 8_000, 1, 0, 1, 0),
     ]
+    cli.main(["stream", *places, "--once", *SETTINGS])
+    with pytest.raises(ValueError, match="other settings"):
+        cli.main(["stream", *places, "--once"])
 
 
 def test_published_records_can_be_ingested_again(spark, site, output, tmp_path):

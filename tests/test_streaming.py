@@ -16,7 +16,7 @@ from tidelog import MetricSettings
 from tidelog.plans.stats.metrics import standard_census
 from tidelog.sources.requests import read_records
 from tidelog.streaming.alerts import ErrorStreakJob, UnrecoveredErrorJob
-from tidelog.streaming.ingest import DropResentJob, load_log_files
+from tidelog.streaming.ingest import DropResentJob, IngestJob, load_log_files
 from tidelog.streaming.job import await_batch
 from tidelog.streaming.sessions import VisitEndJob
 from tidelog.streaming.slow_answers import stream_slow_answers
@@ -189,6 +189,15 @@ def test_the_wall_clock_ticks_while_the_topic_is_silent(spark, output, lines):
     assert list(zip(*columns)) == [(1, 1, 1, 0), (1, 0, 1, 0), *silence]
 
 
+def test_a_job_follows_the_request_table_from_before_its_first_hour(spark, output, lines):
+    ingest, standing = IngestJob(spark, f"{output}/data"), STANDING_JOBS["top-pages"]
+    requests = standing.open_source(spark, f"{output}/data/weblog_records.parquet")
+    ingest.catch_up(lines.send(logged(1, 0), logged(2, 1, lag=4e6)))
+    job = standing.create(Deployment(spark, f"{output}/top"))
+    job.catch_up(requests)
+    assert rows_of(job.result()) == [(T0 + 60_000 * n, 1, "/main", 2) for n in range(1, 6)]
+
+
 def test_log_files_are_loaded_once_into_a_table_that_batch_jobs_read(spark, output, tmp_path):
     logs = tmp_path / "logs"
     logs.mkdir()

@@ -95,6 +95,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def _keep_running(job: StreamJob, source: DataFrame, args: Namespace) -> None:
+    job.pin_settings(_settings(args), getattr(args, "by_name", False))
     job.run(source, every=None if args.once else args.every)
 
 

@@ -71,6 +71,10 @@ class Database:
             raise RuntimeError(
                 f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url"
             )
+        # Derby would otherwise leave its log in the working directory.
+        spark._jvm.java.lang.System.setProperty(
+            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+        )
         return cls(f"jdbc:derby:memory:tidelog_{uuid.uuid4().hex};create=true")
 
     @property

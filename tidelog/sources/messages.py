@@ -16,7 +16,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.sources.tables import KEEP_OLD_FILES, SCHEMAS
+from tidelog.sources.tables import FILE_OPTIONS, SCHEMAS, stream_files
 
 KAFKA_SCHEME = "kafka://"
 TEXT_SCHEME = "text:"
@@ -76,11 +76,15 @@ def from_text(lines: DataFrame) -> DataFrame:
 
 def read_messages(spark: SparkSession, location: str, streaming: bool = False) -> DataFrame:
     """All messages at ``location``, at once or as a stream."""
-    reader = spark.readStream if streaming else spark.read
+
+    def read_files(path: str, schema: str, file_format: str) -> DataFrame:
+        if streaming:
+            return stream_files(spark, path, schema, file_format)
+        return spark.read.load(path, file_format, schema, **FILE_OPTIONS)
+
     if location.startswith(KAFKA_SCHEME):
-        options = KafkaTopic.parse(location).read_options()
-        return from_kafka(reader.format("kafka").options(**options).load())
-    reader = reader.options(**KEEP_OLD_FILES)
+        reader = spark.readStream if streaming else spark.read
+        return from_kafka(reader.load(format="kafka", **KafkaTopic.parse(location).read_options()))
     if location.startswith(TEXT_SCHEME):
-        return from_text(reader.text(location.removeprefix(TEXT_SCHEME)))
-    return reader.schema(SCHEMAS["weblog_lines"]).parquet(location)
+        return from_text(read_files(location.removeprefix(TEXT_SCHEME), "value string", "text"))
+    return read_files(location, SCHEMAS["weblog_lines"], "parquet")

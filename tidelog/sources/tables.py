@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tidelog.storage import Storage
 
 SCHEMAS = {
     "weblog_lines": "seq bigint, shard int, arrived_at timestamp, line string",
@@ -24,8 +27,12 @@ SCHEMAS = {
     # Event times are stored without a zone; declaring them as instants reads them as UTC.
     "events": "event_id bigint, ts timestamp, user_id bigint, event_type string",
 }
-# By default a file stream skips files that are a week older than its newest one.
-KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+FILE_OPTIONS = {
+    # By default a file stream skips files that are a week older than its newest one.
+    "maxFileAge": "36500d",
+    # Subfolders that appear later, such as those of a new day, must not change the schema.
+    "recursiveFileLookup": "true",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +40,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet files that appear in ``folder``, as a stream with the schema of a table."""
-    return spark.readStream.options(**KEEP_OLD_FILES).schema(SCHEMAS[name]).parquet(folder)
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
+) -> DataFrame:
+    """The files that appear in a folder, or one single file, as a stream."""
+    if Storage(spark, path).is_file():
+        # Spark streams only folders and patterns, so the file's name is written as a pattern.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.load(path, file_format, schema, **FILE_OPTIONS)

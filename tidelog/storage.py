@@ -18,6 +18,10 @@ class Storage:
         """The full path of ``name``."""
         return f"{self.root}/{name}"
 
+    def is_file(self) -> bool:
+        """Whether the root is a file rather than a folder."""
+        return self._fs.isFile(self._path(self.root))
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder called ``name``."""
         return self._fs.exists(self._path(self.path(name)))

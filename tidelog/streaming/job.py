@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import threading
 from abc import ABC, abstractmethod
@@ -73,6 +74,14 @@ class StreamJob(ABC):
         """Whether the output folder holds the progress of an earlier run."""
         return self.checkpoint.exists("queries")
 
+    def pin_settings(self, *settings: object) -> None:
+        """Tie the checkpoint to this job and its ``settings``; refuse one tied to others."""
+        digest = hashlib.sha256(repr((type(self).__name__, settings)).encode()).hexdigest()
+        pin = f"settings-{digest[:16]}"
+        if set(self.checkpoint.names("settings-*")) - {pin}:
+            raise ValueError(f"{self.output} holds state that was built under other settings")
+        self.checkpoint.make_folder(pin)
+
     @contextmanager
     def running(self, source: DataFrame, every: str | None) -> Iterator[list[StreamingQuery]]:
         """Run a micro-batch ``every`` interval, for the length of a ``with`` block.

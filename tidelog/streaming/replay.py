@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.session import configured, task_count
+from tidelog.sources.tables import stream_files
 from tidelog.storage import Storage
 from tidelog.streaming.job import StreamJob
 from tidelog.workspace import scratch_folder
@@ -46,8 +47,7 @@ class Feed:
         spark = retained.sparkSession
         self._files = Storage(spark, folder)
         self._files.make_folder("arrived")
-        reader = spark.readStream.schema(retained.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(self._files.path("arrived"))
+        self.stream = stream_files(spark, self._files.path("arrived"), retained.schema)
 
         arrived = "unix_millis(arrived_at)"
         rows, first, last = retained.selectExpr(

@@ -13,7 +13,7 @@ from tidelog.plans.models.training import ModelFolder
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.database import Database
 from tidelog.sources.messages import read_messages
-from tidelog.sources.tables import read_table, stream_folder
+from tidelog.sources.tables import SCHEMAS, read_table, stream_files
 from tidelog.streaming.alerts import ErrorStreakJob, UnrecoveredErrorJob
 from tidelog.streaming.ingest import DropResentJob, IngestJob
 from tidelog.streaming.job import DISORDER_MS, StreamJob
@@ -60,7 +60,7 @@ class StandingJob:
         """The job's stream: the log topic, or a folder to which Parquet files are added."""
         if self.feed == "weblog_lines":
             return read_messages(spark, location, streaming=True)
-        return stream_folder(spark, location, self.feed)
+        return stream_files(spark, location, SCHEMAS[self.feed])
 
 
 STANDING_JOBS = {
