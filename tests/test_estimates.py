@@ -47,6 +47,21 @@ def test_summaries_stay_small_and_accurate_under_heavy_traffic(spark):
     assert_close_counts([(row.active_estimate, 300_000) for row in full_windows.collect()])
 
 
+def test_order_and_repeats_change_no_estimate(spark):
+    requests = spark.range(9_000, numPartitions=1).selectExpr(
+        "id AS ts_ms", "string(id) AS session_id", "string(id % 4000) AS ip_addr"
+    )
+    reordered = requests.union(requests).repartition(5, "session_id")
+    assert rows_of(distinct.estimate_active(reordered)) == rows_of(
+        distinct.estimate_active(requests)
+    )
+    first, second = (
+        rows_of(distinct.roll_up_summaries(distinct.summarise_minutes(rows)))
+        for rows in (requests, reordered)
+    )
+    assert second == [(grain, start, 2 * n, *estimates) for grain, start, n, *estimates in first]
+
+
 def test_quantile_estimates(spark, data_dir):
     minutes = dict(rows_of(defined("sorted_durations", data_dir)))
     estimates = rows_of(frequencies.approx_response_time_quantiles(spark, data_dir))

@@ -106,6 +106,15 @@ def test_reach_probability_follows_a_long_crawl(spark):
     assert [row[-1] for row in result] == pytest.approx([0.5] * 1_000 + [1] * 2_001)
 
 
+def test_a_hub_with_most_of_the_links_is_salted_without_loss(spark):
+    graph = walks(spark, **{f"s{n}": ["/", f"/leaf{n:03}"] for n in range(300)})
+    hub = 1 / (301 + 0.85)
+    assert [score for _, score in rows_of(graph.rank())] == pytest.approx(
+        [hub] + [(1 - hub) / 300] * 300, rel=5e-4
+    )
+    assert [row[1:] for row in rows_of(graph.depths())] == [(0, None)] + [(1, "/")] * 300
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = [f"c{n}" for n in Random(0).sample(range(20_000), 20_000)]
     star = [f"s{n}" for n in range(200)]

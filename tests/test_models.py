@@ -99,6 +99,12 @@ def test_next_pages_come_from_training_sessions_only(spark, site):
     assert [row[-1] for row in rows_of(predictions)] == ["/c", "/b", "/b"]
 
 
+def test_a_page_is_guessed_even_if_no_training_session_moved(spark, site):
+    records = [record(0, 0, url="/seen"), *(record(n, n, session_id="test0") for n in (1, 2))]
+    predictions = next_page.next_page_model(spark, site(weblog_records=records))
+    assert rows_of(predictions) == [(1, "/main", "/main", "/seen")]
+
+
 def test_response_times_beat_the_median(spark, large_sample):
     training, test = training_and_test("timed_requests", large_sample)
     result = response_time.response_time_model(spark, large_sample).toPandas().sort_values("seq")

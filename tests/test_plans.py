@@ -3,22 +3,32 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
 from tidelog import catalog, workspace
+from tidelog.plans.models.propensity import describe_openings
+from tidelog.plans.sessions.addresses import link_sessions
+from tidelog.plans.traffic.content import find_rising_pages
 from tidelog.session import configured
+from tidelog.sources.requests import read_records
+from tidelog.streaming.alerts import streak_heads
 
 
 @pytest.fixture
-def plan_of(spark, small_sample, capsys):
-    def explain(name: str) -> str:
-        result = catalog.jobs()[name](spark, small_sample)
+def explain(capsys):
+    def printed_plan(rows) -> str:
         capsys.readouterr()
-        result.explain("formatted")
+        rows.explain("formatted")
         return capsys.readouterr().out
 
-    return explain
+    return printed_plan
+
+
+@pytest.fixture
+def plan_of(spark, small_sample, explain):
+    return lambda name: explain(catalog.jobs()[name](spark, small_sample))
 
 
 def test_the_section_filter_reaches_the_file_scan(plan_of):
@@ -49,8 +59,15 @@ def test_a_line_is_split_once(plan_of):
     assert plan_of("parse_weblog").count("split(") == 1
 
 
-def test_rankings_are_cut_before_the_shuffle(plan_of):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of("rising_pages"))
+@pytest.mark.parametrize(
+    "ranking",
+    [find_rising_pages, link_sessions, describe_openings, partial(streak_heads, length=3)],
+)
+def test_rankings_are_cut_before_the_shuffle(spark, small_sample, explain, ranking):
+    requests = read_records(spark, small_sample).selectExpr(
+        "*", "unix_micros(arrived_at) AS arrived_us", "response_code <=> '500' AS failed"
+    )
+    assert re.search(r"row_number\(\), \d+, Partial", explain(ranking(requests)))
 
 
 def test_outputs_default_to_the_shared_folder(spark):

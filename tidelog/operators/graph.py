@@ -7,7 +7,6 @@ is checkpointed.
 
 from __future__ import annotations
 
-import itertools
 import operator
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -105,28 +104,31 @@ def distances(edges: DataFrame, root: str | None) -> DataFrame:
     reached = edges.sparkSession.sql(
         "SELECT string(:root) AS node, 0L AS depth, string(NULL) AS via, 0 AS step", {"root": root}
     )
-    offer = F.struct(F.expr("depth + weight AS depth"), "via")
+    steps_done = 0
     with open_graph(skip_chains(onward, operator.add)) as graph:
-        for steps_done in itertools.count(0, LEVELS_PER_PASS):
-            # Only nodes that got their depth in the very last step have yet to pass it on.
-            frontier = reached.where(F.col("step") == steps_done)
-            if frontier.isEmpty():
-                break
-            for step in range(steps_done + 1, steps_done + LEVELS_PER_PASS + 1):
-                offers = graph.send(frontier.select("node", "depth")).groupBy("node")
-                best = offers.agg(F.min(offer).alias("best")).select("node", "best.*")
-                frontier = materialize(best, eager=False)
-                reached = reached.union(frontier.withColumn("step", F.lit(step)))
-            reached = materialize(
-                reached.groupBy("node").agg(
-                    F.expr("min(depth) AS depth"),
-                    F.expr("min(struct(depth, via)).via AS via"),
-                    F.expr("min(struct(depth, step)).step AS step"),
-                )
-            )
+        # Only nodes that got their depth in the very last step have yet to pass it on.
+        while not reached.where(F.col("step") == steps_done).isEmpty():
+            reached = materialize(_search_pass(graph, reached, steps_done))
+            steps_done += LEVELS_PER_PASS
     return reached.drop("step")
 
 
+def _search_pass(graph: Graph, reached: DataFrame, steps_done: int) -> DataFrame:
+    """Each node's least ``depth`` after one more pass, and the ``step`` that first gave it."""
+    offer = F.struct(F.expr("depth + weight AS depth"), "via")
+    frontier = reached.where(F.col("step") == steps_done)
+    for step in range(steps_done + 1, steps_done + LEVELS_PER_PASS + 1):
+        offers = graph.send(frontier.select("node", "depth")).groupBy("node")
+        best = offers.agg(F.min(offer).alias("best")).select("node", "best.*")
+        frontier = materialize(best, eager=False)
+        reached = reached.union(frontier.withColumn("step", F.lit(step)))
+    return reached.groupBy("node").agg(
+        F.expr("min(depth) AS depth"),
+        F.expr("min(struct(depth, via)).via AS via"),
+        F.expr("min(struct(depth, step)).step AS step"),
+    )
+
+
 def solve(graph: Graph, constants: DataFrame, is_settled: Column) -> DataFrame:
     """Solve ``value = constant + sum(weight * sender's value)`` for ``constants (node, constant)``.
 

@@ -23,7 +23,10 @@ def _sketch(name: str) -> Column:
 
 
 def _merged_estimate(sketch: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+    """Aggregate: the estimate of the merged sketches, which depends on their values alone."""
+    merged = F.hll_union_agg(sketch)
+    # A sketch may estimate from the order in which it was filled. A further union forgets that.
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
 
 def estimate_active(requests: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:

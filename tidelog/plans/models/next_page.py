@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.columns import commonest, present
+from tidelog.functions.columns import commonest, fan_out, present
 from tidelog.functions.fields import page
 from tidelog.operators.joins import look_up
 from tidelog.operators.ordered import following
@@ -20,25 +20,32 @@ from tidelog.sources.requests import read_records
 from tidelog.workspace import output_folder
 
 
-def page_moves(requests: DataFrame) -> DataFrame:
-    """Each page view that has a next one in its session, with its ``page`` and ``next_page``."""
-    views = page_views(requests, page=page()).scan(next_page=following("page"))
-    return views.rows.where(present("next_page"))
+def page_steps(requests: DataFrame) -> DataFrame:
+    """Each page view with its ``page`` and ``next_page``, which is null at a session's end."""
+    return page_views(requests, page=page()).scan(next_page=following("page")).rows
 
 
-def train_next_page_model(moves: DataFrame) -> DataFrame:
+def train_next_page_model(steps: DataFrame) -> DataFrame:
     """The next page that most sessions take after each page, and after any page.
 
     Sessions are counted rather than moves, so that one busy client cannot outvote all others.
     """
+    votes = fan_out(
+        [
+            {"page": "page", "guess": "next_page"},
+            # A page that nobody moved to gets no vote, but is still better than no guess at all.
+            {"page": F.lit(None).cast("string"), "guess": F.coalesce("next_page", "page")},
+        ]
+    )
     return (
-        moves.groupBy("page", "next_page")
-        .agg(F.count_distinct("session_id").alias("sessions"))
-        .withColumn("page", F.expr("explode(array(page, NULL))"))
-        .groupBy("page", "next_page")
+        steps.groupBy("page", "next_page")
+        .agg(F.count_distinct(F.when(present("next_page"), F.col("session_id"))).alias("sessions"))
+        .select("sessions", votes)
+        .where(present("guess"))
+        .groupBy("page", "guess")
         .agg(F.sum("sessions").alias("sessions"))
         .groupBy("page")
-        .agg(commonest("next_page", "sessions").alias("predicted_page"))
+        .agg(commonest("guess", "sessions").alias("predicted_page"))
     )
 
 
@@ -52,10 +59,10 @@ def predict_next_page(model: DataFrame, views: DataFrame) -> DataFrame:
 
 def next_page_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn which page a session asks for next, and predict it for the held-out sessions."""
-    moves = page_moves(read_records(spark, data_dir))
+    steps = page_steps(read_records(spark, data_dir))
     path = f"{output_folder(spark, output, 'next_page_model')}/model"
-    model = save(train_next_page_model(moves.where(~is_held_out())), path)
-    predictions = predict_next_page(model, moves.where(is_held_out()))
+    model = save(train_next_page_model(steps.where(~is_held_out())), path)
+    predictions = predict_next_page(model, steps.where(is_held_out() & present("next_page")))
     return predictions.select("seq", "page", "next_page", "predicted_page")
 
 

@@ -19,6 +19,8 @@ from tidelog.workspace import materialize
 
 # On a short log, a walk that goes back and forth can be much longer than the log itself.
 MIN_WALK_LENGTH = 100_000
+# Below this, doubles underflow before a relative error can be met.
+SMALLEST_PROBABILITY = 1e-290
 
 
 class SiteGraph:
@@ -73,7 +75,8 @@ class SiteGraph:
         stay within the relative ``tolerance``.
         """
         (longest_walk,) = self.pages.selectExpr(f"greatest(sum(views), {MIN_WALK_LENGTH})").first()
-        is_settled = F.abs("residual") * longest_walk <= tolerance * F.col("value")
+        scale = F.greatest(F.abs("value"), F.lit(SMALLEST_PROBABILITY))
+        is_settled = F.abs("residual") * longest_walk <= tolerance * scale
         is_goal = F.col("page").startswith(prefix)
         # A page takes its chance from the pages it leads to. Reloads only delay the walk.
         edges = (
@@ -84,7 +87,7 @@ class SiteGraph:
         goals = self.pages.where(is_goal).selectExpr("page AS node", "1 AS constant")
         with open_graph(skip_chains(materialize(edges), operator.mul)) as graph:
             values = solve(graph, goals, is_settled)
-        probability = F.when(is_goal, 1.0).otherwise(F.least(F.zeroifnull("value"), F.lit(1.0)))
+        probability = F.when(is_goal, 1.0).otherwise(F.expr("least(greatest(value, 0D), 1D)"))
         return self.pages.join(values.toDF("page", "value"), "page", "left").select(
             "page", "views", probability.alias("probability")
         )
