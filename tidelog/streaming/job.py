@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -18,8 +17,6 @@ from tidelog.sinks.parquet import KeyedTable
 from tidelog.storage import Storage
 from tidelog.workspace import unique_name
 
-log = logging.getLogger(__name__)
-
 # How far the shards of a source may be read out of step, unless a job is told otherwise.
 DISORDER_MS = 60_000
 POLL_SECONDS = 0.05
@@ -58,6 +55,7 @@ class StreamJob(ABC):
         self.output = output.rstrip("/")
         self.checkpoint = Storage(spark, f"{self.output}/checkpoint")
         self._writing = threading.Lock()
+        self._stopping = False
 
     @abstractmethod
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
@@ -92,6 +90,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         config = {name: spark.conf.get(name, value) for name, value in STREAM_DEFAULTS.items()}
         config["spark.sql.shuffle.partitions"] = str(task_count(spark))
+        self._stopping = False
         with ExitStack() as cleanup:
             queries = []
             with configured(spark, config):
@@ -112,9 +111,9 @@ class StreamJob(ABC):
         self.run(source, every=None)
 
     def _stop(self, query: StreamingQuery) -> None:
-        """Let a write that is under way end first. Spark cannot interrupt one cleanly."""
+        """Let a running write end, and no new one begin. Spark cannot interrupt one cleanly."""
         with self._writing:
-            log.debug("%s: stopping", self.output)
+            self._stopping = True
         query.stop()
 
 
@@ -132,6 +131,8 @@ class TableJob(StreamJob):
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         def write_whole(batch: DataFrame, batch_id: int) -> None:
             with self._writing:
+                if self._stopping:
+                    raise InterruptedError(f"stopping; batch {batch_id} is left to the next run")
                 self.write(batch, batch_id)
 
         changes = self.plan(source).writeStream.outputMode("update")
