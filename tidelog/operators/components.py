@@ -7,6 +7,8 @@ not with the length of its chains.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +17,28 @@ from tidelog.operators.joins import fits_broadcast, look_up
 from tidelog.workspace import loop_tables, materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+    finish_at: int = 0,
+) -> DataFrame:
     """``(node, component)`` for each end of the undirected ``links (a, b)`` between two nodes.
 
-    A component is named after one of its nodes.
+    A component is named after one of its nodes. ``finish`` is a quicker way to the same result
+    for small graphs. It takes over once at most ``finish_at`` links are left.
     """
     with loop_tables(links.sparkSession) as store:
         links = store(_simple(links))
         passes: list[tuple[DataFrame, bool]] = []
         small = False
         while not passes or not links.isEmpty():
-            leaders = materialize(_choose_leaders(links, seed=len(passes)))
+            is_last = finish is not None and links.count() <= finish_at
+            leaders = materialize(finish(links) if is_last else _choose_leaders(links, len(passes)))
             # Each pass has fewer nodes than the one before, so a table that fits keeps fitting.
             small = small or fits_broadcast(leaders)
             passes.append((leaders, small))
+            if is_last:
+                break
             links = store(_simple(_rename(_rename(links, "a", *passes[-1]), "b", *passes[-1])))
 
     components, small = passes.pop()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -42,7 +43,8 @@ class HotKeys:
         """
         if self._is_hot is None:
             return rows
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._salts)
+        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+        salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), self._salts)
         return rows.withColumn(SALT, F.when(self._is_hot, salt).otherwise(0))
 
     def replicate(self, partners: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ class OrderedGroups:
             # One row has enough copies to fill a piece: thin them out before they meet.
             rows = rows.distinct()
         is_cut = group.isin(sorted({cut[0] for cut in cuts}))
-        pieces = _with_piece(rows, F.when(is_cut, position), cuts)
+        pieces = number_by_cuts(rows, F.when(is_cut, position), cuts, _PIECE)
         groups = cls(pieces, tuple(keys), tuple(order), is_cut if cuts else None)
         return groups._without_copies() if drop_copies else groups
 
@@ -196,15 +196,18 @@ def _sample_cuts(rows: DataFrame, position: Column) -> list[tuple[int, ...]]:
     return [tuple(row.position) for row in cuts]
 
 
-def _with_piece(rows: DataFrame, position: Column, cuts: Sequence[tuple[int, ...]]) -> DataFrame:
-    """Number each row by the ``cuts`` at or before its position, using binary search.
+def number_by_cuts(
+    rows: DataFrame, position: Column, cuts: Sequence[Sequence[int]], name: str
+) -> DataFrame:
+    """Add column ``name``: how many of the sorted ``cuts`` lie at or before the row's position.
 
-    Each step of the search holds only the cuts that it can meet, so the plan holds each cut once.
+    This is a binary search. Each step holds only the cuts that it can meet, so the plan holds each
+    cut once.
     """
-    piece = F.col(_PIECE)
-    rows = rows.withColumns({"_position": position, _PIECE: F.lit(0)})
+    number = F.col(name)
+    rows = rows.withColumns({"_position": position, name: F.lit(0)})
     for stride in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
         pivots = json.dumps(cuts[stride - 1 :: 2 * stride])
-        pivot = F.get(F.from_json(F.lit(pivots), "array<array<bigint>>"), piece)
-        rows = rows.withColumn(_PIECE, 2 * piece + flag(F.col("_position") >= pivot))
+        pivot = F.get(F.from_json(F.lit(pivots), "array<array<bigint>>"), number)
+        rows = rows.withColumn(name, 2 * number + flag(F.col("_position") >= pivot))
     return rows.drop("_position")
