@@ -4,6 +4,7 @@ A *span* is a run of consecutive sentences that is long enough not to repeat by
 sentence starts one shortest span and ends another. These are hashed and joined across the corpus;
 a longer repeated run is covered by the shortest spans inside it. Only hashes are shuffled to find
 the repeats, and a span that many documents share is reduced to its first owner before the shuffle.
+The repeats grow with the corpus, so they are never broadcast; hot ones are salted instead.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
         owners = spans.groupBy("span").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
         shared = store(owners.where("first < last").drop("last"))
         cuts = materialize(
-            look_up(spans, shared, ["span"])
+            look_up(spans, shared, ["span"], small=False)
             .where("is_echo OR rank > first")
             .groupBy(F.array("rank", "version").alias("key"))
             .agg(F.collect_set(F.array("start", "stop")).alias("cuts"))
@@ -74,7 +75,7 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
 
     text = F.col("row.text").cast("string")
     cut = text_function(_cut_texts, "text string, words bigint")
-    rows = look_up(carrying(docs, key=document_key()), cuts, ["key"])
+    rows = look_up(carrying(docs, key=document_key()), cuts, ["key"], small=False)
     rows = rows.withColumn("left", cut(F.when(F.isnotnull("cuts"), text), "cuts"))
     return unpacked(
         rows,
