@@ -20,6 +20,7 @@ from tidelog.llm.assembly import tokens
 from tidelog.llm.assembly.packing import Packing, assemble_sequences, cheapest_cuts, pack_documents
 from tidelog.session import configured
 
+AWKWARD = "aZ1's.é\u0301ΣΑİ中😀 \xa0\x01\x1c\x85\u2028\t\n\r\x0b\x0c"
 SMALL = Packing(window=256, block_bytes=20_000, run_bytes=60_000)
 
 
@@ -66,7 +67,7 @@ def encoders():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("aZ1's.é́ΣΑİ中😀  \x1c\x85 \t\n\r\x0b\x0c"), min_size=1))
+@given(st.lists(st.text(AWKWARD), min_size=1))
 def test_encoding_word_by_word_changes_no_id(encoders, texts):
     assert isinstance(encoders[0], tokens.WordEncoder)
     quick, plain = (encode(pa.array(texts)) for encode in encoders)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass
-from itertools import chain, repeat
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tidelog.llm.arrays import offsets_of, ranges
@@ -18,9 +19,10 @@ from tidelog.llm.words import SENTENCE_END, Words
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_IDS = 8_000_000
-WORDS_PER_CALL = 128
+WORDS_PER_CALL = 256
+DIVIDER = " \x01 "
 # Shows whether a tokenizer minds the white space around a word, or its neighbours.
-PROBE = " It's  a\tprobe:\n\n12 34 's - - É ́x. It's a end.\r\n"
+PROBE = " It's  a\tprobe:\n\n12 34 's - - É \u0301x. It's a end.\r\n"
 
 
 @dataclass(frozen=True)
@@ -66,15 +68,16 @@ class TextEncoder:
 
 
 class WordEncoder:
-    """For tokenizers that drop white space: encodes each word once, and remembers it for a while."""
+    """For tokenizers that drop white space: encodes a word once, and remembers it for a while."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
+        self._divider_ids = tokenizer.encode(DIVIDER, add_special_tokens=False).ids
         self._forget()
 
     def __call__(self, texts: pa.Array) -> Tokens:
         words = Words.of(texts)
-        entries = self._entries(words.vocabulary.to_numpy(zero_copy_only=False))
+        entries = self._entries(words.vocabulary.cast(pa.string()))
         starts = self._offsets[entries]
         lengths = (self._offsets[entries + 1] - starts)[words.codes]
         reached = offsets_of(lengths)
@@ -82,24 +85,37 @@ class WordEncoder:
         return Tokens(ids, reached[words.offsets], reached[words.sentence_offsets()])
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
+        self._known = pa.array([], pa.string())
         self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
-    def _entries(self, words: np.ndarray) -> np.ndarray:
+    def _entries(self, words: pa.Array) -> np.ndarray:
         """The places of distinct ``words`` in the cache, after adding those that it lacks."""
         if len(self._known) > MAX_CACHED_WORDS or len(self._ids) > MAX_CACHED_IDS:
             self._forget()
-        entries = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
-        new = words[entries < 0].tolist()
-        places = range(len(self._known), len(self._known) + len(new))
-        entries[entries < 0] = np.arange(places.start, places.stop)
-        self._known.update(zip(new, places))
-
-        ids, lengths = [], [np.diff(self._offsets)]
-        for part in (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL)):
-            encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)))
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), "<u4")])
-        self._offsets = offsets_of(np.concatenate(lengths))
+        wanted_at = pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(new))
+
+        spellings = new.to_numpy(zero_copy_only=False)
+        calls = range(0, len(new), WORDS_PER_CALL)
+        parts = [self._encode(spellings[at : at + WORDS_PER_CALL].tolist()) for at in calls]
+        ids, lengths = map(np.concatenate, zip((self._ids, np.diff(self._offsets)), *parts))
+        self._known = pa.concat_arrays([self._known, new])
+        self._ids, self._offsets = ids, offsets_of(lengths)
         return entries
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words in a row, and how many each has.
+
+        One text with dividers is quicker than many texts, if no word has the divider's id itself.
+        """
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        if len(self._divider_ids) == 1:
+            ids = np.array(encode([DIVIDER.join(["", *words, ""])])[0].ids, "<u4")
+            is_divider = ids == self._divider_ids[0]
+            if is_divider.sum() == len(words) + 1:
+                return ids[~is_divider], np.diff(np.flatnonzero(is_divider)) - 1
+        each = [np.array(encoding.ids, "<u4") for encoding in encode(words)]
+        return np.concatenate(each), np.array(list(map(len, each)))
