@@ -77,6 +77,8 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
         stop = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop
+    # A worker outlives its task, and would otherwise keep the memory of its largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

@@ -149,6 +149,7 @@ def _pack_run(
         cuts = np.array(cheapest_cuts(*_cut_places(tokens, packing), packing.window))
         yield _pieces(docs, tokens, cuts, (docs["run"][0].as_py() << RUN_SHIFT) + sequences)
         sequences += len(cuts) - 1
+        pa.default_memory_pool().release_unused()
 
 
 def _with_copy_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,7 @@ from tidelog.llm.thresholds import cheapest_threshold, score_histogram
 from tidelog.llm.trees import Trees, fit_boosted_trees, logistic
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, is_base: boolean>>"
+EXAMPLE_SCHEMA = "seed bigint, number int, kind string, is_personal boolean, features array<float>"
 
 
 @dataclass(frozen=True)
@@ -65,26 +66,24 @@ class Detector:
         The thresholds are then calibrated on new plantings in every document. A small or empty
         corpus is planted several times over, so the detector is as good for it as for a large one.
         """
-        prose = _excerpts(docs)
-        repeats = math.ceil(boosting.examples / (docs.count() + 1))
-        sample = _plantings(prose, repeats, 2 * boosting.seed).orderBy("seed").limit(boosting.examples)
-        training = _examples(sample.repartition("seed")).toArrow()
+        prose, count = _excerpts(docs), boosting.examples
+        repeats = math.ceil(count / (docs.count() + 1))
+        sample = _plantings(prose, repeats, 2 * boosting.seed).orderBy("seed").limit(count)
+        training = sample.repartition("seed").mapInArrow(_plant, EXAMPLE_SCHEMA).toArrow()
         training = training.sort_by([("seed", "ascending"), ("number", "ascending")])
         width = len(training["features"][0])
-        trees = fit_boosted_trees(
-            as_matrix(training["features"], width),
-            training["is_personal"].to_numpy(),
-            boosting.trees,
-            boosting.depth,
-            boosting.rate,
-        )
+        rows, labels = as_matrix(training["features"], width), training["is_personal"].to_numpy()
+        trees = fit_boosted_trees(rows, labels, boosting.trees, boosting.depth, boosting.rate)
 
-        def score(rows):
-            return pa.array(logistic(trees.total(as_matrix(rows, width))))
+        def try_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for examples in _plant(batches):
+                scores = pa.array(logistic(trees.total(as_matrix(examples["features"], width))))
+                yield examples.select(["kind", "is_personal"]).append_column("score", scores)
 
-        trials = _examples(_plantings(prose, repeats, 2 * boosting.seed + 1))
-        scores = F.arrow_udf(score, "double")("features")
-        histogram = score_histogram(trials, scores, F.col("is_personal"), "kind").collect()
+        trials = _plantings(prose, repeats, 2 * boosting.seed + 1).mapInArrow(
+            try_out, "kind string, is_personal boolean, score double"
+        )
+        histogram = score_histogram(trials, F.col("score"), F.col("is_personal"), "kind").collect()
         by_kind = {kind: [row for row in histogram if row.kind == kind] for kind in KINDS}
         cost = boosting.false_alarm_cost
         return cls(trees, {kind: cheapest_threshold(by_kind[kind], cost, 0.5) for kind in KINDS})
@@ -97,7 +96,8 @@ class Detector:
         Added ones do not overlap each other, and overlap a base span only if they extend it. Null
         and empty texts have no spans, and equal texts the same.
         """
-        return unpacked(carrying(docs, spans=self._spans()), spans=F.col("spans"))
+        spans = computed_once(text_function(self.find, SPANS_TYPE)(whole_text()))
+        return unpacked(carrying(docs, spans=spans), spans=F.col("spans"))
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """Replace each span of ``with_spans`` by its kind, as in ``[EMAIL]``.
@@ -105,10 +105,9 @@ class Detector:
         Overlapping spans become one mark, that of the first. All rows and columns come back, and a
         text without spans is unchanged, even if it is null.
         """
-        text = F.col("row.text").cast("string")
-        masked = text_function(_mask_texts, "string")(F.when(F.size("spans") > 0, text), "spans")
-        rows = carrying(docs, spans=self._spans()).withColumn("masked", masked)
-        return unpacked(rows, text=F.coalesce("masked", text))
+        masked = computed_once(text_function(self._mask, "string")(whole_text()))
+        text = F.coalesce("masked", F.col("row.text").cast("string"))
+        return unpacked(carrying(docs, masked=masked), text=text)
 
     def find(self, texts: pa.Array) -> pa.Array:
         """The spans of each text."""
@@ -128,8 +127,11 @@ class Detector:
         fields = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_()}
         return pa.array(spans, pa.list_(pa.struct(fields)))
 
-    def _spans(self) -> Column:
-        return computed_once(text_function(self.find, SPANS_TYPE)(whole_text()))
+    def _mask(self, texts: pa.Array) -> pa.Array:
+        """Each text with its spans replaced; null where there is none, to save sending it back."""
+        pairs = zip(texts, self.find(texts).to_pylist())
+        masked = [_masked(text.as_py(), spans) if spans else None for text, spans in pairs]
+        return pa.array(masked, pa.string())
 
 
 def _excerpts(docs: DataFrame) -> DataFrame:
@@ -145,24 +147,19 @@ def _plantings(prose: DataFrame, repeats: int, seed: int) -> DataFrame:
     return repeated.select("prose", F.xxhash64(F.lit(seed), "key", "repeat").alias("seed"))
 
 
-def _examples(plantings: DataFrame) -> DataFrame:
+def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The labelled candidates of each planting, with their features."""
-
-    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = {"seed": pa.int64(), "number": pa.int32(), "kind": pa.string()}
-        fields |= {"is_personal": pa.bool_(), "features": pa.list_(pa.float32())}
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["prose"])):
-            examples = []
-            for prose, seed in zip(rows["prose"].to_pylist(), rows["seed"].to_pylist()):
-                text, candidates = labelled_candidates(prose, seed)
-                examples += [
-                    (seed, number, span.kind, label, np.array(features(text, span), np.float32))
-                    for number, (span, label) in enumerate(candidates)
-                ]
-            yield pa.RecordBatch.from_struct_array(pa.array(examples, pa.struct(fields)))
-
-    schema = "seed bigint, number int, kind string, is_personal boolean, features array<float>"
-    return plantings.mapInArrow(plant, schema)
+    fields = {"seed": pa.int64(), "number": pa.int32(), "kind": pa.string()}
+    fields |= {"is_personal": pa.bool_(), "features": pa.list_(pa.float32())}
+    for rows in (batch[part] for batch in batches for part in text_slices(batch["prose"])):
+        examples = []
+        for prose, seed in zip(rows["prose"].to_pylist(), rows["seed"].to_pylist()):
+            text, candidates = labelled_candidates(prose, seed)
+            examples += [
+                (seed, number, span.kind, label, np.array(features(text, span), np.float32))
+                for number, (span, label) in enumerate(candidates)
+            ]
+        yield pa.RecordBatch.from_struct_array(pa.array(examples, pa.struct(fields)))
 
 
 def _select(text: str, accepted: list[tuple[float, Span]]) -> list[tuple]:
@@ -179,14 +176,10 @@ def _select(text: str, accepted: list[tuple[float, Span]]) -> list[tuple]:
     return sorted(chosen, key=lambda span: (KINDS.index(span[0]), span[1:]))
 
 
-def _mask_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def mask(text: str, found: list[dict]) -> str:
-        pieces, reached = [], 0
-        for span in sorted(found, key=lambda span: (span["start"], -span["end"])):
-            if span["start"] >= reached:
-                pieces += text[reached : span["start"]], f"[{span['kind'].upper()}]"
-            reached = max(reached, span["end"])
-        return "".join(pieces) + text[reached:]
-
-    pairs = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array([text and mask(text, found) for text, found in pairs], pa.string())
+def _masked(text: str, spans: list[dict]) -> str:
+    pieces, reached = [], 0
+    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
+        if span["start"] >= reached:
+            pieces += text[reached : span["start"]], f"[{span['kind'].upper()}]"
+        reached = max(reached, span["end"])
+    return "".join(pieces) + text[reached:]
