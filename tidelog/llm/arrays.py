@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 4096
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The increment and the two multipliers of the SplitMix64 generator.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -88,4 +89,23 @@ def text_function(function: Callable[..., pa.Array], result_type: str) -> Callab
         slices = text_slices(columns[0])
         return pa.concat_arrays([function(*(c[part] for c in columns)) for part in slices])
 
+    _ask_for_small_batches(SparkSession.active())
     return F.arrow_udf(by_slices, result_type)
+
+
+def map_texts(
+    rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts."""
+    _ask_for_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to about two slices, unless the session has a limit of its own.
+
+    A batch lies outside the heap, once in the JVM and once in Python, so that Spark's default of
+    64 MB costs each task hundreds. The setting has to stay, as plans read it only when they run.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 2 * SLICE_BYTES - SLICE_BYTES // 8)

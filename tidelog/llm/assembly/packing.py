@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.llm.arrays import as_binary, as_matrix, offsets_of, ranges
+from tidelog.llm.arrays import as_binary, as_matrix, map_texts, offsets_of, ranges
 from tidelog.llm.assembly.tokens import Tokens, encoder_for, read_tokenizer
 from tidelog.llm.tables import document_key, whole_text
 from tidelog.operators.ordered import number_by_cuts
@@ -81,12 +81,8 @@ def pack_documents(
     )
     starts = _run_starts(rows, packing.run_bytes)
     pack = partial(_pack_run, definition=read_tokenizer(tokenizer_path), packing=packing)
-    return (
-        number_by_cuts(rows, F.col("key"), starts, "run")
-        .repartitionById(len(starts) + 1, "run")
-        .sortWithinPartitions(F.col("key")[0], F.col("key")[1])
-        .mapInArrow(pack, PIECE_SCHEMA)
-    )
+    runs = number_by_cuts(rows, F.col("key"), starts, "run").repartitionById(len(starts) + 1, "run")
+    return map_texts(runs.sortWithinPartitions(F.col("key")[0], F.col("key")[1]), pack, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:

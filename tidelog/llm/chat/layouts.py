@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.llm.arrays import text_slices
+from tidelog.llm.arrays import map_texts, text_slices
 
 MAX_CACHED_FINGERPRINTS = 10_000
 TURN_SCHEMA = (
@@ -114,7 +114,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     rows = records.selectExpr(
         "CAST(conv_id AS bigint)", "CAST(turn AS bigint)", "CAST(record AS string)"
     )
-    return rows.mapInArrow(partial(_read_records, layouts=layouts), TURN_SCHEMA)
+    return map_texts(rows, partial(_read_records, layouts=layouts), TURN_SCHEMA)
 
 
 def as_records(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidelog.llm.arrays import SLICE_BYTES, SLICE_ROWS, text_slices
+from tidelog.llm.arrays import SLICE_BYTES, SLICE_ROWS, map_texts, text_slices
 
 LEARNED_ROLE = "assistant"
 TURNS_PER_SECTION = 1024
@@ -161,4 +161,4 @@ def _map_rows(rows: DataFrame, function: Callable[..., Iterator[tuple]], result_
         if held:
             yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
 
-    return rows.mapInArrow(run, result_schema)
+    return map_texts(rows, run, result_schema)

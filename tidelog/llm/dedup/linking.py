@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.columns import commonest
-from tidelog.llm.arrays import SLICE_BYTES
+from tidelog.llm.arrays import SLICE_BYTES, map_texts
 from tidelog.operators.components import connected_components
 from tidelog.operators.joins import look_up
 from tidelog.session import task_count
@@ -59,7 +59,7 @@ def linked_classes(
         dealt = tiles.select("tile", "side", "label", *members.drop("group", "bytes").columns)
         dealt = dealt.repartition(task_count(members.sparkSession), "tile")
         link = partial(_link_tiles, matcher=matcher)
-        return dealt.sortWithinPartitions("tile", "node").mapInArrow(link, "a binary, b binary")
+        return map_texts(dealt.sortWithinPartitions("tile", "node"), link, "a binary, b binary")
 
     components = partial(connected_components, finish=_join_in_one_task, finish_at=limits.links)
     least_bytes = max(limits.block_bytes // limits.block_rows, 1)

@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.llm.arrays import STEP, owners_of, ranges, scramble, text_function, text_slices
+from tidelog.llm.arrays import (
+    STEP,
+    map_texts,
+    owners_of,
+    ranges,
+    scramble,
+    text_function,
+    text_slices,
+)
 from tidelog.llm.tables import carrying, document_key, unpacked
 from tidelog.llm.words import WORD, Words
 from tidelog.operators.joins import look_up
@@ -63,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
         "key[0] AS rank", "key[1] AS version", "CAST(text AS string) AS text"
     )
     with loop_tables(docs.sparkSession) as store:
-        spans = store(keyed.mapInArrow(partial(_span_rows, rule=rule), SPAN_SCHEMA))
+        spans = store(map_texts(keyed, partial(_span_rows, rule=rule), SPAN_SCHEMA))
         owners = spans.groupBy("span").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
         shared = store(owners.where("first < last").drop("last"))
         cuts = materialize(
