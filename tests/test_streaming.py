@@ -7,6 +7,7 @@ from datetime import timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import T0, Topic, line_of, logged, message, record
@@ -14,6 +15,9 @@ from tests.comparing import assert_as_defined, rows_of
 from tests.odd_site import odd_tables
 from tidelog import MetricSettings
 from tidelog.plans.stats.metrics import standard_census
+from tidelog.session import configured
+from tidelog.sinks.parquet import read_stored
+from tidelog.sources.messages import read_messages
 from tidelog.sources.requests import read_records
 from tidelog.streaming.alerts import ErrorStreakJob, UnrecoveredErrorJob
 from tidelog.streaming.ingest import DropResentJob, IngestJob, load_log_files
@@ -28,6 +32,7 @@ from tidelog.streaming.stats import (
     WallClockStatsJob,
     stats_stream,
 )
+from tidelog.streaming.traffic import RateLimitJob
 
 JOBS_BY_DEFINITION = {
     "stats_stream": StandingJob(
@@ -65,6 +70,11 @@ def lose_commit(output: str, batch_id: int) -> None:
         (commits / f".{batch_id}.crc").unlink(missing_ok=True)
 
 
+def still_read(job, arrived: int):
+    """The journal rows that a micro-batch with this earliest arrival would read."""
+    return job.spark.read.parquet(f"{job.output}/journal").where(f"until_ms >= {T0 + arrived}")
+
+
 @pytest.mark.parametrize("name", JOBS_BY_DEFINITION)
 def test_disorder_a_crash_and_restarts_change_nothing(spark, odd_site, output, tmp_path, name):
     standing, random = JOBS_BY_DEFINITION[name], Random(0)
@@ -84,14 +94,14 @@ def test_disorder_a_crash_and_restarts_change_nothing(spark, odd_site, output, t
 
 
 def test_quiet_seconds_are_written_and_timed_out_sessions_forgotten(spark, output, lines):
-    job = LineStatsJob(spark, output, standard_census(), disorder_ms=0)
+    job = LineStatsJob(spark, output, standard_census())
     job.catch_up(lines.send(message(1, 0, "cut off")))
     assert rows_of(job.result()) == []
     job.catch_up(lines.send(logged(2, 500)))
     assert rows_of(job.result()) == [(T0 + 1000, 1, 0, 1, 0)]
     job.catch_up(lines.send(logged(3, 39_500, session_id="b")))
     assert [row[1] for row in rows_of(job.result())] == [1] * 30 + [0] * 9 + [1]
-    assert rows_of(job.state().select("session_id")) == [("b",)]
+    assert rows_of(still_read(job, 39_500).select("session_id")) == [("b",)]
     assert rows_of(job.quarantine.read()) == [(1, 1, "cut off", "too_few_tokens")]
 
 
@@ -106,35 +116,109 @@ def test_a_crash_between_output_and_state_doubles_nothing(spark, output, lines):
         Crashing(spark, output).catch_up(stream)
     job = DropResentJob(spark, output)
     job.catch_up(stream)
-    assert rows_of(job.result()) == [(1, T0, "x")]
-    assert rows_of(job.state().select("line")) == [("y",)]
+    assert rows_of(job.result()) == [(1, T0, "x"), (2, T0 + 500_000, "y")]
+    assert spark.read.parquet(f"{output}/messages").count() == 2
+    assert rows_of(still_read(job, 500_000).select("line")) == [("y",)]
+
+
+def test_a_row_that_is_hours_behind_repairs_its_ticks(spark, output, records):
+    job = RecordStatsJob(spark, output, standard_census())
+    job.catch_up(records.send(record(1, 500, lag=-1e10), record(2, 5_500), record(3, 7_200_000)))
+    job.catch_up(records.send(record(4, 7_300_000, session_id="b")))
+    live = job.result().where("active_session > 0")
+    assert live.count() == 35 + 30 + 1
+    job.catch_up(records.send(record(5, 3_600_000, lag=-1e10)))
+    job.catch_up(records.send(record(6, 7_300_000, session_id="b")))
+    assert rows_of(job.result().groupBy("active_session").count()) == [(0, 3635), (1, 35 + 3630 + 1)]
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS_BY_DEFINITION if name != "stats_wide"])
+def test_a_shard_that_is_read_last_changes_nothing(spark, small_sample, output, tmp_path, name):
+    standing = JOBS_BY_DEFINITION[name]
+    rows = pq.read_table(f"{small_sample}/{standing.feed}.parquet").sort_by("arrived_at").to_pylist()
+    behind = [row for row in rows if row["seq"] % 3 == 0]
+    topic = Topic(spark, tmp_path / "topic", standing.feed)
+    job = standing.create(Deployment(spark, output, data_dir=small_sample))
+    half = len(behind) // 2
+    for part in ([row for row in rows if row["seq"] % 3], behind[half:], behind[:half]):
+        job.catch_up(topic.send(*part))
+    job.finish()
+    assert_as_defined(job.result(), name, small_sample)
+
+
+@pytest.mark.parametrize("name", ["stats_stream", "stream_error_streaks", "stream_drop_resent_lines"])
+def test_a_small_batch_writes_little_however_much_is_open(spark, output, tmp_path, name):
+    standing = JOBS_BY_DEFINITION[name]
+    build = logged if standing.feed == "weblog_lines" else record
+    rows = [build(n, n, session_id=f"s{n % 2500}", response_code="500") for n in range(5010)]
+    topic, job = Topic(spark, tmp_path / "topic", standing.feed), standing.create(Deployment(spark, output))
+    job.catch_up(topic.send(*rows[:5000]))
+    earlier = set(Path(output).rglob("*.parquet"))
+    job.catch_up(topic.send(*rows[5000:]))
+    written = set(Path(output).rglob("*.parquet")) - earlier
+    assert 10 < sum(pq.read_metadata(file).num_rows for file in written) <= 20
+
+
+def test_a_burst_is_caught_at_any_offset_and_copies_count_once(spark, output, records):
+    offsets = range(0, 30_000, 2_500)
+    bursts = [record(at + n, at + 2_000 * n, ip_addr=str(at)) for at in offsets for n in range(11)]
+    copied = [record(10**6 + n // 2, 0, ip_addr="copied") for n in range(20)]
+    steady = [record(10**7 + n, 3_000.1 * n, ip_addr="steady") for n in range(15)]
+    rows = sorted([*bursts, *copied, *steady], key=lambda row: row["arrived_at"])
+    job = RateLimitJob(spark, output)
+    job.catch_up(records.send(*rows[:90]))
+    job.catch_up(records.send(*rows[90:]))
+    assert rows_of(job.result()) == [(T0 + at - at % 1000 + 21_000, str(at), 11) for at in offsets]
+
+
+def test_a_late_success_withdraws_an_alert(spark, output, records):
+    job = ErrorStreakJob(spark, output)
+    job.catch_up(records.send(*(record(n, n * 1e6, response_code="500") for n in range(1, 5))))
+    job.catch_up(records.send(record(9, 1.5e6)))
+    assert rows_of(read_stored(spark, f"{output}/alerts")) == [(4, "a", 2, T0 + 4_000_000)]
+    feed = spark.read.parquet(f"{output}/alerts").select("alert_seq", "_change")
+    assert rows_of(feed) == [(3, -1), (3, 1), (4, 1)]
+
+
+def test_jobs_on_requests_read_the_topic(spark, output, lines):
+    standing = STANDING_JOBS["visits"]
+    lines.send(logged(1, 0), message(2, 5, "cut off"), logged(3, 10, response_code="500"))
+    job = standing.create(Deployment(spark, output))
+    job.catch_up(standing.open_source(spark, str(lines.folder), raw=True))
+    job.finish()
+    assert rows_of(job.result()) == [("a", T0, T0 + 30_010, 2, 1)]
 
 
-def test_rows_behind_the_settled_time_are_kept_aside(spark, output, records):
-    job = RecordStatsJob(spark, output, standard_census(), disorder_ms=1_000)
-    job.catch_up(records.send(record(1, 9_500)))
-    job.catch_up(records.send(record(2, 8_499, session_id="b"), record(3, 8_500, session_id="c")))
-    assert [row[:2] for row in rows_of(job.result())] == [(T0 + 9_000, 1), (T0 + 10_000, 2)]
-    assert rows_of(spark.read.parquet(f"{output}/out_of_order").select("seq")) == [(2,)]
+def test_lines_of_files_are_numbered_in_their_order(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text("".join(f"{name} {n:04}\n" for n in range(1000)))
+    small = {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    whole = rows_of(read_messages(spark, f"text:{tmp_path}").select("seq", "line"))
+    assert whole == rows_of(read_messages(spark, f"text:{tmp_path}").select("seq", "line"))
+    with configured(spark, small):
+        split = rows_of(read_messages(spark, f"text:{tmp_path}").select("seq", "line"))
+    assert len(dict(split)) == 2000
+    assert [line for _, line in split] == [line for _, line in whole]
+    assert [line[2:] for _, line in whole] == [f"{n:04}" for n in range(1000)] * 2
 
 
 def test_a_clock_far_ahead_makes_no_request_late(spark, output, records):
-    job = EventTimeStatsJob(spark, output, disorder_ms=0)
+    job = EventTimeStatsJob(spark, output)
     job.catch_up(records.send(record(1, 0, session_id="old"), record(2, 100_000, lag=-1e10)))
     job.catch_up(records.send(record(3, 100_000, lag=30_000), record(4, 100_000, lag=30_001)))
     counted = job.result().where("request_per_second > 0").selectExpr(f"ts_ms - {T0}")
     assert rows_of(counted) == [(1_000,), (71_000,), (10**10 + 101_000,)]
     assert rows_of(job.too_late.read().select("seq")) == [(4,)]
-    assert job.state().where("session_id = 'old'").isEmpty()
+    assert still_read(job, 70_000).where("session_id = 'old'").isEmpty()
 
 
 def test_a_late_request_joins_two_open_visits(spark, output, records):
-    job = VisitEndJob(spark, output, disorder_ms=0)
+    job = VisitEndJob(spark, output, grace_ms=0)
     job.catch_up(records.send(record(1, 0), record(2, 60_000)))
     assert rows_of(job.result()) == []
     job.catch_up(records.send(record(3, 60_000, lag=30_000), record(4, 120_001, session_id="b")))
     assert rows_of(job.result()) == [("a", T0, T0 + 90_000, 3, 0)]
-    assert rows_of(job.state().select("session_id")) == [("b",)]
+    assert rows_of(still_read(job, 120_001).select("session_id")) == [("b",)]
 
 
 def test_a_streak_outlasts_time_and_restarts_and_alerts_once(spark, output, records):
@@ -145,24 +229,25 @@ def test_a_streak_outlasts_time_and_restarts_and_alerts_once(spark, output, reco
 
 
 def test_an_error_is_reported_once_its_time_is_up(spark, output, records):
-    job = UnrecoveredErrorJob(spark, output, disorder_ms=0)
+    job = UnrecoveredErrorJob(spark, output, grace_ms=0)
     errors = [record(n, 0, response_code="500", session_id=s) for n, s in enumerate("ab")]
     job.catch_up(records.send(*errors, record(2, 30_000, session_id="c")))
     assert rows_of(job.result()) == []
     job.catch_up(records.send(record(3, 30_000), record(4, 30_001, session_id="b")))
     assert rows_of(job.result()) == [(1, "b", "/main", T0)]
-    assert job.state().where("failed").isEmpty()
+    assert still_read(job, 30_001).where("failed").isEmpty()
 
 
 def test_slow_answers_are_judged_against_their_own_kind(spark, site):
     usual = [(0, "/main", 100), (60_000, "/report", 9_000)] * 20
-    answers = [*usual, (120_000, "/main", 1_000), (120_000, None, 1), (120_000, "/main", "-")]
+    answers = [*usual, *[(120_000, "/main", 1_000)] * 50, (120_000, None, 1), (120_000, "/main", "-")]
+    # Session 0 is held out, so its many slow answers must not raise what the model expects.
     requests = [
-        record(n, arrived, url=url, response_time=str(ms))
-        for n, (arrived, url, ms) in enumerate(answers)
+        record(n, arrived, url=url, response_time=str(ms), session_id="0" if n >= len(usual) else "a")
+        for n, (arrived, url, ms) in enumerate([*usual, *answers])
     ]
     minutes = rows_of(stream_slow_answers(spark, site(weblog_records=requests)))
-    assert [row[1:3] for row in minutes] == [(20, 0), (20, 0), (1, 1)]
+    assert [row[1:3] for row in minutes] == [(20, 0), (20, 0), (50, 50)]
     assert [row[3] for row in minutes] == pytest.approx([1, 1, 10], rel=0.02)
 
 

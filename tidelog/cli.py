@@ -20,7 +20,8 @@ from tidelog.sinks.database import Database
 from tidelog.sinks.parquet import read_stored
 from tidelog.sources.messages import read_messages
 from tidelog.sources.requests import read_records
-from tidelog.streaming.job import DISORDER_MS, StreamJob
+from tidelog.streaming.job import StreamJob
+from tidelog.streaming.recount import GRACE_MS
 from tidelog.streaming.standing import STANDING_JOBS, Deployment
 from tidelog.streaming.stats import LineStatsJob, WallClockStatsJob
 
@@ -62,7 +63,7 @@ def stream(args: Namespace) -> None:
     """Keep the stats table current from the log topic."""
     spark = build_session()
     kind = WallClockStatsJob if args.wall_clock else LineStatsJob
-    job = kind(spark, args.output, _census(args), _target(spark, args), args.disorder_ms)
+    job = kind(spark, args.output, _census(args), _target(spark, args))
     _keep_running(job, read_messages(spark, args.source, streaming=True), args)
 
 
@@ -74,12 +75,13 @@ def watch(args: Namespace) -> None:
         spark,
         args.output,
         settings=_settings(args),
-        disorder_ms=args.disorder_ms,
+        grace_ms=args.grace_ms,
         data_dir=args.data,
         target=_target(spark, args),
         model_dir=args.model,
     )
-    _keep_running(standing.create(deployment), standing.open_source(spark, args.source), args)
+    source = standing.open_source(spark, args.source, args.raw)
+    _keep_running(standing.create(deployment), source, args)
 
 
 def publish_records(args: Namespace) -> None:
@@ -142,12 +144,6 @@ def _add_metric_options(command: ArgumentParser) -> None:
 def _add_stream_options(command: ArgumentParser) -> None:
     command.add_argument("--every", default="1 second", help="time between two micro-batches")
     command.add_argument("--once", action="store_true", help="stop when the source is read")
-    command.add_argument(
-        "--disorder-ms",
-        type=int,
-        default=DISORDER_MS,
-        help=f"how far the source's shards may be read out of step (default: {DISORDER_MS})",
-    )
 
 
 def build_parser() -> ArgumentParser:
@@ -187,6 +183,13 @@ def build_parser() -> ArgumentParser:
     other = add("watch", watch)
     other.add_argument("job", choices=STANDING_JOBS)
     other.add_argument("--source", required=True, help="the log topic, or a Parquet folder")
+    other.add_argument("--raw", action="store_true", help="the folder holds messages, not requests")
+    other.add_argument(
+        "--grace-ms",
+        type=int,
+        default=GRACE_MS,
+        help=f"how long visits and unrecovered errors wait for lagging shards (default: {GRACE_MS})",
+    )
     other.add_argument("--data", help="folder with url_sections and saved_sessions, if needed")
     other.add_argument("--model", help="for slow-answers, the folder of the response time model")
 

@@ -4,7 +4,7 @@ Requests are first reduced to *marks*, one row per session and tick. That aggreg
 on the map side, so however busy a session is, the window that follows sees at most one row per
 tick of it. Each mark keeps its session live over an interval of ticks, which ends with the
 time-out or with the session's next mark, and the intervals are summed along the time line.
-Marks can be merged in any order, which makes them the state of the streaming jobs too.
+Marks can be merged in any order, which lets the streaming jobs add them batch by batch.
 """
 
 from __future__ import annotations
@@ -99,12 +99,16 @@ class Census:
             *(F.lit(0).alias(name) for name in self.counters),
         ).where(any_of(F.isnotnull(name) for name in self.gauges))
 
-    def merge(self, marks: DataFrame) -> DataFrame:
-        """One mark per session and tick, with ``<gauge>_to``, the tick at which it ends."""
+    def merge(self, marks: DataFrame, *more: Column) -> DataFrame:
+        """One mark per session and tick, with ``<gauge>_to``, the tick at which it ends.
+
+        ``more`` are aggregates of any further columns.
+        """
         # Requests come roughly in order of arrival, so leading with the tick makes the sort cheap.
         merged = marks.groupBy("tick_ms", "session_id").agg(
             *(F.max(name).alias(name) for name in self.gauges),
             *(F.sum(name).alias(name) for name in self.counters),
+            *more,
         )
         # With these flat copies, a plan that only counts does not shuffle the structs again.
         fields = (f"{name}.{c} AS {name}_{c}" for name in self.gauges for c in ("ts_ms", *self.by))
@@ -119,19 +123,39 @@ class Census:
         """The metrics at each tick ``ts_ms`` where one of them is not zero."""
         return sum_per_busy_tick(self._intervals(merged), self._metrics, self.tick_ms)
 
-    def still_needed(self, merged: DataFrame, settled_ms: int) -> DataFrame:
-        """The marks to merge with later requests, if none of those arrives before ``settled_ms``.
+    def merge_new(self, new: DataFrame, kept: DataFrame) -> DataFrame:
+        """Like ``merge``, for ``new`` marks and those that ``to_keep`` returned earlier."""
+        is_new = F.isnull("until_ms")
+        return self.merge(
+            new.unionByName(kept, allowMissingColumns=True),
+            F.bool_or(is_new).alias("is_new"),
+            F.max("until_ms").alias("kept_until_ms"),
+            *(F.sum(flag(is_new) * F.col(name)).alias(f"{name}_new") for name in self.counters),
+        )
+
+    def to_keep(self, merged: DataFrame) -> DataFrame:
+        """What the new marks of ``merge_new`` add to the kept ones, each with its ``until_ms``.
 
-        Of the earlier marks, at most one per session and gauge is left: the one still in force.
+        A mark matters until it expires, and until the mark that it replaced would have. So the
+        marks that matter at a tick are all that it takes to count that tick and later ones.
         """
-        first_open_tick = next_tick(F.lit(settled_ms).cast("bigint"), self.tick_ms)
-        is_open = F.col("tick_ms") >= first_open_tick
-        needed = {name: is_open | (F.col(f"{name}_to") > first_open_tick) for name in self.gauges}
-        return merged.where(any_of([is_open, *needed.values()])).select(
-            "session_id",
-            "tick_ms",
-            *(F.when(needed[name], F.col(name)).alias(name) for name in self.gauges),
-            *self.counters,
+        in_session = Window.partitionBy("session_id").orderBy("tick_ms")
+        ends = [F.col("tick_ms"), F.col("kept_until_ms")]
+        for name, gauge in self.gauges.items():
+            replaced_ms = F.expr(f"lag({name}_ts_ms) IGNORE NULLS").over(in_session)
+            end_ms = F.greatest(f"{name}_ts_ms", replaced_ms) + gauge.timeout_ms
+            ends.append(F.when(F.isnotnull(name), end_ms))
+        counts = [*map(F.isnotnull, self.gauges), *(F.col(name) > 0 for name in self.counters)]
+        return (
+            merged.withColumn("until_ms", F.greatest(*ends))
+            .where(any_of(counts) & F.expr("is_new OR until_ms > kept_until_ms"))
+            .selectExpr(
+                "session_id",
+                "tick_ms",
+                *self.gauges,
+                *(f"{name}_new AS {name}" for name in self.counters),
+                "until_ms",
+            )
         )
 
     @property

@@ -8,8 +8,10 @@ never read again. A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ from tidelog.storage import Storage
 COMMITS_PER_GENERATION = 256
 # A large table waits for one write per this many bytes, which bounds each write's share of that.
 COMPACTED_BYTES_PER_COMMIT = 256 * 2**20
+# So many commits of a stream are merged into one, and so many of those again, a few times over.
+MERGED_COMMITS = 8
+MERGE_LEVELS = 5
+CHANGE = "_change"
 
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
@@ -31,6 +37,10 @@ def write_marked(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     writer.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
 
 
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 class ParquetTable:
     """A table that takes appends and whole replacements."""
 
@@ -46,6 +56,12 @@ class ParquetTable:
         self._partition_by = list(partition_by)
         self._files = Storage(spark, path)
         self._last_commits: dict[int, int] = {}
+        self._outdated: list[str] = []
+
+    def loads(self) -> set[str]:
+        """The ids of the completed writes."""
+        done = set(self._files.names("_loads/*/done"))
+        return done | set(filter(self.has_load, set(self._files.names("_loads/*")) - done))
 
     def has_load(self, load_id: str) -> bool:
         """Whether a write with this id has been completed."""
@@ -67,6 +83,18 @@ class ParquetTable:
             self._write(rows, commit)
             self._files.make_folder(f"_loads/{load_id}/done")
 
+    def append_batch(self, rows: DataFrame, load_id: str) -> None:
+        """Append the next micro-batch of a stream, leaving few folders however long that runs.
+
+        Only the latest micro-batch can be repeated, so earlier ids are forgotten.
+        """
+        if not self._files.exists(f"_loads/{load_id}"):
+            self._files.claim(f"_loads/{load_id}")
+        self.append(rows, load_id)
+        for earlier in set(self._files.names("_loads/*")) - {load_id}:
+            self._files.release(f"_loads/{earlier}")
+        self._merge_recent()
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table.
 
@@ -83,12 +111,46 @@ class ParquetTable:
         """The table as it is now. Later writes do not change the returned frame."""
         return self._scan(self._commits()).select(*self.schema.names)
 
+    def read_from(self, lowest: int) -> DataFrame:
+        """The rows whose partition number is at least ``lowest``. No other files are listed."""
+        commits = set(self._commits())
+        folders = self._files.matches(f"generation=*/commit=*/{self._partition_by[0]}=*")
+        wanted = [f for f in folders if f.rpartition("/")[0] in commits and _number(f) >= lowest]
+        return self._scan(wanted).select(*self.schema.names)
+
     def _generation(self) -> int:
         return max(self._files.numbers("generation=*/commit=0/_SUCCESS"), default=0)
 
     def _commits(self) -> list[str]:
-        folder = f"generation={self._generation()}"
-        return [f"{folder}/{name}" for name in self._files.names(f"{folder}/commit=*/_SUCCESS")]
+        """The complete commits that no later one has merged, oldest first."""
+        notes = self._files.matches(f"generation={self._generation()}/commit=*/_*")
+        parts = [note.rpartition("/") for note in notes]
+        merged_from = {commit: int(name[6:]) for commit, _, name in parts if name[:6] == "_from-"}
+        complete = (commit for commit, _, name in parts if name == "_SUCCESS")
+        live, below = [], math.inf
+        for commit in sorted(complete, key=_number, reverse=True):
+            if _number(commit) < below:
+                live.append(commit)
+                below = merged_from.get(commit, _number(commit))
+        return live[::-1]
+
+    def _merge_recent(self) -> None:
+        """Merge the last commits if they cover about equally many writes.
+
+        Those that the previous merge replaced are removed now, when their readers are done.
+        """
+        commits = self._commits()
+        numbers = [-1, *map(_number, commits)][-MERGED_COMMITS - 1 :]
+        levels = [int(math.log(b - a, MERGED_COMMITS)) for a, b in pairwise(numbers)]
+        if len(levels) == MERGED_COMMITS and levels[0] <= levels[-1] < MERGE_LEVELS:
+            replaced, merged = commits[-MERGED_COMMITS:], self._next_commit()
+            self._files.make_folder(f"{merged}/_from-{numbers[0] + 1}")
+            self._write(self._scan(replaced).hint("rebalance", *self._partition_by), merged)
+            for commit in self._outdated:
+                self._files.release(commit)
+            self._outdated = []
+            self._merge_recent()
+            self._outdated += replaced
 
     def _last_commit(self, generation: int) -> int:
         """The highest commit number in use. The folder is listed once, not for every write."""
@@ -104,6 +166,7 @@ class ParquetTable:
         generation = self._generation()
         commit = f"generation={generation}/commit={self._last_commit(generation) + 1}"
         # Creating the folder first uses the number up, whatever becomes of this attempt.
+        self._files.claim(commit)
         self._files.make_folder(commit)
         return commit
 
@@ -167,6 +230,33 @@ class KeyedTable(ParquetTable):
         return commits * COMPACTED_BYTES_PER_COMMIT >= compacted_bytes
 
 
+class ChangeTable(ParquetTable):
+    """A feed of changes: a row is added with ``_change`` 1, and withdrawn by repeating it with -1."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, f"{schema}, {CHANGE} bigint")
+        self.columns = self.schema.names[:-1]
+
+    def read(self) -> DataFrame:
+        """The rows that stand."""
+        return standing_rows(super().read())
+
+
+def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The changes that turn one set of rows into another."""
+    return _net(before.withColumn(CHANGE, F.lit(-1)).unionByName(after.withColumn(CHANGE, F.lit(1))))
+
+
+def standing_rows(changes: DataFrame) -> DataFrame:
+    """The rows that some changes leave."""
+    return _net(changes).drop(CHANGE)
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    totals = changes.groupBy(*changes.drop(CHANGE).columns).agg(F.sum(CHANGE).alias(CHANGE))
+    return totals.where(F.col(CHANGE) != 0)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at ``path``, whichever job keeps it."""
     files, everything = Storage(spark, path), spark.read.parquet(path)
@@ -175,7 +265,8 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     schema, keys = everything.drop("generation", "commit").schema, files.names("_key/*")
     if keys:
         return KeyedTable(spark, path, schema, keys[0].split(",")).read()
-    return ParquetTable(spark, path, schema).read()
+    rows = ParquetTable(spark, path, schema).read()
+    return standing_rows(rows) if CHANGE in rows.columns else rows
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

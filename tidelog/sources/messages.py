@@ -10,9 +10,12 @@ A location is one of:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +68,25 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def from_text(lines: DataFrame) -> DataFrame:
-    """Messages from the rows of Spark's text source. Files carry no numbers and no shards."""
+    """Messages from the rows of Spark's text source. Files carry no shards.
+
+    ``seq`` is a hash of the file's path plus the line's place in it, so that every load of a file
+    orders its lines alike.
+    """
+
+    def numbered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Spark's own row counters are not allowed on streams. Only numbers pass through here.
+        last_start, count = None, 0
+        for batch in batches:
+            starts, places = batch.to_numpy(), np.arange(len(batch))
+            opens = np.concatenate([[starts[0] != last_start], starts[1:] != starts[:-1]])
+            within = places - np.maximum.accumulate(np.where(opens, places, -count))
+            last_start, count = starts[-1], within[-1] + 1
+            yield pa.array(starts + within)
+
+    split_start = F.expr("shiftright(xxhash64(_metadata.file_path), 1) + _metadata.file_block_start")
     return lines.select(
-        F.lit(None).cast("bigint").alias("seq"),
+        F.arrow_udf(numbered, "bigint").asNondeterministic()(split_start).alias("seq"),
         F.lit(None).cast("int").alias("shard"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -9,11 +12,19 @@ class Storage:
     """The few file operations that jobs need besides reading and writing DataFrames."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._claimed: set[str] = set()
         self.root = root.rstrip("/")
 
+    @cached_property
+    def _join_paths(self) -> Callable[[object], str]:
+        """Joins the paths of a listing in the JVM, so that one call fetches any number of them."""
+        paths_of = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        as_sequence = getattr(self._jvm, "scala.Predef").genericWrapArray
+        return lambda listing: as_sequence(paths_of(listing)).mkString("\n")
+
     def path(self, name: str) -> str:
         """The full path of ``name``."""
         return f"{self.root}/{name}"
@@ -26,11 +37,16 @@ class Storage:
         """Whether there is a file or folder called ``name``."""
         return self._fs.exists(self._path(self.path(name)))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths below the root that match ``pattern``."""
+        found = self._fs.globStatus(self._path(self.path(pattern)))
+        paths = self._join_paths(found).split("\n") if found else []
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
+
     def names(self, pattern: str) -> list[str]:
-        """The sorted names that match the one part of ``pattern`` that holds a ``*``."""
-        found = self._fs.globStatus(self._path(self.path(pattern))) or []
-        depth = pattern[pattern.index("*") :].count("/") + 1
-        return sorted(entry.getPath().toString().split("/")[-depth] for entry in found)
+        """The sorted names that match the first part of ``pattern`` that holds a ``*``."""
+        depth = pattern[: pattern.index("*")].count("/")
+        return sorted(path.split("/")[depth] for path in self.matches(pattern))
 
     def numbers(self, pattern: str) -> list[int]:
         """Like ``names`` for folders called ``<label>=<number>``: their sorted numbers."""

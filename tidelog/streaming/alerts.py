@@ -9,28 +9,31 @@ from tidelog.functions.columns import fan_out, present
 from tidelog.functions.fields import is_error
 from tidelog.functions.times import floor_to
 from tidelog.operators.joins import look_up
-from tidelog.operators.ordered import OrderedGroups, following, previous
+from tidelog.operators.ordered import OrderedGroups, previous
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
-from tidelog.sinks.parquet import ParquetTable
 from tidelog.sources.requests import with_arrival
 from tidelog.sources.tables import read_table
-from tidelog.streaming.carry import CarryJob, Step
-from tidelog.streaming.job import DISORDER_MS
+from tidelog.streaming.activity import sessions_of, with_activity
+from tidelog.streaming.recount import GRACE_MS, FindingsJob, Step
 from tidelog.streaming.replay import replay
 from tidelog.workspace import output_folder
 
 
+def with_outcome(requests: DataFrame, settings: MetricSettings) -> DataFrame:
+    """Add ``arrived_ms`` and ``failed``, which is null without a usable status."""
+    return with_arrival(requests).withColumn("failed", is_error(settings.error_status))
+
+
 def streak_heads(requests: DataFrame, length: int) -> DataFrame:
     """The first ``length`` errors of each run of a session's consecutive errors.
 
-    Each has its place ``nth`` in the run, the run's ``first_seq``, and ``is_open``, which is true
-    if no other request has ended the run yet.
+    Each has its place ``nth`` in the run, and the run's ``first_seq``.
     """
     order = ["arrived_us", "seq"]
     errors = (
         OrderedGroups.of(requests, ["session_id"], order, drop_copies=True)
         .derive(other=F.when(~F.col("failed"), F.col("seq")))
-        .scan(began_after=previous("other"), ended_by=following("other"))
+        .scan(began_after=previous("other"))
         .rows.where("failed")
     )
     # Spark applies the limit on the row number before the shuffle, so a long run stays spread.
@@ -38,50 +41,61 @@ def streak_heads(requests: DataFrame, length: int) -> DataFrame:
     return (
         errors.withColumn("nth", F.row_number().over(streak))
         .where(F.col("nth") <= length)
-        .withColumns({"first_seq": F.first("seq").over(streak), "is_open": F.isnull("ended_by")})
-        .drop("other", "began_after", "ended_by")
+        .withColumn("first_seq", F.first("seq").over(streak))
+        .drop("other", "began_after")
     )
 
 
-class ErrorStreakJob(CarryJob):
-    """Appends one alert to ``<output>/alerts`` when a session gets ``length`` errors in a row."""
+class ErrorStreakJob(FindingsJob):
+    """Appends one alert to ``<output>/alerts`` as soon as a session gets ``length`` errors in a row.
+
+    A session's past is read only if its last active minutes had errors.
+    """
 
     reads = ("seq", "arrived_at", "session_id", "response_code")
+    key = "session_id"
+    entry_schema = "session_id string, arrived_us bigint, seq bigint, failed boolean, until_ms bigint"
+    table_name = "alerts"
+    schema = "alert_seq bigint, session_id string, first_seq bigint, alert_ms bigint"
 
     def __init__(
         self,
         spark: SparkSession,
         output: str,
         settings: MetricSettings = DEFAULT_SETTINGS,
-        disorder_ms: int = DISORDER_MS,
         length: int = 3,
     ) -> None:
-        super().__init__(spark, output, disorder_ms)
+        super().__init__(spark, output)
         self.settings = settings
         self.length = length
-        schema = "alert_seq bigint, session_id string, first_seq bigint, alert_ms bigint"
-        self.table = ParquetTable(spark, f"{self.output}/alerts", schema)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return with_arrival(source.where(present("session_id"))).select(
+        return with_activity(with_outcome(source, self.settings).drop("response_code"))
+
+    def entries(self, rows: DataFrame) -> DataFrame:
+        return rows.where(present("session_id", "arrived_ms")).selectExpr(
             "session_id",
-            "arrived_ms",
-            F.unix_micros("arrived_at").alias("arrived_us"),
+            "unix_micros(arrived_at) AS arrived_us",
             "seq",
-            is_error(self.settings.error_status).eqNullSafe(True).alias("failed"),
+            "failed IS TRUE AS failed",
+            "arrived_ms AS until_ms",
         )
 
-    def advance(self, rows: DataFrame, step: Step) -> DataFrame:
-        in_final_order = step.is_settled("arrived_ms")
-        heads = step.cache(streak_heads(rows.where(in_final_order), self.length))
-        alerts = heads.where((F.col("nth") == self.length) & step.has_just_settled("arrived_ms"))
-        self.table.append(
-            alerts.withColumnsRenamed({"seq": "alert_seq", "arrived_ms": "alert_ms"}), step.load_id
+    def needed_from(self, rows: DataFrame, step: Step) -> int:
+        """Go back ``length`` active minutes of each session, but not past one without an error."""
+        (needed_ms,) = (
+            sessions_of(rows)
+            .withColumn("past", F.expr("reverse(filter(minutes, m -> m < array_min(batch_minutes)))"))
+            .withColumn("calm_ms", F.expr("array_max(array_except(past, failed_minutes))"))
+            .withColumn("open", F.expr("filter(past, m -> calm_ms IS NULL OR m > calm_ms)"))
+            .selectExpr(f"min(array_min(batch_minutes || slice(open, 1, {self.length})))")
+            .first()
         )
-        return heads.where("is_open").select(*rows.columns).union(rows.where(~in_final_order))
+        return step.earliest_ms if needed_ms is None else needed_ms
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def findings(self, entries: DataFrame) -> DataFrame:
+        alerts = streak_heads(entries, self.length).where(F.col("nth") == self.length)
+        return alerts.withColumnsRenamed({"seq": "alert_seq", "until_ms": "alert_ms"})
 
 
 def unrecovered(answers: DataFrame, within_ms: int) -> DataFrame:
@@ -112,39 +126,43 @@ def unrecovered(answers: DataFrame, within_ms: int) -> DataFrame:
     )
 
 
-class UnrecoveredErrorJob(CarryJob):
+class UnrecoveredErrorJob(FindingsJob):
     """Appends an error to ``<output>/errors`` once the time-out has passed without a success."""
 
     reads = ("seq", "arrived_at", "session_id", "url", "response_code")
+    key = "session_id"
+    table_name = "errors"
+    schema = "seq bigint, session_id string, url string, arrived_ms bigint"
+    entry_schema = f"{schema}, failed boolean, until_ms bigint"
+    waits = True
 
     def __init__(
         self,
         spark: SparkSession,
         output: str,
         settings: MetricSettings = DEFAULT_SETTINGS,
-        disorder_ms: int = DISORDER_MS,
+        grace_ms: int = GRACE_MS,
     ) -> None:
-        super().__init__(spark, output, disorder_ms)
+        super().__init__(spark, output, grace_ms)
         self.settings = settings
-        schema = "seq bigint, session_id string, url string, arrived_ms bigint"
-        self.table = ParquetTable(spark, f"{self.output}/errors", schema)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return (
-            with_arrival(source)
-            .withColumn("failed", is_error(self.settings.error_status))
-            .where(present("session_id", "failed"))
-            .selectExpr("seq", "session_id", "if(failed, url, NULL) AS url", "arrived_ms", "failed")
+        return with_outcome(source, self.settings).selectExpr(
+            "seq", "session_id", "if(failed, url, NULL) AS url", "arrived_ms", "failed"
         )
 
-    def advance(self, rows: DataFrame, step: Step) -> DataFrame:
-        deadline_ms = F.col("arrived_ms") + self.settings.timeout_ms
-        errors = unrecovered(rows, self.settings.timeout_ms)
-        self.table.append(errors.where(step.has_just_settled(deadline_ms)), step.load_id)
-        return rows.where(~step.is_settled(deadline_ms))
+    def entries(self, rows: DataFrame) -> DataFrame:
+        return rows.where(present("session_id", "failed")).selectExpr(
+            "seq",
+            "session_id",
+            "if(failed, url, NULL) AS url",
+            "arrived_ms",
+            "failed",
+            f"arrived_ms + {self.settings.timeout_ms} AS until_ms",
+        )
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def findings(self, entries: DataFrame) -> DataFrame:
+        return unrecovered(entries, self.settings.timeout_ms).withColumnRenamed("until_ms", "due_ms")
 
 
 def stream_error_streaks(

@@ -9,14 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidelog.functions.columns import present
 from tidelog.functions.lines import TEXT_FIELDS, parse_lines
 from tidelog.functions.times import MINUTE_MS, floor_to, utc_date, utc_hour
-from tidelog.sinks.parquet import ParquetTable
 from tidelog.sinks.quarantine import QUARANTINE_SCHEMA, malformed
 from tidelog.sources.messages import TEXT_SCHEME, read_messages
 from tidelog.sources.requests import with_arrival
 from tidelog.sources.tables import SCHEMAS, read_table
 from tidelog.storage import Storage
-from tidelog.streaming.carry import CarryJob, Step
-from tidelog.streaming.job import DISORDER_MS, StreamJob
+from tidelog.streaming.job import StreamJob
+from tidelog.streaming.recount import FindingsJob
 from tidelog.streaming.replay import replay
 from tidelog.workspace import output_folder
 
@@ -43,8 +42,7 @@ class IngestJob(StreamJob):
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = parse_lines(source)
         requests = parsed.where(present("ts_ms")).select(
-            # Lines from files have no number, and without one they would pass for copies.
-            F.expr("coalesce(seq, xxhash64(uuid())) AS seq"),
+            "seq",
             "arrived_at",
             F.timestamp_millis("ts_ms").alias("ts"),
             *TEXT_FIELDS,
@@ -113,33 +111,32 @@ def first_sendings(messages: DataFrame, memory_ms: int) -> DataFrame:
     )
 
 
-class DropResentJob(CarryJob):
-    """Appends to ``<output>/messages`` all but the lines that a sender retried."""
+class DropResentJob(FindingsJob):
+    """Appends to ``<output>/messages`` all but the lines that a sender retried.
+
+    A line is compared only with those of the ``memory_ms`` before it.
+    """
 
     reads = ("seq", "arrived_at", "line")
+    key = "line_hash"
+    table_name = "messages"
+    schema = "seq bigint, arrived_ms bigint, line string"
+    entry_schema = f"{schema}, line_hash bigint, until_ms bigint"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        memory_ms: int = MINUTE_MS,
-        disorder_ms: int = DISORDER_MS,
-    ) -> None:
-        super().__init__(spark, output, disorder_ms)
+    def __init__(self, spark: SparkSession, output: str, memory_ms: int = MINUTE_MS) -> None:
+        super().__init__(spark, output)
         self.memory_ms = memory_ms
-        schema = "seq bigint, arrived_ms bigint, line string"
-        self.table = ParquetTable(spark, f"{self.output}/messages", schema)
 
     def plan(self, source: DataFrame) -> DataFrame:
         return with_arrival(source).where(present("line")).select("seq", "arrived_ms", "line")
 
-    def advance(self, rows: DataFrame, step: Step) -> DataFrame:
-        kept = first_sendings(rows, self.memory_ms)
-        self.table.append(kept.where(step.has_just_settled("arrived_ms")), step.load_id)
-        return rows.where(~step.is_settled(F.col("arrived_ms") + self.memory_ms))
+    def entries(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            "*", "xxhash64(line) AS line_hash", f"arrived_ms + {self.memory_ms} AS until_ms"
+        )
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def findings(self, entries: DataFrame) -> DataFrame:
+        return first_sendings(entries, self.memory_ms)
 
 
 def stream_ingest_weblog(

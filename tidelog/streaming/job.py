@@ -17,8 +17,6 @@ from tidelog.sinks.parquet import KeyedTable
 from tidelog.storage import Storage
 from tidelog.workspace import unique_name
 
-# How far the shards of a source may be read out of step, unless a job is told otherwise.
-DISORDER_MS = 60_000
 POLL_SECONDS = 0.05
 # These apply to a query unless the session sets them itself.
 STREAM_DEFAULTS = {
@@ -152,6 +150,8 @@ class TableJob(StreamJob):
 class UpsertJob(TableJob):
     """A streaming aggregate, kept in Spark's state store, whose changed rows are upserted.
 
+    There is no watermark, so a row counts however late it is read.
+
     Attributes:
         table_name: the folder of the job's table within its output folder.
         schema: the table's columns.
@@ -162,15 +162,10 @@ class UpsertJob(TableJob):
     schema: str
     key: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, output: str, disorder_ms: int = DISORDER_MS) -> None:
+    def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.disorder_ms = disorder_ms
         self.table = KeyedTable(spark, f"{self.output}/{self.table_name}", self.schema, self.key)
 
-    def with_watermark(self, rows: DataFrame) -> DataFrame:
-        """Let Spark release a window's state once arrivals are ``disorder_ms`` past its end."""
-        return rows.withWatermark("arrived_at", f"{self.disorder_ms} milliseconds")
-
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch)
 

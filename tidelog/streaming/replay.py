@@ -1,8 +1,8 @@
 """Replaying a retained table through a streaming job, in the order in which it arrived.
 
 A file stream hands over whole files, and those of a table can be in any order. So the columns
-that the job reads are first laid out in *slices* of arrival time, which then reach the stream one
-after the other. No row is added, changed or left out.
+that the job reads are first laid out in equally full *slices* of arrival time, which then reach
+the stream one after the other. No row is added, changed or left out.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.operators.ordered import number_by_cuts
 from tidelog.session import configured, task_count
 from tidelog.sources.tables import stream_files
 from tidelog.storage import Storage
@@ -49,19 +50,17 @@ class Feed:
         self._files.make_folder("arrived")
         self.stream = stream_files(spark, self._files.path("arrived"), retained.schema)
 
-        arrived = "unix_millis(arrived_at)"
-        rows, first, last = retained.selectExpr(
-            "count(*)", f"min({arrived})", f"max({arrived})"
-        ).first()
+        rows = retained.count()
         slices = max(
             int(spark.conf.get(SLICES_SETTING, str(DEFAULT_MIN_SLICES))),
             math.ceil(rows / (MAX_ROWS_PER_TASK * task_count(spark))),
         )
         self.tasks = min(2 + rows // (slices * MIN_ROWS_PER_TASK), task_count(spark))
         if rows:
-            number = F.expr(f"({arrived} - {first}) DIV {(last - first) // slices + 1}")
+            arrived, shares = F.unix_millis("arrived_at"), [(n + 1) / slices for n in range(slices)]
+            (ends,) = retained.agg(F.percentile_approx(arrived, shares, 20 * slices)).first()
+            sliced = number_by_cuts(retained, F.array(arrived), [[ms] for ms in ends[:-1]], "slice")
             with configured(spark, SLICING_CONFIG):
-                sliced = retained.withColumn("slice", number)
                 sliced.write.partitionBy("slice").parquet(self._files.path("due"))
         self._due = deque(self._files.numbers("due/slice=*"))
 

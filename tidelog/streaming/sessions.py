@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.columns import flag, present
@@ -10,11 +10,12 @@ from tidelog.functions.fields import is_error, is_fresh
 from tidelog.functions.times import MINUTE_MS, floor_to
 from tidelog.operators.visits import merge_into_visits
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
-from tidelog.sinks.parquet import KeyedTable, ParquetTable, write_marked
+from tidelog.sinks.parquet import CHANGE, KeyedTable, changes_between, standing_rows, write_marked
 from tidelog.sources.requests import from_messages, from_records, in_sessions, with_arrival
 from tidelog.sources.tables import read_table
-from tidelog.streaming.carry import BEGINNING_MS, CarryJob, Step
-from tidelog.streaming.job import DISORDER_MS, UpsertJob
+from tidelog.streaming.activity import sessions_of, with_activity
+from tidelog.streaming.job import UpsertJob
+from tidelog.streaming.recount import BEGINNING_MS, GRACE_MS, FindingsJob, RecountJob, Step
 from tidelog.streaming.replay import replay
 from tidelog.workspace import output_folder
 
@@ -47,109 +48,107 @@ class LastSeenJob(UpsertJob):
         )
 
 
-class VisitEndJob(CarryJob):
-    """Appends a visit to ``<output>/visits`` once no request can extend it any more.
+class VisitEndJob(FindingsJob):
+    """Appends a visit to ``<output>/visits`` once no request in time can extend it any more.
 
-    Open visits are carried, so a late request can still join two of them.
+    The journal holds the changes of the visits, open ones too, so a late request can join two.
     """
 
     reads = ("seq", "arrived_at", "ts", "session_id", "response_code")
+    key = "session_id"
+    table_name = "visits"
+    schema = "session_id string, start_ms bigint, expires_ms bigint, requests bigint, errors bigint"
+    entry_schema = f"{schema}, until_ms bigint, {CHANGE} bigint"
+    waits = True
 
     def __init__(
         self,
         spark: SparkSession,
         output: str,
         settings: MetricSettings = DEFAULT_SETTINGS,
-        disorder_ms: int = DISORDER_MS,
+        grace_ms: int = GRACE_MS,
     ) -> None:
-        super().__init__(spark, output, disorder_ms)
+        super().__init__(spark, output, grace_ms)
         self.settings = settings
-        schema = (
-            "session_id string, start_ms bigint, expires_ms bigint, requests bigint, errors bigint"
-        )
-        self.table = ParquetTable(spark, f"{self.output}/visits", schema)
 
     def plan(self, source: DataFrame) -> DataFrame:
         in_time = in_sessions(from_records(source)).where(is_fresh(self.settings.timeout_ms))
-        return in_time.select("seq", "arrived_ms", "ts_ms", "session_id", "response_code")
+        return in_time.select("arrived_ms", "ts_ms", "session_id", "response_code")
 
-    def as_state(self, rows: DataFrame) -> DataFrame:
+    def entries(self, rows: DataFrame) -> DataFrame:
+        expires_ms = F.col("ts_ms") + self.settings.timeout_ms
         return rows.select(
             "session_id",
             F.col("ts_ms").alias("start_ms"),
-            F.col("ts_ms").alias("end_ms"),
+            expires_ms.alias("expires_ms"),
             F.lit(1).alias("requests"),
             flag(is_error(self.settings.error_status)).alias("errors"),
+            # A request made just as the visit expires is still admitted one time-out later.
+            (expires_ms + self.settings.timeout_ms).alias("until_ms"),
+            F.lit(None).cast("bigint").alias(CHANGE),
         )
 
-    def advance(self, rows: DataFrame, step: Step) -> DataFrame:
+    def findings(self, entries: DataFrame) -> DataFrame:
+        requests = entries.where(F.isnull(CHANGE)).drop(CHANGE)
+        stretches = standing_rows(entries.where(present(CHANGE))).unionByName(requests)
         timeout_ms = self.settings.timeout_ms
-        merged = merge_into_visits(rows, timeout_ms, {"requests": F.sum, "errors": F.sum})
-        visits = step.cache(merged.drop("visit_no"))
-        expires_ms = F.col("end_ms") + timeout_ms
-        # A request made just as the visit expires is still admitted one time-out later.
-        is_over = step.is_settled(expires_ms + timeout_ms)
-        self.table.append(visits.where(is_over).withColumn("expires_ms", expires_ms), step.load_id)
-        return visits.where(~is_over)
+        visits = merge_into_visits(
+            stretches.withColumn("end_ms", F.col("expires_ms") - timeout_ms),
+            timeout_ms,
+            {"expires_ms": F.max, "requests": F.sum, "errors": F.sum, "until_ms": F.max},
+        )
+        return visits.select(*self.table.columns, F.col("until_ms").alias("due_ms"))
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def to_journal(self, new: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+        return changes_between(before, after).withColumnRenamed("due_ms", "until_ms")
 
 
-class NewSessionsJob(CarryJob):
+class NewSessionsJob(RecountJob):
     """Upserts each minute's new and returning sessions into ``<output>/minutes``.
 
-    Spark's state store remembers every session's first minute, so a micro-batch costs the same
-    however many sessions are known. The ``saved`` sessions enter it once, with the first
-    micro-batch. Only the sessions of the minutes that are still open are carried.
+    Spark's state store remembers every session's minutes, so a micro-batch costs the same however
+    many sessions are known. The ``saved`` sessions enter it once, with the first micro-batch.
     """
 
     reads = ("arrived_at", "session_id")
 
-    def __init__(
-        self, spark: SparkSession, output: str, saved: DataFrame, disorder_ms: int = DISORDER_MS
-    ) -> None:
-        super().__init__(spark, output, disorder_ms)
-        self.saved = saved.select("session_id", F.lit(BEGINNING_MS).alias("minute_ms"))
+    def __init__(self, spark: SparkSession, output: str, saved: DataFrame | None = None) -> None:
+        super().__init__(spark, output)
+        self.saved = saved
         schema = "minute_ms bigint, new_sessions bigint, returning_sessions bigint"
         self.table = KeyedTable(spark, f"{self.output}/minutes", schema, key=["minute_ms"])
 
     def plan(self, source: DataFrame) -> DataFrame:
+        requests = with_arrival(source).select("session_id", "arrived_ms", F.lit(False).alias("failed"))
+        if self.saved is None:
+            return with_activity(requests)
+        known = self.saved.select("session_id", F.lit(BEGINNING_MS).alias("minute_ms"))
         if not self.checkpoint.exists("saved/_SUCCESS"):
-            write_marked(self.saved, self.checkpoint.path("saved"))
-        reader = source.sparkSession.readStream.schema(self.saved.schema)
-        sightings = with_arrival(source.where(present("session_id"))).select(
-            "session_id", floor_to("arrived_ms", MINUTE_MS).alias("minute_ms"), "arrived_ms"
-        )
-        # In update mode, this gives one row for each session that the micro-batch holds.
-        first_minutes = (
-            sightings.drop("arrived_ms")
-            .union(reader.parquet(self.checkpoint.path("saved")))
-            .groupBy("session_id")
-            .agg(F.min("minute_ms").alias("first_minute_ms"))
-        )
-        return sightings.unionByName(first_minutes, allowMissingColumns=True)
-
-    def as_state(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("arrived_ms")
+            write_marked(known, self.checkpoint.path("saved"))
+        reader = source.sparkSession.readStream.schema(known.schema)
+        return with_activity(requests, reader.parquet(self.checkpoint.path("saved")))
 
     def advance(self, rows: DataFrame, step: Step) -> DataFrame:
-        first_minute = F.min(F.min("first_minute_ms")).over(Window.partitionBy("session_id"))
-        seen = step.cache(
-            rows.groupBy("session_id", "minute_ms")
-            .agg(first_minute.alias("first_minute_ms"))
-            .where(present("minute_ms"))
+        # If the batch holds a session's first minute, the next one may have passed for the first.
+        demoted = "slice(array_except(minutes, batch_minutes), 1, 1)"
+        judged = f"if(array_contains(batch_minutes, minutes[0]), {demoted}, array()) || batch_minutes"
+        new = step.cache(
+            sessions_of(rows)
+            .withColumn("minute_ms", F.explode(F.expr(judged)))
+            .selectExpr("session_id", "minute_ms = minutes[0] AS is_new", "minute_ms AS until_ms")
         )
+        from_ms = step.earliest_ms - step.earliest_ms % MINUTE_MS
         self.table.upsert(
-            seen.groupBy("minute_ms").agg(
-                F.expr("count_if(minute_ms = first_minute_ms) AS new_sessions"),
-                F.expr("count_if(minute_ms > first_minute_ms) AS returning_sessions"),
+            new.union(self.journal_since(from_ms, new.schema))
+            .groupBy("session_id", F.col("until_ms").alias("minute_ms"))
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .groupBy("minute_ms")
+            .agg(
+                F.expr("count_if(is_new) AS new_sessions"),
+                F.expr("count_if(NOT is_new) AS returning_sessions"),
             )
         )
-        return seen.where(~step.is_settled(F.col("minute_ms") + (MINUTE_MS - 1)))
-
-    def finish(self) -> None:
-        """Nothing waits for the end of the input: open minutes are in the table already."""
+        return new
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -12,9 +12,9 @@ from tidelog.plans.models.response_time import (
     train_response_time_model,
     with_traits,
 )
-from tidelog.plans.models.training import ModelFolder
+from tidelog.plans.models.training import ModelFolder, is_held_out
 from tidelog.sources.requests import read_records
-from tidelog.streaming.job import DISORDER_MS, UpsertJob
+from tidelog.streaming.job import UpsertJob
 from tidelog.streaming.replay import replay
 from tidelog.workspace import output_folder
 
@@ -32,21 +32,16 @@ class SlowAnswersJob(UpsertJob):
     key = ("minute_ms",)
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        model: PipelineModel,
-        disorder_ms: int = DISORDER_MS,
-        factor: float = 3.0,
+        self, spark: SparkSession, output: str, model: PipelineModel, factor: float = 3.0
     ) -> None:
-        super().__init__(spark, output, disorder_ms)
+        super().__init__(spark, output)
         self.model = model
         self.factor = factor
 
     def plan(self, source: DataFrame) -> DataFrame:
         ratio = F.expr("(actual_ms + 1) / (expected_ms + 1)")
         return (
-            self.with_watermark(expect_response_time(self.model, with_traits(source)))
+            expect_response_time(self.model, with_traits(source))
             .groupBy(F.window("arrived_at", "1 minute"))
             .agg(
                 F.count("*").alias("requests"),
@@ -57,13 +52,21 @@ class SlowAnswersJob(UpsertJob):
         )
 
 
-def stream_slow_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn the usual response times, then stream how far each minute's answers fall behind."""
+def stream_slow_answers(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Stream how far each minute's answers fall behind the response times that a model expects.
+
+    With the model saved in ``model_dir``, all requests are judged. Without one, a model is first
+    trained on the held-in sessions, and judges only the requests that it has not learned from.
+    """
     folder = output_folder(spark, output, "stream_slow_answers")
-    requests = read_records(spark, data_dir)
-    model = train_response_time_model(timed_requests(requests))
-    job = SlowAnswersJob(spark, folder, ModelFolder(spark, f"{folder}/model").save(model))
-    return replay(requests, job)
+    requests, models = read_records(spark, data_dir), ModelFolder(spark, model_dir or f"{folder}/model")
+    if model_dir is not None:
+        return replay(requests, SlowAnswersJob(spark, folder, models.load()))
+    model = models.save(train_response_time_model(timed_requests(requests).where("NOT held_out")))
+    unseen = requests.where(~is_held_out().eqNullSafe(False))
+    return replay(unseen, SlowAnswersJob(spark, folder, model))
 
 
 JOBS = [stream_slow_answers]

@@ -7,16 +7,19 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidelog.operators.sections import Sections
 from tidelog.plans.models.training import ModelFolder
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.database import Database
-from tidelog.sources.messages import read_messages
+from tidelog.sources.messages import KAFKA_SCHEME, TEXT_SCHEME, read_messages
+from tidelog.sources.requests import from_messages
 from tidelog.sources.tables import SCHEMAS, read_table, stream_files
 from tidelog.streaming.alerts import ErrorStreakJob, UnrecoveredErrorJob
 from tidelog.streaming.ingest import DropResentJob, IngestJob
-from tidelog.streaming.job import DISORDER_MS, StreamJob
+from tidelog.streaming.job import StreamJob
+from tidelog.streaming.recount import GRACE_MS
 from tidelog.streaming.samples import SampleMergeJob
 from tidelog.streaming.sessions import LastSeenJob, NewSessionsJob, VisitEndJob
 from tidelog.streaming.slow_answers import SlowAnswersJob
@@ -31,7 +34,7 @@ class Deployment:
     spark: SparkSession
     output: str
     settings: MetricSettings = DEFAULT_SETTINGS
-    disorder_ms: int = DISORDER_MS
+    grace_ms: int = GRACE_MS
     data_dir: str | None = None
     target: str | Database | None = None
     model_dir: str | None = None
@@ -56,51 +59,58 @@ class StandingJob:
     feed: str
     create: Callable[[Deployment], StreamJob]
 
-    def open_source(self, spark: SparkSession, location: str) -> DataFrame:
-        """The job's stream: the log topic, or a folder to which Parquet files are added."""
+    def open_source(self, spark: SparkSession, location: str, raw: bool = False) -> DataFrame:
+        """The job's stream: the log topic, or a folder to which Parquet files are added.
+
+        A job on requests parses the topic's well-formed lines. It takes a Parquet folder to hold
+        requests, or messages if it is ``raw``.
+        """
         if self.feed == "weblog_lines":
             return read_messages(spark, location, streaming=True)
+        if self.feed == "weblog_records" and (raw or location.startswith((KAFKA_SCHEME, TEXT_SCHEME))):
+            requests = from_messages(read_messages(spark, location, streaming=True))
+            return requests.withColumn("ts", F.timestamp_millis("ts_ms"))
         return stream_files(spark, location, SCHEMAS[self.feed])
 
 
 STANDING_JOBS = {
     "ingest": StandingJob("weblog_lines", lambda d: IngestJob(d.spark, d.output)),
     "drop-resent": StandingJob(
-        "weblog_lines", lambda d: DropResentJob(d.spark, d.output, disorder_ms=d.disorder_ms)
+        "weblog_lines", lambda d: DropResentJob(d.spark, d.output)
     ),
     "last-seen": StandingJob("weblog_lines", lambda d: LastSeenJob(d.spark, d.output, d.settings)),
     "event-time-stats": StandingJob(
         "weblog_records",
-        lambda d: EventTimeStatsJob(d.spark, d.output, d.settings, disorder_ms=d.disorder_ms),
+        lambda d: EventTimeStatsJob(d.spark, d.output, d.settings),
     ),
     "visits": StandingJob(
-        "weblog_records", lambda d: VisitEndJob(d.spark, d.output, d.settings, d.disorder_ms)
+        "weblog_records", lambda d: VisitEndJob(d.spark, d.output, d.settings, d.grace_ms)
     ),
     "new-sessions": StandingJob(
         "weblog_records",
-        lambda d: NewSessionsJob(d.spark, d.output, d.table("saved_sessions"), d.disorder_ms),
+        lambda d: NewSessionsJob(d.spark, d.output, d.table("saved_sessions")),
     ),
     "error-streaks": StandingJob(
-        "weblog_records", lambda d: ErrorStreakJob(d.spark, d.output, d.settings, d.disorder_ms)
+        "weblog_records", lambda d: ErrorStreakJob(d.spark, d.output, d.settings)
     ),
     "unrecovered-errors": StandingJob(
         "weblog_records",
-        lambda d: UnrecoveredErrorJob(d.spark, d.output, d.settings, d.disorder_ms),
+        lambda d: UnrecoveredErrorJob(d.spark, d.output, d.settings, d.grace_ms),
     ),
     "section-traffic": StandingJob(
         "weblog_records",
         lambda d: SectionTrafficJob(
-            d.spark, d.output, Sections(d.table("url_sections")), d.settings, d.disorder_ms
+            d.spark, d.output, Sections(d.table("url_sections")), d.settings
         ),
     ),
     "top-pages": StandingJob(
-        "weblog_records", lambda d: TopPagesJob(d.spark, d.output, disorder_ms=d.disorder_ms)
+        "weblog_records", lambda d: TopPagesJob(d.spark, d.output)
     ),
     "rate-limit": StandingJob(
-        "weblog_records", lambda d: RateLimitJob(d.spark, d.output, disorder_ms=d.disorder_ms)
+        "weblog_records", lambda d: RateLimitJob(d.spark, d.output)
     ),
     "slow-answers": StandingJob(
-        "weblog_records", lambda d: SlowAnswersJob(d.spark, d.output, d.model(), d.disorder_ms)
+        "weblog_records", lambda d: SlowAnswersJob(d.spark, d.output, d.model())
     ),
     "merge-samples": StandingJob(
         "metric_samples",

@@ -1,14 +1,14 @@
 """The stats table, kept current from a stream.
 
-The carried state is the marks of the census: one row per live session, plus the ticks that are
-not settled yet. Those ticks are written as soon as they are known and replaced when they change.
+The journal holds the marks of the census. A tick is written as soon as it is known, and counted
+again from the marks in force if a later micro-batch reaches back to it.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.columns import present
@@ -30,13 +30,16 @@ from tidelog.sinks.quarantine import quarantine_table
 from tidelog.sinks.stats import StatsTable
 from tidelog.sources.requests import from_records, in_sessions, with_arrival
 from tidelog.sources.tables import read_table
-from tidelog.streaming.carry import BEGINNING_MS, CarryJob, Step, set_aside
-from tidelog.streaming.job import DISORDER_MS, await_batch
+from tidelog.streaming.job import await_batch
+from tidelog.streaming.recount import BEGINNING_MS, RecountJob, Step
 from tidelog.streaming.replay import open_replay, replay
 from tidelog.workspace import output_folder
 
+# In live mode, a line that has waited longer than this belongs to a backlog.
+BACKLOG_MS = 60_000
 
-class RecordStatsJob(CarryJob):
+
+class RecordStatsJob(RecountJob):
     """Upserts one stats row per tick, quiet ticks included, from a stream of request records.
 
     The table is ``<output>/stats`` unless ``target`` names another folder or a database.
@@ -50,30 +53,28 @@ class RecordStatsJob(CarryJob):
         output: str,
         census: Census,
         target: str | Database | None = None,
-        disorder_ms: int = DISORDER_MS,
     ) -> None:
-        super().__init__(spark, output, disorder_ms)
+        super().__init__(spark, output)
         self.census = census
         self.table = StatsTable(spark, target or f"{self.output}/stats")
 
     def plan(self, source: DataFrame) -> DataFrame:
         return in_sessions(from_records(source)).select(*COUNTED_COLUMNS)
 
-    def as_state(self, rows: DataFrame) -> DataFrame:
-        return self.census.mark_each(rows)
-
     def advance(self, rows: DataFrame, step: Step) -> DataFrame:
-        marks, tick_ms = step.cache(self.census.merge(rows)), self.census.tick_ms
-        if step.earliest_ms is not None:
-            from_ms = step.earliest_ms
-            if step.before.latest_ms != BEGINNING_MS:
-                from_ms = min(from_ms, step.before.latest_ms + tick_ms)
-            span = TickSpan.covering(from_ms, step.now.latest_ms, tick_ms)
-            self.table.upsert(as_stats(self.census.count(marks, span)))
-        return self.census.still_needed(marks, step.now.settled_ms)
-
-    def finish(self) -> None:
-        """Nothing waits for the end of the input: open ticks are in the table already."""
+        tick_ms, from_ms = self.census.tick_ms, step.earliest_ms
+        if step.before_ms != BEGINNING_MS:
+            from_ms = min(from_ms, step.before_ms + tick_ms)
+        span = TickSpan.covering(from_ms, step.latest_ms, tick_ms)
+        marks = self._marks_from(span.first_ms, rows, step)
+        self.table.upsert(as_stats(self.census.count(marks, span)))
+        return self.census.to_keep(marks)
+
+    def _marks_from(self, time_ms: int, rows: DataFrame, step: Step) -> DataFrame:
+        new = self.census.mark_each(rows)
+        widened = {name: F.lit(0).cast("bigint") for name in (*self.census.counters, "until_ms")}
+        kept = self.journal_since(time_ms, new.withColumns(widened).schema)
+        return step.cache(self.census.merge_new(new, kept))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -94,9 +95,8 @@ class LineStatsJob(RecordStatsJob):
             *COUNTED_COLUMNS, "shard", "reason", "if(reason IS NULL, NULL, line) AS line"
         )
 
-    def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
-        well_formed = set_aside(batch, present("reason"), self.quarantine, load_id)
-        return well_formed.select(*COUNTED_COLUMNS)
+    def refusal(self) -> tuple[Column, ParquetTable]:
+        return present("reason"), self.quarantine
 
 
 class WallClockStatsJob(LineStatsJob):
@@ -110,7 +110,7 @@ class WallClockStatsJob(LineStatsJob):
     def plan(self, source: DataFrame) -> DataFrame:
         now = F.current_timestamp()
         waited_ms = F.unix_millis(now) - F.unix_millis("arrived_at")
-        arrival = F.when(waited_ms.between(0, self.disorder_ms), F.col("arrived_at")).otherwise(now)
+        arrival = F.when(waited_ms.between(0, BACKLOG_MS), F.col("arrived_at")).otherwise(now)
         beats = source.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
         lines = super().plan(source.withColumn("arrived_at", arrival))
         return lines.unionByName(
@@ -122,7 +122,7 @@ class EventTimeStatsJob(RecordStatsJob):
     """Counted metrics by request time, so that a late request counts in its own tick.
 
     A request may arrive up to ``lateness_ms`` after its time; later ones go to
-    ``<output>/too_late``. A tick's state is released once nothing that late can reach it.
+    ``<output>/too_late``. Only the ticks that a micro-batch's own requests reach are written.
     """
 
     def __init__(
@@ -131,9 +131,9 @@ class EventTimeStatsJob(RecordStatsJob):
         output: str,
         settings: MetricSettings = DEFAULT_SETTINGS,
         lateness_ms: int = 30_000,
-        disorder_ms: int = DISORDER_MS,
     ) -> None:
-        super().__init__(spark, output, counting_census(settings), disorder_ms=disorder_ms)
+        super().__init__(spark, output, counting_census(settings))
+        self.settings = settings
         self.lateness_ms = lateness_ms
         schema = (
             "seq bigint, arrived_ms bigint, ts_ms bigint, session_id string, url string, "
@@ -141,17 +141,15 @@ class EventTimeStatsJob(RecordStatsJob):
         )
         self.too_late = ParquetTable(spark, f"{self.output}/too_late", schema)
 
-    def admit(self, batch: DataFrame, load_id: str) -> DataFrame:
-        return set_aside(batch, ~is_fresh(self.lateness_ms), self.too_late, load_id)
-
-    def as_state(self, rows: DataFrame) -> DataFrame:
-        return super().as_state(on_request_time(rows))
+    def refusal(self) -> tuple[Column, ParquetTable]:
+        return ~is_fresh(self.lateness_ms), self.too_late
 
     def advance(self, rows: DataFrame, step: Step) -> DataFrame:
-        marks = step.cache(self.census.merge(rows))
-        could_change = F.col("ts_ms") > step.before.settled_ms - self.lateness_ms
-        self.table.upsert(as_stats(self.census.count_busy(marks)).where(could_change))
-        return self.census.still_needed(marks, step.now.settled_ms - self.lateness_ms)
+        marks = self._marks_from(step.earliest_ms - self.lateness_ms, on_request_time(rows), step)
+        reach = f"sequence(tick_ms, tick_ms + {self.settings.timeout_ms}, {self.settings.tick_ms})"
+        reached = marks.where("is_new").select("tick_ms").distinct().selectExpr(f"explode({reach}) ts_ms")
+        self.table.upsert(as_stats(self.census.count_busy(marks).join(reached, "ts_ms", "left_semi")))
+        return self.census.to_keep(marks)
 
 
 def stats_stream(

@@ -1,4 +1,4 @@
-"""Live traffic tables, by windows of the arrival time. A repeated delivery counts again."""
+"""Live traffic tables, by windows of the arrival time."""
 
 from __future__ import annotations
 
@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.columns import present
 from tidelog.functions.fields import duration_ms, is_error, page
+from tidelog.functions.times import SECOND_MS, next_tick
 from tidelog.operators.sections import Sections
+from tidelog.operators.trailing import with_trailing_sums
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
+from tidelog.sinks.parquet import KeyedTable
+from tidelog.sources.requests import with_arrival
 from tidelog.sources.tables import read_table
-from tidelog.streaming.job import DISORDER_MS, UpsertJob
+from tidelog.streaming.job import UpsertJob
+from tidelog.streaming.recount import RecountJob, Step
 from tidelog.streaming.replay import replay
 from tidelog.workspace import cached, output_folder
 
 
 class SectionTrafficJob(UpsertJob):
-    """Upserts requests, errors and mean response time per minute and section."""
+    """Upserts requests, errors and mean response time per minute and section, repeats included."""
 
     reads = ("arrived_at", "url", "response_code", "response_time")
     table_name = "minutes"
@@ -29,15 +34,14 @@ class SectionTrafficJob(UpsertJob):
         output: str,
         sections: Sections,
         settings: MetricSettings = DEFAULT_SETTINGS,
-        disorder_ms: int = DISORDER_MS,
     ) -> None:
-        super().__init__(spark, output, disorder_ms)
+        super().__init__(spark, output)
         self.sections = sections
         self.settings = settings
 
     def plan(self, source: DataFrame) -> DataFrame:
         return (
-            self.with_watermark(self.sections.with_section(source))
+            self.sections.with_section(source)
             .groupBy(F.window("arrived_at", "1 minute"), "section_name")
             .agg(
                 F.count("*").alias("requests"),
@@ -48,38 +52,45 @@ class SectionTrafficJob(UpsertJob):
         )
 
 
-class RateLimitJob(UpsertJob):
-    """Upserts each address as soon as it has sent more than ``limit`` requests in a window.
+class RateLimitJob(RecountJob):
+    """Upserts an address as soon as more than ``limit`` of its requests arrive within ``window_ms``.
 
-    Windows overlap by half, so a burst of up to half their length always lies within one.
+    The window trails every single arrival, so a burst is caught at any offset, and a repeated
+    delivery counts once. ``<output>/offenders`` has the highest count in the second before ``end_ms``.
     """
 
-    reads = ("arrived_at", "ip_addr")
-    table_name = "offenders"
-    schema = "end_ms bigint, ip_addr string, requests bigint"
-    key = ("end_ms", "ip_addr")
+    reads = ("seq", "arrived_at", "ip_addr")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        limit: int = 10,
-        window_ms: int = 30_000,
-        disorder_ms: int = DISORDER_MS,
+        self, spark: SparkSession, output: str, limit: int = 10, window_ms: int = 30_000
     ) -> None:
-        super().__init__(spark, output, disorder_ms)
+        super().__init__(spark, output)
         self.limit = limit
         self.window_ms = window_ms
+        schema = "end_ms bigint, ip_addr string, requests bigint"
+        self.table = KeyedTable(spark, f"{self.output}/offenders", schema, ["end_ms", "ip_addr"])
 
     def plan(self, source: DataFrame) -> DataFrame:
-        length, slide = f"{self.window_ms} milliseconds", f"{self.window_ms // 2} milliseconds"
-        return (
-            self.with_watermark(source.where(present("ip_addr")))
-            .groupBy(F.window("arrived_at", length, slide), "ip_addr")
-            .agg(F.count("*").alias("requests"))
-            .where(F.col("requests") > self.limit)
-            .withColumn("end_ms", F.unix_millis("window.end"))
+        return with_arrival(source.where(present("ip_addr"))).drop("arrived_at")
+
+    def advance(self, rows: DataFrame, step: Step) -> DataFrame:
+        new = rows.withColumn("until_ms", F.col("arrived_ms") + self.window_ms)
+        from_ms = step.earliest_ms - step.earliest_ms % SECOND_MS
+        moments = (
+            new.union(self.journal_since(from_ms, new.schema))
+            .groupBy("ip_addr", "arrived_ms")
+            .agg(F.count_distinct("seq").alias("n"))
+        )
+        loads = with_trailing_sums(moments, "arrived_ms", self.window_ms, {"load": "n"}, ["ip_addr"])
+        self.table.upsert(
+            loads.where(f"arrived_ms >= {from_ms} AND load > {self.limit}")
+            .groupBy(next_tick("arrived_ms", SECOND_MS).alias("end_ms"), "ip_addr")
+            .agg(F.max("load").alias("requests"))
         )
+        return new
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 class TopPagesJob(UpsertJob):
@@ -100,9 +111,8 @@ class TopPagesJob(UpsertJob):
         output: str,
         places: int = 10,
         window_minutes: int = 5,
-        disorder_ms: int = DISORDER_MS,
     ) -> None:
-        super().__init__(spark, output, disorder_ms)
+        super().__init__(spark, output)
         self.places = places
         self.window_minutes = window_minutes
         # Every micro-batch reads the table, so it is compacted often.
@@ -110,9 +120,9 @@ class TopPagesJob(UpsertJob):
 
     def plan(self, source: DataFrame) -> DataFrame:
         views = source.where(present("url")).select("arrived_at", page().alias("page"))
+        window = F.window("arrived_at", f"{self.window_minutes} minutes", "1 minute")
         return (
-            self.with_watermark(views)
-            .groupBy(F.window("arrived_at", f"{self.window_minutes} minutes", "1 minute"), "page")
+            views.groupBy(window, "page")
             .agg(F.count("*").alias("requests"))
             .selectExpr("unix_millis(window.end) AS end_ms", "page", "requests")
         )
