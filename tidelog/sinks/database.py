@@ -1,12 +1,17 @@
 """Upserts into a relational table over JDBC.
 
 Executors load the rows into a staging table in small batches; one statement then moves them
-into the target, so that readers see all of a write or none of it.
+into the target, so that readers see all of a write or none of it. Once both tables exist, an
+account needs only the rights to read and change their rows.
+
+Timestamps are stored as UTC wall-clock values. They travel as text, because a JDBC driver would
+convert them to the zone of whichever machine it runs on.
 """
 
 from __future__ import annotations
 
 import logging
+import secrets
 import time
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -17,16 +22,19 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
+from tidelog.functions.times import iso_millis
 from tidelog.session import is_local
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.tidelog.jdbc."
-SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "timestamp": "TIMESTAMP"}
+SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "boolean": "BOOLEAN", "timestamp": "TIMESTAMP"}
 MYSQL_TYPES = {**SQL_TYPES, "timestamp": "DATETIME(3)"}
 MYSQL_FAMILY = ("mysql", "mariadb")
+JDBC_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 
 
 @dataclass(frozen=True)
@@ -35,7 +43,7 @@ class Database:
 
     Attributes:
         url: JDBC url. The vendor's jar must be on the class path of all Spark processes.
-        properties: connection properties such as ``user`` and ``password``.
+        properties: connection properties such as ``user``, ``password`` and the class in ``driver``.
         batch_rows: the most rows sent in one write batch.
         max_retries: how often a failed write is tried again.
         retry_wait_s: the pause before the first retry; it doubles with each further one.
@@ -84,30 +92,40 @@ class Database:
 
 
 def upsert_statement(
-    vendor: str, target: str, stage: str, columns: Sequence[str], key: Sequence[str]
+    vendor: str,
+    target: str,
+    stage: str,
+    columns: Sequence[str],
+    key: Sequence[str],
+    where: str = "1 = 1",
+    casts: Mapping[str, str] | None = None,
 ) -> str:
-    """SQL that inserts the staged rows into ``target`` or replaces the rows of their keys."""
-    names = ", ".join(columns)
+    """SQL that inserts staged rows ``s`` into ``target`` or replaces the rows of their keys.
+
+    ``where`` chooses among the staged rows, and ``casts`` gives the types of those staged as text.
+    """
+    staged = {name: f"s.{name}" for name in columns}
+    staged |= {name: f"CAST(s.{name} AS {kind})" for name, kind in (casts or {}).items()}
+    names, row = ", ".join(columns), ", ".join(staged.values())
     values = [name for name in columns if name not in key]
     if vendor in MYSQL_FAMILY:
-        return f"REPLACE INTO {target} ({names}) SELECT {names} FROM {stage}"
+        return f"REPLACE INTO {target} ({names}) SELECT {row} FROM {stage} s WHERE {where}"
     if vendor == "postgresql":
         return (
-            f"INSERT INTO {target} ({names}) SELECT {names} FROM {stage} "
+            f"INSERT INTO {target} ({names}) SELECT {row} FROM {stage} s WHERE {where} "
             f"ON CONFLICT ({', '.join(key)}) "
             f"DO UPDATE SET {', '.join(f'{name} = EXCLUDED.{name}' for name in values)}"
         )
     return (
         f"MERGE INTO {target} t USING {stage} s "
-        f"ON ({' AND '.join(f't.{name} = s.{name}' for name in key)}) "
-        f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{name} = s.{name}' for name in values)} "
-        f"WHEN NOT MATCHED THEN INSERT ({names}) "
-        f"VALUES ({', '.join(f's.{name}' for name in columns)})"
+        f"ON ({where} AND {' AND '.join(f't.{name} = {staged[name]}' for name in key)}) "
+        f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{name} = {staged[name]}' for name in values)} "
+        f"WHEN NOT MATCHED AND {where} THEN INSERT ({names}) VALUES ({row})"
     )
 
 
 class DatabaseTable:
-    """A database table with a primary key. It is created if it does not exist."""
+    """A database table with a primary key, and ``<name>_stage``. Each is created if it is missing."""
 
     def __init__(
         self, spark: SparkSession, database: Database, name: str, schema: str, key: Sequence[str]
@@ -119,11 +137,12 @@ class DatabaseTable:
         self.name = name
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
-        with self._statement() as statement:
-            try:
-                statement.execute(f"SELECT 1 FROM {name} WHERE 1 = 0")
-            except Py4JJavaError:
-                statement.execute(self._create_statement(name))
+        self._stage = f"{name}_stage"
+        self._types = MYSQL_TYPES if database.vendor in MYSQL_FAMILY else SQL_TYPES
+        self._times = [f.name for f in self.schema if f.dataType == TimestampType()]
+        self._ensure(name, self._columns(self._types), self.key)
+        staged = self._columns({**self._types, "timestamp": "VARCHAR(32)"})
+        self._ensure(self._stage, ["attempt BIGINT NOT NULL", *staged], ["attempt", *self.key])
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which hold each key once, or replace the stored rows of their keys."""
@@ -138,6 +157,12 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """The rows of the table, fetched in parallel by ranges of its first key column."""
         database, column = self.database, self.key[0]
+        text_type = "CHAR(32)" if database.vendor in MYSQL_FAMILY else "VARCHAR(32)"
+        columns = [
+            f"CAST({name} AS {text_type}) AS {name}" if name in self._times else name
+            for name in self.schema.names
+        ]
+        query = f"(SELECT {column} AS split_by, {', '.join(columns)} FROM {self.name}) kept_rows"
         with self._statement() as statement:
             bounds = statement.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {self.name}")
             bounds.next()
@@ -145,42 +170,57 @@ class DatabaseTable:
         reader = self.spark.read
         if lowest is not None:
             reader = reader.options(
-                partitionColumn=column,
+                partitionColumn="split_by",
                 lowerBound=lowest,
                 upperBound=highest,
                 numPartitions=database.max_connections,
             )
-        stored = reader.jdbc(database.url, self.name, properties=dict(database.properties))
-        return stored.to(self.schema)
+        stored = reader.jdbc(database.url, query, properties=dict(database.properties))
+        instants = {name: F.expr(f"CAST({name} || 'Z' AS timestamp)") for name in self._times}
+        return stored.withColumns(instants).to(self.schema)
 
     def _write(self, rows: DataFrame) -> None:
         # The stage has the primary key too: a task that runs twice fails this attempt instead
-        # of staging its rows twice, and the next attempt starts from a new stage.
-        stage = f"{self.name}_stage_{uuid.uuid4().hex[:12]}"
-        database, columns = self.database, self.schema.names
+        # of staging its rows twice, and the next attempt stages under a new number.
+        database, columns, attempt = self.database, self.schema.names, secrets.randbits(63)
+        texts = {
+            name: F.translate(iso_millis(F.unix_millis(name)), "TZ", " ") for name in self._times
+        }
+        staged = rows.withColumns(texts).select(F.lit(attempt).alias("attempt"), *columns)
+        casts, own = dict.fromkeys(self._times, self._types["timestamp"]), f"attempt = {attempt}"
+        move = upsert_statement(
+            database.vendor, self.name, self._stage, columns, self.key, f"s.{own}", casts
+        )
         with self._statement() as statement:
-            statement.execute(self._create_statement(stage))
             try:
-                rows.select(*columns).write.options(
+                staged.write.options(
                     batchsize=database.batch_rows, numPartitions=database.max_connections
-                ).jdbc(database.url, stage, "append", dict(database.properties))
-                statement.execute(
-                    upsert_statement(database.vendor, self.name, stage, columns, self.key)
-                )
+                ).jdbc(database.url, self._stage, "append", dict(database.properties))
+                statement.execute(move)
             finally:
-                statement.execute(f"DROP TABLE {stage}")
+                statement.execute(f"DELETE FROM {self._stage} WHERE {own}")
 
-    def _create_statement(self, name: str) -> str:
-        types = MYSQL_TYPES if self.database.vendor in MYSQL_FAMILY else SQL_TYPES
-        columns = [f"{f.name} {types[f.dataType.simpleString()]} NOT NULL" for f in self.schema]
-        return f"CREATE TABLE {name} ({', '.join(columns)}, PRIMARY KEY ({', '.join(self.key)}))"
+    def _columns(self, types: Mapping[str, str]) -> list[str]:
+        return [f"{f.name} {types[f.dataType.simpleString()]} NOT NULL" for f in self.schema]
+
+    def _ensure(self, name: str, columns: Sequence[str], key: Sequence[str]) -> None:
+        with self._statement() as statement:
+            try:
+                statement.execute(f"SELECT 1 FROM {name} WHERE 1 = 0")
+            except Py4JJavaError:
+                definition = f"{', '.join(columns)}, PRIMARY KEY ({', '.join(key)})"
+                statement.execute(f"CREATE TABLE {name} ({definition})")
 
     @contextmanager
     def _statement(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.database.properties.items():
-            properties.setProperty(name, value)
+            if name == "driver":
+                # Spark's registry also finds the classes of jars that came with --jars.
+                getattr(self.spark._jvm, JDBC_REGISTRY).register(value)
+            else:
+                properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self.database.url, properties)
         try:
             yield connection.createStatement()
