@@ -21,13 +21,14 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group: the row count ``n``, the named percentiles of ``value``, and the named ``sums``.
 
-    Percentile p is the value at position ``ceil(n * p / 100)`` in ascending order. ``sums`` are
-    expressions of ``value``. Neither ``by`` nor ``value`` may be null.
+    Percentile p is the value at position ``ceil(n * p / 100)`` in ascending order. Neither ``by``
+    nor ``value`` may be null.
 
     Rows are reduced to a histogram, whose values fall into bands of ``2 ** BAND_BITS``. A value's
     rank is the count in all lower bands plus a running count within its own band.
     """
-    counts = materialize(rows.groupBy(*by, value).agg(F.count("*").alias("_rows")))
+    totals = [F.sum(term).alias(name) for name, term in (sums or {}).items()]
+    counts = materialize(rows.groupBy(*by, value).agg(F.count("*").alias("_rows"), *totals))
     histogram = counts.withColumn("_band", F.shiftright(value, BAND_BITS))
     group = Window.partitionBy(*by)
     bands = (
@@ -50,5 +51,5 @@ def exact_percentiles(
             F.min(F.when(F.expr(f"_rank * 100 >= _in_group * {percent}"), F.col(value))).alias(name)
             for name, percent in percents.items()
         ),
-        *(F.sum(term * F.col("_rows")).alias(name) for name, term in (sums or {}).items()),
+        *(F.sum(name).alias(name) for name in sums or ()),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.columns import flag, present
-from tidelog.functions.fields import lag_ms
+from tidelog.functions.fields import is_current, lag_ms
 from tidelog.functions.times import HOUR_MS, floor_to
 from tidelog.operators.intervals import count_within
 from tidelog.operators.ordered import OrderedGroups, previous
@@ -36,40 +36,43 @@ def profile_lag(requests: DataFrame, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
 def find_wrong_clocks(
     requests: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS, min_requests: int = 5
 ) -> DataFrame:
-    """The addresses whose median lag is more than a tick either way, with their stale requests.
+    """The addresses of which the counters refuse most requests, each with its median lag.
 
-    A slow network delays some requests, but only a wrong clock moves most of them.
+    A slow network makes some requests miss their tick, but only a wrong clock most of them.
+    ``refused`` counts those; ``stale`` counts the ones that cannot even keep a session alive.
     """
     lags = requests.where(present("ts_ms", "ip_addr")).select(
-        "seq", "ip_addr", lag_ms().alias("lag")
+        "seq", "ip_addr", lag_ms().alias("lag"), is_current(settings.tick_ms).alias("counts")
     )
     addresses = exact_percentiles(
         lags.distinct(),
         by=["ip_addr"],
         value="lag",
         percents={"median_lag_ms": 50},
-        sums={"stale": flag(F.col("lag") > settings.timeout_ms)},
+        sums={"refused": flag(~F.col("counts")), "stale": flag(F.col("lag") > settings.timeout_ms)},
+    )
+    return addresses.where(f"n >= {min_requests} AND 2 * refused > n").selectExpr(
+        "ip_addr", "n AS requests", "median_lag_ms", "refused", "stale"
     )
-    return addresses.where(
-        f"n >= {min_requests} AND abs(median_lag_ms) > {settings.tick_ms}"
-    ).selectExpr("ip_addr", "n AS requests", "median_lag_ms", "stale")
 
 
 def find_stalls(requests: DataFrame, min_silence_ms: int = 10_000) -> DataFrame:
-    """Each long silence between two arrivals, and the messages whose request was made in it.
+    """Each long silence between two arrivals, and the requests made in it that arrived after it.
 
-    Without such ``held_up`` messages the site was merely quiet; with them the broker stalled.
+    Without such ``held_up`` requests the site was merely quiet; with them the broker stalled.
     """
     # No such silence fits within a slot, so only each slot's first and last arrival matter.
     slots = requests.groupBy(floor_to("arrived_ms", min_silence_ms).alias("slot")).agg(
-        F.min("arrived_ms").alias("to_ms"), (F.max("arrived_ms") + 1).alias("quiet_ms")
+        F.min("arrived_ms").alias("to_ms"), F.max("arrived_ms").alias("last_ms")
     )
     silences = (
         OrderedGroups.of(materialize(slots), keys=[], order=["slot"])
-        .scan(from_ms=previous("quiet_ms"))
+        .scan(from_ms=previous("last_ms"))
         .rows.where(f"to_ms - from_ms >= {min_silence_ms}")
     )
-    return count_within(silences, requests, "ts_ms").withColumnRenamed("count", "held_up")
+    # Nothing arrives within a silence, so a request of that time waited it out if it waited at all.
+    waited = requests.where(lag_ms() > 0).select("seq", "ts_ms").distinct()
+    return count_within(silences, waited, "ts_ms").withColumnRenamed("count", "held_up")
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,11 @@ CACHE_LIFETIMES_MS = (10_000, 60_000, 600_000)
 
 
 def find_rising_pages(requests: DataFrame, places: int = 10) -> DataFrame:
-    """Per hour, the pages that gained the most requests over the hour before."""
+    """Per hour, the pages that gained the most requests over the hour before.
+
+    The hour of the first arrival has no hour to compare with, so it and earlier ones have no list.
+    """
+    (first_ms,) = requests.agg(F.min("arrived_ms")).first()
     hour_before = Window.partitionBy("page").orderBy("hour_ms").rangeBetween(-HOUR_MS, -HOUR_MS)
     # Spark applies the limit on the row number before the shuffle, so no task gets all pages.
     ranking = Window.partitionBy("hour_ms").orderBy(F.desc("gain"), "page")
@@ -31,7 +35,7 @@ def find_rising_pages(requests: DataFrame, places: int = 10) -> DataFrame:
         .groupBy(floor_to("ts_ms", HOUR_MS).alias("hour_ms"), page().alias("page"))
         .agg(F.count_distinct("seq").alias("requests"))
         .withColumn("gain", F.col("requests") - F.zeroifnull(F.sum("requests").over(hour_before)))
-        .where("gain > 0")
+        .where((F.col("gain") > 0) & (F.col("hour_ms") > first_ms))
         .select("hour_ms", F.row_number().over(ranking).alias("place"), "page", "requests", "gain")
         .where(F.col("place") <= places)
     )

@@ -6,5 +6,5 @@ FROM (SELECT this.*, this.requests - coalesce(earlier.requests, 0) AS gain
       FROM hours AS this
       LEFT JOIN hours AS earlier
           ON earlier.page = this.page AND earlier.hour_ms = this.hour_ms - 3600000)
-WHERE gain > 0
+WHERE gain > 0 AND hour_ms > (SELECT min(arrived_ms) FROM $record_requests)
 QUALIFY place <= 10
