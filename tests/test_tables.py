@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import T0, frame, record, requests_of
+from tests.builders import T0, Topic, frame, record, requests_of
 from tests.comparing import assert_as_defined, rows_of
 from tidelog import catalog
 from tidelog.plans.ingest.publishing import publish_weblog
@@ -75,6 +75,15 @@ def test_a_large_table_is_not_rewritten_for_a_few_writes(spark, output, rows, mo
     assert base < set(table.read().inputFiles())
 
 
+def test_a_long_stream_of_appends_leaves_few_folders(spark, output):
+    table = ParquetTable(spark, output, "id bigint")
+    for n in range(200):
+        table.append_batch(spark.range(n, n + 1, numPartitions=1), f"batch-{n}")
+        assert len(list(Path(output).glob("*/*"))) < 40
+    ParquetTable(spark, output, "id bigint").append_batch(spark.range(199, 200), "batch-199")
+    assert rows_of(table.read()) == [(n,) for n in range(200)]
+
+
 def test_only_claimed_folders_are_ever_removed(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     files = Storage(spark, str(tmp_path))
@@ -117,6 +126,15 @@ def test_a_late_request_updates_its_own_hour_once(spark, output):
     assert rows_of(traffic.table.read()) == [(T0 - 52 * 60_000, "/main", 2, 1, T0 + 9_000_000)]
 
 
+def test_later_files_count_whenever_their_requests_arrived(spark, output, tmp_path):
+    files = Topic(spark, tmp_path / "weblog_records.parquet", "weblog_records")
+    first = record(1, 1000.2)
+    for added, total in (([first], 1), ([record(2, 1000.7), record(3, 2000)], 3), ([first, record(4, 0)], 4)):
+        files.send(*added)
+        table = catalog.jobs()["page_traffic_incremental"](spark, str(tmp_path), output)
+        assert rows_of(table.select("requests")) == [(total,)]
+
+
 def test_unpublishable_records_are_set_aside_with_the_reason(spark, site, output):
     faults = [{}, {"method": None}, {"url": ""}, {"url": "/a b"}, {"session_id": "a\r"}]
     data = site(weblog_records=[record(n, 0, **fault) for n, fault in enumerate(faults)])

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.columns import flag, present
 from tidelog.functions.fields import is_error, page
 from tidelog.functions.times import HOUR_MS, floor_to
 from tidelog.sinks.parquet import KeyedTable
-from tidelog.sources.requests import read_records
+from tidelog.sources.loads import RequestLedger, new_loads
 from tidelog.workspace import materialize, output_folder
 
 KEY = ["hour_ms", "page"]
@@ -19,38 +17,41 @@ SCHEMA = "hour_ms bigint, page string, requests bigint, errors bigint, last_arri
 MAX_LISTED_HOURS = 1_000
 
 
-def count_pages(requests: DataFrame) -> DataFrame:
-    """Requests, errors and the latest arrival per hour and page. Repeated deliveries count once."""
-    return (
-        requests.where(present("ts_ms", "url"))
-        .select(
-            "seq",
-            "arrived_ms",
-            floor_to("ts_ms", HOUR_MS).alias("hour_ms"),
-            page().alias("page"),
-            flag(is_error()).alias("failed"),
-        )
-        .distinct()
-        .groupBy(*KEY)
-        .agg(
-            F.count("*").alias("requests"),
-            F.sum("failed").alias("errors"),
-            F.max("arrived_ms").alias("last_arrived_ms"),
-        )
+def count_pages(views: DataFrame) -> DataFrame:
+    """Requests, errors and the latest arrival per hour and page."""
+    return views.groupBy(*KEY).agg(
+        F.count("*").alias("requests"),
+        F.sum("failed").alias("errors"),
+        F.max("arrived_ms").alias("last_arrived_ms"),
     )
 
 
 class PageTraffic:
-    """The stored table. Loads are cut by arrival time, which keeps a request's copies together."""
+    """The table ``page_traffic`` in a folder, and a ledger of the requests that it has counted.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, SCHEMA, KEY)
+    Loads may overlap and come in any order: a request counts with the first one that holds it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = KeyedTable(spark, f"{folder}/page_traffic", SCHEMA, KEY)
+        columns = "hour_ms bigint, page string, failed int"
+        self._counted = RequestLedger(spark, f"{folder}/counted_requests", columns)
 
     def merge(self, load: DataFrame, load_id: str) -> None:
         """Add a load to the hours that it touches, however old. A known load is skipped."""
-        if self.table.has_load(load_id):
-            return
-        added, stored = materialize(count_pages(load)), self.table.read()
+        views = load.where(present("ts_ms", "url")).select(
+            "seq",
+            "arrived_ms",
+            floor_to("ts_ms", HOUR_MS).alias("hour_ms"),
+            page().alias("page"),
+            flag(is_error()).alias("failed"),
+        )
+        self._counted.admit(views, load_id)
+        for admitted, missing_id in self._counted.missing_from(self.table):
+            self._add(admitted, missing_id)
+
+    def _add(self, views: DataFrame, load_id: str) -> None:
+        added, stored = materialize(count_pages(views)), self.table.read()
         # Naming the load's hours lets the scan skip the rest of the table.
         hours = added.select("hour_ms").distinct().take(MAX_LISTED_HOURS + 1)
         if len(hours) <= MAX_LISTED_HOURS:
@@ -64,31 +65,15 @@ class PageTraffic:
         )
         self.table.upsert(totals.sortWithinPartitions("hour_ms"), load_id)
 
-    def catch_up(self, requests: DataFrame, loads: int) -> None:
-        """Merge the requests that arrived after the table's latest, in ``loads`` equal spans."""
-        (merged_ms,) = self.table.read().agg(F.max("last_arrived_ms")).first()
-        if merged_ms is not None:
-            requests = requests.where(_arrived_from(merged_ms + 1))
-        first, last = requests.agg(F.min("arrived_ms"), F.max("arrived_ms")).first()
-        if first is None:
-            return
-        bounds = {first + (last + 1 - first) * i // loads for i in range(loads + 1)}
-        for start, end in pairwise(sorted(bounds)):
-            load = requests.where(_arrived_from(start) & ~_arrived_from(end))
-            self.merge(load, load_id=f"arrived_{start}_{end}")
-
-
-def _arrived_from(time_ms: int) -> Column:
-    return F.col("arrived_at") >= F.timestamp_millis(F.lit(time_ms))
-
 
 def page_traffic_incremental(
     spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Keep the hourly page-traffic table current by merging new loads, late requests included."""
     folder = output_folder(spark, output, "page_traffic_incremental")
-    traffic = PageTraffic(spark, f"{folder}/page_traffic")
-    traffic.catch_up(read_records(spark, data_dir), loads)
+    traffic = PageTraffic(spark, folder)
+    for load, load_id in new_loads(spark, data_dir, f"{folder}/loaded_files", loads):
+        traffic.merge(load, load_id)
     return traffic.table.read()
 
 
