@@ -10,9 +10,12 @@ import pytest
 from tidelog import catalog, workspace
 from tidelog.plans.models.propensity import describe_openings
 from tidelog.plans.sessions.addresses import link_sessions
+from tidelog.plans.stats.metrics import standard_census
+from tidelog.plans.stats.rebuild import rebuild_stats
 from tidelog.plans.traffic.content import find_rising_pages
 from tidelog.session import configured
 from tidelog.sources.requests import read_records
+from tidelog.sources.tables import read_table
 from tidelog.streaming.alerts import streak_heads
 
 
@@ -55,6 +58,23 @@ def test_all_metrics_come_from_one_scan_without_a_join(plan_of, name):
     assert not re.search("Join|Cartesian|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize("name", ["top_page_sequences", "session_address_history"])
+def test_chained_windows_do_not_double_the_plan(plan_of, name):
+    assert plan_of(name).count("ReadSchema") <= 2
+
+
+def test_a_rebuild_reads_each_line_once(spark, small_sample, output):
+    lines, reads = read_table(spark, small_sample, "weblog_lines"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rebuild_stats(lines.mapInArrow(counting, lines.schema), output, standard_census())
+    assert reads.value == lines.count()
+
+
 def test_a_line_is_split_once(plan_of):
     assert plan_of("parse_weblog").count("split(") == 1
 

@@ -64,8 +64,8 @@ class Census:
         marks = self.merge(self.mark_each(requests))
         return self.count(marks, span or TickSpan.of(requests, self.tick_ms))
 
-    def mark_each(self, requests: DataFrame) -> DataFrame:
-        """A mark for every request, still to be merged."""
+    def mark_each(self, requests: DataFrame, *more: Column) -> DataFrame:
+        """A mark for every request, still to be merged, and any ``more`` columns."""
         request = F.struct("arrived_ms", "seq", "ts_ms", *self.by)
         current = is_current(self.tick_ms)
         return requests.select(
@@ -73,6 +73,7 @@ class Census:
             next_tick("arrived_ms", self.tick_ms).alias("tick_ms"),
             *(F.when(gauge.admits(), request).alias(name) for name, gauge in self.gauges.items()),
             *(flag(current & counts).alias(name) for name, counts in self.counters.items()),
+            *more,
         )
 
     def mark_saved(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.columns import all_of, flag
 from tidelog.session import task_count
+from tidelog.workspace import materialize
 
 PIECES_PER_TASK = 4
 SAMPLED_ROWS_PER_PIECE = 16
@@ -140,6 +141,17 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add window columns, each computed over the row's whole group."""
+        return self._scan(scans, keep=lambda summaries: summaries)
+
+    def scan_first(self, **scans: Scan) -> OrderedGroups:
+        """Like ``scan``, for columns that a further scan builds on.
+
+        The summaries are computed now. Otherwise that scan's own summaries would compute them a
+        second time, and every link of a chain would double the plan.
+        """
+        return self._scan(scans, keep=materialize)
+
+    def _scan(self, scans: dict[str, Scan], keep: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         window = self._piece_window()
         rows = self._rows.withColumns(
             {name: scan.within(scan.column, window) for name, scan in scans.items()}
@@ -152,7 +164,7 @@ class OrderedGroups:
                 name: scan.combine(F.col(name), F.col(f"_other.{name}"))
                 for name, scan in scans.items()
             }
-            others = F.broadcast(self._other_pieces(scans))
+            others = F.broadcast(keep(self._other_pieces(scans)))
             rows = rows.join(others, same_piece, "left").withColumns(whole).drop("_other")
         return replace(self, _rows=rows, _with_copies=None)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.operators.joins import HotKeys, fits_broadcast
+
 NO_SECTION = "(none)"
 MAX_INLINE_PREFIXES = 200
 
@@ -13,8 +15,9 @@ class Sections:
     """The table ``(url_prefix, section_name)``. Prefixes are unique, literal and case-sensitive.
 
     A table of up to ``max_inline`` rows becomes a plain expression, so requests need no join. A
-    larger one stays on the cluster and is joined once per distinct prefix length. Both ways
-    keep one row per request and work on streams.
+    larger one is joined once per distinct prefix length: broadcast if it is measured to fit, and
+    else with the hot starts of urls salted, which only a stream cannot be probed for. All ways keep
+    one row per request.
     """
 
     def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_PREFIXES) -> None:
@@ -50,12 +53,17 @@ class Sections:
         if self._inline is not None:
             matches = [F.when(url.startswith(row.url_prefix), row[column]) for row in self._inline]
             return requests.withColumn(column, F.coalesce(*matches, default))
-        joined = requests
+        joined, small = requests, fits_broadcast(self._table)
         for length in self._lengths:
             prefixes = self._table.where(F.length("url_prefix") == length).selectExpr(
                 "url_prefix AS _start", f"{column} AS _match_{length}"
             )
-            starts_so = F.substring(url, 1, length) == F.col("_start")
-            joined = joined.join(prefixes, starts_so, "left").drop("_start")
+            start = F.substring(url, 1, length).alias("_start")
+            joined = joined.withColumn("_start", start)
+            if small or requests.isStreaming:
+                joined = joined.join(F.broadcast(prefixes) if small else prefixes, "_start", "left")
+            else:
+                hot = HotKeys(requests.select(start), ["_start"])
+                joined = hot.spread(joined).join(hot.replicate(prefixes), hot.join_keys, "left")
         longest = F.coalesce(*(f"_match_{length}" for length in self._lengths), default)
         return joined.select(*requests.columns, longest.alias(column))

@@ -17,7 +17,7 @@ from tidelog.plans.models.training import is_held_out
 from tidelog.plans.navigation.views import page_views
 from tidelog.sinks.parquet import save
 from tidelog.sources.requests import read_records
-from tidelog.workspace import output_folder
+from tidelog.workspace import materialize, output_folder
 
 
 def page_steps(requests: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def predict_next_page(model: DataFrame, views: DataFrame) -> DataFrame:
 
 def next_page_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn which page a session asks for next, and predict it for the held-out sessions."""
-    steps = page_steps(read_records(spark, data_dir))
+    steps = materialize(page_steps(read_records(spark, data_dir)).drop("time_us"))
     path = f"{output_folder(spark, output, 'next_page_model')}/model"
     model = save(train_next_page_model(steps.where(~is_held_out())), path)
     predictions = predict_next_page(model, steps.where(is_held_out() & present("next_page")))

@@ -89,7 +89,7 @@ def top_paths(requests: DataFrame, places: int = 100) -> DataFrame:
     """The three-page paths that the most sessions take. A reload is no new step."""
     steps = (
         page_views(requests, page_2=page())
-        .scan(came_from=previous("page_2"))
+        .scan_first(came_from=previous("page_2"))
         .where("page_2 IS DISTINCT FROM came_from")
         .scan(page_1=previous("page_2"), page_3=following("page_2"))
     )

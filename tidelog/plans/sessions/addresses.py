@@ -28,7 +28,7 @@ def address_spans(requests: DataFrame) -> DataFrame:
         drop_copies=True,
     )
     numbered = (
-        sessions.scan(came_from=previous("ip_addr"), next_ms=following("ts_ms"))
+        sessions.scan_first(came_from=previous("ip_addr"), next_ms=following("ts_ms"))
         .derive(moved=flag(~F.col("ip_addr").eqNullSafe(F.col("came_from"))))
         .scan(span_no=running_sum("moved"))
     )

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.functions.columns import present
 from tidelog.functions.lines import parse_lines
 from tidelog.functions.times import MINUTE_MS
 from tidelog.operators.census import Census
 from tidelog.operators.intervals import TickSpan
 from tidelog.plans.stats.metrics import as_stats, counting_census, on_request_time, standard_census
+from tidelog.session import configured
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.database import Database
-from tidelog.sinks.quarantine import malformed, quarantine_table
+from tidelog.sinks.quarantine import quarantine_table
 from tidelog.sinks.stats import StatsTable
-from tidelog.sources.requests import from_events, from_messages, read_lines
+from tidelog.sources.requests import from_events, read_lines, with_arrival
 from tidelog.sources.tables import read_table
-from tidelog.workspace import output_folder
+from tidelog.workspace import cached, output_folder
 
 EVENT_SETTINGS = MetricSettings(tick_ms=MINUTE_MS, timeout_ms=30 * MINUTE_MS)
+SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 def rebuild_stats(
@@ -39,20 +44,11 @@ def rebuild_stats(
         horizon_ms: the last tick to write; by default that of the last well-formed message.
         target: another place for the stats table.
     """
-    spark = messages.sparkSession
-    # The pass that fills the quarantine also finds the time range, which saves parsing for it.
-    arrivals = Observation()
-    arrived_ms = F.when(F.isnotnull("ts_ms"), F.unix_millis("arrived_at"))
-    parsed = parse_lines(messages).observe(
-        arrivals, F.min(arrived_ms).alias("earliest_ms"), F.max(arrived_ms).alias("latest_ms")
-    )
-    quarantine_table(spark, output).replace(malformed(parsed))
-    span = TickSpan.covering(**arrivals.get, tick_ms=census.tick_ms)
-    if horizon_ms is not None and span.first_ms <= span.last_ms:
-        span = replace(span, last_ms=horizon_ms - horizon_ms % census.tick_ms)
-
-    table = StatsTable(spark, target or f"{output}/stats")
-    table.upsert(as_stats(census.take(from_messages(messages), span)))
+    table = StatsTable(messages.sparkSession, target or f"{output}/stats")
+    with _parsed_once(with_arrival(parse_lines(messages)), output, census) as (marks, span):
+        if horizon_ms is not None and span.first_ms <= span.last_ms:
+            span = replace(span, last_ms=horizon_ms - horizon_ms % census.tick_ms)
+        table.upsert(as_stats(census.count(marks, span)))
     return table.read()
 
 
@@ -60,13 +56,33 @@ def rebuild_from_archive(
     messages: DataFrame, output: str, census: Census, target: str | Database | None = None
 ) -> DataFrame:
     """Like ``rebuild_stats``, by request time, for lines that have no usable arrival times."""
-    spark = messages.sparkSession
-    quarantine_table(spark, output).replace(malformed(parse_lines(messages)))
-    table = StatsTable(spark, target or f"{output}/stats")
-    table.upsert(stats_by_request_time(from_messages(messages), census))
+    table = StatsTable(messages.sparkSession, target or f"{output}/stats")
+    with _parsed_once(on_request_time(parse_lines(messages)), output, census) as (marks, _):
+        table.upsert(as_stats(census.count_busy(marks)))
     return table.read()
 
 
+@contextmanager
+def _parsed_once(
+    parsed: DataFrame, output: str, census: Census
+) -> Iterator[tuple[DataFrame, TickSpan]]:
+    """Fill the quarantine, and give the merged marks and their ticks, from one pass over the lines.
+
+    That pass caches a narrow row for each line. Only malformed ones keep their text.
+    """
+    refused = F.when(present("reason"), F.struct("seq", "shard", "line", "reason")).alias("refused")
+    tick_ms, ticks = F.when(F.isnull("refused"), F.col("tick_ms") - 1), Observation()
+    with (
+        configured(parsed.sparkSession, SHORT_LIVED_CACHE),
+        cached(census.mark_each(parsed, refused)) as rows,
+    ):
+        seen = rows.observe(ticks, F.min(tick_ms).alias("earliest_ms"), F.max(tick_ms).alias("latest_ms"))
+        malformed = seen.where(present("refused")).select("refused.*")
+        quarantine_table(parsed.sparkSession, output).replace(malformed)
+        marks = census.merge(rows.where(F.isnull("refused")))
+        yield marks, TickSpan.covering(**ticks.get, tick_ms=census.tick_ms)
+
+
 def stats_by_request_time(requests: DataFrame, census: Census) -> DataFrame:
     """The metrics by the requests' own times. Ticks without a live session have no row."""
     marks = census.merge(census.mark_each(on_request_time(requests)))
