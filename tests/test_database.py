@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import sqlite3
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import replace
+from types import SimpleNamespace
 
 import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import T0, Topic, frame, sample
+from tests.builders import T0, Topic, frame, logged, sample
 from tests.comparing import assert_as_defined, rows_of
 from tidelog.session import configured
 from tidelog.sinks.database import Database, DatabaseTable, upsert_statement
+from tidelog.sinks.stats import METRICS, StatsTable
+from tidelog.streaming.ledger import ShardLedgerJob
 from tidelog.streaming.samples import SampleMergeJob
 from tidelog.streaming.stats import stats_stream
 
@@ -88,6 +91,52 @@ def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark):
     assert "made-up" not in repr(database)
 
 
+def test_both_passes_through_a_repeated_hour_keep_their_rows(spark, database):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    # Clocks in Berlin went back at 01:00 UTC on 26 October 2025.
+    rows = [(1_761_440_400_000 + n * 1_800_000, n, 0, 0, 0) for n in range(-2, 5)]
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        table = StatsTable(spark, database)
+        table.upsert(frame(spark, f"ts_ms bigint, {' int, '.join(METRICS)} int", rows))
+        assert rows_of(table.read()) == rows
+    finally:
+        zones.setDefault(usual)
+    assert rows_of(table.read()) == rows
+
+
+def test_writes_only_change_rows_and_load_the_named_class(spark, database, monkeypatch):
+    named = replace(database, properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    DatabaseTable(spark, named, "counts", SCHEMA, key=["id"])
+    verbs, connect = set(), DatabaseTable._statement
+
+    @contextmanager
+    def watched(table):
+        with connect(table) as statement:
+            yield SimpleNamespace(execute=lambda sql: (verbs.add(sql.split()[0]), statement.execute(sql)))
+
+    monkeypatch.setattr(DatabaseTable, "_statement", watched)
+    DatabaseTable(spark, named, "counts", SCHEMA, key=["id"]).upsert(frame(spark, SCHEMA, [(1, 1)]))
+    assert verbs == {"SELECT", "MERGE", "DELETE"}
+    with pytest.raises(Exception, match="no.Such"):
+        DatabaseTable(spark, replace(database, properties={"driver": "no.Such"}), "t", SCHEMA, ["id"])
+
+
+def test_the_ledger_waits_for_the_slowest_shard(spark, database, output, tmp_path):
+    topic = Topic(spark, tmp_path / "topic", "weblog_lines")
+    job = ShardLedgerJob(spark, output, database)
+    job.catch_up(topic.send(logged(2, 0), logged(4, 120_000)))
+    assert [row[-1] for row in rows_of(job.result())] == [True, True, False]
+    ShardLedgerJob(spark, output, database).catch_up(topic.send(logged(1, 60_000, lag=1)))
+    assert rows_of(job.result().where("shard = 1")) == [
+        (T0, 1, 0, 0, 0, 0, 0, True),
+        (T0 + 60_000, 1, 1, 0, 0, 1, 0, False),
+        (T0 + 120_000, 1, 0, 0, 0, 0, 0, False),
+    ]
+    assert job.result().where("settled").count() == 2
+
+
 def test_a_table_name_cannot_smuggle_sql(spark, database):
     with pytest.raises(ValueError, match="plain table name"):
         DatabaseTable(spark, database, "t; DROP TABLE t", SCHEMA, key=["id"])

@@ -49,6 +49,7 @@ JOBS_BY_DEFINITION = {
     "stream_section_traffic": STANDING_JOBS["section-traffic"],
     "stream_top_pages": STANDING_JOBS["top-pages"],
     "stream_rate_limit": STANDING_JOBS["rate-limit"],
+    "stream_site_monitor": STANDING_JOBS["monitor"],
     "stats_wide": STANDING_JOBS["merge-samples"],
 }
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelog import catalog
 from tidelog.operators.census import Census
+from tidelog.plans.ingest.compaction import HourlyRequests, compact_and_report
 from tidelog.plans.ingest.publishing import publish
 from tidelog.plans.stats.metrics import counting_census, standard_census
 from tidelog.plans.stats.rebuild import rebuild_from_archive, rebuild_stats
@@ -20,7 +21,9 @@ from tidelog.sinks.database import Database
 from tidelog.sinks.parquet import read_stored
 from tidelog.sources.messages import read_messages
 from tidelog.sources.requests import read_records
+from tidelog.sources.tables import SCHEMAS
 from tidelog.streaming.job import StreamJob
+from tidelog.streaming.monitor import PARTS
 from tidelog.streaming.recount import GRACE_MS
 from tidelog.streaming.standing import STANDING_JOBS, Deployment
 from tidelog.streaming.stats import LineStatsJob, WallClockStatsJob
@@ -79,6 +82,7 @@ def watch(args: Namespace) -> None:
         data_dir=args.data,
         target=_target(spark, args),
         model_dir=args.model,
+        parts=args.parts,
     )
     source = standing.open_source(spark, args.source, args.raw)
     _keep_running(standing.create(deployment), source, args)
@@ -89,6 +93,15 @@ def publish_records(args: Namespace) -> None:
     publish(read_records(build_session(), args.data), args.to, args.rejects)
 
 
+def compact(args: Namespace) -> None:
+    """Add loads to an hourly request table, and merge the small files of its changed hours."""
+    spark = build_session()
+    table = HourlyRequests(spark, args.table)
+    for load in args.add:
+        table.append(spark.read.schema(SCHEMAS["weblog_records"]).parquet(load))
+    compact_and_report(table).orderBy("hour_ms").show()
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
@@ -191,6 +204,7 @@ def build_parser() -> ArgumentParser:
         help=f"how long visits and unrecovered errors wait for lagging shards (default: {GRACE_MS})",
     )
     other.add_argument("--data", help="folder with url_sections and saved_sessions, if needed")
+    other.add_argument("--parts", nargs="+", choices=PARTS, default=PARTS, help="what monitor runs")
     other.add_argument("--model", help="for slow-answers, the folder of the response time model")
 
     for command in (batch, live, other):
@@ -202,6 +216,10 @@ def build_parser() -> ArgumentParser:
     for command in (live, other):
         _add_stream_options(command)
 
+    upkeep = add("compact", compact)
+    upkeep.add_argument("table", help="the table's folder")
+    upkeep.add_argument("--add", nargs="*", default=[], help="Parquet loads of request records")
+
     send = add("publish", publish_records)
     send.add_argument("--data", required=True, help="folder that holds weblog_records")
     send.add_argument("--to", required=True, help="kafka://host:port/topic or text:FOLDER")

@@ -75,7 +75,7 @@ class Storage:
         return self.path(name)
 
     def release(self, name: str) -> None:
-        """Remove a folder if this object claimed it. Anything else is left alone."""
-        if name in self._claimed:
+        """Remove a folder if this object claimed it or its parent. All else is left alone."""
+        if not self._claimed.isdisjoint({name, name.rpartition("/")[0]}):
             self._fs.delete(self._path(self.path(name)), True)
-            self._claimed.remove(name)
+            self._claimed.discard(name)

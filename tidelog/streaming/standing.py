@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -19,6 +19,8 @@ from tidelog.sources.tables import SCHEMAS, read_table, stream_files
 from tidelog.streaming.alerts import ErrorStreakJob, UnrecoveredErrorJob
 from tidelog.streaming.ingest import DropResentJob, IngestJob
 from tidelog.streaming.job import StreamJob
+from tidelog.streaming.ledger import ShardLedgerJob
+from tidelog.streaming.monitor import PARTS, SiteMonitorJob
 from tidelog.streaming.recount import GRACE_MS
 from tidelog.streaming.samples import SampleMergeJob
 from tidelog.streaming.sessions import LastSeenJob, NewSessionsJob, VisitEndJob
@@ -38,6 +40,13 @@ class Deployment:
     data_dir: str | None = None
     target: str | Database | None = None
     model_dir: str | None = None
+    parts: Sequence[str] = PARTS
+
+    def database(self) -> Database:
+        """The database that the job writes to."""
+        if not isinstance(self.target, Database):
+            raise ValueError("this job needs a JDBC url as its target")
+        return self.target
 
     def table(self, name: str) -> DataFrame:
         """A table that the job reads besides its stream."""
@@ -79,6 +88,12 @@ STANDING_JOBS = {
         "weblog_lines", lambda d: DropResentJob(d.spark, d.output)
     ),
     "last-seen": StandingJob("weblog_lines", lambda d: LastSeenJob(d.spark, d.output, d.settings)),
+    "monitor": StandingJob(
+        "weblog_lines", lambda d: SiteMonitorJob(d.spark, d.output, d.parts, d.settings, d.grace_ms)
+    ),
+    "shard-ledger": StandingJob(
+        "weblog_lines", lambda d: ShardLedgerJob(d.spark, d.output, d.database(), d.settings)
+    ),
     "event-time-stats": StandingJob(
         "weblog_records",
         lambda d: EventTimeStatsJob(d.spark, d.output, d.settings),
