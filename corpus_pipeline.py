@@ -6,6 +6,8 @@ A stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage be
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tidelog.llm.privacy.detector import Detector
 from tidelog.llm.quality.rules import keep_passing
 from tidelog.llm.queries import STANDARD_MIX, with_checksums
 from tidelog.llm.tables import read_corpus_table
+from tidelog.session import build_session
 from tidelog.workspace import output_folder
 
 
@@ -36,7 +39,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source, null too, has its share. Repeats keep their id."""
+    """Drop or repeat rows, ids and all, until each source has its share, the null one too."""
     return mix_documents(docs, STANDARD_MIX)
 
 
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.corpus, args.output)
