@@ -25,12 +25,16 @@ def words_left(texts: list[str], rule: SpanRule) -> list[list[str]]:
                 if size >= rule.long_words or (len(run) >= rule.sentences and size >= rule.words):
                     removed.update(range(first, end) if run in seen else ())
                     seen.add(run)
-        results.append([word for n, words in enumerate(sentences) if n not in removed for word in words])
+        results.append(
+            [word for n, words in enumerate(sentences) if n not in removed for word in words]
+        )
     return results
 
 
 def cleaned(spark, rows, rule=SpanRule()) -> dict:
-    return {row.doc_id: row for row in remove_repeated_passages(documents(spark, rows), rule).collect()}
+    return {
+        row.doc_id: row for row in remove_repeated_passages(documents(spark, rows), rule).collect()
+    }
 
 
 @pytest.mark.parametrize("rule", [SpanRule(), SpanRule(sentences=2, words=1)])
@@ -50,10 +54,19 @@ def test_every_repeated_run_is_found_and_nothing_else(spark, rule):
 
 def test_the_first_owner_keeps_a_passage_and_lines_stay_apart(spark):
     passage = prose(1, sentences=8)
-    found = cleaned(spark, [(9, f"Before. {passage}\nAfter."), (2, f"{passage} Mine."), (10, passage)])
+    found = cleaned(
+        spark, [(9, f"Before. {passage}\nAfter."), (2, f"{passage} Mine."), (10, passage)]
+    )
     assert [found[n].text for n in (2, 9, 10)] == [f"{passage} Mine.", "Before.\nAfter.", ""]
 
 
+def test_a_passage_that_is_glued_into_other_sentences_loses_its_inner_ones(spark):
+    first, *inner, last = (sentence(Random(n), words) for n, words in enumerate([14, 8, 8, 8, 14]))
+    passage = " ".join([first, *inner, last[:-1]])
+    found = cleaned(spark, [(1, f"He said {passage} and left."), (2, f"Quote {passage} unquote.")])
+    assert found[2].text == f"Quote {first} {last[:-1]} unquote."
+
+
 def test_short_boilerplate_stays(spark):
     rows = [(n, f"{prose(n)}\nHome. About us. Sign in. All rights reserved.") for n in range(5)]
     assert {n: row.text for n, row in cleaned(spark, rows).items()} == dict(rows)

@@ -48,8 +48,8 @@ class SpanRule:
     """
 
     sentences: int = 3
-    words: int = 30
-    long_words: int = 50
+    words: int = 20
+    long_words: int = 40
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.words, self.long_words) < 1:
@@ -72,7 +72,9 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
     )
     with loop_tables(docs.sparkSession) as store:
         spans = store(map_texts(keyed, partial(_span_rows, rule=rule), SPAN_SCHEMA))
-        owners = spans.groupBy("span").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+        owners = spans.groupBy("span").agg(
+            F.min("rank").alias("first"), F.max("rank").alias("last")
+        )
         shared = store(owners.where("first < last").drop("last"))
         cuts = materialize(
             look_up(spans, shared, ["span"], small=False)
@@ -124,7 +126,9 @@ def _shortest_spans(
     """
     owner = owners_of(text_offsets)
     here = np.arange(len(owner))
-    enough, plenty = (np.searchsorted(bounds, bounds[:-1] + n) for n in (rule.words, rule.long_words))
+    enough, plenty = (
+        np.searchsorted(bounds, bounds[:-1] + n) for n in (rule.words, rule.long_words)
+    )
     ends = np.minimum(np.maximum(here + rule.sentences, enough), plenty)
     enough, plenty = (
         np.searchsorted(bounds, bounds[1:] - n, "right") - 1 for n in (rule.words, rule.long_words)
