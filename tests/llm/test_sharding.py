@@ -64,6 +64,13 @@ def test_slots_do_not_depend_on_the_number_of_tasks(spark):
         assert sorted(with_shards(docs, ShardTree.even(3)).collect()) == rows
 
 
+def test_a_hot_key_keeps_to_one_shard(spark):
+    docs = documents(spark, [(n if n % 2 else None, f"text {n}") for n in range(3000)])
+    rows = with_shards(with_clashing_columns(docs), ShardTree.even(3)).collect()
+    assert_gapless(rows)
+    assert len(rows) == 3000 and len({row.shard for row in rows if row.doc_id is None}) == 1
+
+
 def test_the_sample_corpus(spark, small_sample):
     texts = {doc["doc_id"]: doc["text"].encode() for doc in sample_table(small_sample, "documents")}
     rows = queries.shard_placement(spark, small_sample).collect()

@@ -4,10 +4,10 @@ A key descends from region to rack to berth. At each level, every child draws an
 from a hash of the key and its own name, at the rate of its weight, and the earliest wins. A change
 of weights therefore moves rows only into or out of the subtrees that it touches.
 
-A berth holds a shard or is vacant. A key that ends in a vacant one lets its region draw again, later
-than before, while the other regions keep their times. So shards get rows in proportion to their
-weights however many berths are vacant, and a shard that opens in a vacant berth or in a new region
-takes its share evenly from all others, with no row moving anywhere else.
+A berth holds a shard or is vacant. A key that ends in a vacant one lets its region draw again,
+later than before, while the other regions keep their times. So shards get rows in proportion to
+their weights however many berths are vacant, and a shard that opens in a vacant berth or in a new
+region takes its share evenly from all others, with no row moving anywhere else.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from tidelog.functions.columns import ColumnOrName
 from tidelog.llm.arrays import STEP, exponential, scramble
 from tidelog.llm.tables import carrying, unpacked
+from tidelog.operators.joins import SALT, HotKeys
 from tidelog.session import task_count
+from tidelog.workspace import materialize
 
 STRIPES_PER_TASK = 8
 
@@ -53,16 +55,16 @@ class ShardTree:
 
     @classmethod
     def even(cls, shards: int, racks: int = 4, berths: int = 5) -> ShardTree:
-        """Equal shards, numbered from 0, that fill regions of ``racks`` racks with ``berths`` each."""
+        """Equal shards from 0 on, which fill regions of ``racks`` racks with ``berths`` each."""
 
         def rack(number: int) -> list[Berth]:
             numbers = range(number * berths, (number + 1) * berths)
             return [Berth(shard if shard < shards else None) for shard in numbers]
 
-        regions = range(math.ceil(shards / (racks * berths)))
-        return cls(
-            {f"region-{r}": {f"rack-{k}": rack(r * racks + k) for k in range(racks)} for r in regions}
-        )
+        def region(number: int) -> dict[str, list[Berth]]:
+            return {f"rack-{place}": rack(number * racks + place) for place in range(racks)}
+
+        return cls({f"region-{n}": region(n) for n in range(math.ceil(shards / (racks * berths)))})
 
     def shards(self) -> set[int]:
         """The numbers of all shards."""
@@ -126,19 +128,25 @@ def with_shards(
     The shard depends only on ``key`` and the tree, so other columns may be null or of any size.
     Slots run from 0 without a gap, in the order of a hash of the key and the ``shuffle_by``
     columns. Rows with one key, null included, share a shard; those that also agree in
-    ``shuffle_by`` take consecutive slots in any order. No rows give no rows.
+    ``shuffle_by`` take their slots in any order. No rows give no rows.
 
-    A shard is numbered in stripes of its hash range, so no task has to sort a whole shard.
+    A shard is numbered in stripes of its hash range, so no task has to sort a whole shard. A key
+    with more rows than a task's share is spread over further stripes, behind its own.
     """
     stripes = math.ceil(STRIPES_PER_TASK * task_count(rows.sparkSession) / len(tree.shards()))
     order = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), key, *shuffle_by), 1)
     placed = carrying(rows, shard=tree.shard_of(key), order=order)
-    placed = placed.withColumn("stripe", F.expr(f"order DIV {(2**63 - 1) // stripes}"))
+    hot, salt = HotKeys(placed, ["order"]), "0"
+    if SALT in hot.join_keys:
+        placed, salt = materialize(hot.spread(placed)), SALT
+    stripe = f"struct(order DIV {(2**63 - 1) // stripes} AS number, {salt} AS salt)"
+    placed, by = placed.withColumn("stripe", F.expr(stripe)), ["shard", "stripe"]
+
     # This table has a row for each stripe: a few for each task, and at least one for each shard.
     reached = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe"))
-    starts = placed.groupBy("shard", "stripe").count().withColumn("start", reached - F.col("count"))
-    place = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("order"))
-    numbered = placed.withColumn("place", place).join(F.broadcast(starts), ["shard", "stripe"], "left")
+    starts = placed.groupBy(*by).count().withColumn("start", reached - F.col("count"))
+    place = F.row_number().over(Window.partitionBy(*by).orderBy("order"))
+    numbered = placed.withColumn("place", place).join(F.broadcast(starts), by, "left")
     return unpacked(numbered, shard=F.col("shard"), slot=F.expr("start + place - 1"))
 
 
