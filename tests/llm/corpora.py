@@ -25,7 +25,9 @@ def sentence(random: Random, words: int) -> str:
 
 def prose(seed: int, sentences: int = 12) -> str:
     random = Random(seed)
-    parts = (sentence(random, random.randint(4, 18)) + random.choice("   \n") for _ in range(sentences))
+    parts = (
+        sentence(random, random.randint(4, 18)) + random.choice("   \n") for _ in range(sentences)
+    )
     return "".join(parts).rstrip()
 
 

@@ -24,14 +24,18 @@ RECORDS = {
             {"role": "assistant", "content": "4"},
         ]
     },
-    "speakers": {"conversations": [{"from": "human", "value": ASKED}, {"from": "bot", "value": "4"}]},
+    "speakers": {
+        "conversations": [{"from": "human", "value": ASKED}, {"from": "bot", "value": "4"}]
+    },
     "instruction_output": {"instruction": "Add", "input": "2 and 2", "output": "4"},
     "instruction_response": {"instruction": ASKED, "context": None, "response": "4"},
     "prompt_completion": {"system": "", "prompt": ASKED, "completion": "4"},
     "prompt_response": {"prompt": ASKED, "response": "4", "meta": {"tags": [{"a": 1}]}},
     "question_answer": {"answer": 4, "question": ASKED},
 }
-HOSTILE = st.lists(st.sampled_from(["\\", "#", "### ", "</turn>", "</", ": ", ":", "0", "\n", "<|", "e|>", "😀"]))
+HOSTILE = st.lists(
+    st.sampled_from(["\\", "#", "### ", "</turn>", "</", ": ", ":", "0", "\n", "<|", "e|>", "😀"])
+)
 
 
 def record_table(spark, records):
@@ -56,7 +60,9 @@ def audited(rows) -> dict:
 
 
 def test_all_layouts_give_the_same_turns(spark):
-    turns = sorted(canonical_turns(record_table(spark, map(json.dumps, RECORDS.values()))).collect())
+    turns = sorted(
+        canonical_turns(record_table(spark, map(json.dumps, RECORDS.values()))).collect()
+    )
     assert [(row.layout, row.role, row.text) for row in turns] == [
         (layout, *turn) for layout in RECORDS for turn in EXCHANGE
     ]
@@ -64,7 +70,9 @@ def test_all_layouts_give_the_same_turns(spark):
 
 def test_fingerprints_ignore_values_and_order_and_unknown_shapes_are_reported(spark):
     unknown = ['{"q": {"body": "x"}, "a": [1]}', '{"a": [2, 3], "q": {"body": "\\ud800"}}']
-    records = record_table(spark, [*unknown, '{"prompt": "a", "response": "b"}', "{", None, "[" * 9999])
+    records = record_table(
+        spark, [*unknown, '{"prompt": "a", "response": "b"}', "{", None, "[" * 9999]
+    )
     census = layout_census(canonical_turns(records)).collect()
     assert {(row.layout, row.records, row.fingerprint is None) for row in census} == {
         (None, 2, False),
@@ -107,7 +115,8 @@ def test_odd_rows(spark):
     ]
     assert audited(with_clashing_columns(turn_table(spark, rows))) == {
         1: digests(
-            [("", ""), ("assistant", ""), ("user", "tie"), ("assistant", tricky), ("assistant", "last")]
+            [("", ""), ("assistant", ""), ("user", "tie")]
+            + [("assistant", tricky), ("assistant", "last")]
         ),
         None: digests([("assistant", long)] * 2),
     }

@@ -18,7 +18,9 @@ def targets_of(sizes: dict) -> dict:
     weights, targets = dict(zip(names, cycle([5, 2, 1]))), {}
     while True:
         level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        full = {name: 3 * sizes[name] for name in weights if weights[name] * level > 3 * sizes[name]}
+        full = {
+            name: 3 * sizes[name] for name in weights if weights[name] * level > 3 * sizes[name]
+        }
         if not full:
             return targets | {name: weight * level for name, weight in weights.items()}
         targets |= full
@@ -66,7 +68,8 @@ def test_a_hot_source_among_many_gives_one_mix_for_each_seed(spark, monkeypatch)
 
 
 def test_the_sample_corpus(spark, small_sample):
-    rows = [(doc["doc_id"], doc["text"], doc["source"]) for doc in sample_table(small_sample, "documents")]
+    docs = sample_table(small_sample, "documents")
+    rows = [(doc["doc_id"], doc["text"], doc["source"]) for doc in docs]
     plan = queries.source_mix(spark, small_sample).collect()
     assert_follows_targets(plan, rows)
     assert all(row.taken == row.size * row.copies for row in plan)

@@ -63,7 +63,8 @@ def families() -> dict[int, str]:
 
 def test_the_similarity_follows_its_definition_and_the_sketch_estimates_it():
     random = Random(0)
-    texts = [" ".join(random.choices("ab", [1, bias], k=size)) for bias in (1, 3) for size in (9, 60, 900)]
+    shapes = [(bias, size) for bias in (1, 3) for size in (9, 60, 900)]
+    texts = [" ".join(random.choices("ab", [1, bias], k=size)) for bias, size in shapes]
     shingles = Shingles.of(pa.array(texts), 5)
     bags, sketches = shingles.bags(), shingles.sketches(4096)
     for a, b in combinations(range(len(texts)), 2):

@@ -29,7 +29,9 @@ def plain_ids(texts: list[str | None], path: str | None = None) -> list[list[int
     return [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
 
 
-def assert_round_trip(pieces: list, rows: list[tuple], window: int, path: str | None = None) -> None:
+def assert_round_trip(
+    pieces: list, rows: list[tuple], window: int, path: str | None = None
+) -> None:
     """Reading the sequences in order gives back every document whole."""
     filled, read = defaultdict(int), []
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
@@ -53,7 +55,9 @@ def test_the_cuts_are_the_cheapest(steps):
     penalties = dict(zip(places, [0, *(penalty for _, penalty in steps)]))
 
     def cost(cuts: list[int]) -> float:
-        return sum(10 - (b - a) + penalties[b] if b - a <= 10 else np.inf for a, b in pairwise(cuts))
+        return sum(
+            10 - (b - a) + penalties[b] if b - a <= 10 else np.inf for a, b in pairwise(cuts)
+        )
 
     choices = product([False, True], repeat=len(steps) - 1)
     best = min(cost([0, *compress(places[1:], choice), places[-1]]) for choice in choices)
@@ -71,7 +75,9 @@ def encoders():
 def test_encoding_word_by_word_changes_no_id(encoders, texts):
     assert isinstance(encoders[0], tokens.WordEncoder)
     quick, plain = (encode(pa.array(texts)) for encode in encoders)
-    assert (quick.ids.tolist(), quick.offsets.tolist()) == (plain.ids.tolist(), plain.offsets.tolist())
+    assert (
+        quick.ids.tolist(), quick.offsets.tolist()
+    ) == (plain.ids.tolist(), plain.offsets.tolist())
 
 
 def test_a_full_word_cache_starts_afresh(encoders, monkeypatch):

@@ -45,7 +45,9 @@ def label_table(spark, rows):
 @pytest.fixture(scope="module")
 def graded() -> list[tuple[int, str, int]]:
     """Made-up prose, of which every tenth text is deliberately spoilt in one of three ways."""
-    spoilers = [lambda text: text.replace(" ", " | "), lambda text: text.replace(" ", "### "), str.upper]
+    spoilers = [
+        lambda text: text.replace(" ", " | "), lambda text: text.replace(" ", "### "), str.upper
+    ]
     return [(n, prose(n), 1) if n % 10 else (n, spoilers[n % 3](prose(n)), 0) for n in range(600)]
 
 
@@ -85,8 +87,12 @@ def test_the_threshold_lies_midway_and_minds_costs():
 def test_rules_on_the_sample_corpus(spark, medium_sample):
     verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, medium_sample).collect()}
     for doc in sample_table(medium_sample, "documents"):
-        assert tuple(verdicts[doc["doc_id"]][name] for name in BASE_COUNTS) == plain_counts(doc["text"])
-    pairs = [(verdicts[row["doc_id"]], row["quality"]) for row in sample_table(medium_sample, "labels")]
+        assert tuple(
+            verdicts[doc["doc_id"]][name] for name in BASE_COUNTS
+        ) == plain_counts(doc["text"])
+    pairs = [
+        (verdicts[row["doc_id"]], row["quality"]) for row in sample_table(medium_sample, "labels")
+    ]
     assert np.mean([row.kept == quality for row, quality in pairs if not row.base_failed]) > 0.98
 
 
@@ -128,7 +134,9 @@ def test_the_machine_learns_an_interaction_of_a_word_and_metadata(spark):
 def test_training_does_not_depend_on_partitions(spark, graded):
     labels = label_table(spark, [(n, quality) for n, _, quality in graded])
     texts = [row[:2] for row in graded[:100]]
-    first, second = (fit_quality_model(documents(spark, texts, n), labels, (), QUICK) for n in (1, 5))
+    first, second = (
+        fit_quality_model(documents(spark, texts, n), labels, (), QUICK) for n in (1, 5)
+    )
     assert np.array_equal(first.parameters, second.parameters)
 
 
@@ -136,7 +144,9 @@ def test_scores_on_the_held_out_sample(spark, medium_sample):
     labels = {row["doc_id"]: row["quality"] for row in sample_table(medium_sample, "labels")}
     rows = queries.quality_scores(spark, medium_sample).collect()
     assert len(rows) == len(sample_table(medium_sample, "documents"))
-    right = [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    right = [
+        row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels
+    ]
     assert np.mean(right) > 0.95
 
 

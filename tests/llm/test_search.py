@@ -61,7 +61,9 @@ def test_uneven_lengths_and_a_hot_vector_over_many_cells(spark):
 
 
 def test_odd_rows(spark):
-    usable = {-20: [1.0, 2.0, 0.0], 1: [1.0, 0.0, 0.0], 2: [1.0, 0.0, 0.0], 3: [-2.0**100, 0.0, 1.0]}
+    usable = {
+        -20: [1.0, 2.0, 0.0], 1: [1.0, 0.0, 0.0], 2: [1.0, 0.0, 0.0], 3: [-2.0**100, 0.0, 1.0]
+    }
     broken = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [1.0, np.nan, 1.0], [-np.inf, 1.0, 1.0]]
     extra = [(None, [1.0, 1.0, 1.0]), (2, [1.0]), (1, usable[1])]
     rows = with_clashing_columns(table(spark, [*usable.items(), *enumerate(broken, 10), *extra]))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 4096
+BATCH_BYTES = 3_900_000
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The increment and the two multipliers of the SplitMix64 generator.
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -66,7 +67,9 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The bytes of consecutive lists as an Arrow column."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)]
+    )
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
@@ -108,4 +111,4 @@ def _ask_for_small_batches(spark: SparkSession) -> None:
     64 MB costs each task hundreds. The setting has to stay, as plans read it only when they run.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, 2 * SLICE_BYTES - SLICE_BYTES // 8)
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

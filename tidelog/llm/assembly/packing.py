@@ -82,11 +82,13 @@ def pack_documents(
     starts = _run_starts(rows, packing.run_bytes)
     pack = partial(_pack_run, definition=read_tokenizer(tokenizer_path), packing=packing)
     runs = number_by_cuts(rows, F.col("key"), starts, "run").repartitionById(len(starts) + 1, "run")
-    return map_texts(runs.sortWithinPartitions(F.col("key")[0], F.col("key")[1]), pack, PIECE_SCHEMA)
+    return map_texts(
+        runs.sortWithinPartitions(F.col("key")[0], F.col("key")[1]), pack, PIECE_SCHEMA
+    )
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
-    """A row for each sequence: its ``ids`` padded to ``window``, ``length`` and piece ``offsets``."""
+    """Each sequence: its ``ids`` padded to ``window``, ``length`` and piece ``offsets``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right))
     return (
@@ -162,7 +164,7 @@ def _with_copy_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _block_parts(
     batches: Iterator[pa.RecordBatch], block_bytes: int
 ) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut batches where the run's bytes pass a multiple of ``block_bytes``, and number the parts."""
+    """Cut batches at each multiple of ``block_bytes``, and give each part its block's number."""
     passed = 0
     for batch in batches:
         reached = passed + offsets_of(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)

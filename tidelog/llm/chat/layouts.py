@@ -85,7 +85,9 @@ def _exchange(name: str, asked: Sequence[str], answered: str) -> Layout:
 
 SYSTEM = Turns(["system"], "system", optional=True)
 LAYOUTS = (
-    Layout("content_parts", [SYSTEM, Turns(["content[].text"], role_from="role", each="messages[]")]),
+    Layout(
+        "content_parts", [SYSTEM, Turns(["content[].text"], role_from="role", each="messages[]")]
+    ),
     Layout("messages", [SYSTEM, Turns(["content"], role_from="role", each="messages[]")]),
     Layout(
         "speakers",

@@ -84,8 +84,8 @@ def format_chats(
     """Render the result of ``canonical_turns``, leaving out the records without a layout.
 
     A row has a conversation's ``text`` and its ``loss_spans``: the code points (end excluded) of
-    each assistant text. Turns go by ``turn`` (null last), then ``step``, role and text, so ties have
-    one order and repeated rows are all rendered. A null ``conv_id`` is one conversation.
+    each assistant text. Turns go by ``turn`` (null last), then ``step``, role and text, so ties
+    have one order, and repeated rows all show. A null ``conv_id`` is one conversation.
 
     An ordinary conversation is one row. A huge one continues in order of ``section`` (null last),
     which spreads it over tasks, and ``part``, which ends with the turn that passes ``part_chars``.
@@ -103,7 +103,7 @@ def format_chats(
 
 
 def audit_chats(chats: DataFrame, template: Template = Template()) -> DataFrame:
-    """Parse the result of ``format_chats`` and digest each conversation, to compare with its source.
+    """Parse the result of ``format_chats``, and digest each conversation for comparison.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the mask. Parts stream through the digests.
@@ -145,7 +145,9 @@ def _digest(parts: Iterable[tuple], template: Template) -> Iterator[tuple]:
         yield conv_id, turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
 
 
-def _map_rows(rows: DataFrame, function: Callable[..., Iterator[tuple]], result_schema: str) -> DataFrame:
+def _map_rows(
+    rows: DataFrame, function: Callable[..., Iterator[tuple]], result_schema: str
+) -> DataFrame:
     """Stream each partition through ``function``, from tuples to tuples, in bounded batches."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(result_schema)))
 

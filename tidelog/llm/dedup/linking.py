@@ -120,7 +120,9 @@ def _crossing_tiles(crowds: DataFrame, cores: DataFrame) -> DataFrame:
         .where(F.isnotnull("core"))
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(partners))
-        .withColumn("tile", F.xxhash64("group", F.least(block, partner), F.greatest(block, partner)))
+        .withColumn(
+            "tile", F.xxhash64("group", F.least(block, partner), F.greatest(block, partner))
+        )
         .withColumn("side", F.signum(block - partner).cast("int"))
     )
 

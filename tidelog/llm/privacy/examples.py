@@ -31,7 +31,8 @@ EVIDENT = {
     ),
     "ip": (
         "2001:<h3>:<h4>:<h4>:<h4>:<h4>:<h4>:<h4>", "2a<h2>:<h4>::<h4>:<h3>", "fe80::<h4>:<h4>:<h4>",
-        "2001:<h3>:<h4>::<h4>:<h3>:<h4>", "1<d2>[.]<n1><d1>[.]<d1>[.]1<d2>", "<n2>.<d1>.1<d2>[.]<n2>",
+        "2001:<h3>:<h4>::<h4>:<h3>:<h4>", "1<d2>[.]<n1><d1>[.]<d1>[.]1<d2>",
+        "<n2>.<d1>.1<d2>[.]<n2>",
     ),
     "card": (
         "4<d15>", "5<d15>", "37<d13>", "4<d3> <d4> <d4> <d4>", "5<d3>-<d4>-<d4>-<d4>",
@@ -43,20 +44,28 @@ EVIDENT = {
         "0<n1><d1>/<d7>", "0<n1><d1> <d4> <d4>",
     ),
     "national_id": ("<d3>-<d2>-<d4>",),
-    "iban": ("DE00<d18>", "DE00 <d4> <d4> <d4> <d4> <d2>", "GB00 <u4> <d4> <d4> <d4> <d2>", "ES00<d20>"),
-    "secret": ("AKIA<k16>", "ghp_<a36>", "sk-<a32>", "sk_live_<a24>", "xoxb-<d11>-<a24>", "AIza<a35>"),
+    "iban": (
+        "DE00<d18>", "DE00 <d4> <d4> <d4> <d4> <d2>", "GB00 <u4> <d4> <d4> <d4> <d2>", "ES00<d20>"
+    ),
+    "secret": (
+        "AKIA<k16>", "ghp_<a36>", "sk-<a32>", "sk_live_<a24>", "xoxb-<d11>-<a24>", "AIza<a35>"
+    ),
 }
 # Formats that are personal data after a cue for their kind, and decoys elsewhere.
 AMBIGUOUS = {
     "phone": ("<n1><d9>", "<n1><d2>-<d4>", "<n1><d2> <d3> <d3>"),
     "national_id": ("<d9>",),
-    "secret": ("<h12>", "<h18>", "<h32>", "<h40>", "<h64>", "<a10>", "<a24>", "<l6><d1>", "<u1><l6><d3>!"),
+    "secret": (
+        "<h12>", "<h18>", "<h32>", "<h40>", "<h64>", "<a10>", "<a24>", "<l6><d1>", "<u1><l6><d3>!"
+    ),
 }
 DECOYS = (
-    "20<d2>-0<n1>-1<d1>", "1<d1>.0<n1>.19<d2>", "0<n1>/2<d1>/20<d2>", "20<d2>-0<n1>-2<d1> 1<d1>:3<d1>:0<d1>",
+    "20<d2>-0<n1>-1<d1>", "1<d1>.0<n1>.19<d2>", "0<n1>/2<d1>/20<d2>",
+    "20<d2>-0<n1>-2<d1> 1<d1>:3<d1>:0<d1>",
     "19<d2>-20<d2>", "19<d2> 19<d2> 20<d2> 20<d2>", "<n1> <d3> <d3>", "<n2>.<d3>.<d3>", "<n1>.<d8>",
     "<d4>.<d4>", "<n1>.<d1>.<d5>.<d4>", "<d2> <d3> <d1> <d2> <d4> <d2>", "<n2> <n2> <n2> <n2> <n2>",
-    "978-<d1>-<d3>-<d5>-<d1>", "978<d10>", "1<d12>", "<d8>", "<d16>", "<d4>-<d4>-<d4>-<d4>", "<u2><d14>",
+    "978-<d1>-<d3>-<d5>-<d1>", "978<d10>", "1<d12>", "<d8>", "<d16>", "<d4>-<d4>-<d4>-<d4>",
+    "<u2><d14>",
     "<h8>-<h4>-<h4>-<h4>-<h12>", "<w>-<w>-<w>-<d4>", "<w>_<w>_v<d1>", "<w><w>", "<w>.<l3>",
     "https://<l7>.org/<w>", "<w> at <w>.<w>", "<w> at <l6>.com", "<w> at <w> dot <w>",
 )

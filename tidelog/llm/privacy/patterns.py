@@ -31,7 +31,7 @@ class Span(NamedTuple):
 
 
 def base_spans(text: str) -> list[Span]:
-    """E-mail and IP addresses, card and phone numbers, in that order and then from left to right."""
+    """E-mail and IP addresses, card and phone numbers, in that order and then by their start."""
     checked = (
         ("ip", IP_ADDRESS, lambda found: all(map(OCTET.fullmatch, found.split(".")))),
         ("card", CARD_NUMBER, lambda found: is_card_number(digits_of(found))),

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole corpus folder with production settings, as ``(spark, data_dir)``.
+"""Each operator on a whole corpus folder with production settings, as ``(spark, data_dir)``.
 
 Where an operator's output is bulky, the query returns digests of it, by which runs are compared.
 """
@@ -35,7 +35,7 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the training sequences, with its checksum."""
     return with_checksums(pack_documents(_texts(spark, data_dir))).drop("ids")
 
 
@@ -100,7 +100,9 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the base spans, and a list of all."""
     docs = _texts(spark, data_dir)
     found = Detector.fit(docs).with_spans(docs)
-    counts = (f"CAST(size(filter(base, s -> s.kind = '{k}')) AS bigint) AS n_{k}" for k in BASE_KINDS)
+    counts = (
+        f"CAST(size(filter(base, s -> s.kind = '{k}')) AS bigint) AS n_{k}" for k in BASE_KINDS
+    )
     return found.withColumn("base", F.filter("spans", lambda span: span.is_base)).select(
         "doc_id",
         *map(F.expr, counts),

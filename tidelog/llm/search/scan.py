@@ -68,7 +68,7 @@ class Best:
 
 @dataclass(frozen=True)
 class DimensionScan:
-    """A rotation, where its blocks end, and the largest plausible share of a distance up to each."""
+    """A rotation, where its blocks end, and the most of a distance that may lie before each."""
 
     rotation: np.ndarray
     ends: list[int]
