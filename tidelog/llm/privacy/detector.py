@@ -15,7 +15,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.columns import computed_once
@@ -23,7 +23,7 @@ from tidelog.llm.arrays import SLICE_ROWS, as_matrix, text_function, text_slices
 from tidelog.llm.privacy.candidates import CONTEXT_CHARS, KINDS, TRIGGER, features, propose
 from tidelog.llm.privacy.examples import labelled_candidates
 from tidelog.llm.privacy.patterns import Span, base_spans
-from tidelog.llm.tables import carrying, document_key, unpacked, whole_text
+from tidelog.llm.tables import carrying, document_key, lowest_draws, unpacked, whole_text
 from tidelog.llm.thresholds import cheapest_threshold, score_histogram
 from tidelog.llm.trees import Trees, fit_boosted_trees, logistic
 
@@ -66,11 +66,16 @@ class Detector:
         The thresholds are then calibrated on new plantings in every document. A small or empty
         corpus is planted several times over, so the detector is as good for it as for a large one.
         """
-        prose, count = _excerpts(docs), boosting.examples
-        repeats = math.ceil(count / (docs.count() + 1))
-        sample = _plantings(prose, repeats, 2 * boosting.seed).orderBy("seed").limit(count)
-        training = sample.repartition("seed").mapInArrow(_plant, EXAMPLE_SCHEMA).toArrow()
-        training = training.sort_by([("seed", "ascending"), ("number", "ascending")])
+        prose, places = _excerpts(docs), docs.count() + 1
+        repeats = math.ceil(boosting.examples / places)
+        plantings = _plantings(prose, repeats, 2 * boosting.seed)
+        sample = lowest_draws(plantings, F.col("seed"), boosting.examples, repeats * places)
+        # Repeated rows draw alike, so bare plantings make sure that there is enough to learn from.
+        bare = docs.sparkSession.range(boosting.examples // 4).selectExpr(
+            "'' AS prose", "id AS seed"
+        )
+        examples = sample.union(bare).repartition("seed").mapInArrow(_plant, EXAMPLE_SCHEMA)
+        training = examples.toArrow().sort_by([("seed", "ascending"), ("number", "ascending")])
         width = len(training["features"][0])
         rows, labels = as_matrix(training["features"], width), training["is_personal"].to_numpy()
         trees = fit_boosted_trees(rows, labels, boosting.trees, boosting.depth, boosting.rate)
@@ -124,7 +129,9 @@ class Detector:
             _select(read[number], accepted[number]) if number in read else []
             for number in range(len(texts))
         ]
-        fields = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_()}
+        fields = {
+            "kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_()
+        }
         return pa.array(spans, pa.list_(pa.struct(fields)))
 
     def _mask(self, texts: pa.Array) -> pa.Array:

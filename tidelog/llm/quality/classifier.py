@@ -21,10 +21,10 @@ from tidelog.llm.arrays import as_lists, as_matrix, offsets_of, owners_of, text_
 from tidelog.llm.quality.labels import agreed_labels
 from tidelog.llm.quality.machine import SparseRows, descend, initial_parameters, log_odds
 from tidelog.llm.quality.statistics import RATIOS, count_structure, structure_ratios
-from tidelog.llm.tables import carrying, document_key, unpacked, whole_text
+from tidelog.llm.tables import carrying, document_key, lowest_draws, unpacked, whole_text
 from tidelog.llm.trees import logistic
 from tidelog.llm.words import Words
-from tidelog.workspace import loop_tables
+from tidelog.workspace import loop_tables, materialize
 
 LEVELS = 16
 # Features before the hashed ones: a constant, each ratio, and each ratio's levels.
@@ -100,8 +100,8 @@ def fit_quality_model(
         lists = [as_lists(entries, rows.offsets) for entries in (rows.features, rows.values)]
         return pa.StructArray.from_arrays(lists, ["features", "values"])
 
-    draw = F.xxhash64(F.lit(training.seed), "doc_id")
-    chosen = agreed_labels(labels).orderBy(draw).limit(training.max_examples)
+    draw, usable = F.xxhash64(F.lit(training.seed), "doc_id"), materialize(agreed_labels(labels))
+    chosen = lowest_draws(usable, draw, training.max_examples, usable.count())
     inputs = docs.select(
         "doc_id", document_key().alias("key"), whole_text().alias("text"), _tags(metadata)
     )
@@ -172,7 +172,8 @@ def _mixed_pass(
             pc.list_flatten(shard["values"]).to_numpy(),
             offsets_of(pc.list_value_length(shard["values"]).to_numpy()),
         )
-        name, labels, own = shard["shard"][0].as_py(), shard["quality"].to_numpy(), parameters.copy()
+        name, labels = shard["shard"][0].as_py(), shard["quality"].to_numpy()
+        own = parameters.copy()
         order = np.random.default_rng([training.seed, number, name]).permutation(len(shard))
         for batch in np.resize(order, (training.steps, min(training.batch_rows, len(shard)))):
             descend(own, rows.take(batch), labels[batch], training.rate, training.decay)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidelog.llm.arrays import text_function
 from tidelog.llm.quality.labels import agreed_labels
 from tidelog.llm.quality.statistics import COUNTS, count_structure, structure_ratios
-from tidelog.llm.tables import carrying, document_key, unpacked, whole_text
+from tidelog.llm.tables import carrying, document_key, lowest_draws, unpacked, whole_text
 from tidelog.llm.thresholds import cheapest_threshold, score_histogram
 from tidelog.llm.trees import Trees, fit_isolation_trees
 from tidelog.llm.words import Words
@@ -68,7 +68,9 @@ def keep_passing(
 ) -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns."""
     verdicts = _verdicts(docs, labels, settings)
-    rejected = materialize(verdicts.where("NOT kept").select("key", F.lit(1).alias("out")).distinct())
+    rejected = materialize(
+        verdicts.where("NOT kept").select("key", F.lit(1).alias("out")).distinct()
+    )
     rows = look_up(carrying(docs, key=document_key()), rejected, ["key"])
     return unpacked(rows.where(F.isnull("out")))
 
@@ -98,13 +100,9 @@ def _count_texts(texts: pa.Array) -> pa.Array:
 
 def _fit_forest(passing: DataFrame, settings: RuleSettings) -> Trees:
     """Fit on distinct counts, so that a crowd of copies does not pass for the ordinary."""
-    sample = (
-        passing.select(*COUNTS)
-        .distinct()
-        .orderBy(F.xxhash64(F.lit(settings.seed), *COUNTS))
-        .limit(settings.trees * settings.rows_per_tree)
-        .toArrow()
-    )
+    distinct = materialize(passing.select(*COUNTS).distinct())
+    draw, size = F.xxhash64(F.lit(settings.seed), *COUNTS), settings.trees * settings.rows_per_tree
+    sample = lowest_draws(distinct, draw, size, distinct.count()).toArrow()
     ratios = structure_ratios({name: sample[name].to_numpy() for name in COUNTS})
     return fit_isolation_trees(ratios, settings.trees, settings.rows_per_tree, settings.seed)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.arrays import as_lists, as_matrix, offsets_of
 from tidelog.llm.search.scan import TILE_VALUES, Best, DimensionScan, directions
+from tidelog.llm.tables import lowest_draws
 from tidelog.session import task_count
 from tidelog.workspace import materialize
 
@@ -72,27 +73,26 @@ class VectorIndex:
         count, dimensions = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
         if not count:
             return cls(usable, np.zeros((0, 0)), np.zeros(0, np.int64), settings)
-        rows = _resized(usable, dimensions)
+        rows = materialize(_resized(usable, dimensions))
         _, sample = _sample(rows, settings.sample_rows, dimensions, settings.seed)
         centroids = _cluster(directions(sample)[0], min(math.isqrt(count), settings.max_lists))
 
         def nearest_list(column):
             return pa.array(np.concatenate([x.argmax(1) for x in _affinities(column, centroids)]))
 
-        listed = rows.distinct().withColumn("list", F.arrow_udf(nearest_list, "bigint")("vector"))
-        listed = materialize(listed)
+        listed = materialize(rows.withColumn("list", F.arrow_udf(nearest_list, "bigint")("vector")))
         return cls(listed, centroids, _tally(listed, "list", len(centroids)), settings)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The ``k`` best found for each of ``queries (vec_id, embedding)``, or all if fewer exist.
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner
-        product in double precision. Ties go to the smaller id, and a query's own id is no candidate.
+        product in double precision. Ties go to the smaller id. A query's own id is no candidate.
         Queries are cleaned like indexed vectors. Different queries with one id share a ranking.
         """
         found = self.rows.sparkSession.createDataFrame([], FOUND_SCHEMA)
         if len(self.centroids):
-            asked = _resized(_usable(queries), self.centroids.shape[1]).distinct()
+            asked = materialize(_resized(_usable(queries), self.centroids.shape[1]))
             found = self._scan_lists(self._routed(asked, self._probes_needed(asked, k), k), k)
         return _ranked(found, k)
 
@@ -119,7 +119,7 @@ class VectorIndex:
         return int(np.quantile(needed, settings.recall, method="higher")) + 1 if len(needed) else 1
 
     def _routed(self, queries: DataFrame, probes: int, k: int) -> DataFrame:
-        """Add the ``lists`` that each query probes: more than usual if those hold too few vectors."""
+        """Add the ``lists`` that each query probes: more than usual if those are too small."""
         centroids, sizes = self.centroids, self.sizes
 
         def probed(column):
@@ -193,20 +193,22 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _resized(rows: DataFrame, dimensions: int) -> DataFrame:
-    """Pad vectors with zeros, or drop the components that could only meet such zeros."""
+    """Each row once, padded with zeros or less the components that could only meet such zeros."""
     zero = F.lit(0).cast(rows.schema["vector"].dataType.elementType)
     resized = F.slice(F.concat("vector", F.array_repeat(zero, dimensions)), 1, dimensions)
     fits = F.size("vector") == dimensions
-    return rows.withColumn("vector", F.when(fits, F.col("vector")).otherwise(resized))
+    fitted = rows.withColumn("vector", F.when(fits, F.col("vector")).otherwise(resized))
+    return fitted.where("exists(vector, x -> x <> 0)").distinct()
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     return as_matrix(rows["vector"], dimensions).astype(np.float64)
 
 
-def _sample(rows: DataFrame, size: int, dimensions: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    sample = rows.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(size).toArrow()
-    return sample["id"].to_numpy(), _matrix(sample, dimensions)
+def _sample(rows: DataFrame, size: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    draw = F.xxhash64(F.lit(seed), "id", "vector")
+    sample = lowest_draws(rows, draw, size, rows.count()).toArrow()
+    return sample["id"].to_numpy(), _matrix(sample, width)
 
 
 def _cluster(units: np.ndarray, lists: int) -> np.ndarray:

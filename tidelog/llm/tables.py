@@ -34,6 +34,16 @@ def document_key() -> Column:
     return F.array(document_rank(), F.xxhash64(whole_text()))
 
 
+def lowest_draws(rows: DataFrame, draw: Column, size: int, count: int) -> DataFrame:
+    """A repeatable sample: the ``size`` of ``count`` rows with the lowest 64-bit hash ``draw``.
+
+    A limit alone would send that many rows from every partition to one task. So the rows whose
+    draw lies far beyond the expected last one are left out first.
+    """
+    share = min((2 * size + 100) / max(count, 1), 1)
+    return rows.where(draw <= int(share * 2**64) - 2**63 - 1).orderBy(draw).limit(size)
+
+
 def carrying(rows: DataFrame, **columns: Column) -> DataFrame:
     """Working ``columns`` beside each whole ``row``, whose own names thus cannot clash."""
     working = (value.alias(name) for name, value in columns.items())
