@@ -114,13 +114,17 @@ def test_writes_only_change_rows_and_load_the_named_class(spark, database, monke
     @contextmanager
     def watched(table):
         with connect(table) as statement:
-            yield SimpleNamespace(execute=lambda sql: (verbs.add(sql.split()[0]), statement.execute(sql)))
+            yield SimpleNamespace(
+                execute=lambda sql: (verbs.add(sql.split()[0]), statement.execute(sql))
+            )
 
     monkeypatch.setattr(DatabaseTable, "_statement", watched)
     DatabaseTable(spark, named, "counts", SCHEMA, key=["id"]).upsert(frame(spark, SCHEMA, [(1, 1)]))
     assert verbs == {"SELECT", "MERGE", "DELETE"}
     with pytest.raises(Exception, match="no.Such"):
-        DatabaseTable(spark, replace(database, properties={"driver": "no.Such"}), "t", SCHEMA, ["id"])
+        DatabaseTable(
+            spark, replace(database, properties={"driver": "no.Such"}), "t", SCHEMA, ["id"]
+        )
 
 
 def test_the_ledger_waits_for_the_slowest_shard(spark, database, output, tmp_path):

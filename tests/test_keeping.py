@@ -23,7 +23,9 @@ NETWORKS = {
     "::": "0:0:0::/48",
     "::2:3:4:5:6:7:8": "0:2:3::/48",
     "1::": "1:0:0::/48",
-    **dict.fromkeys(["192.0.2.256", "192.0.02.1", "192.0.2.1\n", "1::2::3", ":::", "1:2:3", "", None]),
+    **dict.fromkeys(
+        ["192.0.2.256", "192.0.02.1", "192.0.2.1\n", "1::2::3", ":::", "1:2:3", "", None]
+    ),
     **dict.fromkeys(["1:2:3:4::5:6:7:8", "::ffff:192.0.2.1", "fe80::1%eth0", ":1::", "12345::"]),
 }
 
@@ -46,7 +48,9 @@ def test_keys_last_and_a_broken_load_is_completed(spark, output, monkeypatch):
     warehouse = Warehouse(spark, output, Sections(frame(spark, SCHEMAS["url_sections"], [])))
     warehouse.merge(requests_of(spark, [record(1, 5)]), "first")
     keys = rows_of(warehouse.joined().select("page_key", "session_key"))
-    second = requests_of(spark, [record(1, 5), record(2, 0), record(3, 0, url="/a", session_id="0")])
+    second = requests_of(
+        spark, [record(1, 5), record(2, 0), record(3, 0, url="/a", session_id="0")]
+    )
     with monkeypatch.context() as broken, pytest.raises(AttributeError):
         broken.delattr(Warehouse, "_totals_with")
         warehouse.merge(second, "second")

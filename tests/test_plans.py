@@ -64,7 +64,8 @@ def test_chained_windows_do_not_double_the_plan(plan_of, name):
 
 
 def test_a_rebuild_reads_each_line_once(spark, small_sample, output):
-    lines, reads = read_table(spark, small_sample, "weblog_lines"), spark.sparkContext.accumulator(0)
+    lines = read_table(spark, small_sample, "weblog_lines")
+    reads = spark.sparkContext.accumulator(0)
 
     def counting(batches):
         for batch in batches:

@@ -37,7 +37,9 @@ def test_the_first_hour_has_no_rising_pages(spark):
     next_hour = 8 * 60_000
     views = [(0, "/top")] * 5 + [(0, "/up")] + [(next_hour, "/top")] * 4 + [(next_hour, "/up")] * 3
     rows = [record(n, arrived, url=url) for n, (arrived, url) in enumerate(views)]
-    assert rows_of(find_rising_pages(requests_of(spark, rows))) == [(T0 + next_hour, 1, "/up", 3, 2)]
+    assert rows_of(
+        find_rising_pages(requests_of(spark, rows))
+    ) == [(T0 + next_hour, 1, "/up", 3, 2)]
 
 
 def test_a_crawler_counts_in_audiences_without_relating_every_page(spark):

@@ -130,13 +130,17 @@ def test_a_row_that_is_hours_behind_repairs_its_ticks(spark, output, records):
     assert live.count() == 35 + 30 + 1
     job.catch_up(records.send(record(5, 3_600_000, lag=-1e10)))
     job.catch_up(records.send(record(6, 7_300_000, session_id="b")))
-    assert rows_of(job.result().groupBy("active_session").count()) == [(0, 3635), (1, 35 + 3630 + 1)]
+    assert rows_of(
+        job.result().groupBy("active_session").count()
+    ) == [(0, 3635), (1, 35 + 3630 + 1)]
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS_BY_DEFINITION if name != "stats_wide"])
 def test_a_shard_that_is_read_last_changes_nothing(spark, small_sample, output, tmp_path, name):
     standing = JOBS_BY_DEFINITION[name]
-    rows = pq.read_table(f"{small_sample}/{standing.feed}.parquet").sort_by("arrived_at").to_pylist()
+    rows = pq.read_table(
+        f"{small_sample}/{standing.feed}.parquet"
+    ).sort_by("arrived_at").to_pylist()
     behind = [row for row in rows if row["seq"] % 3 == 0]
     topic = Topic(spark, tmp_path / "topic", standing.feed)
     job = standing.create(Deployment(spark, output, data_dir=small_sample))
@@ -147,12 +151,15 @@ def test_a_shard_that_is_read_last_changes_nothing(spark, small_sample, output,
     assert_as_defined(job.result(), name, small_sample)
 
 
-@pytest.mark.parametrize("name", ["stats_stream", "stream_error_streaks", "stream_drop_resent_lines"])
+@pytest.mark.parametrize(
+    "name", ["stats_stream", "stream_error_streaks", "stream_drop_resent_lines"]
+)
 def test_a_small_batch_writes_little_however_much_is_open(spark, output, tmp_path, name):
     standing = JOBS_BY_DEFINITION[name]
     build = logged if standing.feed == "weblog_lines" else record
     rows = [build(n, n, session_id=f"s{n % 2500}", response_code="500") for n in range(5010)]
-    topic, job = Topic(spark, tmp_path / "topic", standing.feed), standing.create(Deployment(spark, output))
+    topic = Topic(spark, tmp_path / "topic", standing.feed)
+    job = standing.create(Deployment(spark, output))
     job.catch_up(topic.send(*rows[:5000]))
     earlier = set(Path(output).rglob("*.parquet"))
     job.catch_up(topic.send(*rows[5000:]))
@@ -193,7 +200,10 @@ def test_jobs_on_requests_read_the_topic(spark, output, lines):
 def test_lines_of_files_are_numbered_in_their_order(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).write_text("".join(f"{name} {n:04}\n" for n in range(1000)))
-    small = {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    small = {
+        "spark.sql.files.maxPartitionBytes": "999",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
     whole = rows_of(read_messages(spark, f"text:{tmp_path}").select("seq", "line"))
     assert whole == rows_of(read_messages(spark, f"text:{tmp_path}").select("seq", "line"))
     with configured(spark, small):
@@ -241,10 +251,14 @@ def test_an_error_is_reported_once_its_time_is_up(spark, output, records):
 
 def test_slow_answers_are_judged_against_their_own_kind(spark, site):
     usual = [(0, "/main", 100), (60_000, "/report", 9_000)] * 20
-    answers = [*usual, *[(120_000, "/main", 1_000)] * 50, (120_000, None, 1), (120_000, "/main", "-")]
+    answers = [
+        *usual, *[(120_000, "/main", 1_000)] * 50, (120_000, None, 1), (120_000, "/main", "-")
+    ]
     # Session 0 is held out, so its many slow answers must not raise what the model expects.
     requests = [
-        record(n, arrived, url=url, response_time=str(ms), session_id="0" if n >= len(usual) else "a")
+        record(
+            n, arrived, url=url, response_time=str(ms), session_id="0" if n >= len(usual) else "a"
+        )
         for n, (arrived, url, ms) in enumerate([*usual, *answers])
     ]
     minutes = rows_of(stream_slow_answers(spark, site(weblog_records=requests)))

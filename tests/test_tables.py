@@ -129,7 +129,9 @@ def test_a_late_request_updates_its_own_hour_once(spark, output):
 def test_later_files_count_whenever_their_requests_arrived(spark, output, tmp_path):
     files = Topic(spark, tmp_path / "weblog_records.parquet", "weblog_records")
     first = record(1, 1000.2)
-    for added, total in (([first], 1), ([record(2, 1000.7), record(3, 2000)], 3), ([first, record(4, 0)], 4)):
+    for added, total in (
+        ([first], 1), ([record(2, 1000.7), record(3, 2000)], 3), ([first, record(4, 0)], 4)
+    ):
         files.send(*added)
         table = catalog.jobs()["page_traffic_incremental"](spark, str(tmp_path), output)
         assert rows_of(table.select("requests")) == [(total,)]

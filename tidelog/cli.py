@@ -201,7 +201,7 @@ def build_parser() -> ArgumentParser:
         "--grace-ms",
         type=int,
         default=GRACE_MS,
-        help=f"how long visits and unrecovered errors wait for lagging shards (default: {GRACE_MS})",
+        help=f"how long visits and unrecovered errors wait for slow shards (default: {GRACE_MS})",
     )
     other.add_argument("--data", help="folder with url_sections and saved_sessions, if needed")
     other.add_argument("--parts", nargs="+", choices=PARTS, default=PARTS, help="what monitor runs")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tidelog.workspace import materialize
 
 PIECES_PER_TASK = 4
 SAMPLED_ROWS_PER_PIECE = 16
-# Bounds the cut points and the summary table, which every executor receives.
+# Bounds the sample, and the cut points and the summary table, which every executor receives.
 MAX_CUTS = 100_000
 
 _PIECE = "_piece"
@@ -151,7 +152,9 @@ class OrderedGroups:
         """
         return self._scan(scans, keep=materialize)
 
-    def _scan(self, scans: dict[str, Scan], keep: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+    def _scan(
+        self, scans: dict[str, Scan], keep: Callable[[DataFrame], DataFrame]
+    ) -> OrderedGroups:
         window = self._piece_window()
         rows = self._rows.withColumns(
             {name: scan.within(scan.column, window) for name, scan in scans.items()}
@@ -197,15 +200,12 @@ def _sample_cuts(rows: DataFrame, position: Column) -> list[tuple[int, ...]]:
     """Sorted positions ``(group, order...)`` that cut the large groups into even pieces."""
     pieces = min(PIECES_PER_TASK * task_count(rows.sparkSession), MAX_CUTS // 2)
     fraction = min(1.0, pieces * SAMPLED_ROWS_PER_PIECE / max(rows.count(), 1))
-    cuts = (
-        rows.select(position.alias("position"))
-        .sample(fraction, seed=0)
-        .selectExpr("position", "row_number() OVER (PARTITION BY position[0] ORDER BY position) n")
-        .where(f"n % {SAMPLED_ROWS_PER_PIECE} = 0")
-        .orderBy("position")
-        .take(MAX_CUTS)
+    sample = sorted(
+        tuple(found) for (found,) in rows.select(position).sample(fraction, 0).collect()
     )
-    return [tuple(row.position) for row in cuts]
+    step = SAMPLED_ROWS_PER_PIECE
+    groups = (list(members) for _, members in groupby(sample, key=lambda found: found[0]))
+    return [cut for members in groups for cut in members[step - 1 :: step]][:MAX_CUTS]
 
 
 def number_by_cuts(

@@ -24,8 +24,8 @@ def queue_waits(
 ) -> DataFrame:
     """Hourly waits if one consumer for each shard spends ``cost_ms`` on every message.
 
-    Message ``n`` starts at ``n * cost`` plus the largest ``arrival - j * cost`` of any message ``j``
-    up to it. A queue is thus a running maximum, which many tasks can share.
+    Message ``n`` starts at ``n * cost`` plus the largest ``arrival - j * cost`` of any message
+    ``j`` up to it. A queue is thus a running maximum, which many tasks can share.
     """
     arrivals = with_arrival(messages).selectExpr("shard", "arrived_ms", "seq", "1 AS one")
     arrived, nth = F.col("arrived_ms"), F.col("nth")
@@ -36,7 +36,8 @@ def queue_waits(
         .scan(**{f"idle_{cost}": running_max(f"slack_{cost}") for cost in costs_ms})
     )
     starts = fan_out(
-        {"cost_ms": F.lit(cost), "start_ms": F.col(f"idle_{cost}") + nth * cost} for cost in costs_ms
+        {"cost_ms": F.lit(cost), "start_ms": F.col(f"idle_{cost}") + nth * cost}
+        for cost in costs_ms
     )
     start = F.col("start_ms")
     return (

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.times import HOUR_MS, floor_to
 from tidelog.sinks.parquet import write_marked
-from tidelog.sources.tables import SCHEMAS, read_table
+from tidelog.sources.tables import SCHEMAS
 from tidelog.storage import Storage
-from tidelog.workspace import materialize, output_folder, unique_name
+from tidelog.workspace import materialize, unique_name
 
 ROWS_PER_FILE = 4_000_000
 CONCURRENT_HOURS = 4

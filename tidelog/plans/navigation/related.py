@@ -14,7 +14,7 @@ from tidelog.workspace import materialize
 
 
 def shared_audiences(requests: DataFrame) -> DataFrame:
-    """``(a, b, shared_sessions, similarity)`` for all pages ``a < b`` that share two sessions or more.
+    """``(a, b, shared_sessions, similarity)`` for pages ``a < b`` that share two sessions or more.
 
     This is a similarity join with a prefix filter. Each page sets its widest session aside. Two
     pages that share two sessions still meet in the narrower one, so a crawler that has seen every
@@ -29,7 +29,9 @@ def shared_audiences(requests: DataFrame) -> DataFrame:
     pages = materialize(
         look_up(seen, widths, ["session_id"])
         .groupBy("page")
-        .agg(F.expr("count(*) AS size"), F.expr("max(struct(count, session_id)).session_id AS aside"))
+        .agg(
+            F.expr("count(*) AS size"), F.expr("max(struct(count, session_id)).session_id AS aside")
+        )
     )
     rest = materialize(look_up(seen, pages, ["page"]).where("session_id <> aside"))
     left, right = (
@@ -45,7 +47,9 @@ def shared_audiences(requests: DataFrame) -> DataFrame:
         .count()
     )
     for side, other in ("ab", "ba"):
-        also = seen.selectExpr(f"page {other}", f"session_id {side}_aside", f"session_id {side}_too")
+        also = seen.selectExpr(
+            f"page {other}", f"session_id {side}_aside", f"session_id {side}_too"
+        )
         pairs = look_up(pairs, also, [other, f"{side}_aside"])
     shared = "count + size(array_distinct(array_compact(array(a_too, b_too))))"
     return (

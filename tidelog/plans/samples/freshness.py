@@ -37,7 +37,7 @@ def measure_freshness(samples: DataFrame, on_time_ms: int = 200) -> DataFrame:
 
 
 def stats_row_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check how soon all four metrics of a second arrive, and how long its row stays half filled."""
+    """Check how soon a second's four metrics arrive, and how long its row stays half filled."""
     return measure_freshness(read_table(spark, data_dir, "metric_samples"))
 
 

@@ -76,7 +76,9 @@ def _parsed_once(
         configured(parsed.sparkSession, SHORT_LIVED_CACHE),
         cached(census.mark_each(parsed, refused)) as rows,
     ):
-        seen = rows.observe(ticks, F.min(tick_ms).alias("earliest_ms"), F.max(tick_ms).alias("latest_ms"))
+        seen = rows.observe(
+            ticks, F.min(tick_ms).alias("earliest_ms"), F.max(tick_ms).alias("latest_ms")
+        )
         malformed = seen.where(present("refused")).select("refused.*")
         quarantine_table(parsed.sparkSession, output).replace(malformed)
         marks = census.merge(rows.where(F.isnull("refused")))

@@ -43,7 +43,7 @@ class Database:
 
     Attributes:
         url: JDBC url. The vendor's jar must be on the class path of all Spark processes.
-        properties: connection properties such as ``user``, ``password`` and the class in ``driver``.
+        properties: connection properties such as ``user``, ``password`` and ``driver``.
         batch_rows: the most rows sent in one write batch.
         max_retries: how often a failed write is tried again.
         retry_wait_s: the pause before the first retry; it doubles with each further one.
@@ -125,7 +125,7 @@ def upsert_statement(
 
 
 class DatabaseTable:
-    """A database table with a primary key, and ``<name>_stage``. Each is created if it is missing."""
+    """A database table with a primary key, and ``<name>_stage``. Each is created if missing."""
 
     def __init__(
         self, spark: SparkSession, database: Database, name: str, schema: str, key: Sequence[str]

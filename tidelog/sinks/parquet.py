@@ -231,7 +231,7 @@ class KeyedTable(ParquetTable):
 
 
 class ChangeTable(ParquetTable):
-    """A feed of changes: a row is added with ``_change`` 1, and withdrawn by repeating it with -1."""
+    """A feed of changes: a row is added with ``_change`` 1, and withdrawn with -1."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path, f"{schema}, {CHANGE} bigint")
@@ -244,7 +244,9 @@ class ChangeTable(ParquetTable):
 
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
     """The changes that turn one set of rows into another."""
-    return _net(before.withColumn(CHANGE, F.lit(-1)).unionByName(after.withColumn(CHANGE, F.lit(1))))
+    return _net(
+        before.withColumn(CHANGE, F.lit(-1)).unionByName(after.withColumn(CHANGE, F.lit(1)))
+    )
 
 
 def standing_rows(changes: DataFrame) -> DataFrame:

@@ -1,18 +1,17 @@
-"""Taking a growing request table in loads, so that each file is read and each request counted once."""
+"""Taking a growing request table in loads: each file is read, and each request counted, once."""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
 from itertools import pairwise
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.sinks.parquet import ParquetTable
 from tidelog.sources.requests import from_records
-from tidelog.sources.tables import SCHEMAS, read_table
+from tidelog.sources.tables import SCHEMAS
 from tidelog.workspace import materialize
 
 
@@ -23,21 +22,18 @@ def new_loads(
 
     The files are noted in ``folder`` once the last load was taken, so a failed run gets them again.
     """
-    noted = ParquetTable(spark, folder, "path string, size bigint, changed_at timestamp")
-    present = read_table(spark, data_dir, "weblog_records").selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_size AS size",
-        "_metadata.file_modification_time AS changed_at",
-    )
-    files = materialize(present.distinct().join(noted.read(), present.columns, "left_anti"))
+    noted = ParquetTable(spark, folder, "path string, length bigint, modificationTime timestamp")
+    listing = spark.read.load(f"{data_dir}/weblog_records.parquet", "binaryFile")
+    described = listing.select(*noted.schema.names)
+    files = materialize(described.join(noted.read(), described.columns, "left_anti"))
     # Spark lists these files in this process anyway, in order to read them.
     listed = sorted(files.collect())
     if not listed:
         return
     reader = spark.read.schema(SCHEMAS["weblog_records"])
-    requests = from_records(reader.parquet(*(unquote(file.path) for file in listed)))
+    requests = from_records(reader.parquet(*(file.path for file in listed)))
     name = hashlib.sha256(repr(listed).encode()).hexdigest()[:16]
-    first, last = requests.agg(F.min("arrived_ms"), F.max("arrived_ms")).first()
+    first, last = (ms or 0 for ms in requests.agg(F.min("arrived_ms"), F.max("arrived_ms")).first())
     bounds = {first + (last + 1 - first) * n // spans for n in range(spans + 1)}
     for start, end in pairwise(sorted(bounds)):
         within = f"arrived_at >= timestamp_millis({start}) AND arrived_at < timestamp_millis({end})"
@@ -46,7 +42,7 @@ def new_loads(
 
 
 class RequestLedger(ParquetTable):
-    """A table that holds each ``seq`` once, with its ``arrived_ms`` and the load that brought it."""
+    """Holds each ``seq`` once, with its ``arrived_ms`` and the load that brought it."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
         super().__init__(spark, path, f"seq bigint, arrived_ms bigint, {columns}, load_id string")

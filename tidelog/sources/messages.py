@@ -84,7 +84,9 @@ def from_text(lines: DataFrame) -> DataFrame:
             last_start, count = starts[-1], within[-1] + 1
             yield pa.array(starts + within)
 
-    split_start = F.expr("shiftright(xxhash64(_metadata.file_path), 1) + _metadata.file_block_start")
+    split_start = F.expr(
+        "shiftright(xxhash64(_metadata.file_path), 1) + _metadata.file_block_start"
+    )
     return lines.select(
         F.arrow_udf(numbered, "bigint").asNondeterministic()(split_start).alias("seq"),
         F.lit(None).cast("int").alias("shard"),

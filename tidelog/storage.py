@@ -78,4 +78,5 @@ class Storage:
         """Remove a folder if this object claimed it or its parent. All else is left alone."""
         if not self._claimed.isdisjoint({name, name.rpartition("/")[0]}):
             self._fs.delete(self._path(self.path(name)), True)
-            self._claimed.discard(name)
+            inside = [other for other in list(self._claimed) if other.startswith(f"{name}/")]
+            self._claimed.difference_update([name, *inside])

@@ -32,7 +32,7 @@ def with_activity(requests: DataFrame, known: DataFrame | None = None) -> DataFr
 
 
 def sessions_of(batch: DataFrame) -> DataFrame:
-    """For each session with requests in such a micro-batch: its activity and its ``batch_minutes``."""
+    """The activity and the ``batch_minutes`` of each session with requests in a micro-batch."""
     return (
         batch.where(present("session_id"))
         .groupBy("session_id")

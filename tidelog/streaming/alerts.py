@@ -47,14 +47,16 @@ def streak_heads(requests: DataFrame, length: int) -> DataFrame:
 
 
 class ErrorStreakJob(FindingsJob):
-    """Appends one alert to ``<output>/alerts`` as soon as a session gets ``length`` errors in a row.
+    """Appends one alert to ``<output>/alerts`` when a session gets ``length`` errors in a row.
 
     A session's past is read only if its last active minutes had errors.
     """
 
     reads = ("seq", "arrived_at", "session_id", "response_code")
     key = "session_id"
-    entry_schema = "session_id string, arrived_us bigint, seq bigint, failed boolean, until_ms bigint"
+    entry_schema = (
+        "session_id string, arrived_us bigint, seq bigint, failed boolean, until_ms bigint"
+    )
     table_name = "alerts"
     schema = "alert_seq bigint, session_id string, first_seq bigint, alert_ms bigint"
 
@@ -85,7 +87,9 @@ class ErrorStreakJob(FindingsJob):
         """Go back ``length`` active minutes of each session, but not past one without an error."""
         (needed_ms,) = (
             sessions_of(rows)
-            .withColumn("past", F.expr("reverse(filter(minutes, m -> m < array_min(batch_minutes)))"))
+            .withColumn(
+                "past", F.expr("reverse(filter(minutes, m -> m < array_min(batch_minutes)))")
+            )
             .withColumn("calm_ms", F.expr("array_max(array_except(past, failed_minutes))"))
             .withColumn("open", F.expr("filter(past, m -> calm_ms IS NULL OR m > calm_ms)"))
             .selectExpr(f"min(array_min(batch_minutes || slice(open, 1, {self.length})))")
@@ -162,7 +166,9 @@ class UnrecoveredErrorJob(FindingsJob):
         )
 
     def findings(self, entries: DataFrame) -> DataFrame:
-        return unrecovered(entries, self.settings.timeout_ms).withColumnRenamed("until_ms", "due_ms")
+        return unrecovered(
+            entries, self.settings.timeout_ms
+        ).withColumnRenamed("until_ms", "due_ms")
 
 
 def stream_error_streaks(

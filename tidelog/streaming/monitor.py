@@ -51,7 +51,9 @@ class SiteMonitorJob(TableJob):
         self.settings = settings
         self.quarantine = quarantine_table(spark, self.output)
         traffic, sessions, streaks, errors = (f"{self.output}/{part}" for part in PARTS)
-        self.traffic = ParquetTable(spark, traffic, "minute_ms bigint, requests bigint, errors bigint")
+        self.traffic = ParquetTable(
+            spark, traffic, "minute_ms bigint, requests bigint, errors bigint"
+        )
         self.sessions = NewSessionsJob(spark, sessions)
         self.streaks = ErrorStreakJob(spark, streaks, settings)
         self.errors = UnrecoveredErrorJob(spark, errors, settings, grace_ms)
@@ -87,7 +89,9 @@ class SiteMonitorJob(TableJob):
         """What the tables hold for each minute of arrival; 0 for a part that does not run."""
 
         def by_minute(rows: DataFrame, time_ms: str, name: str) -> DataFrame:
-            return rows.select(floor_to(time_ms, MINUTE_MS).alias("minute_ms"), F.lit(1).alias(name))
+            return rows.select(
+                floor_to(time_ms, MINUTE_MS).alias("minute_ms"), F.lit(1).alias(name)
+            )
 
         tables = (
             self.traffic.read(),
@@ -102,7 +106,7 @@ class SiteMonitorJob(TableJob):
 def stream_site_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None, parts: Sequence[str] = PARTS
 ) -> DataFrame:
-    """Run the traffic, session and alert jobs together from the raw topic, and sum up each minute."""
+    """Run the traffic, session and alert jobs together on the topic, and sum up each minute."""
     job = SiteMonitorJob(spark, output_folder(spark, output, "stream_site_monitor"), parts)
     return replay(read_table(spark, data_dir, "weblog_lines"), job)
 

@@ -59,6 +59,7 @@ class RecountJob(TableJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
+        self._journal_path = f"{self.output}/journal"
         self._journal: ParquetTable | None = None
 
     @abstractmethod
@@ -100,7 +101,7 @@ class RecountJob(TableJob):
         log.info("%s: batch %d done, arrivals up to %d", self.output, batch_id, step.latest_ms)
 
     def _take(self, rows: DataFrame, step: Step) -> None:
-        if not ParquetTable(self.spark, f"{self.output}/journal", StructType()).has_load(step.load_id):
+        if not ParquetTable(self.spark, self._journal_path, StructType()).has_load(step.load_id):
             with step.cleanup:
                 entries = self.advance(rows, step)
                 by_hour = entries.withColumn("until_hour", floor_to("until_ms", HOUR_MS))
@@ -109,7 +110,7 @@ class RecountJob(TableJob):
     def _journal_of(self, schema: StructType) -> ParquetTable:
         if self._journal is None:
             stored = StructType(list(schema)).add("until_hour", "long")
-            self._journal = ParquetTable(self.spark, f"{self.output}/journal", stored, ["until_hour"])
+            self._journal = ParquetTable(self.spark, self._journal_path, stored, ["until_hour"])
         return self._journal
 
     def _latest_before(self, batch_id: int) -> int:
@@ -183,7 +184,9 @@ class FindingsJob(RecountJob):
         old = step.cache(look_up(recent, keys, [self.key]).where("is_touched").select(*new.columns))
 
         before, after = self.findings(old), self.findings(old.union(new))
-        changes = changes_between(self._due(before, step.before_ms), self._due(after, step.latest_ms))
+        changes = changes_between(
+            self._due(before, step.before_ms), self._due(after, step.latest_ms)
+        )
         if not step.cache(changes).isEmpty():
             self.table.append_batch(changes, step.load_id)
         return self.to_journal(new, before, after)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.columns import flag, present
 from tidelog.functions.fields import is_error, is_fresh
-from tidelog.functions.times import MINUTE_MS, floor_to
+from tidelog.functions.times import MINUTE_MS
 from tidelog.operators.visits import merge_into_visits
 from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.parquet import CHANGE, KeyedTable, changes_between, standing_rows, write_marked
@@ -119,7 +119,9 @@ class NewSessionsJob(RecountJob):
         self.table = KeyedTable(spark, f"{self.output}/minutes", schema, key=["minute_ms"])
 
     def plan(self, source: DataFrame) -> DataFrame:
-        requests = with_arrival(source).select("session_id", "arrived_ms", F.lit(False).alias("failed"))
+        requests = with_arrival(source).select(
+            "session_id", "arrived_ms", F.lit(False).alias("failed")
+        )
         if self.saved is None:
             return with_activity(requests)
         known = self.saved.select("session_id", F.lit(BEGINNING_MS).alias("minute_ms"))
@@ -131,7 +133,7 @@ class NewSessionsJob(RecountJob):
     def advance(self, rows: DataFrame, step: Step) -> DataFrame:
         # If the batch holds a session's first minute, the next one may have passed for the first.
         demoted = "slice(array_except(minutes, batch_minutes), 1, 1)"
-        judged = f"if(array_contains(batch_minutes, minutes[0]), {demoted}, array()) || batch_minutes"
+        judged = f"if(array_min(batch_minutes) = minutes[0], {demoted}, array()) || batch_minutes"
         new = step.cache(
             sessions_of(rows)
             .withColumn("minute_ms", F.explode(F.expr(judged)))

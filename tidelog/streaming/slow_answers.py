@@ -61,7 +61,8 @@ def stream_slow_answers(
     trained on the held-in sessions, and judges only the requests that it has not learned from.
     """
     folder = output_folder(spark, output, "stream_slow_answers")
-    requests, models = read_records(spark, data_dir), ModelFolder(spark, model_dir or f"{folder}/model")
+    requests = read_records(spark, data_dir)
+    models = ModelFolder(spark, model_dir or f"{folder}/model")
     if model_dir is not None:
         return replay(requests, SlowAnswersJob(spark, folder, models.load()))
     model = models.save(train_response_time_model(timed_requests(requests).where("NOT held_out")))

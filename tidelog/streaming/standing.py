@@ -76,7 +76,8 @@ class StandingJob:
         """
         if self.feed == "weblog_lines":
             return read_messages(spark, location, streaming=True)
-        if self.feed == "weblog_records" and (raw or location.startswith((KAFKA_SCHEME, TEXT_SCHEME))):
+        is_topic = raw or location.startswith((KAFKA_SCHEME, TEXT_SCHEME))
+        if self.feed == "weblog_records" and is_topic:
             requests = from_messages(read_messages(spark, location, streaming=True))
             return requests.withColumn("ts", F.timestamp_millis("ts_ms"))
         return stream_files(spark, location, SCHEMAS[self.feed])

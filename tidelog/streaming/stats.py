@@ -147,8 +147,11 @@ class EventTimeStatsJob(RecordStatsJob):
     def advance(self, rows: DataFrame, step: Step) -> DataFrame:
         marks = self._marks_from(step.earliest_ms - self.lateness_ms, on_request_time(rows), step)
         reach = f"sequence(tick_ms, tick_ms + {self.settings.timeout_ms}, {self.settings.tick_ms})"
-        reached = marks.where("is_new").select("tick_ms").distinct().selectExpr(f"explode({reach}) ts_ms")
-        self.table.upsert(as_stats(self.census.count_busy(marks).join(reached, "ts_ms", "left_semi")))
+        new_ticks = marks.where("is_new").select("tick_ms").distinct()
+        reached = new_ticks.selectExpr(f"explode({reach}) AS ts_ms")
+        self.table.upsert(
+            as_stats(self.census.count_busy(marks).join(reached, "ts_ms", "left_semi"))
+        )
         return self.census.to_keep(marks)
 
 

@@ -53,10 +53,10 @@ class SectionTrafficJob(UpsertJob):
 
 
 class RateLimitJob(RecountJob):
-    """Upserts an address as soon as more than ``limit`` of its requests arrive within ``window_ms``.
+    """Upserts an address once more than ``limit`` of its requests arrive within ``window_ms``.
 
     The window trails every single arrival, so a burst is caught at any offset, and a repeated
-    delivery counts once. ``<output>/offenders`` has the highest count in the second before ``end_ms``.
+    delivery counts once. ``<output>/offenders`` has the peak of the second before ``end_ms``.
     """
 
     reads = ("seq", "arrived_at", "ip_addr")
@@ -81,7 +81,9 @@ class RateLimitJob(RecountJob):
             .groupBy("ip_addr", "arrived_ms")
             .agg(F.count_distinct("seq").alias("n"))
         )
-        loads = with_trailing_sums(moments, "arrived_ms", self.window_ms, {"load": "n"}, ["ip_addr"])
+        loads = with_trailing_sums(
+            moments, "arrived_ms", self.window_ms, {"load": "n"}, ["ip_addr"]
+        )
         self.table.upsert(
             loads.where(f"arrived_ms >= {from_ms} AND load > {self.limit}")
             .groupBy(next_tick("arrived_ms", SECOND_MS).alias("end_ms"), "ip_addr")
