@@ -63,8 +63,56 @@ def test_the_first_owner_keeps_a_passage_and_lines_stay_apart(spark):
 def test_a_passage_that_is_glued_into_other_sentences_loses_its_inner_ones(spark):
     first, *inner, last = (sentence(Random(n), words) for n, words in enumerate([14, 8, 8, 8, 14]))
     passage = " ".join([first, *inner, last[:-1]])
-    found = cleaned(spark, [(1, f"He said {passage} and left."), (2, f"Quote {passage} unquote.")])
-    assert found[2].text == f"Quote {first} {last[:-1]} unquote."
+    rows = [(1, f"He said {passage} and left."), (2, f"Quote {passage} unquote.")]
+    whole_sentences = cleaned(spark, rows, SpanRule(sure_words=None))
+    assert whole_sentences[2].text == f"Quote {first} {last[:-1]} unquote."
+    found = cleaned(spark, rows)
+    assert found[1].text == rows[0][1]
+    assert found[2].removed_words >= 40
+    assert re.fullmatch("Quote .*unquote.", found[2].text)
+
+
+def in_repeated_runs(texts: list[list[str]], width: int) -> list[set[int]]:
+    """For each text, the places of the words in a run of ``width`` that occurred before."""
+    seen, results = set(), []
+    for words in texts:
+        results.append(set())
+        for at in range(len(words) - width + 1):
+            if (run := tuple(words[at : at + width])) in seen:
+                results[-1].update(range(at, at + width))
+            seen.add(run)
+    return results
+
+
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(long_words=25, sure_words=25)])
+@pytest.mark.parametrize("stops", [0, 0.03, 0.1])
+def test_a_long_passage_goes_wherever_its_sentences_and_lines_end(spark, rule, stops):
+    random = Random(2)
+
+    def fresh(name: str, size: int) -> list[str]:
+        return [f"{name}-{n}" + "." * (random.random() < stops) for n in range(size)]
+
+    stock = [fresh(f"shared{n}", random.choice([19, 30, 51, 51, 52, 60, 200])) for n in range(60)]
+    texts = [
+        fresh(f"before{n}", n % 7) + random.choice(stock) + fresh(f"after{n}", n % 11)
+        for n in range(300)
+    ]
+    wrapped = ("".join(word + random.choice(" " * 30 + "\n") for word in text) for text in texts)
+    found = cleaned(spark, enumerate(wrapped), rule)
+    sure, allowed = (in_repeated_runs(texts, width) for width in (rule.sure_words, rule.words))
+    margin = rule.sure_words - rule.long_words
+    assert sum(map(bool, sure)) > 100
+    for number, words in enumerate(texts):
+        left = set(found[number].text.split())
+        cut = {at for at, word in enumerate(words) if word not in left}
+        inner = {at for at in sure[number] if {at - margin, at + margin} <= sure[number]}
+        assert inner <= cut <= allowed[number]
+        assert not sure[number] or len(cut) >= rule.long_words
+
+
+def test_a_run_must_have_room_for_its_loose_span():
+    with pytest.raises(ValueError, match="sure_words"):
+        SpanRule(long_words=40, sure_words=39)
 
 
 def test_short_boilerplate_stays(spark):

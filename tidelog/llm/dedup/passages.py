@@ -5,6 +5,10 @@ sentence starts one shortest span and ends another. These are hashed and joined
 a longer repeated run is covered by the shortest spans inside it. Only hashes are shuffled to find
 the repeats, and a span that many documents share is reduced to its first owner before the shuffle.
 The repeats grow with the corpus, so they are never broadcast; hot ones are salted instead.
+
+A passage that is pasted into the middle of a sentence, or has no punctuation, may hold no span of
+whole sentences. For these, some *loose* spans join in, which start at a word that their context
+chooses (mod-sampling, after Groot Koerkamp and Pibiri, 2024).
 """
 
 from __future__ import annotations
@@ -36,6 +40,9 @@ from tidelog.workspace import loop_tables, materialize
 
 SPAN_SCHEMA = "rank bigint, version bigint, span bigint, start int, stop int, is_echo boolean"
 
+# Where some spans start and stop among the words of a slice, and their hashes.
+Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SpanRule:
@@ -45,22 +52,29 @@ class SpanRule:
         sentences: a span has at least so many sentences ...
         words: ... and so many words, which keeps greetings, menus and footers out of it.
         long_words: a run with so many words is a span however few sentences it has.
+        sure_words: every run of so many words holds a loose span of ``long_words``, wherever its
+            sentences end. With ``None``, only whole sentences are ever cut.
     """
 
     sentences: int = 3
     words: int = 20
     long_words: int = 40
+    sure_words: int | None = 51
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.words, self.long_words) < 1:
             raise ValueError(f"all lengths must be positive: {self}")
+        if self.sure_words is not None and self.sure_words < self.long_words:
+            raise ValueError(f"sure_words must be at least long_words: {self}")
 
 
 def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut from ``text`` every sentence that lies in a span which occurred earlier in the corpus.
 
     Earlier means under a smaller ``doc_id`` (null is the largest), or further up in the same text.
-    Spans are equal if their sentences have the same words, whatever the spacing.
+    Spans are equal if their sentences have the same words, whatever the spacing. A repeat of
+    ``sure_words`` or more is also cut out of the sentences that it covers only in part, but for at
+    most ``sure_words - long_words`` words at either end.
 
     Every row comes back, with ``removed_words`` and ``removed_chars`` added in place of any
     columns of those names. A text without repeats, be it null or empty, is unchanged; a full copy
@@ -101,25 +115,51 @@ def _span_rows(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa
     """Each span's hash and range of words, and whether its own text had it before."""
     for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         words = Words.of(docs["text"])
-        bounds = words.sentence_offsets()
-        owner, first, end = _shortest_spans(bounds, np.searchsorted(bounds, words.offsets), rule)
-        hashes = _run_hashes(_run_hashes(words.hashes(), bounds[:-1], bounds[1:]), first, end)
+        items = words.hashes()
+        kinds = [_sentence_spans] if rule.sure_words is None else [_sentence_spans, _loose_spans]
+        start, stop, hashes = map(np.concatenate, zip(*(of(words, items, rule) for of in kinds)))
+        owner = np.searchsorted(words.offsets, start, "right") - 1
         yield pa.record_batch(
             {
                 "rank": docs["rank"].take(owner),
                 "version": docs["version"].take(owner),
                 "span": hashes.view(np.int64),
-                "start": (bounds[first] - words.offsets[owner]).astype(np.int32),
-                "stop": (bounds[end] - words.offsets[owner]).astype(np.int32),
+                "start": (start - words.offsets[owner]).astype(np.int32),
+                "stop": (stop - words.offsets[owner]).astype(np.int32),
                 "is_echo": pd.Series(hashes + owner.view(np.uint64)).duplicated().to_numpy(),
             }
         )
 
 
+def _sentence_spans(words: Words, items: np.ndarray, rule: SpanRule) -> Spans:
+    """The spans of whole sentences, in order. ``items`` are the hashes of the words."""
+    bounds = words.sentence_offsets()
+    first, end = _shortest_spans(bounds, np.searchsorted(bounds, words.offsets), rule)
+    sentences = _run_hashes(items, bounds[:-1], bounds[1:])
+    return bounds[first], bounds[end], _run_hashes(sentences, first, end)
+
+
+def _loose_spans(words: Words, items: np.ndarray, rule: SpanRule) -> Spans:
+    """The spans that the runs of ``sure_words`` choose, in order. Equal runs choose alike.
+
+    A run's anchor is its group of a few words with the lowest hash, and its span starts a whole
+    number of strides before that. Neighbouring runs mostly agree, so a stride adds about one span.
+    """
+    stride = rule.sure_words - rule.long_words + 1
+    anchor_words = (rule.long_words - 1) % stride + 1
+    places = np.arange(len(items) - anchor_words + 1)
+    ranked = _window_hashes(items, places, anchor_words) << 32 | places.view(np.uint64)
+    lowest = _sliding_minima(ranked, rule.sure_words - anchor_words + 1)
+    runs = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - rule.sure_words + 1, 0))
+    anchors = lowest[runs].astype(np.uint32)
+    starts = np.flatnonzero(np.bincount(runs + (anchors - runs) % stride))
+    return starts, starts + rule.long_words, _window_hashes(items, starts, rule.long_words)
+
+
 def _shortest_spans(
     bounds: np.ndarray, text_offsets: np.ndarray, rule: SpanRule
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first sentence and end of the shortest spans that start or end with each sentence.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first sentence and end of the shortest spans that start or end with each sentence.
 
     ``bounds`` are the word offsets of the sentences, ``text_offsets`` the sentence offsets of the
     texts. The spans come in order.
@@ -137,8 +177,7 @@ def _shortest_spans(
     forward = (here << 32 | ends)[ends <= text_offsets[owner + 1]]
     backward = (starts << 32 | here + 1)[starts >= text_offsets[owner]]
     spans = np.sort(np.concatenate([forward, backward]))
-    first, end = np.divmod(spans[np.diff(spans, prepend=-1) > 0], 2**32)
-    return owner[first], first, end
+    return np.divmod(spans[np.diff(spans, prepend=-1) > 0], 2**32)
 
 
 def _run_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -148,6 +187,23 @@ def _run_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return np.add.reduceat(placed, np.flatnonzero(places == 0))
 
 
+def _window_hashes(items: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Hash runs of one width, in memory that does not grow with that width."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for place in range(width):
+        hashes *= STEP
+        hashes += items[place:].take(starts)
+    return scramble(hashes)
+
+
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values. Each pass doubles the width covered."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def _cut_texts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     results = [
         (None, 0) if text is None else _without_words(text, spans.values.flatten().to_numpy())
