@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,15 +67,7 @@ class Census:
 
     def mark_each(self, requests: DataFrame, *more: Column) -> DataFrame:
         """A mark for every request, still to be merged, and any ``more`` columns."""
-        request = F.struct("arrived_ms", "seq", "ts_ms", *self.by)
-        current = is_current(self.tick_ms)
-        return requests.select(
-            "session_id",
-            next_tick("arrived_ms", self.tick_ms).alias("tick_ms"),
-            *(F.when(gauge.admits(), request).alias(name) for name, gauge in self.gauges.items()),
-            *(flag(current & counts).alias(name) for name, counts in self.counters.items()),
-            *more,
-        )
+        return requests.select(*self._mark, *more)
 
     def mark_saved(
         self, sessions: DataFrame, times_ms: Mapping[str, Column], first_tick_ms: int
@@ -106,15 +99,10 @@ class Census:
         ``more`` are aggregates of any further columns.
         """
         # Requests come roughly in order of arrival, so leading with the tick makes the sort cheap.
-        merged = marks.groupBy("tick_ms", "session_id").agg(
-            *(F.max(name).alias(name) for name in self.gauges),
-            *(F.sum(name).alias(name) for name in self.counters),
-            *more,
-        )
+        merged = marks.groupBy("tick_ms", "session_id").agg(*self._totals, *more)
         # With these flat copies, a plan that only counts does not shuffle the structs again.
         fields = (f"{name}.{c} AS {name}_{c}" for name in self.gauges for c in ("ts_ms", *self.by))
-        ends = {f"{name}_to": self._end(name) for name in self.gauges}
-        return merged.selectExpr("*", *fields).withColumns(ends)
+        return merged.selectExpr("*", *fields).withColumns(self._ends)
 
     def count(self, merged: DataFrame, span: TickSpan) -> DataFrame:
         """The metrics at each tick ``ts_ms`` of ``span``."""
@@ -126,13 +114,7 @@ class Census:
 
     def merge_new(self, new: DataFrame, kept: DataFrame) -> DataFrame:
         """Like ``merge``, for ``new`` marks and those that ``to_keep`` returned earlier."""
-        is_new = F.isnull("until_ms")
-        return self.merge(
-            new.unionByName(kept, allowMissingColumns=True),
-            F.bool_or(is_new).alias("is_new"),
-            F.max("until_ms").alias("kept_until_ms"),
-            *(F.sum(flag(is_new) * F.col(name)).alias(f"{name}_new") for name in self.counters),
-        )
+        return self.merge(new.unionByName(kept, allowMissingColumns=True), *self._new_totals)
 
     def to_keep(self, merged: DataFrame) -> DataFrame:
         """What the new marks of ``merge_new`` add to the kept ones, each with its ``until_ms``.
@@ -140,16 +122,9 @@ class Census:
         A mark matters until it expires, and until the mark that it replaced would have. So the
         marks that matter at a tick are all that it takes to count that tick and later ones.
         """
-        in_session = Window.partitionBy("session_id").orderBy("tick_ms")
-        ends = [F.col("tick_ms"), F.col("kept_until_ms")]
-        for name, gauge in self.gauges.items():
-            replaced_ms = F.expr(f"lag({name}_ts_ms) IGNORE NULLS").over(in_session)
-            end_ms = F.greatest(f"{name}_ts_ms", replaced_ms) + gauge.timeout_ms
-            ends.append(F.when(F.isnotnull(name), end_ms))
-        counts = [*map(F.isnotnull, self.gauges), *(F.col(name) > 0 for name in self.counters)]
         return (
-            merged.withColumn("until_ms", F.greatest(*ends))
-            .where(any_of(counts) & F.expr("is_new OR until_ms > kept_until_ms"))
+            merged.withColumn("until_ms", self._until)
+            .where(self._adds_to_kept)
             .selectExpr(
                 "session_id",
                 "tick_ms",
@@ -163,6 +138,53 @@ class Census:
     def _metrics(self) -> list[str]:
         return [*self.gauges, *self.counters]
 
+    # Building a column takes several calls to the JVM, and a stream needs these in every batch.
+    @cached_property
+    def _mark(self) -> list[Column]:
+        request = F.struct("arrived_ms", "seq", "ts_ms", *self.by)
+        current = is_current(self.tick_ms)
+        return [
+            F.col("session_id"),
+            next_tick("arrived_ms", self.tick_ms).alias("tick_ms"),
+            *(F.when(gauge.admits(), request).alias(name) for name, gauge in self.gauges.items()),
+            *(flag(current & counts).alias(name) for name, counts in self.counters.items()),
+        ]
+
+    @cached_property
+    def _totals(self) -> list[Column]:
+        return [
+            *(F.max(name).alias(name) for name in self.gauges),
+            *(F.sum(name).alias(name) for name in self.counters),
+        ]
+
+    @cached_property
+    def _new_totals(self) -> list[Column]:
+        is_new = F.isnull("until_ms")
+        return [
+            F.bool_or(is_new).alias("is_new"),
+            F.max("until_ms").alias("kept_until_ms"),
+            *(F.sum(flag(is_new) * F.col(name)).alias(f"{name}_new") for name in self.counters),
+        ]
+
+    @cached_property
+    def _until(self) -> Column:
+        in_session = Window.partitionBy("session_id").orderBy("tick_ms")
+        ends = [F.col("tick_ms"), F.col("kept_until_ms")]
+        for name, gauge in self.gauges.items():
+            replaced_ms = F.expr(f"lag({name}_ts_ms) IGNORE NULLS").over(in_session)
+            end_ms = F.greatest(f"{name}_ts_ms", replaced_ms) + gauge.timeout_ms
+            ends.append(F.when(F.isnotnull(name), end_ms))
+        return F.greatest(*ends)
+
+    @cached_property
+    def _adds_to_kept(self) -> Column:
+        counts = [*map(F.isnotnull, self.gauges), *(F.col(name) > 0 for name in self.counters)]
+        return any_of(counts) & F.expr("is_new OR until_ms > kept_until_ms")
+
+    @cached_property
+    def _ends(self) -> dict[str, Column]:
+        return {f"{name}_to": self._end(name) for name in self.gauges}
+
     def _end(self, gauge: str) -> Column:
         seen_ms = F.col(f"{gauge}_ts_ms")
         replaced = F.expr(f"lead(nvl2({gauge}_ts_ms, tick_ms, NULL)) IGNORE NULLS").over(
@@ -173,6 +195,10 @@ class Census:
 
     def _intervals(self, merged: DataFrame) -> DataFrame:
         """One weighted interval per mark and gauge, and one of a single tick for the counters."""
+        return merged.select(*self._interval).where("from_ms < to_ms")
+
+    @cached_property
+    def _interval(self) -> list[Column]:
         zeros = dict.fromkeys(self._metrics, F.lit(0))
         intervals = [
             {"to_ms": f"{name}_to", **zeros, name: F.lit(1), **{c: f"{name}_{c}" for c in self.by}}
@@ -182,6 +208,4 @@ class Census:
             counted = any_of(F.col(name) > 0 for name in self.counters)
             one_tick = F.when(counted, F.col("tick_ms") + self.tick_ms)
             intervals.append({"to_ms": one_tick, **zeros, **{name: name for name in self.counters}})
-        return merged.select(F.col("tick_ms").alias("from_ms"), fan_out(intervals)).where(
-            "from_ms < to_ms"
-        )
+        return [F.col("tick_ms").alias("from_ms"), fan_out(intervals)]
