@@ -96,6 +96,19 @@ def test_order_is_kept_however_the_work_is_split(spark):
         assert sorted(pack_documents(documents(spark, rows, 5), packing=SMALL).collect()) == pieces
 
 
+def test_crowds_of_one_row_are_shared_among_runs(spark):
+    crowds = {(200, prose(1, sentences=8)): 600, (None, None): 9000}
+    rows = [*((n, prose(n, sentences=6)) for n in range(1, 400, 2)), *Counter(crowds).elements()]
+    pieces = pack_documents(documents(spark, rows), packing=SMALL).collect()
+    assert_round_trip(pieces, rows, SMALL.window)
+    for (doc_id, _), copies in crowds.items():
+        own = [piece for piece in pieces if piece.doc_id == doc_id and piece.start == 0]
+        assert sorted(piece["copy"] for piece in own) == list(range(copies))
+        assert max(Counter(piece.sequence_id >> 32 for piece in own).values()) < copies / 2
+    again = pack_documents(documents(spark, rows[::-1], 5), packing=SMALL).collect()
+    assert Counter(again) == Counter(pieces)
+
+
 def test_documents_are_cut_between_sentences(spark):
     pieces = pack_documents(documents(spark, [(1, prose(1, sentences=2000))])).collect()
     last_ids = {np.frombuffer(piece.ids, "<u4")[-1] for piece in pieces}

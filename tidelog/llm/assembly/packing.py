@@ -1,8 +1,9 @@
 """Packing documents into training sequences of a fixed length, in their own order.
 
 The corpus is cut by id into *runs* of about equal bytes, one for each task; that is the only
-shuffle. A task reads its run in *blocks*, encodes each once, and finds its cheapest cuts by dynamic
-programming. Runs and blocks depend on the rows alone, so every cluster packs a corpus alike.
+shuffle of the texts. A task reads its run in *blocks*, encodes each once, and finds its cheapest
+cuts by dynamic programming. A row with more copies than a run holds, a *crowd*, is shared among
+several runs. Runs and blocks depend on the rows alone, so every cluster packs a corpus alike.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.arrays import as_binary, as_matrix, map_texts, offsets_of, ranges
 from tidelog.llm.assembly.tokens import Tokens, encoder_for, read_tokenizer
 from tidelog.llm.tables import document_key, whole_text
 from tidelog.operators.ordered import number_by_cuts
+from tidelog.workspace import materialize
 
 PIECE_SCHEMA = (
     "doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -31,6 +33,7 @@ PIECE_SCHEMA = (
 # Bounds the sample of run boundaries. A larger corpus gets longer runs, but no larger blocks.
 MAX_RUNS = 50_000
 SAMPLED_ROWS_PER_RUN = 32
+MAX_BUNDLE_COPIES = 2**20
 ROW_BYTES = 16
 RUN_SHIFT = 32
 
@@ -79,12 +82,8 @@ def pack_documents(
     rows = docs.select(
         F.col("doc_id").cast("bigint"), document_key().alias("key"), whole_text().alias("text")
     )
-    starts = _run_starts(rows, packing.run_bytes)
     pack = partial(_pack_run, definition=read_tokenizer(tokenizer_path), packing=packing)
-    runs = number_by_cuts(rows, F.col("key"), starts, "run").repartitionById(len(starts) + 1, "run")
-    return map_texts(
-        runs.sortWithinPartitions(F.col("key")[0], F.col("key")[1]), pack, PIECE_SCHEMA
-    )
+    return map_texts(_in_runs(rows, packing.run_bytes), pack, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -126,14 +125,65 @@ def cheapest_cuts(places: list[int], penalties: list[int], window: int) -> list[
     return cuts[::-1]
 
 
-def _run_starts(rows: DataFrame, run_bytes: int) -> list[list[int]]:
-    """The keys at which runs begin, from a sample that a hash draws in proportion to size."""
-    size = F.octet_length("text") + ROW_BYTES
-    total = rows.agg(F.sum(size)).first()[0] or 0
-    spacing = max(run_bytes, total // MAX_RUNS) // SAMPLED_ROWS_PER_RUN + 1
-    sample = rows.where(F.pmod(F.xxhash64("key"), spacing) < size).select("key").distinct()
-    keys = np.unique(as_matrix(sample.toArrow()["key"], 2), axis=0)
-    return keys[SAMPLED_ROWS_PER_RUN::SAMPLED_ROWS_PER_RUN].tolist()
+def _row_bytes() -> Column:
+    return F.octet_length("text").cast("bigint") + ROW_BYTES
+
+
+def _in_runs(rows: DataFrame, run_bytes: int) -> DataFrame:
+    """One sorted partition for each ``run``. A ``key`` ends with the number of its first copy."""
+    sizes = materialize(
+        rows.groupBy("key").agg(F.max(_row_bytes()).alias("size"), F.count("*").alias("copies"))
+    )
+    total, most_repeated = sizes.selectExpr(
+        "coalesce(sum(size * copies), 0)", "coalesce(max(size * (copies - 1)), 0)"
+    ).first()
+    run_bytes = max(run_bytes, total // MAX_RUNS)
+    starts = _run_starts(sizes, run_bytes)
+
+    bundles = rows.withColumns({"first": F.lit(0).cast("bigint"), "copies": F.lit(1)})
+    if most_repeated > run_bytes:
+        # Each crowd fills a run, so there are fewer of them than runs.
+        crowds = F.broadcast(sizes.where(f"size * (copies - 1) > {run_bytes}").select("key"))
+        bundles = bundles.join(crowds, "key", "left_anti").unionByName(
+            _bundled(rows.join(crowds, "key", "left_semi"), run_bytes)
+        )
+    bundles = bundles.withColumn("key", F.array_append("key", F.col("first")))
+    return (
+        number_by_cuts(bundles, F.col("key"), starts, "run")
+        .repartitionById(len(starts) + 1, "run")
+        .sortWithinPartitions(*(F.col("key")[part] for part in range(3)))
+        .withColumn("each", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+        .select("doc_id", "key", "text", "run")
+    )
+
+
+def _run_starts(sizes: DataFrame, run_bytes: int) -> list[list[int]]:
+    """The key and copy at which each run begins, from a sample that a hash draws by size."""
+    spacing = run_bytes // SAMPLED_ROWS_PER_RUN + 1
+    drawn = sizes.where(f"pmod(xxhash64(key), {spacing}) < size * copies")
+    sample = drawn.selectExpr("concat(key, array(size, copies)) AS entry").toArrow()["entry"]
+    rank, version, size, copies = np.unique(as_matrix(sample, 4), axis=0).T
+    reached = offsets_of(np.maximum(size * copies, spacing))
+    marks = np.arange(run_bytes, reached[-1], run_bytes)
+    row = np.searchsorted(reached, marks, "right") - 1
+    copy = np.minimum((marks - reached[row]) // size[row], copies[row] - 1)
+    return np.unique(np.column_stack([rank[row], version[row], copy]), axis=0).tolist()
+
+
+def _bundled(crowds: DataFrame, run_bytes: int) -> DataFrame:
+    """Equal rows as bundles of at most a run: one text for ``copies`` rows from the ``first`` on.
+
+    The rows are counted on the map side, so a crowd's copies never meet.
+    """
+    fitting = F.greatest(F.floor(run_bytes / _row_bytes()), F.lit(1))
+    step = F.least(fitting, F.lit(MAX_BUNDLE_COPIES))
+    return (
+        crowds.groupBy(*crowds.columns)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, step)))
+        .withColumn("copies", F.least(step, F.col("count") - F.col("first")).cast("int"))
+        .drop("count")
+    )
 
 
 def _pack_run(
@@ -155,8 +205,8 @@ def _with_copy_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     last_key, copy = None, 0
     for batch in batches:
         copies = []
-        for key in as_matrix(batch["key"], 2).tolist():
-            last_key, copy = key, copy + 1 if key == last_key else 0
+        for key in as_matrix(batch["key"], 3).tolist():
+            last_key, copy = key, copy + 1 if key == last_key else key[-1]
             copies.append(copy)
         yield batch.append_column("copy", pa.array(copies, pa.int64()))
 
