@@ -19,6 +19,7 @@ SELF_SIZING = [
     "page_traffic_incremental",
     "link_depth",
     "visitor_groups",
+    "related_pages",
     "stats_stream",
     "stream_ingest_weblog",
     "stream_session_timeouts",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from random import Random
+
 from tests.builders import T0, record, requests_of
 from tests.comparing import rows_of
 from tidelog.plans.ingest.timing import find_stalls, find_wrong_clocks
@@ -49,3 +52,28 @@ def test_a_crawler_counts_in_audiences_without_relating_every_page(spark):
         ("/1", 1, "/2", 2, 2 / 3),
         ("/2", 1, "/1", 2, 2 / 3),
     ]
+
+
+def test_several_crawlers_relate_each_page_to_the_first_few(spark):
+    pages = [f"/{n:05}" for n in range(20_000)]
+    views = [(crawler, url) for crawler in "xyz" for url in pages]
+    rows = [record(n, 0, session_id=session, url=url) for n, (session, url) in enumerate(views)]
+    assert rows_of(find_related_pages(requests_of(spark, rows), places=2)) == [
+        (url, place, other, 3, 1.0)
+        for url in pages
+        for place, other in zip((1, 2), (first for first in pages[:3] if first != url))
+    ]
+
+
+def test_related_pages_are_exact_among_crawlers_that_see_parts_of_the_site(spark):
+    random, audiences = Random(0), defaultdict(set)
+    for session, width in enumerate([200, 200, 150, 120, 80, *[6] * 70, *[2] * 60]):
+        for number in random.sample(range(200), width):
+            audiences[f"/{number:03}"].add(f"s{session}")
+    expected = []
+    for url, own in sorted(audiences.items()):
+        others = ((other, len(own & its), len(own | its)) for other, its in audiences.items())
+        ranked = sorted((-n / union, other, n) for other, n, union in others if other != url)
+        expected += [(url, at + 1, other, n, -gap) for at, (gap, other, n) in enumerate(ranked[:3])]
+    rows = [record(0, 0, session_id=name, url=url) for url in audiences for name in audiences[url]]
+    assert rows_of(find_related_pages(requests_of(spark, rows), places=3)) == expected

@@ -12,61 +12,74 @@ from tidelog.plans.sessions.addresses import ANONYMOUS_IDS
 from tidelog.sources.requests import read_records
 from tidelog.workspace import materialize
 
+# Each crawler is one bit of a positive 64-bit integer.
+MAX_CRAWLERS = 63
 
-def shared_audiences(requests: DataFrame) -> DataFrame:
+
+def shared_audiences(requests: DataFrame, places: int) -> DataFrame:
     """``(a, b, shared_sessions, similarity)`` for pages ``a < b`` that share two sessions or more.
 
-    This is a similarity join with a prefix filter. Each page sets its widest session aside. Two
-    pages that share two sessions still meet in the narrower one, so a crawler that has seen every
-    page pairs none of them. The sessions set aside are looked up only for the pairs that met.
+    The result holds each page's ``places`` most similar ones, and all figures are exact. Pages meet
+    through their sessions, but a crawler pairs its pages only with a few leaders among them. So
+    crawlers that have seen the whole site cost a few pairs for each page, not one for every two.
     """
-    seen = materialize(
-        requests.where(present("url") & ~F.col("session_id").isin(*ANONYMOUS_IDS))
-        .select(page().alias("page"), "session_id")
-        .distinct()
-    )
-    widths = materialize(seen.groupBy("session_id").count())
-    pages = materialize(
-        look_up(seen, widths, ["session_id"])
-        .groupBy("page")
-        .agg(
-            F.expr("count(*) AS size"), F.expr("max(struct(count, session_id)).session_id AS aside")
+    seen = _with_crawler_bits(
+        materialize(
+            requests.where(present("url") & ~F.col("session_id").isin(*ANONYMOUS_IDS))
+            .select(page().alias("page"), "session_id")
+            .distinct()
         )
     )
-    rest = materialize(look_up(seen, pages, ["page"]).where("session_id <> aside"))
-    left, right = (
-        rest.selectExpr("session_id", f"page {side}", f"size {side}_size", f"aside {side}_aside")
-        for side in "ab"
+    pages = seen.groupBy("page").agg(F.count("*").alias("size"), F.bit_or("bit").alias("crawlers"))
+    # Two pages that share two sessions meet in the narrower one, so neither needs its widest.
+    visits = materialize(
+        look_up(seen, materialize(pages), ["page"]).where("bit = 0 OR crawlers & (bit - 1) > 0")
     )
+    partners = visits.where("bit = 0").union(_leaders(visits.where("bit > 0"), places))
+    left = visits.selectExpr("session_id", "bit", "struct(page, size, crawlers) AS a")
+    right = partners.selectExpr("session_id", "struct(page, size, crawlers) AS b")
     hot = HotKeys(left, ["session_id"])
-    pairs = materialize(
+    return (
         hot.spread(left)
         .join(hot.replicate(right), hot.join_keys)
-        .where("a < b")
-        .groupBy("a", "b", "a_size", "b_size", "a_aside", "b_aside")
-        .count()
-    )
-    for side, other in ("ab", "ba"):
-        also = seen.selectExpr(
-            f"page {other}", f"session_id {side}_aside", f"session_id {side}_too"
-        )
-        pairs = look_up(pairs, also, [other, f"{side}_aside"])
-    shared = "count + size(array_distinct(array_compact(array(a_too, b_too))))"
-    return (
-        pairs.withColumn("shared_sessions", F.expr(shared))
+        .where("a.page < b.page OR (bit > 0 AND a.page > b.page)")
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.expr("count_if(bit = 0) AS ordinary"))
+        .withColumn("shared_sessions", F.expr("ordinary + bit_count(a.crawlers & b.crawlers)"))
         .where("shared_sessions >= 2")
-        .withColumn("similarity", F.expr("shared_sessions / (a_size + b_size - shared_sessions)"))
-        .select("a", "b", "shared_sessions", "similarity")
+        .withColumn("similarity", F.expr("shared_sessions / (a.size + b.size - shared_sessions)"))
+        .selectExpr("a.page AS a", "b.page AS b", "shared_sessions", "similarity")
     )
 
 
+def _with_crawler_bits(seen: DataFrame) -> DataFrame:
+    """Add ``bit``: 1, 2, 4 and so on for the sessions with the most pages, and 0 for all others."""
+    widest = seen.groupBy("session_id").count().orderBy(F.desc("count"), "session_id")
+    crawlers = F.array(*(F.lit(row.session_id) for row in widest.take(MAX_CRAWLERS)))
+    place = F.array_position(crawlers.cast("array<string>"), F.col("session_id")).cast("int")
+    return seen.withColumn("place", place).selectExpr(
+        "page", "session_id", "if(place = 0, 0L, shiftleft(1L, place - 1)) AS bit"
+    )
+
+
+def _leaders(crawled: DataFrame, places: int) -> DataFrame:
+    """Of a crawler's pages that the same wider crawlers saw, those with the smallest audience.
+
+    Take a page that shares no narrower session with one of the rest. It shares at least as much
+    with every leader, so all leaders rank higher. One of them may be that page itself.
+    """
+    alike = Window.partitionBy("bit", F.expr("crawlers & (bit - 1)")).orderBy("size", "page")
+    ranked = crawled.withColumn("place", F.row_number().over(alike))
+    return ranked.where(F.col("place") <= places + 1).drop("place")
+
+
 def find_related_pages(requests: DataFrame, places: int = 10) -> DataFrame:
     """For each page, those whose sessions have the highest Jaccard similarity with its own."""
     both_ways = fan_out([{"page": "a", "related_page": "b"}, {"page": "b", "related_page": "a"}])
     # Spark applies the limit on the row number before the shuffle, so no task gets all pages.
     ranking = Window.partitionBy("page").orderBy(F.desc("similarity"), "related_page")
     return (
-        shared_audiences(requests)
+        shared_audiences(requests, places)
         .select(both_ways, "shared_sessions", "similarity")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
