@@ -80,6 +80,20 @@ def test_encoding_word_by_word_changes_no_id(encoders, texts):
     ) == (plain.ids.tolist(), plain.offsets.tolist())
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.from_regex(tokens.PLAIN_WORD, fullmatch=True) | st.text(AWKWARD), min_size=1))
+def test_the_shortcut_for_plain_words_changes_no_id(encoders, words):
+    quick, plain = (encode(pa.array([" ".join(words)])) for encode in encoders)
+    assert quick.ids.tolist() == plain.ids.tolist()
+
+
+def test_the_shortcut_is_refused_where_it_would_miss_an_added_token():
+    tokenizer = Tokenizer.from_str(tokens.read_tokenizer())
+    assert tokens.plain_word_shortcut(tokenizer) is not None
+    tokenizer.add_tokens(["bakedilomu"])
+    assert tokens.plain_word_shortcut(tokenizer) is None
+
+
 def test_a_full_word_cache_starts_afresh(encoders, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 100)
     for texts in (pa.array([prose(seed)]) for seed in range(5)):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tidelog.llm.arrays import offsets_of, ranges
 from tidelog.llm.words import SENTENCE_END, Words
@@ -23,6 +25,12 @@ WORDS_PER_CALL = 256
 DIVIDER = " \x01 "
 # Shows whether a tokenizer minds the white space around a word, or its neighbours.
 PROBE = " It's  a\tprobe:\n\n12 34 's - - É \u0301x. It's a end.\r\n"
+# A plain word is made of Latin-1 letters, which never combine, and may end in one of the marks.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+MARKS = ".,;:!?"
+PLAIN_WORD = f"^[{LETTERS}]+[{MARKS}]?$"
+
+Encode = Callable[[str], list[int]]
 
 
 @dataclass(frozen=True)
@@ -71,8 +79,9 @@ class WordEncoder:
     """For tokenizers that drop white space: encodes a word once, and remembers it for a while."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._divider_ids = tokenizer.encode(DIVIDER, add_special_tokens=False).ids
+        self._encode_any = partial(_ids_of, tokenizer)
+        self._encode_plain = plain_word_shortcut(tokenizer) or self._encode_any
+        self._divider_ids = self._encode_any(DIVIDER)
         self._forget()
 
     def __call__(self, texts: pa.Array) -> Tokens:
@@ -95,27 +104,62 @@ class WordEncoder:
         wanted_at = pc.index_in(self._known, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._known) + np.arange(len(new))
+        new = np.flatnonzero(entries < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), PLAIN_WORD))
+        entries[new[is_plain]] = self._learn(words.take(new[is_plain]), self._encode_plain)
+        entries[new[~is_plain]] = self._learn(words.take(new[~is_plain]), self._encode_any)
+        return entries
 
+    def _learn(self, new: pa.Array, encode: Encode) -> np.ndarray:
+        """Add words to the cache, and return their places there."""
         spellings = new.to_numpy(zero_copy_only=False)
         calls = range(0, len(new), WORDS_PER_CALL)
-        parts = [self._encode(spellings[at : at + WORDS_PER_CALL].tolist()) for at in calls]
+        parts = [self._encode(spellings[at : at + WORDS_PER_CALL].tolist(), encode) for at in calls]
         ids, lengths = map(np.concatenate, zip((self._ids, np.diff(self._offsets)), *parts))
         self._known = pa.concat_arrays([self._known, new])
         self._ids, self._offsets = ids, offsets_of(lengths)
-        return entries
+        return np.arange(len(self._known) - len(new), len(self._known))
 
-    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, words: list[str], encode: Encode) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some words in a row, and how many each has.
 
         One text with dividers is quicker than many texts, if no word has the divider's id itself.
         """
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         if len(self._divider_ids) == 1:
-            ids = np.array(encode([DIVIDER.join(["", *words, ""])])[0].ids, "<u4")
+            ids = np.array(encode(DIVIDER.join(["", *words, ""])), "<u4")
             is_divider = ids == self._divider_ids[0]
             if is_divider.sum() == len(words) + 1:
                 return ids[~is_divider], np.diff(np.flatnonzero(is_divider)) - 1
-        each = [np.array(encoding.ids, "<u4") for encoding in encode(words)]
+        each = [np.array(self._encode_any(word), "<u4") for word in words]
         return np.concatenate(each), np.array(list(map(len, each)))
+
+
+def plain_word_shortcut(tokenizer: Tokenizer) -> Encode | None:
+    """A quicker way to encode plain words and dividers, or None if a probe gets other ids by it.
+
+    Normalising and splitting a text take as long as the model does. For a plain word they come down
+    to a spelling of each character, so that is looked up in a table, and only the model runs.
+    """
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    if normalizer is None or splitter is None:
+        return None
+
+    def spelling(character: str) -> str:
+        pieces = splitter.pre_tokenize_str(normalizer.normalize_str(character))
+        return " " * (character in MARKS) + "".join(piece for piece, _ in pieces)
+
+    table = str.maketrans({each: spelling(each) for each in LETTERS + MARKS + DIVIDER} | {" ": " "})
+    model = Tokenizer(tokenizer.model)
+    model.pre_tokenizer = WhitespaceSplit()
+
+    def encode(text: str) -> list[int]:
+        return _ids_of(model, text.translate(table))
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    endings = (f"a{letter}{mark}" for letter in LETTERS for mark in MARKS)
+    probe = DIVIDER.join([LETTERS, *endings, *filter(re.compile(PLAIN_WORD).match, added)])
+    return encode if encode(probe) == _ids_of(tokenizer, probe) else None
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
