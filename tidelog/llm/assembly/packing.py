@@ -30,9 +30,10 @@ PIECE_SCHEMA = (
     "doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
-# Bounds the sample of run boundaries. A larger corpus gets longer runs, but no larger blocks.
+# Bounds the list of run boundaries. A larger corpus gets longer runs, but no larger blocks.
 MAX_RUNS = 50_000
-SAMPLED_ROWS_PER_RUN = 32
+SAMPLED_ROWS_PER_RUN = 512
+MAX_SAMPLED_ROWS = 1_600_000
 MAX_BUNDLE_COPIES = 2**20
 ROW_BYTES = 16
 RUN_SHIFT = 32
@@ -138,7 +139,7 @@ def _in_runs(rows: DataFrame, run_bytes: int) -> DataFrame:
         "coalesce(sum(size * copies), 0)", "coalesce(max(size * (copies - 1)), 0)"
     ).first()
     run_bytes = max(run_bytes, total // MAX_RUNS)
-    starts = _run_starts(sizes, run_bytes)
+    starts = _run_starts(sizes, total, run_bytes)
 
     bundles = rows.withColumns({"first": F.lit(0).cast("bigint"), "copies": F.lit(1)})
     if most_repeated > run_bytes:
@@ -157,9 +158,9 @@ def _in_runs(rows: DataFrame, run_bytes: int) -> DataFrame:
     )
 
 
-def _run_starts(sizes: DataFrame, run_bytes: int) -> list[list[int]]:
+def _run_starts(sizes: DataFrame, total: int, run_bytes: int) -> list[list[int]]:
     """The key and copy at which each run begins, from a sample that a hash draws by size."""
-    spacing = run_bytes // SAMPLED_ROWS_PER_RUN + 1
+    spacing = max(run_bytes // SAMPLED_ROWS_PER_RUN, total // MAX_SAMPLED_ROWS) + 1
     drawn = sizes.where(f"pmod(xxhash64(key), {spacing}) < size * copies")
     sample = drawn.selectExpr("concat(key, array(size, copies)) AS entry").toArrow()["entry"]
     rank, version, size, copies = np.unique(as_matrix(sample, 4), axis=0).T
