@@ -16,7 +16,7 @@ from pyspark.sql import Row
 
 from tests.llm.corpora import documents, odd_rows, prose, sample_table, with_clashing_columns
 from tidelog.llm import queries
-from tidelog.llm.quality.classifier import Training, fit_quality_model
+from tidelog.llm.quality.classifier import QualityModel, Training, fit_quality_model
 from tidelog.llm.quality.labels import agreed_labels
 from tidelog.llm.quality.machine import SparseRows, log_odds
 from tidelog.llm.quality.rules import judge_documents, keep_passing
@@ -131,6 +131,17 @@ def test_the_machine_learns_an_interaction_of_a_word_and_metadata(spark):
     assert {row.doc_id: round(row.score) for row in scored.collect()} == truth
 
 
+def test_a_saved_model_scores_alike_and_asks_for_its_metadata(spark, graded, output):
+    docs = documents(spark, [row[:2] for row in graded[:40]])
+    labels = label_table(spark, [(n, quality) for n, _, quality in graded])
+    model = fit_quality_model(docs, labels, ["source"], QUICK)
+    model.save(spark, output)
+    loaded = QualityModel.load(spark, output, ["source"])
+    assert sorted(loaded.with_scores(docs).collect()) == sorted(model.with_scores(docs).collect())
+    with pytest.raises(ValueError, match="1 metadata"):
+        QualityModel.load(spark, output)
+
+
 def test_training_does_not_depend_on_partitions(spark, graded):
     labels = label_table(spark, [(n, quality) for n, _, quality in graded])
     texts = [row[:2] for row in graded[:100]]

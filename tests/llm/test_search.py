@@ -60,6 +60,15 @@ def test_uneven_lengths_and_a_hot_vector_over_many_cells(spark):
     assert found == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
 
 
+def test_a_saved_index_is_searched_without_a_new_fit(spark, output):
+    vectors = dict(enumerate(np.random.default_rng(2).random((12, 4), np.float32).tolist()))
+    rows, settings = table(spark, vectors.items()), IndexSettings(seed=5)
+    VectorIndex.build(rows, settings).save(output)
+    loaded = VectorIndex.load(spark, output)
+    assert loaded.settings == settings
+    assert sorted(map(tuple, loaded.search(rows, 20).collect())) == exact(vectors, vectors, 20)
+
+
 def test_odd_rows(spark):
     usable = {
         -20: [1.0, 2.0, 0.0], 1: [1.0, 0.0, 0.0], 2: [1.0, 0.0, 0.0], 3: [-2.0**100, 0.0, 1.0]

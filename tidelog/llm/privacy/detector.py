@@ -15,7 +15,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.columns import computed_once
@@ -23,6 +23,7 @@ from tidelog.llm.arrays import SLICE_ROWS, as_matrix, text_function, text_slices
 from tidelog.llm.privacy.candidates import CONTEXT_CHARS, KINDS, TRIGGER, features, propose
 from tidelog.llm.privacy.examples import labelled_candidates
 from tidelog.llm.privacy.patterns import Span, base_spans
+from tidelog.llm.stored import load_arrays, save_arrays
 from tidelog.llm.tables import carrying, document_key, lowest_draws, unpacked, whole_text
 from tidelog.llm.thresholds import cheapest_threshold, score_histogram
 from tidelog.llm.trees import Trees, fit_boosted_trees, logistic
@@ -93,6 +94,18 @@ class Detector:
         cost = boosting.false_alarm_cost
         return cls(trees, {kind: cheapest_threshold(by_kind[kind], cost, 0.5) for kind in KINDS})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the detector to a new folder, so that later documents are redacted alike."""
+        kinds, bars = zip(*self.thresholds.items())
+        save_arrays(spark, path, kinds=kinds, bars=bars, **vars(self.trees))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Detector:
+        """The detector that ``save`` wrote."""
+        arrays = load_arrays(spark, path)
+        thresholds = dict(zip(arrays.pop("kinds").tolist(), arrays.pop("bars").tolist()))
+        return cls(Trees(**arrays), thresholds)
+
     def with_spans(self, docs: DataFrame) -> DataFrame:
         """Add the ``spans`` of each whole ``text``, in place of any column of that name.
 

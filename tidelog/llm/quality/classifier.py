@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.columns import ColumnOrName, as_column, computed_once
@@ -21,6 +21,7 @@ from tidelog.llm.arrays import as_lists, as_matrix, offsets_of, owners_of, text_
 from tidelog.llm.quality.labels import agreed_labels
 from tidelog.llm.quality.machine import SparseRows, descend, initial_parameters, log_odds
 from tidelog.llm.quality.statistics import RATIOS, count_structure, structure_ratios
+from tidelog.llm.stored import load_arrays, save_arrays
 from tidelog.llm.tables import carrying, document_key, lowest_draws, unpacked, whole_text
 from tidelog.llm.trees import logistic
 from tidelog.llm.words import Words
@@ -67,6 +68,20 @@ class QualityModel:
     parameters: np.ndarray
     metadata: Sequence[ColumnOrName] = ()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later documents get comparable scores."""
+        save_arrays(spark, path, parameters=self.parameters, tags=len(self.metadata))
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, path: str, metadata: Sequence[ColumnOrName] = ()
+    ) -> QualityModel:
+        """The model that ``save`` wrote. Give the ``metadata`` that it was fitted on, in order."""
+        arrays = load_arrays(spark, path)
+        if arrays["tags"] != len(metadata):
+            raise ValueError(f"the model in {path} reads {arrays['tags']} metadata columns")
+        return cls(arrays["parameters"], metadata)
+
     def with_scores(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the chance of quality 1, in place of any column of that name.
 

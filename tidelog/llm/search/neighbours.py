@@ -14,11 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm.arrays import as_lists, as_matrix, offsets_of
 from tidelog.llm.search.scan import TILE_VALUES, Best, DimensionScan, directions
+from tidelog.llm.stored import load_arrays, save_arrays
 from tidelog.llm.tables import lowest_draws
 from tidelog.session import task_count
 from tidelog.workspace import materialize
@@ -83,6 +84,20 @@ class VectorIndex:
         listed = materialize(rows.withColumn("list", F.arrow_udf(nearest_list, "bigint")("vector")))
         return cls(listed, centroids, _tally(listed, "list", len(centroids)), settings)
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. Its lists go last, and so mark it as whole."""
+        self.rows.write.parquet(f"{path}/vectors")
+        lists = {"centroids": self.centroids, "sizes": self.sizes}
+        save_arrays(self.rows.sparkSession, f"{path}/lists", **lists, **vars(self.settings))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorIndex:
+        """The index that ``save`` wrote."""
+        arrays = load_arrays(spark, f"{path}/lists")
+        centroids, sizes = arrays.pop("centroids"), arrays.pop("sizes")
+        settings = IndexSettings(**{name: value.item() for name, value in arrays.items()})
+        return cls(spark.read.parquet(f"{path}/vectors"), centroids, sizes, settings)
+
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The ``k`` best found for each of ``queries (vec_id, embedding)``, or all if fewer exist.
 
