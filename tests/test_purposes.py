@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 from random import Random
 
-from tests.builders import T0, record, requests_of
+from tests.builders import T0, frame, record, requests_of
 from tests.comparing import rows_of
+from tidelog.operators.sections import Sections
 from tidelog.plans.ingest.timing import find_stalls, find_wrong_clocks
 from tidelog.plans.navigation.related import find_related_pages
 from tidelog.plans.traffic.content import find_rising_pages
+from tidelog.plans.traffic.faults import find_double_submits, find_latency_shifts, find_page_outages
 
 
 def test_a_clock_that_is_less_than_a_second_off_is_listed_if_the_counters_refuse_it(spark):
@@ -45,6 +47,35 @@ def test_the_first_hour_has_no_rising_pages(spark):
     ) == [(T0 + next_hour, 1, "/up", 3, 2)]
 
 
+def test_a_slower_hour_is_a_regression_only_with_enough_requests(spark):
+    next_hour, names = 8 * 60_000, [("/busy", "busy"), ("/rare", "rare")]
+    answers = [(0, "/busy", "100")] * 100 + [(0, "/rare", "100"), (next_hour, "/rare", "900")]
+    answers += [(next_hour, "/busy", time) for time in ("50", "100", "900", "900")] * 25
+    rows = [record(n, at, url=url, response_time=time) for n, (at, url, time) in enumerate(answers)]
+    sections = Sections(frame(spark, "url_prefix string, section_name string", names))
+    assert rows_of(find_latency_shifts(requests_of(spark, rows + rows[:9]), sections)) == [
+        (T0 + next_hour, "busy", 100, 100, 0.5, 0.25, True),
+        (T0 + next_hour, "rare", 1, 1, 1.0, 0.0, False),
+    ]
+
+
+def test_an_outage_lasts_until_its_page_answers_again(spark):
+    codes = ["500", "503", "ERR", "500", "404", "500", "500", "200", "502", "502", "502"]
+    rows = [record(n, n, response_code=c, session_id="ab"[n % 2]) for n, c in enumerate(codes)]
+    elsewhere = record(99, 2, url="/other")
+    assert rows_of(find_page_outages(requests_of(spark, [*rows, rows[5], elsewhere]))) == [
+        ("/main", T0, T0 + 4, 3, 2),
+        ("/main", T0 + 8, None, 3, 2),
+    ]
+
+
+def test_a_retry_after_a_failure_is_no_double_submit(spark):
+    posts = [(0, "500"), (100, "200"), (5_100, "200"), (5_200, "409"), (10_101, "200")]
+    rows = [record(n, at, method="POST", response_code=code) for n, (at, code) in enumerate(posts)]
+    others = [rows[1], record(8, 150), record(9, 150, method="POST", session_id="b")]
+    assert rows_of(find_double_submits(requests_of(spark, rows + others))) == [("/main", 6, 2, 1)]
+
+
 def test_a_crawler_counts_in_audiences_without_relating_every_page(spark):
     views = [("crawler", f"/{n}") for n in range(20_000)] + [("a", "/1"), ("a", "/2"), ("b", "/2")]
     rows = [record(n, 0, session_id=session, url=url) for n, (session, url) in enumerate(views)]
