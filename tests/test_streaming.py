@@ -254,7 +254,8 @@ def test_slow_answers_are_judged_against_their_own_kind(spark, site):
     answers = [
         *usual, *[(120_000, "/main", 1_000)] * 50, (120_000, None, 1), (120_000, "/main", "-")
     ]
-    # Session 0 is held out, so its many slow answers must not raise what the model expects.
+    # Each session is judged by the other's times. So the many slow answers of session 0 must not
+    # raise what is expected of it, and make the other half of the first minute look fast.
     requests = [
         record(
             n, arrived, url=url, response_time=str(ms), session_id="0" if n >= len(usual) else "a"
@@ -262,8 +263,20 @@ def test_slow_answers_are_judged_against_their_own_kind(spark, site):
         for n, (arrived, url, ms) in enumerate([*usual, *answers])
     ]
     minutes = rows_of(stream_slow_answers(spark, site(weblog_records=requests)))
-    assert [row[1:3] for row in minutes] == [(20, 0), (20, 0), (50, 50)]
-    assert [row[3] for row in minutes] == pytest.approx([1, 1, 10], rel=0.02)
+    assert [row[1:3] for row in minutes] == [(40, 0), (40, 0), (50, 50)]
+    assert [row[3] for row in minutes] == pytest.approx([0.1**0.5, 1, 10], rel=0.02)
+
+
+def test_slow_answers_of_every_session_are_counted(spark, site):
+    sessions = [*"0123456789abcdef", "not-hex", None]
+    requests = [
+        record(10 * minute + n, 60_000 * minute, response_time=ms, session_id=session)
+        for minute, session in enumerate(sessions)
+        for n, ms in enumerate(["100", "100", "100", "5000"])
+    ]
+    minutes = rows_of(stream_slow_answers(spark, site(weblog_records=requests)))
+    assert sum(row[1] for row in minutes) == len(requests)
+    assert [row[1:3] for row in minutes] == [(4, 1)] * len(sessions)
 
 
 def test_a_finished_job_takes_no_more_input(spark, output, lines, odd_site):

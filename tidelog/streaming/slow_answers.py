@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.plans.models.response_time import (
@@ -12,12 +14,35 @@ from tidelog.plans.models.response_time import (
     train_response_time_model,
     with_traits,
 )
-from tidelog.plans.models.training import ModelFolder, is_held_out
+from tidelog.plans.models.training import ModelFolder
 from tidelog.sources.requests import read_records
 from tidelog.streaming.job import UpsertJob
 from tidelog.streaming.replay import replay
 from tidelog.workspace import output_folder
 
+FOLDS = 4
+
+
+def session_fold(folds: int) -> Column:
+    """The fold of a request's session. Requests without one, which train no model, are in 0."""
+    return F.coalesce(F.crc32("session_id") % folds, F.lit(0))
+
+
+class CrossFitted(Transformer):
+    """Predicts for a request in fold ``n`` with ``models[n]``, which learned from the others."""
+
+    def __init__(self, models: Sequence[PipelineModel]) -> None:
+        super().__init__()
+        self.models = models
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        fold = session_fold(len(self.models))
+        scored = dataset.withColumn("chosen", F.lit(None).cast("double"))
+        for number, model in enumerate(self.models):
+            chosen = F.when(fold == number, F.col("prediction")).otherwise(F.col("chosen"))
+            scored = model.transform(scored).select(*dataset.columns, chosen.alias("chosen"))
+        return scored.withColumnRenamed("chosen", "prediction")
+
 
 class SlowAnswersJob(UpsertJob):
     """Upserts, per minute of arrival, how the response times compare with the expected ones.
@@ -26,13 +51,13 @@ class SlowAnswersJob(UpsertJob):
     geometric mean of the ratio, so unlike a mean response time it ignores a change of page mix.
     """
 
-    reads = ("arrived_at", "url", "method", "response_time")
+    reads = ("arrived_at", "url", "method", "response_time", "session_id")
     table_name = "minutes"
     schema = "minute_ms bigint, requests bigint, slow bigint, slowdown double"
     key = ("minute_ms",)
 
     def __init__(
-        self, spark: SparkSession, output: str, model: PipelineModel, factor: float = 3.0
+        self, spark: SparkSession, output: str, model: Transformer, factor: float = 3.0
     ) -> None:
         super().__init__(spark, output)
         self.model = model
@@ -57,17 +82,27 @@ def stream_slow_answers(
 ) -> DataFrame:
     """Stream how far each minute's answers fall behind the response times that a model expects.
 
-    With the model saved in ``model_dir``, all requests are judged. Without one, a model is first
-    trained on the held-in sessions, and judges only the requests that it has not learned from.
+    Every request with a url and a valid response time is judged, by the model saved in
+    ``model_dir``. Without one, the sessions are dealt to ``FOLDS`` folds, and each is judged by a
+    model trained on the others, so that no session's slow answers raise what is expected of it.
+    That takes sessions in at least two folds; a smaller log needs a saved model.
     """
     folder = output_folder(spark, output, "stream_slow_answers")
     requests = read_records(spark, data_dir)
-    models = ModelFolder(spark, model_dir or f"{folder}/model")
-    if model_dir is not None:
-        return replay(requests, SlowAnswersJob(spark, folder, models.load()))
-    model = models.save(train_response_time_model(timed_requests(requests).where("NOT held_out")))
-    unseen = requests.where(~is_held_out().eqNullSafe(False))
-    return replay(unseen, SlowAnswersJob(spark, folder, model))
+    if model_dir is None:
+        model = _cross_fit(requests, f"{folder}/models")
+    else:
+        model = ModelFolder(spark, model_dir).load()
+    return replay(requests, SlowAnswersJob(spark, folder, model))
+
+
+def _cross_fit(requests: DataFrame, folder: str) -> CrossFitted:
+    def fit_without(fold: int) -> PipelineModel:
+        others = timed_requests(requests.where(session_fold(FOLDS) != fold))
+        versions = ModelFolder(requests.sparkSession, f"{folder}/fold={fold}")
+        return versions.save(train_response_time_model(others))
+
+    return CrossFitted([fit_without(fold) for fold in range(FOLDS)])
 
 
 JOBS = [stream_slow_answers]
