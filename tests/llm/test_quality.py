@@ -19,7 +19,7 @@ from tidelog.llm import queries
 from tidelog.llm.quality.classifier import QualityModel, Training, fit_quality_model
 from tidelog.llm.quality.labels import agreed_labels
 from tidelog.llm.quality.machine import SparseRows, log_odds
-from tidelog.llm.quality.rules import judge_documents, keep_passing
+from tidelog.llm.quality.rules import RuleSettings, judge_documents, keep_passing
 from tidelog.llm.quality.statistics import count_structure
 from tidelog.llm.thresholds import cheapest_threshold
 from tidelog.llm.words import WORD, Words
@@ -74,6 +74,16 @@ def test_the_forest_rejects_unlabelled_junk_and_keeps_prose(spark, graded):
     assert kept == [n for n, _, quality in graded if quality]
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_junk_too_rare_to_be_sampled_is_rejected(spark, seed):
+    # Made-up prose with one text deliberately put in capitals. Each seed samples a third of it.
+    docs = documents(spark, [(0, prose(0).upper()), *((n, prose(n)) for n in range(1, 3840))])
+    forest = RuleSettings(trees=20, rows_per_tree=64, seed=seed)
+    shouted, *others = sorted(judge_documents(docs, label_table(spark, []), forest).collect())
+    assert not shouted.base_failed and not shouted.kept
+    assert all(row.kept for row in others)
+
+
 def test_the_threshold_lies_midway_and_minds_costs():
     def histogram(*steps):
         return [Row(step=step, positives=yes, negatives=no) for step, yes, no in steps]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.arrays import text_function
 from tidelog.llm.quality.labels import agreed_labels
-from tidelog.llm.quality.statistics import COUNTS, count_structure, structure_ratios
+from tidelog.llm.quality.statistics import COUNTS, count_structure, ratio_columns, structure_ratios
 from tidelog.llm.tables import carrying, document_key, lowest_draws, unpacked, whole_text
 from tidelog.llm.thresholds import cheapest_threshold, score_histogram
 from tidelog.llm.trees import Trees, fit_isolation_trees
@@ -99,12 +99,18 @@ def _count_texts(texts: pa.Array) -> pa.Array:
 
 
 def _fit_forest(passing: DataFrame, settings: RuleSettings) -> Trees:
-    """Fit on distinct counts, so that a crowd of copies does not pass for the ordinary."""
+    """Fit on distinct counts, so that a crowd of copies does not pass for the ordinary.
+
+    The trees take their rows from a sample, but the box that they split spans all rows.
+    """
     distinct = materialize(passing.select(*COUNTS).distinct())
+    corners = (F.array(*map(bound, ratio_columns())) for bound in (F.min, F.max))
+    count, low, high = distinct.agg(F.count("*"), *corners).first()
+    box = np.array([low, high], float)
     draw, size = F.xxhash64(F.lit(settings.seed), *COUNTS), settings.trees * settings.rows_per_tree
-    sample = lowest_draws(distinct, draw, size, distinct.count()).toArrow()
+    sample = lowest_draws(distinct, draw, size, count).toArrow()
     ratios = structure_ratios({name: sample[name].to_numpy() for name in COUNTS})
-    return fit_isolation_trees(ratios, settings.trees, settings.rows_per_tree, settings.seed)
+    return fit_isolation_trees(ratios, box, settings.trees, settings.rows_per_tree, settings.seed)
 
 
 def _anomaly_score(forest: Trees) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tidelog.llm.arrays import list_sums, owners_of
 from tidelog.llm.words import Words
@@ -76,6 +78,14 @@ def structure_ratios(counts: Mapping[str, np.ndarray]) -> np.ndarray:
     return np.stack(ratios, axis=1)
 
 
+def ratio_columns() -> list[Column]:
+    """The same as ``structure_ratios``, for a table with the ``COUNTS`` as columns."""
+    return [
+        F.col(part) / F.greatest(F.col(whole) + allowance, F.lit(1))
+        for part, whole, allowance in RATIOS.values()
+    ]
+
+
 def _in_repeated_window(words: Words) -> np.ndarray:
     """For each word, whether it lies in a three-word window that its text has twice or more."""
     codes, owner, base = words.codes, owners_of(words.offsets), len(words.vocabulary)

@@ -47,13 +47,18 @@ class Trees:
         return totals
 
 
-def fit_isolation_trees(sample: np.ndarray, count: int, rows_per_tree: int, seed: int) -> Trees:
+def fit_isolation_trees(
+    sample: np.ndarray, box: np.ndarray, count: int, rows_per_tree: int, seed: int
+) -> Trees:
     """An isolation forest (Liu, Ting and Zhou, 2008) for features on one scale.
 
     A split falls at a random point along all sides of its node's box, so a large deviation is
     isolated sooner than one that is merely rare. The total for a row is its mean path length over
     that of an ordinary row, well below 1 for anomalies. With fewer than two rows to learn from,
     all totals are 1.
+
+    ``box`` has the lowest and the highest features of all rows that will be scored, as two rows.
+    The sample's own range would hide a deviation that is too rare to be sampled.
     """
     size = min(rows_per_tree, len(sample))
     depth = math.ceil(math.log2(max(size, 1)))
@@ -77,7 +82,6 @@ def fit_isolation_trees(sample: np.ndarray, count: int, rows_per_tree: int, seed
         grow(tree, 2 * node, rows[~right], low, np.where(is_split, threshold, high))
         grow(tree, 2 * node + 1, rows[right], np.where(is_split, threshold, low), high)
 
-    box = sample.min(axis=0), sample.max(axis=0)
     for tree in range(count):
         grow(tree, 1, sample[random.choice(len(sample), size, replace=False)], *box)
     return trees
