@@ -10,7 +10,7 @@ import string
 from collections.abc import Iterator
 from itertools import pairwise
 
-from tidelog.llm.privacy.patterns import BASE_KINDS, Span, digits_of, is_card_number
+from tidelog.llm.privacy.patterns import BASE_KINDS, OCTET, Span, digits_of, is_card_number
 
 KINDS = (*BASE_KINDS, "national_id", "iban", "secret")
 CONTEXT_CHARS = 32
@@ -18,34 +18,40 @@ MAX_DIGIT_GROUPS = 6
 # How many digits each kind of number may have.
 DIGIT_COUNTS = {"card": range(13, 20), "phone": range(7, 16), "national_id": range(9, 10)}
 
-# Every base span and candidate holds a match of this, so texts without one need no closer look.
-TRIGGER = r"[0-9@=:]|(?i:[ \[(]dot[ \])]|[\[(]at[\])])|AKIA"
 DIGIT_GROUP = re.compile(r"[+(]?[0-9]++")
 GROUP_GAP = re.compile(r"\)?[ ./-]{0,3}")
 AT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)"
 DOT = r"(?: ?[\[(](?:dot|\.)[\])] ?| dot |\.)"
-# Each generator's kind, a cheap sign that the text is worth its scan, and its pattern.
+EMAIL_SIGN = rf"@|(?i:[\[(]at[\])]| at [^ .]+{DOT}\S)"
+# Every base span and candidate holds a match of this, so texts without one need no closer look.
+TRIGGER = rf"[0-9=:]|AKIA|{EMAIL_SIGN}"
+SECRET_CUES = ("password", "passwd", "pwd", "secret", "token", "key", "passwort", "contraseña")
+AFTER_SECRET_CUE = "|".join(f"(?<={cue}[=:])" for cue in SECRET_CUES)
+ASSIGNED_VALUE = r""" ?["']?([^\s"',;]{5,}[^\s"',;.])"""
+# Each generator's kind, a cheap sign that every text with a match shows, and its pattern.
 GENERATORS = (
     (
         "email",
-        re.compile(r"@|dot\b|DOT\b|at[\])]|AT[\])]"),
+        re.compile(EMAIL_SIGN),
         re.compile(
             rf"(?i)(?<![\w.+-])(?=([\w.+-]{{1,64}}+{AT}[a-z0-9-]{{1,63}}+"
             rf"(?:{DOT}[a-z0-9-]{{1,63}}+){{1,4}}))"
         ),
     ),
-    ("ip", re.compile(r"\.\]"), re.compile(r"\b([0-9]{1,3}(?:\[?\.\]?[0-9]{1,3}){3})\b")),
+    ("ip", re.compile(r"\.\]?[0-9]"), re.compile(r"\b([0-9]{1,3}(?:\[?\.\]?[0-9]{1,3}){3})\b")),
     ("ip", re.compile(":"), re.compile(r"(?i)(?<![\w:])((?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4})\b")),
     (
         "iban",
         re.compile("[0-9]{2}"),
         re.compile(r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
     ),
-    ("secret", re.compile("[=:]"), re.compile(r"""[=:] ?["']?([^\s"',;]{5,127}[^\s"',;.])""")),
+    ("secret", re.compile("[=:]"), re.compile(f"[=:]{ASSIGNED_VALUE}")),
+    # A value runs to the end of its token, so the scan above passes over a secret within a url.
+    ("secret", re.compile("[=:]"), re.compile(f"[=:](?i:{AFTER_SECRET_CUE}){ASSIGNED_VALUE}")),
     (
         "secret",
         re.compile("[0-9]|AKIA"),
-        re.compile(r"(?<![\w-])(?=AKIA|[A-Za-z_-]{0,127}+[0-9])([A-Za-z0-9_-]{16,128}+)(?![\w-])"),
+        re.compile(r"(?<![\w-])(?=AKIA|[A-Za-z_-]*+[0-9])([A-Za-z0-9_-]{16,}+)(?![\w-])"),
     ),
 )
 # Words that announce each kind of data, and words that announce harmless numbers and codes.
@@ -56,7 +62,7 @@ CUES = {
     "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
     "national_id": ("ssn", "social security number", "tax id", "national id"),
     "iban": ("iban", "account", "konto", "compte", "cuenta"),
-    "secret": ("password", "passwd", "pwd", "secret", "token", "key", "passwort", "contraseña"),
+    "secret": SECRET_CUES,
     "harmless": (
         "order", "invoice", "isbn", "version", "commit", "checksum", "sha", "total", "price",
         "date", "page", "item", "ticket", "build", "file", "name", "title",
@@ -144,6 +150,8 @@ def _passes_check(kind: str, value: str) -> bool:
             return is_card_number(digits_of(value))
         case "iban":
             return iban_remainder(value.replace(" ", "")) == 1
+        case "ip":
+            return ":" in value or all(map(OCTET.fullmatch, re.findall("[0-9]+", value)))
         case "secret":
             return value.startswith(KEY_PREFIXES)
         case "email":

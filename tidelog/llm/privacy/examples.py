@@ -28,6 +28,7 @@ EVIDENT = {
     "email": (
         "<l6> [at] <l7> [dot] com", "<l4>.<l6>(at)<l5>(dot)org", "<l5><d2> at <l6> dot net",
         "<l7>[at]<l5>.<l4>.edu", "<l5> AT <l6> DOT de", "<l6> @ <l5>.com", "<l4> at <l7> dot com",
+        "<w> at <l7>[.]com",
     ),
     "ip": (
         "2001:<h3>:<h4>:<h4>:<h4>:<h4>:<h4>:<h4>", "2a<h2>:<h4>::<h4>:<h3>", "fe80::<h4>:<h4>:<h4>",
@@ -65,7 +66,7 @@ DECOYS = (
     "19<d2>-20<d2>", "19<d2> 19<d2> 20<d2> 20<d2>", "<n1> <d3> <d3>", "<n2>.<d3>.<d3>", "<n1>.<d8>",
     "<d4>.<d4>", "<n1>.<d1>.<d5>.<d4>", "<d2> <d3> <d1> <d2> <d4> <d2>", "<n2> <n2> <n2> <n2> <n2>",
     "978-<d1>-<d3>-<d5>-<d1>", "978<d10>", "1<d12>", "<d8>", "<d16>", "<d4>-<d4>-<d4>-<d4>",
-    "<u2><d14>",
+    "<u2><d14>", "<n1>.<d3>.7<d2>.<d3>", "3<d2>.<n2>.<d1>.1<d2>",
     "<h8>-<h4>-<h4>-<h4>-<h12>", "<w>-<w>-<w>-<d4>", "<w>_<w>_v<d1>", "<w><w>", "<w>.<l3>",
     "https://<l7>.org/<w>", "<w> at <w>.<w>", "<w> at <l6>.com", "<w> at <w> dot <w>",
 )
