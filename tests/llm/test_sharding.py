@@ -81,6 +81,18 @@ def test_the_sample_corpus(spark, small_sample):
     assert all(0 <= row.shard < 40 and row.grown_shard in (row.shard, 40) for row in rows)
 
 
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])
+def test_the_placement_describes_texts_that_lie_in_shards(spark, tmp_path, rows):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    placed = queries.shard_placement(spark, str(tmp_path), str(tmp_path / "out"))
+    stored = pq.read_table(tmp_path / "out" / "shards").to_pylist()
+    assert Counter((doc["doc_id"], doc["text"]) for doc in stored) == Counter(r[:2] for r in rows)
+    texts = {(doc["shard"], doc["slot"]): (doc["text"] or "").encode() for doc in stored}
+    assert sorted(placed.select("shard", "slot", "size", "text_crc32").collect()) == sorted(
+        (*place, len(text) + 16, zlib.crc32(text)) for place, text in texts.items()
+    )
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     sharded = with_shards(with_shards(docs, ShardTree.even(9)), ShardTree.even(2))

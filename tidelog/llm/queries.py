@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.assembly.mixing import Mix, cycled_weights, plan_mix
 from tidelog.llm.assembly.packing import pack_documents
-from tidelog.llm.assembly.sharding import ShardTree, with_shards
+from tidelog.llm.assembly.sharding import ShardTree, with_shards, write_shards
 from tidelog.llm.dedup.near_copies import with_copy_classes
 from tidelog.llm.dedup.passages import remove_repeated_passages
 from tidelog.llm.privacy.detector import Detector
@@ -19,6 +19,7 @@ from tidelog.llm.quality.classifier import fit_quality_model
 from tidelog.llm.quality.rules import judge_documents
 from tidelog.llm.search.neighbours import VectorIndex
 from tidelog.llm.tables import read_corpus_table, whole_text
+from tidelog.workspace import output_folder
 
 STANDARD_MIX = Mix(cycled_weights([5, 2, 1]), share=1.0, max_epochs=3.0)
 SHARDS = 40
@@ -55,16 +56,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, and the shard it would have if one more were opened."""
-    manifest = _texts(spark, data_dir).select(
+def shard_placement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the documents to ``<output>/shards``, and describe each as it is read back from there.
+
+    ``grown_shard`` is the shard it would have if one more were opened. ``output`` defaults to a
+    new folder in ``spark.checkpoint.dir``.
+    """
+    path = f"{output_folder(spark, output, 'shard_placement')}/shards"
+    sharded = with_shards(_texts(spark, data_dir), ShardTree.even(SHARDS))
+    write_shards(sharded, path)
+    stored = spark.read.schema(sharded.schema).parquet(path)
+    return stored.select(
         "doc_id",
         (F.octet_length(whole_text()).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        ShardTree.even(SHARDS + 1).shard_of("doc_id").alias("grown_shard"),
     )
-    placed = with_shards(manifest, ShardTree.even(SHARDS))
-    return placed.withColumn("grown_shard", ShardTree.even(SHARDS + 1).shard_of("doc_id"))
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
