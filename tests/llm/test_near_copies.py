@@ -13,6 +13,7 @@ import pytest
 
 from tests.llm.corpora import documents, odd_rows, prose, sample_table, with_clashing_columns
 from tidelog.llm import queries
+from tidelog.llm.dedup import linking
 from tidelog.llm.dedup.linking import TaskLimits
 from tidelog.llm.dedup.near_copies import drop_near_copies, with_copy_classes
 from tidelog.llm.dedup.sketches import Shingles, probability_jaccard
@@ -93,6 +94,12 @@ def test_splitting_every_group_loses_no_link(spark, families, monkeypatch):
     assert sorted(row.doc_id for row in kept) == sorted(set(classes_of(families).values()))
 
 
+def test_pairs_are_joined_without_gathering_them_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_join_in_one_task", lambda _: pytest.fail("links were gathered"))
+    docs = documents(spark, [(n, prose(n // 2) + " End." * (n % 2)) for n in range(20)])
+    assert sorted(row.doc_id for row in drop_near_copies(docs).collect()) == list(range(0, 20, 2))
+
+
 def test_the_sample_corpus(spark, small_sample):
     texts = {row["doc_id"]: row["text"] for row in sample_table(small_sample, "documents")}
     found = queries.near_copy_classes(spark, small_sample).select("doc_id", "class_id")

@@ -38,12 +38,13 @@ class TaskLimits:
     Attributes:
         block_rows: rows in a block; a tile has one or two blocks.
         block_bytes: bytes in a block.
-        links: the graph is contracted across the cluster until only so many links are left.
+        links: the graph is contracted across the cluster, at least once, until only so many links
+            are left.
     """
 
     block_rows: int = 1024
     block_bytes: int = 8 * 2**20
-    links: int = 1_000_000
+    links: int = 10_000
 
 
 def linked_classes(

@@ -25,14 +25,15 @@ def connected_components(
     """``(node, component)`` for each end of the undirected ``links (a, b)`` between two nodes.
 
     A component is named after one of its nodes. ``finish`` is a quicker way to the same result
-    for small graphs. It takes over once at most ``finish_at`` links are left.
+    for small graphs. It takes over once a pass has left at most ``finish_at`` links, so it only
+    ever gets a remainder.
     """
     with loop_tables(links.sparkSession) as store:
         links = store(_simple(links))
         passes: list[tuple[DataFrame, bool]] = []
         small = False
         while not passes or not links.isEmpty():
-            is_last = finish is not None and links.count() <= finish_at
+            is_last = finish is not None and bool(passes) and links.count() <= finish_at
             leaders = materialize(finish(links) if is_last else _choose_leaders(links, len(passes)))
             # Each pass has fewer nodes than the one before, so a table that fits keeps fitting.
             small = small or fits_broadcast(leaders)
