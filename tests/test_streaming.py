@@ -15,13 +15,14 @@ from tests.comparing import assert_as_defined, rows_of
 from tests.odd_site import odd_tables
 from tidelog import MetricSettings
 from tidelog.plans.stats.metrics import standard_census
-from tidelog.session import configured
+from tidelog.session import configured, fixed_task_count
 from tidelog.sinks.parquet import read_stored
 from tidelog.sources.messages import read_messages
 from tidelog.sources.requests import read_records
 from tidelog.streaming.alerts import ErrorStreakJob, UnrecoveredErrorJob
 from tidelog.streaming.ingest import DropResentJob, IngestJob, load_log_files
 from tidelog.streaming.job import await_batch
+from tidelog.streaming.replay import Feed
 from tidelog.streaming.sessions import VisitEndJob
 from tidelog.streaming.slow_answers import stream_slow_answers
 from tidelog.streaming.standing import STANDING_JOBS, Deployment, StandingJob
@@ -324,3 +325,11 @@ def test_log_files_are_loaded_once_into_a_table_that_batch_jobs_read(spark, outp
     assert ("2025-03-15T00", 1, 1) in rows_of(load_log_files(spark, str(logs), output))
     assert Path(output, "weblog_records.parquet/date=2025-03-15/hour=0").is_dir()
     assert read_records(spark, output).select("seq").distinct().count() == 3
+
+
+def test_a_replay_has_no_more_tasks_than_cores_until_they_are_full(spark, output):
+    retained = spark.range(300_000).selectExpr("timestamp_millis(id) AS arrived_at")
+    with configured(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert Feed(retained, output).tasks == spark.sparkContext.defaultParallelism
+        counts = [fixed_task_count(spark, rows, 10, 1_000) for rows in (0, 3_000, 30_000, 10**9)]
+    assert counts == [2, 4, 30, 200]

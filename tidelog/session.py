@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -50,6 +51,16 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(name))
 
 
+def fixed_task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int) -> int:
+    """The number of tasks for shuffles of ``rows`` that Spark cannot coalesce afterwards.
+
+    Every task reports the metrics of its whole plan back, which adds up over many stages. So there
+    is a task per ``min_rows`` only until each core has one, and beyond that one per ``max_rows``.
+    """
+    busy_cores = min(2 + rows // min_rows, spark.sparkContext.defaultParallelism)
+    return min(max(busy_cores, math.ceil(rows / max_rows)), task_count(spark))
+
+
 @contextmanager
 def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block, then put the session back."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.operators.ordered import number_by_cuts
-from tidelog.session import configured, task_count
+from tidelog.session import configured, fixed_task_count, task_count
 from tidelog.sources.tables import stream_files
 from tidelog.storage import Storage
 from tidelog.streaming.job import StreamJob
@@ -55,7 +55,7 @@ class Feed:
             int(spark.conf.get(SLICES_SETTING, str(DEFAULT_MIN_SLICES))),
             math.ceil(rows / (MAX_ROWS_PER_TASK * task_count(spark))),
         )
-        self.tasks = min(2 + rows // (slices * MIN_ROWS_PER_TASK), task_count(spark))
+        self.tasks = fixed_task_count(spark, rows // slices, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
         if rows:
             arrived, shares = F.unix_millis("arrived_at"), [(n + 1) / slices for n in range(slices)]
             (ends,) = retained.agg(F.percentile_approx(arrived, shares, 20 * slices)).first()
