@@ -11,7 +11,9 @@ import pytest
 from tests.builders import frame, record, requests_of
 from tests.comparing import defined, rows_of
 from tidelog.operators.components import connected_components
+from tidelog.operators.graph import open_graph
 from tidelog.plans.navigation.site_graph import SiteGraph, page_rank, sub_reach_probability
+from tidelog.session import configured
 
 
 def count_moves(data_dir: str) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -124,3 +126,10 @@ def test_components_follow_long_chains_and_hubs(spark):
     for node, component in components.collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [sorted(chain), sorted(star), ["x", "y"]]
+
+
+def test_a_step_has_no_more_tasks_than_cores_until_they_are_full(spark):
+    edges = spark.range(200_000).selectExpr("id AS sender", "id + 1 AS node")
+    with configured(spark, {"spark.sql.shuffle.partitions": "200"}), open_graph(edges) as graph:
+        sent = graph.send(spark.range(5).toDF("node"))
+        assert sent.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.columns import present
 from tidelog.operators.joins import HotKeys, look_up
-from tidelog.session import configured, task_count
+from tidelog.session import configured, fixed_task_count
 from tidelog.workspace import cached, loop_tables, materialize
 
-EDGES_PER_TASK = 20_000
+MIN_EDGES_PER_TASK = 20_000
+MAX_EDGES_PER_TASK = 1_000_000
 LEVELS_PER_PASS = 8
 STEPS_PER_PASS = 12
 REMEMBERED_PASSES = 12
@@ -48,7 +49,7 @@ def open_graph(edges: DataFrame) -> Iterator[Graph]:
     run each step as a job of its own and give up the shared partitioning.
     """
     spark, edges = edges.sparkSession, materialize(edges)
-    tasks = min(2 + edges.count() // EDGES_PER_TASK, task_count(spark))
+    tasks = fixed_task_count(spark, edges.count(), MIN_EDGES_PER_TASK, MAX_EDGES_PER_TASK)
     fixed_plans = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(tasks),
