@@ -7,11 +7,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, record, requests_of
 from tests.comparing import defined, rows_of
 from tidelog.operators.components import connected_components
-from tidelog.operators.graph import open_graph
+from tidelog.operators.graph import open_graph, solve
 from tidelog.plans.navigation.site_graph import SiteGraph, page_rank, sub_reach_probability
 from tidelog.session import configured
 
@@ -133,3 +134,16 @@ def test_a_step_has_no_more_tasks_than_cores_until_they_are_full(spark):
     with configured(spark, {"spark.sql.shuffle.partitions": "200"}), open_graph(edges) as graph:
         sent = graph.send(spark.range(5).toDF("node"))
         assert sent.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_pass_sums_its_steps_without_tasks_for_each(spark):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    nodes = spark.range(2, numPartitions=1).selectExpr("id AS node", "1 AS constant")
+    with open_graph(nodes.selectExpr("1 - node AS sender", "node", "0.5D AS weight")) as graph:
+        context.setLocalProperty("spark.jobGroup.id", "solve")
+        values = solve(graph, nodes, F.abs("residual") < 1e-6)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("solve"))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) == 2
+    assert dict(rows_of(values)) == pytest.approx({0: 2, 1: 2})

@@ -142,6 +142,8 @@ def solve(graph: Graph, constants: DataFrame, is_settled: Column) -> DataFrame:
     latest passes that leaves the least residual (Anderson acceleration).
     """
     state = constants.selectExpr("node", "0D AS value", "CAST(constant AS double) AS residual")
+    # Placed like the steps' results, it is summed with them in place, not by tasks for each step.
+    state = materialize(state.repartition("node"))
     passes = range(0)
     while not state.where(~is_settled).isEmpty():
         passes = range(passes.stop + 1)[-REMEMBERED_PASSES:]
