@@ -6,9 +6,11 @@ import time
 from datetime import timedelta
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import T0, Topic, line_of, logged, message, record
 from tests.comparing import assert_as_defined, rows_of
@@ -333,3 +335,18 @@ def test_a_replay_has_no_more_tasks_than_cores_until_they_are_full(spark, output
         assert Feed(retained, output).tasks == spark.sparkContext.defaultParallelism
         counts = [fixed_task_count(spark, rows, 10, 1_000) for rows in (0, 3_000, 30_000, 10**9)]
     assert counts == [2, 4, 30, 200]
+
+
+@pytest.mark.parametrize(("id_length", "expected"), [(36, True), (2**21, False)])
+def test_only_few_touched_keys_are_broadcast(
+    spark, records, output, monkeypatch, id_length, expected
+):
+    broadcast = Mock(wraps=F.broadcast)
+    monkeypatch.setattr(F, "broadcast", broadcast)
+    job, session = ErrorStreakJob(spark, output), "s" * id_length
+    errors = [record(n, n, session_id=session, response_code="500") for n in range(3)]
+    job.catch_up(records.send(*errors[:2]))
+    job.catch_up(records.send(errors[2]))
+    assert rows_of(job.result().drop("session_id")) == [(2, 0, T0 + 2)]
+    tables = [call.args[0] for call in broadcast.call_args_list]
+    assert any("is_touched" in table.columns for table in tables) == expected

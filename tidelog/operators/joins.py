@@ -55,12 +55,15 @@ class HotKeys:
         return partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether ``table`` is small enough to send to every executor."""
+def fits_broadcast(table: DataFrame, max_bytes: float = math.inf) -> bool:
+    """Measure whether ``table`` is small enough to send to every executor.
+
+    ``max_bytes`` lowers the usual limit.
+    """
     as_text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
     row_bytes = F.octet_length(as_text) + BYTES_PER_FIELD * len(table.columns)
     (size,) = table.agg(F.sum(row_bytes)).first()
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    return (size or 0) <= min(max_bytes, MAX_BROADCAST_BYTES)
 
 
 def look_up(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidelog.functions.times import HOUR_MS, floor_to
-from tidelog.operators.joins import look_up
+from tidelog.operators.joins import fits_broadcast, look_up
 from tidelog.sinks.parquet import ChangeTable, ParquetTable, changes_between
 from tidelog.streaming.job import TableJob
 from tidelog.workspace import cached
@@ -33,6 +33,8 @@ BEGINNING_MS = -(2**61)
 END_MS = 2**61
 # How long a job waits for lagging shards before it reports that something did not happen.
 GRACE_MS = 60_000
+# Keys are broadcast anew for each micro-batch, which only pays while they are few.
+MAX_BROADCAST_KEY_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -181,7 +183,9 @@ class FindingsJob(RecountJob):
             )
             touched = new.unionByName(recent.where(falls_due))
         keys = step.cache(touched.select(self.key, F.lit(True).alias("is_touched")).distinct())
-        old = step.cache(look_up(recent, keys, [self.key]).where("is_touched").select(*new.columns))
+        few = fits_broadcast(keys, MAX_BROADCAST_KEY_BYTES)
+        marked = look_up(recent, keys if few else keys.hint("merge"), [self.key], small=few)
+        old = step.cache(marked.where("is_touched").select(*new.columns))
 
         before, after = self.findings(old), self.findings(old.union(new))
         changes = changes_between(
