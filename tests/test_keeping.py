@@ -123,3 +123,18 @@ def test_pseudonyms_follow_the_session_and_the_secret(spark, site, capsys):
     assert set(names) & {row[-1] for row in other} == {None}
     pseudonymize(requests_of(spark, rows), "made-up").explain("extended")
     assert "made-up" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("url_length", "files"), [(1, 1), (1_000, 2), (100_000, 3)])
+def test_an_hour_too_large_for_one_sort_gets_more_files(
+    spark, output, load, monkeypatch, url_length, files
+):
+    monkeypatch.setattr(compaction, "SORTED_BYTES_PER_FILE", 50_000)
+    monkeypatch.setattr(compaction, "MIN_ROWS_PER_FILE", 10)
+    table = HourlyRequests(spark, output)
+    requests = load(*(record(n, n, url="/" * url_length) for n in range(60)))
+    for _ in range(3):
+        table.append(requests.coalesce(1))
+    report = compact_and_report(table).select("rows_after", "files_before", "files_after")
+    assert rows_of(report) == [(60, 3, files)]
+    assert rows_of(table.read().drop("hour_ms")) == rows_of(requests)

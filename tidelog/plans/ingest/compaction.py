@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.times import HOUR_MS, floor_to
+from tidelog.operators.joins import BYTES_PER_FIELD
 from tidelog.sinks.parquet import write_marked
 from tidelog.sources.tables import SCHEMAS
 from tidelog.storage import Storage
 from tidelog.workspace import materialize, unique_name
 
 ROWS_PER_FILE = 4_000_000
+# One task sorts each file in memory, where rows take about ten times their stored size.
+SORTED_BYTES_PER_FILE = 256 * 2**20
+MIN_ROWS_PER_FILE = 100_000
 CONCURRENT_HOURS = 4
 
 
@@ -48,8 +52,7 @@ class HourlyRequests:
 
         def rewrite(folders: list[str]) -> None:
             rows = self._scan(folders)
-            files = math.ceil(rows.select("seq").distinct().count() / rows_per_file)
-            merged = rows.distinct().repartition(files, "seq")
+            merged = rows.distinct().repartition(_file_count(rows, rows_per_file), "seq")
             self._write(merged.sortWithinPartitions("hour_ms", "arrived_at"), "merged", folders)
             for folder in folders:
                 self._files.release(folder)
@@ -85,6 +88,19 @@ class HourlyRequests:
         write_marked(rows, path, ["hour_ms"])
 
 
+def _file_count(rows: DataFrame, rows_per_file: int) -> int:
+    """The number of files for an hour's stored ``rows``, by their count and their size in memory.
+
+    Their size never makes the files tiny, or more than the hour has now.
+    """
+    texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    row_bytes = F.octet_length(texts) + BYTES_PER_FIELD * len(rows.columns)
+    requests = rows.groupBy("seq").agg(F.max(row_bytes).alias("bytes"))
+    count, size = requests.agg(F.count("*"), F.sum("bytes")).first()
+    most = min(math.ceil(count / MIN_ROWS_PER_FILE), len(rows.inputFiles()))
+    return max(math.ceil(count / rows_per_file), min(math.ceil(size / SORTED_BYTES_PER_FILE), most))
+
+
 def compact_and_report(table: HourlyRequests) -> DataFrame:
     """Compact a table, and count each hour's rows and files as stored before and after."""
 
