@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import re
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
+from tests.builders import frame, record, requests_of
 from tidelog import catalog, workspace
+from tidelog.operators import joins
+from tidelog.operators.sections import Sections
+from tidelog.plans.ingest.warehouse import Warehouse
 from tidelog.plans.models.propensity import describe_openings
 from tidelog.plans.sessions.addresses import link_sessions
 from tidelog.plans.stats.metrics import standard_census
@@ -15,7 +20,7 @@ from tidelog.plans.stats.rebuild import rebuild_stats
 from tidelog.plans.traffic.content import find_rising_pages
 from tidelog.session import configured
 from tidelog.sources.requests import read_records
-from tidelog.sources.tables import read_table
+from tidelog.sources.tables import SCHEMAS, read_table
 from tidelog.streaming.alerts import streak_heads
 
 
@@ -102,3 +107,20 @@ def test_settings_are_put_back(spark):
     with configured(spark, {name: "77", "spark.tidelog.trial": "on"}):
         assert spark.conf.get(name) == "77"
     assert (spark.conf.get(name), spark.conf.get("spark.tidelog.trial", None)) == (before, None)
+
+
+def test_the_warehouse_shuffles_only_the_columns_it_keeps(spark, output, explain, monkeypatch):
+    def shuffled(rows) -> set[str]:
+        inputs = re.findall(r"\) Exchange\nInput.*", explain(rows))
+        return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    warehouse = Warehouse(spark, output, Sections(frame(spark, SCHEMAS["url_sections"], [])))
+    append = warehouse.facts.append = Mock(wraps=warehouse.facts.append)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        warehouse.merge(requests_of(spark, [record(n % 20, 0) for n in range(30)]), "first")
+        joined = warehouse.joined()
+        assert shuffled(append.call_args.args[0]) & {"seq", "url", "ts", "arrived_at"} == {"seq"}
+        assert shuffled(joined) & {"seq", "ip_addr", "load_id"} == {"seq"}
+        totals = joined.select("seq", "session_requests").collect()
+    assert sorted(totals) == [(n, 20) for n in range(20)]

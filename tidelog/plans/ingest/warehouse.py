@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.fields import page
-from tidelog.operators.joins import look_up
+from tidelog.operators.joins import fits_broadcast, look_up
 from tidelog.operators.sections import Sections
 from tidelog.sinks.parquet import KeyedTable
 from tidelog.sources.loads import RequestLedger, new_loads
@@ -47,7 +47,7 @@ class Warehouse:
             self.pages.upsert(self.sections.with_section(pages))
             nothing_yet = dict.fromkeys(["session_requests", "session_first_ms"], F.lit(None))
             self.sessions.upsert(_new_members(load, self.sessions).withColumns(nothing_yet))
-            self.facts.admit(_with_key(_with_key(load, self.pages), self.sessions), load_id)
+            self.facts.admit(load, load_id, self._with_keys)
         for facts, missing_id in self.facts.missing_from(self.sessions):
             self.sessions.upsert(self._totals_with(facts), missing_id)
 
@@ -62,10 +62,23 @@ class Warehouse:
 
     def joined(self) -> DataFrame:
         """Each fact with the rows of its page and its session."""
-        with_page = look_up(self.facts.read(), self.pages.read(), ["page_key"])
-        return look_up(with_page, self.sessions.read(), ["session_key"]).select(
-            "seq", "ts_ms", *self.pages.schema.names, *self.sessions.schema.names
-        )
+        rows = facts = self.facts.read().select("seq", "ts_ms", "page_key", "session_key")
+        small = {each: fits_broadcast(each.versions()) for each in (self.pages, self.sessions)}
+        # A broadcast dimension comes last, so that no shuffle carries its columns.
+        for dimension in sorted(small, key=small.get):
+            rows = look_up(rows, dimension.read(), dimension.key[:1], small[dimension], facts)
+        return rows.select("seq", "ts_ms", *self.pages.schema.names, *self.sessions.schema.names)
+
+    def _with_keys(self, load: DataFrame) -> DataFrame:
+        # A join's salt reads every column, so Spark cannot prune those that no fact keeps.
+        kept = (name for name in self.facts.schema.names if name in load.columns)
+        rows = load = load.select(*kept, "page", "session_id")
+        for dimension in (self.pages, self.sessions):
+            key, value = dimension.key
+            small = fits_broadcast(dimension.versions().select(value, key))
+            rows = look_up(rows, dimension.read().select(value, key), [value], small, load)
+            rows = rows.fillna(UNKNOWN_KEY, [key])
+        return rows
 
     def _totals_with(self, facts: DataFrame) -> DataFrame:
         return (
@@ -80,7 +93,7 @@ class Warehouse:
 
 def _new_members(load: DataFrame, dimension: KeyedTable) -> DataFrame:
     """The load's values that a dimension lacks, with keys above all that it has given."""
-    (key, value), known = dimension.key, dimension.read()
+    (key, value), known = dimension.key, dimension.versions()
     highest = known.agg(F.max(key)).first()[0] or UNKNOWN_KEY
     values = load.select(value).distinct()
     unknown = values.join(known, values[value].eqNullSafe(known[value]), "left_anti")
@@ -88,12 +101,6 @@ def _new_members(load: DataFrame, dimension: KeyedTable) -> DataFrame:
     return unknown.withColumn(key, F.when(F.isnull(value), UNKNOWN_KEY).otherwise(fresh))
 
 
-def _with_key(load: DataFrame, dimension: KeyedTable) -> DataFrame:
-    key, value = dimension.key
-    keyed = look_up(load, dimension.read().select(value, key), [value])
-    return keyed.fillna(UNKNOWN_KEY, [key])
-
-
 def load_request_warehouse(
     spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:

@@ -217,6 +217,10 @@ class KeyedTable(ParquetTable):
             )
         return rows.select(*self.schema.names)
 
+    def versions(self) -> DataFrame:
+        """The current rows and the replaced ones that are still stored. This needs no shuffle."""
+        return super().read()
+
     def _write(self, rows: DataFrame, commit: str) -> None:
         self._files.make_folder(f"_key/{','.join(self.key)}")
         super()._write(rows, commit)

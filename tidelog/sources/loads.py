@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,16 +47,23 @@ class RequestLedger(ParquetTable):
     def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
         super().__init__(spark, path, f"seq bigint, arrived_ms bigint, {columns}, load_id string")
 
-    def admit(self, rows: DataFrame, load_id: str) -> None:
+    def admit(
+        self,
+        rows: DataFrame,
+        load_id: str,
+        complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         """Append the requests that the table lacks.
 
         Copies of a request share its arrival time, so only the load's own span is compared.
+        ``complete`` adds the table's costly columns, which finding that span does not need.
         """
         if self.has_load(load_id):
             return
         first, last = rows.agg(F.min("arrived_ms"), F.max("arrived_ms")).first()
         held = self.read().where(F.col("arrived_ms").between(first, last))
-        unseen = rows.distinct().join(held, "seq", "left_anti")
+        stored = complete(rows).select(*held.drop("load_id").columns)
+        unseen = stored.distinct().join(held, "seq", "left_anti")
         self.append(unseen.withColumn("load_id", F.lit(load_id)), load_id)
 
     def missing_from(self, totals: ParquetTable) -> Iterator[tuple[DataFrame, str]]:
