@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -113,3 +114,29 @@ def test_files_hold_consecutive_slots(spark, tmp_path):
 
 def test_no_documents(spark):
     assert with_shards(documents(spark, []), ShardTree.even(40)).collect() == []
+
+
+def test_parts_keep_the_slots_and_fill_one_file_each(spark, tmp_path):
+    docs, tree = documents(spark, [(n, "") for n in range(1000)]), ShardTree.even(1)
+    sharded = with_shards(docs, tree, rows_per_part=250)
+    assert sorted(sharded.drop("part").collect()) == sorted(with_shards(docs, tree).collect())
+    write_shards(sharded, str(tmp_path / "shards"), rows_per_file=None)
+    files = sorted(tmp_path.glob("shards/shard=0/part=*/*.parquet"))
+    slots = [pq.read_table(file)["slot"].to_pylist() for file in files]
+    assert [file.parent.name for file in files] == [f"part={n}" for n in range(4)]
+    assert [slot for part in slots for slot in part] == list(range(1000))
+    assert list(map(len, slots)) == pytest.approx([250] * 4, abs=50)
+
+
+def test_placing_and_writing_shuffle_the_texts_once(spark, tmp_path, monkeypatch, capsys):
+    docs = documents(spark, [(n, f"text {n}") for n in range(100)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    writer_of = type(docs).write.fget
+
+    def explained(rows):
+        rows.explain("formatted")
+        return writer_of(rows)
+
+    monkeypatch.setattr(type(docs), "write", property(explained))
+    queries.shard_placement(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len(re.findall(r"\) Exchange\nInput.*\b(?:row|text)#", capsys.readouterr().out)) == 1

@@ -30,6 +30,7 @@ from tidelog.session import task_count
 from tidelog.workspace import materialize
 
 STRIPES_PER_TASK = 8
+ROWS_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,11 @@ def _earliest(keys: np.ndarray, weights: Mapping[str, float]) -> np.ndarray:
 
 
 def with_shards(
-    rows: DataFrame, tree: ShardTree, key: str = "doc_id", shuffle_by: Sequence[str] = ()
+    rows: DataFrame,
+    tree: ShardTree,
+    key: str = "doc_id",
+    shuffle_by: Sequence[str] = (),
+    rows_per_part: int | None = None,
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, in place of any columns of those names.
 
@@ -132,6 +137,9 @@ def with_shards(
 
     A shard is numbered in stripes of its hash range, so no task has to sort a whole shard. A key
     with more rows than a task's share is spread over further stripes, behind its own.
+
+    ``rows_per_part`` also adds a ``part``, from 0 in each shard: whole stripes with about that many
+    consecutive slots. A part ends up in one task, so it can be written without another shuffle.
     """
     stripes = math.ceil(STRIPES_PER_TASK * task_count(rows.sparkSession) / len(tree.shards()))
     order = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), key, *shuffle_by), 1)
@@ -145,17 +153,26 @@ def with_shards(
     # This table has a row for each stripe: a few for each task, and at least one for each shard.
     reached = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe"))
     starts = placed.groupBy(*by).count().withColumn("start", reached - F.col("count"))
-    place = F.row_number().over(Window.partitionBy(*by).orderBy("order"))
-    numbered = placed.withColumn("place", place).join(F.broadcast(starts), by, "left")
-    return unpacked(numbered, shard=F.col("shard"), slot=F.expr("start + place - 1"))
+    blocks = Window.partitionBy("shard").orderBy(F.expr(f"start DIV {rows_per_part or 1}"))
+    same_part = Window.partitionBy("shard", "part")
+    parts = starts.withColumn("part", F.dense_rank().over(blocks) - 1)
+    parts = parts.withColumn("first_slot", F.min("start").over(same_part))
+
+    slot = F.col("first_slot") + F.row_number().over(same_part.orderBy("start", "order")) - 1
+    numbered = placed.join(F.broadcast(parts), by, "left").withColumn("slot", slot)
+    added = ("shard", "slot", "part") if rows_per_part else ("shard", "slot")
+    return unpacked(numbered, **{name: F.col(name) for name in added})
 
 
-def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+def write_shards(sharded: DataFrame, path: str, rows_per_file: int | None = ROWS_PER_FILE) -> None:
     """Write the result of ``with_shards`` to a new folder, as ``shard=<n>/part=<m>``.
 
     Each part is one Parquet file with ``rows_per_file`` consecutive slots, in order. A column named
-    ``part`` is replaced.
+    ``part`` is replaced. That takes a shuffle; with ``None``, the parts that ``with_shards`` has
+    just formed are written where they lie.
     """
-    parts = sharded.withColumn("part", F.expr(f"slot DIV {rows_per_file}"))
-    dealt = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    dealt.write.partitionBy("shard", "part").parquet(path)
+    if rows_per_file is not None:
+        parts = sharded.withColumn("part", F.expr(f"slot DIV {rows_per_file}"))
+        sharded = parts.repartition("shard", "part")
+    ordered = sharded.sortWithinPartitions("shard", "part", "slot")
+    ordered.write.partitionBy("shard", "part").parquet(path)

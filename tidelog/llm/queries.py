@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.assembly.mixing import Mix, cycled_weights, plan_mix
 from tidelog.llm.assembly.packing import pack_documents
-from tidelog.llm.assembly.sharding import ShardTree, with_shards, write_shards
+from tidelog.llm.assembly.sharding import ROWS_PER_FILE, ShardTree, with_shards, write_shards
 from tidelog.llm.dedup.near_copies import with_copy_classes
 from tidelog.llm.dedup.passages import remove_repeated_passages
 from tidelog.llm.privacy.detector import Detector
@@ -63,8 +63,9 @@ def shard_placement(spark: SparkSession, data_dir: str, output: str | None = Non
     new folder in ``spark.checkpoint.dir``.
     """
     path = f"{output_folder(spark, output, 'shard_placement')}/shards"
-    sharded = with_shards(_texts(spark, data_dir), ShardTree.even(SHARDS))
-    write_shards(sharded, path)
+    docs = _texts(spark, data_dir)
+    sharded = with_shards(docs, ShardTree.even(SHARDS), rows_per_part=ROWS_PER_FILE)
+    write_shards(sharded, path, rows_per_file=None)
     stored = spark.read.schema(sharded.schema).parquet(path)
     return stored.select(
         "doc_id",
