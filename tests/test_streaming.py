@@ -16,11 +16,13 @@ from tests.builders import T0, Topic, line_of, logged, message, record
 from tests.comparing import assert_as_defined, rows_of
 from tests.odd_site import odd_tables
 from tidelog import MetricSettings
+from tidelog.operators import joins
 from tidelog.plans.stats.metrics import standard_census
 from tidelog.session import configured, fixed_task_count
 from tidelog.sinks.parquet import read_stored
 from tidelog.sources.messages import read_messages
 from tidelog.sources.requests import read_records
+from tidelog.streaming import recount
 from tidelog.streaming.alerts import ErrorStreakJob, UnrecoveredErrorJob
 from tidelog.streaming.ingest import DropResentJob, IngestJob, load_log_files
 from tidelog.streaming.job import await_batch
@@ -79,6 +81,31 @@ def still_read(job, arrived: int):
     return job.spark.read.parquet(f"{job.output}/journal").where(f"until_ms >= {T0 + arrived}")
 
 
+def looked_at(job) -> list[list[int]]:
+    """A list that gets the ``seq`` of the rows each time that ``job`` works out findings."""
+    seen, findings = [], job.findings
+
+    def noting(entries):
+        seen.append([seq for (seq,) in rows_of(entries.select("seq"))])
+        return findings(entries)
+
+    job.findings = noting
+    return seen
+
+
+def troubled_batches(build, random: Random) -> list[list[dict]]:
+    """Micro-batches full of errors, with a tenth of the rows out of turn, and an empty one."""
+    batches = [[] for _ in range(4)]
+    for seq in range(900):
+        arrived = 10_000 * random.randrange(120)
+        session = random.choice([None, "hot", *(f"s{random.randrange(60)}" for _ in range(6))])
+        # The junk status is made up for this test.
+        status = random.choice(["500"] * 6 + ["200", "200", "5xx", None])
+        turn = random.randrange(4) if random.random() < 0.1 else arrived // 300_000
+        batches[turn].append(build(seq, arrived, session_id=session, response_code=status))
+    return [*batches[:2], [], *batches[2:]]
+
+
 @pytest.mark.parametrize("name", JOBS_BY_DEFINITION)
 def test_disorder_a_crash_and_restarts_change_nothing(spark, odd_site, output, tmp_path, name):
     standing, random = JOBS_BY_DEFINITION[name], Random(0)
@@ -350,3 +377,40 @@ def test_only_few_touched_keys_are_broadcast(
     assert rows_of(job.result().drop("session_id")) == [(2, 0, T0 + 2)]
     tables = [call.args[0] for call in broadcast.call_args_list]
     assert any("is_touched" in table.columns for table in tables) == expected
+
+
+def test_a_streak_takes_only_open_runs_from_the_journal(spark, records, output, monkeypatch):
+    def batch(start: int, **statuses: list[str]) -> list[dict]:
+        calm = [record(start + 99, 60_000 * start, session_id="c" * 2**21)]
+        return calm + [
+            record(start + 10 * n + k, 60_000 * (start + k), session_id=name, response_code=code)
+            for n, (name, codes) in enumerate(statuses.items())
+            for k, code in enumerate(codes)
+        ]
+
+    job = ErrorStreakJob(spark, output)
+    earlier = batch(0, open=["500", "200", "500", "500"], long=["500"] * 5, ended=["500"])
+    job.catch_up(records.send(*earlier))
+    seen, probe = looked_at(job), Mock(wraps=joins.HotKeys)
+    monkeypatch.setattr(joins, "HotKeys", probe)
+    job.catch_up(records.send(*batch(100, open=["500"], long=["500"], ended=["200", "500"])))
+    assert rows_of(job.result().drop("alert_ms")) == [(12, "long", 10), (100, "open", 2)]
+    old, new = [2, 3, 12, 13, 14], [100, 110, 120, 121, 199]
+    assert sorted(seen) == [old, old + new]
+    probe.assert_not_called()
+
+
+@pytest.mark.parametrize("key_bytes", [0, recount.MAX_BROADCAST_KEY_BYTES])
+def test_streaks_withstand_nulls_copies_and_late_rows(
+    spark, records, output, site, monkeypatch, key_bytes
+):
+    monkeypatch.setattr(recount, "MAX_BROADCAST_KEY_BYTES", key_bytes)
+    batches = troubled_batches(record, Random(key_bytes))
+    batches[-1] += [row for batch in batches for row in batch[::25]]
+    job = ErrorStreakJob(spark, output)
+    for batch in batches:
+        job.catch_up(records.send(*batch))
+    data = site(weblog_records=[row for batch in batches for row in batch])
+    assert_as_defined(job.result(), "stream_error_streaks", data)
+    feed = spark.read.parquet(f"{output}/alerts").groupBy(*job.table.columns).sum("_change")
+    assert {row[-1] for row in rows_of(feed)} == {0, 1}

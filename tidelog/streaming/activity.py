stream_error_streaks: take only open runs from the journal

Symptom: A large micro-batch scanned the journal three times and shuffled all of it, so its cost grew with the whole history.
Evidence: Every session of the batch was looked up, too many to broadcast. On 1,923,140 records the job read 15,225,228 rows in 16 scans and 100 stages, and shuffled 196 MB.
Fix: Look up only the sessions whose new rows can extend or split a run of errors, each as far back as its own run. The limit on broadcast keys stays, and so does the salted join beyond it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 888 -> 935 s, shuffle 1.88 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 15.14 -> 11.30 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 304 -> 202 MB; at 6 GB of input CPU 2558 -> 1874 s, shuffle 10.68 -> 5.37 GB, spill 0.31 -> 0.15 GB, read 92.28 -> 67.91 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 854 -> 689 s, shuffle 2.06 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 14.55 -> 10.50 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 304 -> 203 MB.

@@ -32,12 +32,16 @@ def with_activity(requests: DataFrame, known: DataFrame | None = None) -> DataFr
 
 
 def sessions_of(batch: DataFrame) -> DataFrame:
-    """The activity and the ``batch_minutes`` of each session with requests in a micro-batch."""
+    """The activity and the ``batch_minutes`` of each session with requests in a micro-batch.
+
+    ``first_ms`` is the earliest of those minutes.
+    """
     return (
         batch.where(present("session_id"))
         .groupBy("session_id")
         .agg(
             F.collect_set("minute_ms").alias("batch_minutes"),
+            F.min("minute_ms").alias("first_ms"),
             F.max("minutes").alias("minutes"),
             F.max("failed_minutes").alias("failed_minutes"),
         )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidelog.functions.columns import fan_out, present
 from tidelog.functions.fields import is_error
@@ -49,7 +50,7 @@ def streak_heads(requests: DataFrame, length: int) -> DataFrame:
 class ErrorStreakJob(FindingsJob):
     """Appends one alert to ``<output>/alerts`` when a session gets ``length`` errors in a row.
 
-    A session's past is read only if its last active minutes had errors.
+    A session's past is looked at only if its new rows can extend or split a run of errors.
     """
 
     reads = ("seq", "arrived_at", "session_id", "response_code")
@@ -72,7 +73,9 @@ class ErrorStreakJob(FindingsJob):
         self.length = length
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return with_activity(with_outcome(source, self.settings).drop("response_code"))
+        rows = with_activity(with_outcome(source, self.settings).drop("response_code"))
+        # All requests pass, but only the activity of sessions that have ever had an error.
+        return rows.where("minutes IS NULL OR size(failed_minutes) > 0")
 
     def entries(self, rows: DataFrame) -> DataFrame:
         return rows.where(present("session_id", "arrived_ms")).selectExpr(
@@ -83,19 +86,32 @@ class ErrorStreakJob(FindingsJob):
             "arrived_ms AS until_ms",
         )
 
-    def needed_from(self, rows: DataFrame, step: Step) -> int:
-        """Go back ``length`` active minutes of each session, but not past one without an error."""
-        (needed_ms,) = (
+    def needed_from(self, rows: DataFrame, step: Step) -> DataFrame:
+        """The sessions whose journal rows can bear on the new ``rows``, each from its ``from_ms``.
+
+        A run can only be extended or split if there is an error in the session's first new minute,
+        or between that and the journal's end. Such a session goes back ``length`` active minutes,
+        but not past one without an error.
+        """
+        last_ms = f"greatest(first_ms, {step.before_ms})"
+        earlier = F.expr("reverse(filter(minutes, m -> m < first_ms))")
+        return (
             sessions_of(rows)
-            .withColumn(
-                "past", F.expr("reverse(filter(minutes, m -> m < array_min(batch_minutes)))")
-            )
+            .where(f"exists(failed_minutes, m -> m >= first_ms AND m <= {last_ms})")
+            .withColumn("past", F.slice(earlier, 1, self.length))
             .withColumn("calm_ms", F.expr("array_max(array_except(past, failed_minutes))"))
             .withColumn("open", F.expr("filter(past, m -> calm_ms IS NULL OR m > calm_ms)"))
-            .selectExpr(f"min(array_min(batch_minutes || slice(open, 1, {self.length})))")
-            .first()
+            .selectExpr("session_id", "least(first_ms, array_min(open)) AS from_ms")
+            .where(F.col("from_ms") <= step.before_ms)
         )
-        return step.earliest_ms if needed_ms is None else needed_ms
+
+    def history(self, rows: DataFrame, step: Step) -> DataFrame:
+        sessions = step.cache(self.needed_from(rows, step))
+        (since_ms,) = sessions.agg(F.min("from_ms")).first()
+        if since_ms is None:
+            return self.entries(rows).limit(0)
+        recent = self.journal_since(since_ms, StructType.fromDDL(self.entry_schema))
+        return self.of_keys(recent, sessions).where("until_ms >= from_ms")
 
     def findings(self, entries: DataFrame) -> DataFrame:
         alerts = streak_heads(entries, self.length).where(F.col("nth") == self.length)

@@ -163,29 +163,33 @@ class FindingsJob(RecountJob):
     def findings(self, entries: DataFrame) -> DataFrame:
         """What some journal rows amount to."""
 
-    def needed_from(self, rows: DataFrame, step: Step) -> int:
-        """The time from which journal rows can bear on the new ``rows``."""
-        return step.earliest_ms
-
-    def to_journal(self, new: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-        """What to add to the journal, given the new entries and the findings around them."""
-        return new
-
-    def advance(self, rows: DataFrame, step: Step) -> DataFrame:
-        new, since_ms = self.entries(rows), self.needed_from(rows, step)
+    def history(self, rows: DataFrame, step: Step) -> DataFrame:
+        """The journal rows that can bear on the new ``rows``, or on findings that fall due."""
+        touched, since_ms = self.entries(rows), step.earliest_ms
         if self.waits:
             since_ms = min(since_ms, step.before_ms - self.grace_ms)
         recent = self.journal_since(since_ms, StructType.fromDDL(self.entry_schema))
-        touched = new
         if self.waits:
             falls_due = F.col("until_ms").between(
                 step.before_ms - self.grace_ms, step.latest_ms - self.grace_ms
             )
-            touched = new.unionByName(recent.where(falls_due))
-        keys = step.cache(touched.select(self.key, F.lit(True).alias("is_touched")).distinct())
+            touched = touched.unionByName(recent.where(falls_due))
+        return self.of_keys(recent, step.cache(touched.select(self.key).distinct()))
+
+    def of_keys(self, entries: DataFrame, keys: DataFrame) -> DataFrame:
+        """The ``entries`` that match a row of the cached ``keys``, with that row's columns."""
+        keys = keys.withColumn("is_touched", F.lit(True))
         few = fits_broadcast(keys, MAX_BROADCAST_KEY_BYTES)
-        marked = look_up(recent, keys if few else keys.hint("merge"), [self.key], small=few)
-        old = step.cache(marked.where("is_touched").select(*new.columns))
+        marked = look_up(entries, keys if few else keys.hint("merge"), [self.key], small=few)
+        return marked.where("is_touched")
+
+    def to_journal(self, new: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+        """What to add to the journal, given the new entries and the findings around them."""
+        return new
+
+    def advance(self, rows: DataFrame, step: Step) -> DataFrame:
+        new = self.entries(rows)
+        old = step.cache(self.history(rows, step).select(*new.columns))
 
         before, after = self.findings(old), self.findings(old.union(new))
         changes = changes_between(
