@@ -26,6 +26,7 @@ from tidelog.streaming import recount
 from tidelog.streaming.alerts import ErrorStreakJob, UnrecoveredErrorJob
 from tidelog.streaming.ingest import DropResentJob, IngestJob, load_log_files
 from tidelog.streaming.job import await_batch
+from tidelog.streaming.monitor import SiteMonitorJob
 from tidelog.streaming.replay import Feed
 from tidelog.streaming.sessions import VisitEndJob
 from tidelog.streaming.slow_answers import stream_slow_answers
@@ -414,3 +415,52 @@ def test_streaks_withstand_nulls_copies_and_late_rows(
     assert_as_defined(job.result(), "stream_error_streaks", data)
     feed = spark.read.parquet(f"{output}/alerts").groupBy(*job.table.columns).sum("_change")
     assert {row[-1] for row in rows_of(feed)} == {0, 1}
+
+
+def test_the_parts_of_the_monitor_share_their_work(spark, lines, output, monkeypatch):
+    job, cached, plans = SiteMonitorJob(spark, output), recount.cached, []
+
+    def noting(rows):
+        plan = rows.select("*")._jdf.queryExecution().optimizedPlan().toString()
+        plans.append((rows.columns, plan.partition("InMemoryRelation")[0]))
+        return cached(rows)
+
+    job.catch_up(lines.send(logged(1, 0, response_code="500")))
+    seen = looked_at(job.errors)
+    monkeypatch.setattr(recount, "cached", noting)
+    job.catch_up(lines.send(logged(2, 1_000)))
+    assert sum("reason" in columns for columns, _ in plans) == 1
+    by_session = [plan for columns, plan in plans if {"is_new", "from_ms"} & set(columns)]
+    assert ["Aggregate" in plan for plan in by_session] == [False, False]
+    assert seen == [[1, 2]]
+
+
+def test_the_monitor_withstands_junk_and_late_rows(spark, lines, output, site):
+    # The broken lines are made up for this test.
+    broken = [message(1000, 0, None), message(1001, 9e6, ""), message(1002, 5, "cut off")]
+    batches = [broken, *troubled_batches(logged, Random(1))]
+    job = SiteMonitorJob(spark, output)
+    for batch in batches:
+        job.catch_up(lines.send(*batch))
+    job.finish()
+    data = site(weblog_lines=[row for batch in batches for row in batch])
+    assert_as_defined(job.result(), "stream_site_monitor", data)
+    assert rows_of(job.quarantine.read().select("seq")) == [(1000,), (1001,), (1002,)]
+
+
+def test_the_monitor_counts_a_repeated_message_but_alerts_once(spark, lines, output):
+    job, errors = SiteMonitorJob(spark, output), [logged(n, n, response_code="500") for n in (1, 2)]
+    job.catch_up(lines.send(*errors, errors[0]))
+    job.catch_up(lines.send(errors[1], logged(3, 3, response_code="500")))
+    job.finish()
+    assert rows_of(job.result()) == [(T0, 5, 5, 1, 1, 3)]
+
+
+def test_a_success_just_beyond_the_grace_withdraws_an_error(spark, records, output):
+    job = UnrecoveredErrorJob(spark, output)
+    job.catch_up(records.send(record(1, 0, response_code="500"), record(2, 90_001, session_id="b")))
+    assert rows_of(job.result()) == [(1, "a", "/main", T0)]
+    job.catch_up(records.send(record(3, 30_001)))
+    assert spark.read.parquet(f"{output}/errors").count() == 1
+    job.catch_up(records.send(record(4, 30_000)))
+    assert rows_of(job.result()) == []

@@ -138,9 +138,10 @@ def unrecovered(answers: DataFrame, within_ms: int) -> DataFrame:
         .groupBy("session_id", "slot")
         .agg(F.max("here_ms").alias("last_here_ms"), F.min("next_ms").alias("first_next_ms"))
     )
+    errors = slotted.where("failed")
     recovered = f"last_here_ms > arrived_ms OR first_next_ms <= arrived_ms + {within_ms}"
     return (
-        look_up(slotted.where("failed").distinct(), successes, ["session_id", "slot"], small=False)
+        look_up(errors.distinct(), successes, ["session_id", "slot"], small=False, probe=errors)
         .where(f"({recovered}) IS NOT TRUE")
         .select(*answers.columns)
     )
@@ -181,6 +182,15 @@ class UnrecoveredErrorJob(FindingsJob):
             f"arrived_ms + {self.settings.timeout_ms} AS until_ms",
         )
 
+    def history(self, rows: DataFrame, step: Step) -> DataFrame:
+        """Answers that arrive over a time-out after the journal's end bear on none of its rows."""
+        in_reach = F.col("arrived_ms") <= step.before_ms + self.settings.timeout_ms
+        return super().history(rows.where(in_reach), step)
+
+    def can_revise(self, step: Step) -> bool:
+        """Only a row that is over ``grace_ms`` late reaches back to errors that were reported."""
+        return step.earliest_ms < step.before_ms - self.grace_ms
+
     def findings(self, entries: DataFrame) -> DataFrame:
         return unrecovered(
             entries, self.settings.timeout_ms

@@ -15,10 +15,10 @@ from tidelog.settings import DEFAULT_SETTINGS, MetricSettings
 from tidelog.sinks.parquet import ParquetTable
 from tidelog.sinks.quarantine import quarantine_table
 from tidelog.sources.tables import read_table
-from tidelog.streaming.activity import with_activity
+from tidelog.streaming.activity import sessions_of, with_activity
 from tidelog.streaming.alerts import ErrorStreakJob, UnrecoveredErrorJob, with_outcome
 from tidelog.streaming.job import TableJob
-from tidelog.streaming.recount import GRACE_MS
+from tidelog.streaming.recount import GRACE_MS, admitted
 from tidelog.streaming.replay import replay
 from tidelog.streaming.sessions import NewSessionsJob
 from tidelog.workspace import cached, output_folder
@@ -70,16 +70,16 @@ class SiteMonitorJob(TableJob):
         return with_activity(lines)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            malformed, requests = batch.where(present("reason")), batch.where(F.isnull("reason"))
-            if malformed.count():
-                self.quarantine.append_batch(malformed, self.load_id(batch_id))
+        load_id = self.load_id(batch_id)
+        with admitted(batch, present("reason"), self.quarantine, load_id) as requests:
             if "traffic" in self.parts:
-                minutes = requests.where(present("minute_ms")).groupBy("minute_ms")
+                minutes = requests.rows.where(present("minute_ms")).groupBy("minute_ms")
                 counts = minutes.agg(F.expr("count(*) requests"), F.expr("count_if(failed) errors"))
-                self.traffic.append_batch(counts, self.load_id(batch_id))
-            for job in self._jobs:
-                job.write(requests, batch_id)
+                self.traffic.append_batch(counts, load_id)
+            # Spark answers every part that asks for the micro-batch's sessions from this cache.
+            with cached(sessions_of(requests.rows)):
+                for job in self._jobs:
+                    job.receive(requests, batch_id)
 
     def finish(self) -> None:
         for job in self._jobs:

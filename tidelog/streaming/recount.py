@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +53,31 @@ class Step:
         return self.cleanup.enter_context(cached(rows))
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """The rows of a micro-batch that count, and their earliest and latest arrival, if any."""
+
+    rows: DataFrame
+    earliest_ms: int | None
+    latest_ms: int | None
+
+
+@contextmanager
+def admitted(
+    batch: DataFrame, unfit: Column, side_table: ParquetTable | None, load_id: str
+) -> Iterator[Arrivals]:
+    """Cache a micro-batch for a ``with`` block, and set its ``unfit`` rows aside in a table."""
+    unfit = unfit.eqNullSafe(True)
+    with cached(batch):
+        arrival = F.when(~unfit, F.col("arrived_ms"))
+        earliest_ms, latest_ms, refused = batch.agg(
+            F.min(arrival), F.max(arrival), F.count_if(unfit)
+        ).first()
+        if refused:
+            side_table.append_batch(batch.where(unfit), load_id)
+        yield Arrivals(batch.where(~unfit), earliest_ms, latest_ms)
+
+
 class RecountJob(TableJob):
     """A job with a journal in ``<output>/journal``.
 
@@ -82,26 +108,26 @@ class RecountJob(TableJob):
         return recent.where(F.col("until_ms") >= time_ms).drop("until_hour")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        self._refuse_if_finished(self._latest_before(batch_id))
+        with admitted(batch, *self.refusal(), self.load_id(batch_id)) as arrivals:
+            self.receive(arrivals, batch_id)
+
+    def receive(self, arrivals: Arrivals, batch_id: int) -> None:
         """Advance by one micro-batch. Its journal rows go last, and so mark it as done."""
         before_ms = self._latest_before(batch_id)
-        if before_ms == END_MS:
-            raise RuntimeError(f"the job in {self.output} was finished and takes no more input")
-        unfit, side_table = self.refusal()
-        unfit, load_id = unfit.eqNullSafe(True), self.load_id(batch_id)
-        with cached(batch):
-            arrival = F.when(~unfit, F.col("arrived_ms"))
-            earliest_ms, latest_ms, refused = batch.agg(
-                F.min(arrival), F.max(arrival), F.count_if(unfit)
-            ).first()
-            if refused:
-                side_table.append_batch(batch.where(unfit), load_id)
-            if earliest_ms is None:
-                return
-            step = Step(load_id, earliest_ms, before_ms, max(before_ms, latest_ms))
-            self._take(batch.where(~unfit), step)
+        self._refuse_if_finished(before_ms)
+        if arrivals.earliest_ms is None:
+            return
+        latest_ms = max(before_ms, arrivals.latest_ms)
+        step = Step(self.load_id(batch_id), arrivals.earliest_ms, before_ms, latest_ms)
+        self._take(arrivals.rows, step)
         self._note_latest(batch_id, step.latest_ms)
         log.info("%s: batch %d done, arrivals up to %d", self.output, batch_id, step.latest_ms)
 
+    def _refuse_if_finished(self, before_ms: int) -> None:
+        if before_ms == END_MS:
+            raise RuntimeError(f"the job in {self.output} was finished and takes no more input")
+
     def _take(self, rows: DataFrame, step: Step) -> None:
         if not ParquetTable(self.spark, self._journal_path, StructType()).has_load(step.load_id):
             with step.cleanup:
@@ -183,6 +209,10 @@ class FindingsJob(RecountJob):
         marked = look_up(entries, keys if few else keys.hint("merge"), [self.key], small=few)
         return marked.where("is_touched")
 
+    def can_revise(self, step: Step) -> bool:
+        """Whether the step's history can hold findings that were already written."""
+        return True
+
     def to_journal(self, new: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
         """What to add to the journal, given the new entries and the findings around them."""
         return new
@@ -191,7 +221,8 @@ class FindingsJob(RecountJob):
         new = self.entries(rows)
         old = step.cache(self.history(rows, step).select(*new.columns))
 
-        before, after = self.findings(old), self.findings(old.union(new))
+        after = self.findings(old.union(new))
+        before = self.findings(old) if self.can_revise(step) else after.limit(0)
         changes = changes_between(
             self._due(before, step.before_ms), self._due(after, step.latest_ms)
         )
