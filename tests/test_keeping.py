@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +140,53 @@ def test_an_hour_too_large_for_one_sort_gets_more_files(
     report = compact_and_report(table).select("rows_after", "files_before", "files_after")
     assert rows_of(report) == [(60, 3, files)]
     assert rows_of(table.read().drop("hour_ms")) == rows_of(requests)
+
+
+def test_compaction_reads_a_new_row_three_times_and_an_old_one_once(spark, output, load):
+    table, reads = HourlyRequests(spark, output), spark.sparkContext.accumulator(0)
+    table.append(load(record(1, 0)))
+    table.compact()
+    table.append(load(record(2, 4e6), record(3, 8e6)))
+
+    def count_read() -> bool:
+        reads.add(1)
+        return True
+
+    scan, counted = table._scan, F.udf(count_read, "boolean").asNondeterministic()
+    table._scan = lambda folders: scan(folders).where(counted())
+    assert [row[1:] for row in rows_of(compact_and_report(table))] == [
+        (1, 1, 1, seq, seq, 1, 1) for seq in (1, 2, 3)
+    ]
+    assert reads.value == 1 + 2 * 3
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(1, 1), (100, 2)])
+def test_only_many_copies_take_a_shuffle_of_their_own(
+    spark, output, load, monkeypatch, capsys, copies, shuffles
+):
+    table, requests = HourlyRequests(spark, output), [record(n, -n) for n in range(400)]
+    table.append(load(*requests))
+    table.append(load(*requests[:1] * copies))
+    write = Mock(wraps=compaction.write_marked)
+    monkeypatch.setattr(compaction, "write_marked", write)
+    table.compact(rows_per_file=200)
+    write.call_args.args[0].explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange "), plan.count("Sort ")) == (shuffles, 1)
+    assert rows_of(table.read().drop("hour_ms")) == rows_of(load(*requests))
+    files = [pq.read_table(file)["seq"].to_pylist() for file in Path(output).rglob("*.parquet")]
+    assert [seqs == sorted(seqs, reverse=True) for seqs in files] == [True, True]
+
+
+@pytest.mark.parametrize("others", [0, 400])
+def test_compaction_drops_only_exact_copies_among_odd_rows(spark, output, load, others):
+    blank = {**dict.fromkeys(record(0, 0)), "arrived_at": record(0, 0)["arrived_at"]}
+    timeless = {**record(2, 0), "arrived_at": None}
+    odd = [blank, timeless, record(1, 0), record(1, 0, url=""), record(1, 0, session_id=None)]
+    rest = [record(1, -2e12), *(record(-n, n) for n in range(others))]
+    table = HourlyRequests(spark, output)
+    table.append(load(*odd, *rest).coalesce(1))
+    table.append(load(*odd).coalesce(1))
+    report = compact_and_report(table).drop("hour_ms", "first_seq", "last_seq")
+    assert rows_of(report) == [(1, 1, 1, 1, 1), (8 + others, 4 + others, 1, 2, 1)]
+    assert rows_of(table.read().drop("hour_ms")) == rows_of(load(*odd, *rest))

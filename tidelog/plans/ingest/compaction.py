@@ -6,10 +6,13 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidelog.functions.columns import present
 from tidelog.functions.times import HOUR_MS, floor_to
 from tidelog.operators.joins import BYTES_PER_FIELD
 from tidelog.sinks.parquet import write_marked
@@ -21,9 +24,29 @@ ROWS_PER_FILE = 4_000_000
 # One task sorts each file in memory, where rows take about ten times their stored size.
 SORTED_BYTES_PER_FILE = 256 * 2**20
 MIN_ROWS_PER_FILE = 100_000
+# Copies may add this share to a task's sort: about the room that it saves by leaving out the hour.
+MAX_SORTED_COPY_SHARE = 0.03
 CONCURRENT_HOURS = 4
 
 
+@dataclass(frozen=True)
+class StoredHour:
+    """An hour as it was stored before its compaction.
+
+    Attributes:
+        requests: how many distinct ``seq`` it has.
+        size: the bytes that those take in memory.
+        most_copies: how often its most repeated request is stored again.
+    """
+
+    hour_ms: int | None
+    files_before: int
+    rows_before: int
+    requests: int
+    size: int
+    most_copies: int
+
+
 class HourlyRequests:
     """Requests in folders ``write=<name>/hour_ms=<ms>``, by the UTC hour of their arrival.
 
@@ -44,22 +67,24 @@ class HourlyRequests:
         """The table as it is now."""
         return self._scan([folder for folders in self._hours().values() for folder in folders])
 
-    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
-        """Rewrite the hours that have new loads, each ``seq`` once.
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[StoredHour]:
+        """Rewrite the hours that have new loads, each ``seq`` once, and return how they were.
 
         Replaced files are never read again. They are removed if this object wrote them.
         """
 
-        def rewrite(folders: list[str]) -> None:
+        def rewrite(folders: list[str]) -> StoredHour:
             rows = self._scan(folders)
-            merged = rows.distinct().repartition(_file_count(rows, rows_per_file), "seq")
+            hour = _measure(rows, _hour_of(folders[0]))
+            merged = _merge(rows, hour, _file_count(hour, rows_per_file))
             self._write(merged.sortWithinPartitions("hour_ms", "arrived_at"), "merged", folders)
             for folder in folders:
                 self._files.release(folder)
+            return hour
 
         due = [each for each in self._hours().values() if any("=load-" in name for name in each)]
         with ThreadPoolExecutor(CONCURRENT_HOURS) as pool:
-            list(pool.map(rewrite, due))
+            return list(pool.map(rewrite, due))
 
     def _hours(self) -> dict[str, list[str]]:
         """The folders that make up each hour."""
@@ -77,7 +102,8 @@ class HourlyRequests:
         schema = f"{SCHEMAS['weblog_records']}, hour_ms bigint"
         reader = self.spark.read.schema(schema).option("basePath", self._files.root)
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            # A scan of no files, which has the ``_metadata`` column like any other.
+            return self.spark.read.schema(schema).parquet()
         return reader.parquet(*map(self._files.path, folders)).drop("write")
 
     def _write(self, rows: DataFrame, kind: str, replaces: Sequence[str] = ()) -> None:
@@ -88,33 +114,69 @@ class HourlyRequests:
         write_marked(rows, path, ["hour_ms"])
 
 
-def _file_count(rows: DataFrame, rows_per_file: int) -> int:
-    """The number of files for an hour's stored ``rows``, by their count and their size in memory.
+def _hour_of(folder: str) -> int | None:
+    """The hour in a folder's name; None for the folder of rows without an arrival time."""
+    name = folder.rpartition("=")[2]
+    return int(name) if name.lstrip("-").isdigit() else None
 
-    Their size never makes the files tiny, or more than the hour has now.
-    """
+
+def _measure(rows: DataFrame, hour_ms: int | None) -> StoredHour:
+    """Count an hour's stored ``rows`` in one pass, both to size its files and for the report."""
     texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
     row_bytes = F.octet_length(texts) + BYTES_PER_FIELD * len(rows.columns)
-    requests = rows.groupBy("seq").agg(F.max(row_bytes).alias("bytes"))
-    count, size = requests.agg(F.count("*"), F.sum("bytes")).first()
-    most = min(math.ceil(count / MIN_ROWS_PER_FILE), len(rows.inputFiles()))
-    return max(math.ceil(count / rows_per_file), min(math.ceil(size / SORTED_BYTES_PER_FILE), most))
+    requests = rows.groupBy("seq").agg(F.count("*").alias("rows"), F.max(row_bytes).alias("bytes"))
+    totals = requests.agg(F.sum("rows"), F.count("*"), F.sum("bytes"), F.max("rows") - 1).first()
+    return StoredHour(hour_ms, len(rows.inputFiles()), *totals)
 
 
-def compact_and_report(table: HourlyRequests) -> DataFrame:
-    """Compact a table, and count each hour's rows and files as stored before and after."""
+def _file_count(hour: StoredHour, rows_per_file: int) -> int:
+    """The number of files for a measured ``hour``, by its requests and their size in memory.
+
+    Their size never makes the files tiny, or more than the hour has now.
+    """
+    most = min(math.ceil(hour.requests / MIN_ROWS_PER_FILE), hour.files_before)
+    by_size = min(math.ceil(hour.size / SORTED_BYTES_PER_FILE), most)
+    return max(math.ceil(hour.requests / rows_per_file), by_size)
 
-    def census(stage: str, *more: str) -> DataFrame:
-        counts = (f"count(*) rows_{stage}", *more, f"count(DISTINCT file) files_{stage}")
-        stored = table.read().withColumn("file", F.input_file_name())
-        return materialize(stored.groupBy("hour_ms").agg(*map(F.expr, counts)))
 
-    before = census("before")
-    table.compact()
-    after = census(
-        "after", "count(DISTINCT session_id) sessions", "min(seq) first_seq", "max(seq) last_seq"
+def _merge(stored: DataFrame, hour: StoredHour, files: int) -> DataFrame:
+    """The distinct rows of a measured ``hour``, in one partition per file.
+
+    Copies meet in the sort that a file needs anyway, and are dropped there. Only if they would
+    swell that sort do they take a shuffle of their own, which thins them out on the map side.
+    """
+    copies_in_a_file = (hour.rows_before - hour.requests) / files + hour.most_copies
+    if copies_in_a_file > MAX_SORTED_COPY_SHARE * hour.requests / files:
+        return stored.distinct().repartition(files, "seq")
+    rows = stored.drop("hour_ms").repartition(files, "seq")
+    alike = Window.partitionBy("arrived_at", *rows.drop("arrived_at").columns).orderBy("seq")
+    unique = rows.withColumn("nth", F.row_number().over(alike)).where("nth = 1").drop("nth")
+    return unique.withColumn("hour_ms", F.lit(hour.hour_ms).cast("bigint"))
+
+
+def compact_and_report(table: HourlyRequests) -> DataFrame:
+    """Compact a table, and count each hour's rows and files as stored before and after."""
+    schema = pa.schema(dict.fromkeys(("hour_ms", "rows_before", "files_before"), pa.int64()))
+    rewritten = pa.Table.from_pylist([asdict(hour) for hour in table.compact()], schema)
+    before = table.spark.createDataFrame(rewritten)
+    after = materialize(
+        table.read()
+        .withColumn("starts_file", F.col("_metadata.row_index") == 0)
+        .where(present("hour_ms"))
+        .groupBy("hour_ms")
+        .agg(
+            F.count("*").alias("rows_after"),
+            F.count_distinct("session_id").alias("sessions"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.count_if("starts_file").alias("files_after"),
+        )
     )
-    return before.join(after, "hour_ms").select(
-        *("hour_ms", "rows_before", "rows_after", "sessions", "first_seq", "last_seq"),
-        *("files_before", "files_after"),
+    # An hour that was not rewritten is stored as it was.
+    return after.join(before, "hour_ms", "left").select(
+        "hour_ms",
+        F.coalesce("rows_before", "rows_after").alias("rows_before"),
+        *("rows_after", "sessions", "first_seq", "last_seq"),
+        F.coalesce("files_before", "files_after").alias("files_before"),
+        "files_after",
     )
